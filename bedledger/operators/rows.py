@@ -1,0 +1,86 @@
+"""Picking, numbering and combining rows without gathering a group in one task."""
+
+import functools
+import itertools
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bedledger.sources.scratch import Scratch
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """Each key's whole row with the lowest `order`, which must not tie between different rows.
+
+    This is an aggregation and not a window, so a hot key shrinks before the shuffle.
+    """
+    return _pick_per(rows, keys, order, F.min_by)
+
+
+def last_per(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """Each key's whole row with the highest `order`; see `first_per`."""
+    return _pick_per(rows, keys, order, F.max_by)
+
+
+def _pick_per(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
+) -> DataFrame:
+    picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked)
+
+
+def select_where(rows: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """`rows.where(condition).select(columns)` for columns that were costly to compute.
+
+    Catalyst pushes a plain filter below the projection that feeds it and then computes each
+    column again for every mention. No filter passes a generator, so here they are computed once.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def pin_columns(rows: DataFrame) -> DataFrame:
+    """The same rows, with all their columns computed here and once; see `select_where`.
+
+    What follows also goes into a generated method of its own. That matters after wide
+    projections, because the JVM only interprets a method of more than 8,000 bytes.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same column names."""
+    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence[object]], columns: Mapping[str, str]
+) -> DataFrame:
+    """A short list, such as of file names, as a DataFrame with the given column types.
+
+    Unlike `createDataFrame` it starts no Python workers, and Spark knows that it is small.
+    """
+    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in columns.items())
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    """Add the column `name`, counting from 1 in the given order.
+
+    Each task numbers one range of the sorted rows; only one count per range is collected.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = scratch.save(
+        ranged.withColumns(
+            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
+    )
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    firsts = itertools.accumulate((size for _, _, size in ranges), initial=1)
+    shifts = {index: first - place for (index, place, _), first in zip(ranges, firsts)}
+    by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
+    number = F.col("_place") + by_range[F.col("_range")]
+    return placed.withColumn(name, number).drop("_range", "_place")

@@ -1,0 +1,52 @@
+"""The inbox that streams read from, and the way in which they all run.
+
+An inbox is a folder of Parquet files with raw feed rows. Every job folds a micro-batch into its
+tables with one update of the store, and folding the same rows in twice changes nothing. Together
+with Spark's checkpoint, that makes each row count exactly once across stops and failures.
+"""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from bedledger.schemas import Table
+from bedledger.sources.filesystem import FileSystem
+from bedledger.sources.store import Store
+
+
+def land(rows: DataFrame, table: Table, inbox: str) -> None:
+    """Put the raw rows of whole files into the inbox, so that a stream sees all of them or none."""
+    name = uuid.uuid4().hex
+    rows.select(*table.columns).write.parquet(f"{inbox}/_{name}")
+    FileSystem(rows.sparkSession, inbox).rename(f"{inbox}/_{name}", f"{inbox}/{name}")
+
+
+def read_arrivals(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
+    """The rows that land in the inbox, as a stream with the table's declared schema."""
+    FileSystem(spark, inbox).make_folder(inbox)
+    return spark.readStream.schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
+
+
+def start(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    fold: Callable[[DataFrame], object],
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Pass each micro-batch to `fold`, going on from the checkpoint that the store keeps by `name`.
+
+    With an interval such as `5 minutes` for `every` the query keeps running. Without one it works
+    off what has arrived and stops.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+        .foreachBatch(lambda batch, _batch_id: fold(batch))
+        .trigger(**trigger)
+        .start()
+    )
