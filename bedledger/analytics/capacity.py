@@ -17,7 +17,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def current_status(hospitals: DataFrame, beds: DataFrame, ratings: DataFrame) -> DataFrame:
     """One line per hospital: its own newest week of figures and its own newest known rating."""
-    newest_week = last_per(beds, ["hospital"], WEEK).select(
+    figures = beds.select("hospital", WEEK, ADULT_BEDS, ICU_BEDS, COVID_BEDS)
+    newest_week = last_per(figures, ["hospital"], WEEK).select(
         F.col("hospital").alias("hospital_pk"),
         F.col(WEEK).alias("latest_week"),
         F.datediff(latest_date(beds), WEEK).alias("days_behind"),
@@ -25,8 +26,7 @@ def current_status(hospitals: DataFrame, beds: DataFrame, ratings: DataFrame) ->
         F.col(ICU_BEDS).alias("icu_beds"),
         F.col(COVID_BEDS).alias("covid_beds"),
     )
-    newest_first = F.struct(-F.unix_date("day"), "id")
-    newest_rating = first_per(ratings.dropna(), ["hospital"], newest_first).select(
+    newest_rating = first_per(ratings.dropna(), ["hospital"], -F.unix_date("day"), "id").select(
         F.col("hospital").alias("hospital_pk"), "rating", F.col("day").alias("rating_day")
     )
     return (

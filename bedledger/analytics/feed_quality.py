@@ -22,17 +22,17 @@ def column_profile(weekly: DataFrame) -> DataFrame:
 
     Equal cells are counted first, so each different text is judged only once.
     """
-    name, cell = F.col("column_name"), F.col("cell")
+    name = F.col("column_name")
     readable = (
-        F.when(name == WEEK, cells.as_week(cell).isNotNull())
-        .when(name == "zip", cells.as_integer(cell).isNotNull())
-        .when(name == POINT, cells.is_point(cell))
-        .when(name.isin(*FEED_MEASURES.values()), cells.as_number(cell).isNotNull())
+        F.when(name == WEEK, cells.as_week("cell").isNotNull())
+        .when(name == "zip", cells.as_integer("cell").isNotNull())
+        .when(name == POINT, cells.is_point("cell"))
+        .when(name.isin(*FEED_MEASURES.values()), cells.as_number("cell").isNotNull())
         .otherwise(True)
     )
     judged = (
-        F.when(cells.is_blank(cell), "blank")
-        .when(cells.is_suppressed(cell), "suppressed")
+        F.when(cells.is_blank("cell"), "blank")
+        .when(cells.is_suppressed("cell"), "suppressed")
         .when(readable, "good")
         .otherwise("unreadable")
     )
@@ -136,9 +136,9 @@ def reporting_hospitals(weekly: DataFrame) -> DataFrame:
     keys, so resends and row order never move an estimate.
     """
     typed = weekly.select(
-        cells.weekly_text(F.col("hospital_pk")).alias("hospital"),
-        cells.weekly_text(F.col("state")).alias("state"),
-        F.trunc(cells.as_week(F.col(WEEK)), "month").alias("month_start"),
+        cells.weekly_text("hospital_pk").alias("hospital"),
+        cells.weekly_text("state").alias("state"),
+        F.trunc(cells.as_week(WEEK), "month").alias("month_start"),
     )
     rows = select_where(typed, F.isnotnull("hospital") & F.isnotnull("month_start"), "*")
     sketches = rows.groupBy("state", "month_start").agg(
@@ -164,7 +164,7 @@ def frequent_values(weekly: DataFrame, share: float = 0.01) -> DataFrame:
     sketch = weekly.freqItems(list(WATCHED_COLUMNS), share / 2).toDF(*WATCHED_COLUMNS)
     listed = sketch.unpivot([], list(WATCHED_COLUMNS), "column_name", "values")
     candidates = listed.select("column_name", F.explode("values").alias("value"))
-    present = candidates.where(cells.weekly_text(F.col("value")).isNotNull())
+    present = candidates.where(cells.weekly_text("value").isNotNull())
     return (
         weekly.unpivot([], list(WATCHED_COLUMNS), "column_name", "value")
         .join(F.broadcast(present), ["column_name", "value"], "left_semi")

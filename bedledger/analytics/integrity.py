@@ -17,9 +17,9 @@ def primary_key_clashes(
     dated = quality.join(files.select("file_id", "date_argument"), "file_id", "left")
     sides = [
         (BEDS, True, beds.select("hospital", WEEK)),
-        (BEDS, False, weekly.select(_weekly_key(), cells.as_week(F.col(WEEK)))),
+        (BEDS, False, weekly.select(_weekly_key(), cells.as_week(WEEK))),
         (RATINGS, True, ratings.select("hospital", "day")),
-        (RATINGS, False, dated.select(_quality_key(), cells.as_iso_date(F.col("date_argument")))),
+        (RATINGS, False, dated.select(_quality_key(), cells.as_iso_date("date_argument"))),
     ]
     keys = union_all(
         rows.toDF("hospital", "key_date").withColumns(
@@ -55,7 +55,7 @@ def value_ranges(
 ) -> DataFrame:
     """How coordinates and ratings, stored and incoming, keep their allowed ranges."""
     coordinates = ["longitude", "latitude"]
-    incoming_rating = cells.as_integer(F.col("hospital_overall_rating")).alias("rating")
+    incoming_rating = cells.as_integer("hospital_overall_rating").alias("rating")
     audits = {
         HOSPITALS.name: range_audit(hospitals, coordinates),
         WEEKLY_FEED.name: range_audit(clean_location(weekly), coordinates),
@@ -106,8 +106,8 @@ def feed_coverage(hospitals: DataFrame, weekly: DataFrame, quality: DataFrame) -
 
 
 def _weekly_key() -> Column:
-    return cells.weekly_text(F.col("hospital_pk")).alias("hospital")
+    return cells.weekly_text("hospital_pk").alias("hospital")
 
 
 def _quality_key() -> Column:
-    return cells.quality_text(F.col("facility_id")).alias("hospital")
+    return cells.quality_text("facility_id").alias("hospital")

@@ -136,7 +136,7 @@ def location_history(weekly: DataFrame) -> DataFrame:
     Weeks are taken in date order, each from its first row with a sound location. A missing value
     inherits the last known one, so only a real change starts a version.
     """
-    located = clean_location(clean_key(weekly)).withColumn(WEEK, cells.as_week(F.col(WEEK)))
+    located = clean_location(clean_key(weekly)).withColumn(WEEK, cells.as_week(WEEK))
     sound = ~F.col("null_key") & ~F.col("location_fault") & F.isnotnull(WEEK)
     rows = select_where(located, sound, "hospital_pk", WEEK, "row_id", *_TRACKED)
     timeline = hospital_timeline("hospital_pk")

@@ -1,11 +1,13 @@
 """What the raw text of a feed cell means.
 
-Every reader gives null for text it cannot read and never raises. The text is matched against a
-pattern before it is cast, because Spark's casts accept more than the feeds allow (`7d`, `inf`,
-`2022-09`).
+Every reader takes the name of a text column, gives null for text it cannot read, and never raises.
+The text is matched against a pattern before it is cast, because Spark's casts accept more than the
+feeds allow (`7d`, `inf`, `2022-09`). Expressions are cached, since a load asks for the same ones
+many times and building one takes dozens of calls into the JVM.
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,78 +47,99 @@ _SLASHED_DATE = r"\A(\d\d?)/(\d\d?)/(\d\d|(?!0000)\d{4})\z"
 _PIVOT_YEAR = "69"
 
 
-def as_number(cell: Column) -> Column:
+@cache
+def as_number(column: str) -> Column:
     """A finite decimal number such as `12`, `12.`, `.5` or `1.2e2`."""
-    value = F.when(cell.rlike(_NUMBER), cell).cast("double")
+    value = _matching(column, _NUMBER).cast("double")
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def as_number_or_infinity(cell: Column) -> Column:
+@cache
+def as_number_or_infinity(column: str) -> Column:
     """A number, null for a blank cell, and infinite for text that is no finite number.
 
     One value tells all three cases apart, so a measure is matched and cast only once.
     """
-    return F.when(cell.rlike(_NUMBER), cell.cast("double")).when(~is_blank(cell), math.inf)
+    cell = F.col(column)
+    return F.when(cell.rlike(_NUMBER), cell.cast("double")).when(~is_blank(column), math.inf)
 
 
-def as_integer(cell: Column) -> Column:
+@cache
+def as_integer(column: str) -> Column:
     """A 32-bit integer such as `02115` or `3.0`, but not `3.5`."""
-    return F.when(cell.rlike(_INTEGER), cell).cast("double").try_cast("int")
+    return _matching(column, _INTEGER).cast("double").try_cast("int")
 
 
-def as_flag(cell: Column) -> Column:
+@cache
+def as_flag(column: str) -> Column:
     """Yes or no, in any of the usual spellings."""
+    cell = F.col(column)
     return F.when(cell.rlike(_TRUE), True).when(cell.rlike(_FALSE), False)
 
 
-def as_iso_date(cell: Column) -> Column:
+@cache
+def as_iso_date(column: str) -> Column:
     """A real date written YYYY-MM-DD."""
-    return F.when(cell.rlike(_ISO_DATE), cell).try_cast("date")
+    return _matching(column, _ISO_DATE).try_cast("date")
 
 
-def as_week(cell: Column) -> Column:
+@cache
+def as_week(column: str) -> Column:
     """A real date written M/D/YY, M/D/YYYY or YYYY-MM-DD; the years 69 to 99 are 19xx."""
-    year = F.substring_index(cell, "/", -1)
+    cell, year = F.col(column), F.substring_index(column, "/", -1)
     century = F.when(F.length(year) == 4, "").when(year >= _PIVOT_YEAR, "19").otherwise("20")
     year_first = F.concat(century, F.regexp_replace(cell, _SLASHED_DATE, "$3-$1-$2"))
     text = F.when(cell.rlike(_SLASHED_DATE), year_first).when(cell.rlike(_ISO_DATE), cell)
     return text.try_cast("date")
 
 
-def is_point(cell: Column) -> Column:
+@cache
+def is_point(column: str) -> Column:
     """Whether the text has the form `POINT (lon lat)`, whatever its coordinates are."""
-    return cell.rlike(_POINT)
+    return F.col(column).rlike(_POINT)
 
 
-def point_parts(cell: Column) -> dict[str, Column]:
+def point_parts(column: str) -> dict[str, Column]:
     """The `longitude` and `latitude` of a point as written; both are empty if it is no point."""
     return {
-        "longitude": F.regexp_extract(cell, _POINT, 1),
-        "latitude": F.regexp_extract(cell, _POINT, 2),
+        "longitude": F.regexp_extract(column, _POINT, 1),
+        "latitude": F.regexp_extract(column, _POINT, 2),
     }
 
 
-def coordinate_text(part: Column) -> Column:
+@cache
+def coordinate_text(column: str) -> Column:
     """One of `point_parts`, or null where there is no point or the coordinate is written `NA`."""
+    part = F.col(column)
     return F.when(~part.isin("", "NA"), part)
 
 
-def is_blank(cell: Column) -> Column:
+@cache
+def is_blank(column: str) -> Column:
     """Whether the cell is null, empty or one of the missing markers."""
-    return cell.isNull() | cell.isin(*MISSING_MARKERS)
+    return F.isnull(column) | F.col(column).isin(*MISSING_MARKERS)
 
 
-def is_suppressed(cell: Column) -> Column:
+@cache
+def is_suppressed(column: str) -> Column:
     """Whether the cell is a suppressed count, however the number is written."""
-    negative = F.when(cell.contains("-") & cell.rlike(_NUMBER), cell).cast("double")
-    return negative.eqNullSafe(SUPPRESSED)
+    number = _matching(column, _NUMBER).cast("double")
+    return F.col(column).contains("-") & number.eqNullSafe(SUPPRESSED)
 
 
-def weekly_text(cell: Column) -> Column:
+@cache
+def weekly_text(column: str) -> Column:
     """A weekly cell as written, or null if it is missing."""
-    return F.when(~(is_blank(cell) | is_suppressed(cell)), cell)
+    return F.when(~(is_blank(column) | is_suppressed(column)), F.col(column))
 
 
-def quality_text(cell: Column) -> Column:
+@cache
+def quality_text(column: str) -> Column:
     """A quality cell as written, or null if it is missing."""
-    return F.when(~(is_blank(cell) | (cell == NOT_AVAILABLE)), cell)
+    cell = F.col(column)
+    return F.when(~(is_blank(column) | (cell == NOT_AVAILABLE)), cell)
+
+
+def _matching(column: str, pattern: str) -> Column:
+    cell = F.col(column)
+    return F.when(cell.rlike(pattern), cell)

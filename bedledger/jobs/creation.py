@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.errors import ConstraintError, SetupError
+from bedledger.errors import ConstraintError
 from bedledger.parallel import run_together
 from bedledger.operators.constraints import broken_constraints
 from bedledger.operators.rows import union_all
 from bedledger.schemas import STORED_TABLES
 from bedledger.sources.store import Snapshot, Store
-from bedledger.sources.tables import TableFolder
 
 
 def create_tables(store: Store) -> None:
@@ -21,28 +20,26 @@ def create_tables(store: Store) -> None:
             update.create(table)
 
 
+def check_constraints(hospitals: DataFrame, ratings: DataFrame, beds: DataFrame) -> None:
+    """Raise if the tables break a primary key, a foreign key or a value range."""
+    if broken := sorted(broken_constraints(hospitals, ratings, beds).collect()):
+        raise ConstraintError("; ".join(f"{name}: {count} violations" for name, count in broken))
+
+
 def import_tables(store: Store, hospitals: DataFrame, ratings: DataFrame, beds: DataFrame) -> None:
     """Make copies of the given rows the store's tables, provided they keep all constraints."""
-    broken = sorted(broken_constraints(hospitals, ratings, beds).collect())
-    if broken:
-        raise ConstraintError("; ".join(f"{name}: {count} violations" for name, count in broken))
+    check_constraints(hospitals, ratings, beds)
     with store.update() as update:
         copies = zip(STORED_TABLES, (hospitals, ratings, beds), strict=True)
         writes = {table.name: partial(update.replace, table, rows) for table, rows in copies}
         run_together(store.spark, writes)
 
 
-def attach_tables(store: Store, exported: TableFolder) -> None:
-    """Start the store from exported tables where they lie, unchecked and without copying them."""
+def attach_tables(store: Store, source: Snapshot) -> None:
+    """Start the store from existing tables where they lie, unchecked and without copying them."""
     with store.update() as update:
         for table in STORED_TABLES:
-            update.attach(table, exported.path(table))
-
-
-def require_tables(snapshot: Snapshot) -> None:
-    """Refuse a location that holds no store, which is most likely a mistyped path."""
-    if not all(map(snapshot.has, STORED_TABLES)):
-        raise SetupError(f"there is no store at {snapshot.root}; create it first")
+            update.attach(table, source)
 
 
 def describe_store(snapshot: Snapshot) -> DataFrame:

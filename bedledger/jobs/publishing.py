@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.analytics import reports
-from bedledger.jobs.creation import require_tables
 from bedledger.parallel import run_together
 from bedledger.operators.rows import union_all
 from bedledger.schemas import STORED_TABLES, WEEK
@@ -154,7 +153,7 @@ def _figures(section: str, rows: DataFrame) -> DataFrame:
 
 def _read_inputs(store: Store, scratch: Scratch) -> _Inputs:
     snapshot = store.snapshot()
-    require_tables(snapshot)
+    snapshot.require(*STORED_TABLES)
     hospitals, ratings, beds = map(snapshot.read, STORED_TABLES)
     totals = {
         "by_week": partial(scratch.save, reports.totals_by_week(beds)),

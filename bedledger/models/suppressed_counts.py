@@ -53,15 +53,15 @@ def backtest_imputation(
 
 def _figures(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """One row per hospital, week and measure whose `value` is positive, or null if suppressed."""
-    flags = [cells.is_suppressed(F.col(raw)).alias(name) for name, raw in FEED_MEASURES.items()]
+    flags = [cells.is_suppressed(raw).alias(name) for name, raw in FEED_MEASURES.items()]
     suppressed = {name: F.col("suppressed")[name] for name in MEASURES}
     cleaned = clean_measures(clean_key(weekly.withColumn("suppressed", F.struct(*flags))))
     has_figures = has_measures() | F.greatest(*suppressed.values())
     sound = ~F.col("null_key") & ~F.col("bed_fault") & has_figures
     key = F.col("hospital_pk").alias("hospital")
     sent = select_where(cleaned, sound, key, WEEK, "row_id", "suppressed", *MEASURES)
-    feed_first = F.struct(F.isnull("row_id"), "row_id")
-    weeks = first_per(sent.unionByName(beds, allowMissingColumns=True), BED_KEY, feed_first)
+    both = sent.unionByName(beds, allowMissingColumns=True)
+    weeks = first_per(both, BED_KEY, F.isnull("row_id"), "row_id")
     states = hospitals.select(key, "state")
     # The geometric mean is hardly moved by a tenfold typing slip.
     size = F.exp(F.avg(F.log(ADULT_BEDS)).over(Window.partitionBy("hospital")))

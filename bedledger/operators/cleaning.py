@@ -35,21 +35,21 @@ def clean_weekly(feed: DataFrame) -> DataFrame:
 
 def clean_key(feed: DataFrame) -> DataFrame:
     """Null a missing `hospital_pk` and add the fault `null_key`."""
-    keyed = feed.withColumn("hospital_pk", cells.weekly_text(F.col("hospital_pk")))
+    keyed = feed.withColumn("hospital_pk", cells.weekly_text("hospital_pk"))
     return keyed.withColumn("null_key", F.isnull("hospital_pk"))
 
 
 def clean_location(feed: DataFrame) -> DataFrame:
     """Type the location columns, split the point, and add the location faults."""
-    texts = {name: cells.weekly_text(F.col(name)) for name in LOCATION_CELLS}
-    parts = cells.point_parts(F.col(POINT))
+    texts = {name: cells.weekly_text(name) for name in LOCATION_CELLS}
+    parts = cells.point_parts(POINT)
     typed = feed.withColumns(texts | parts).withColumns(
         {
             "bad_point": F.col("longitude").eqNullSafe("") & F.isnotnull(POINT),
-            **{f"has_{axis}": cells.coordinate_text(F.col(axis)).isNotNull() for axis in parts},
-            **{axis: cells.as_number(F.col(axis)) for axis in parts},
+            **{f"has_{axis}": cells.coordinate_text(axis).isNotNull() for axis in parts},
+            **{axis: cells.as_number(axis) for axis in parts},
             "has_zip": F.isnotnull("zip"),
-            "zip": cells.as_integer(F.col("zip")),
+            "zip": cells.as_integer("zip"),
         }
     )
     valid = {axis: in_range(axis).eqNullSafe(True) for axis in parts} | {"zip": F.isnotnull("zip")}
@@ -65,8 +65,8 @@ def clean_measures(feed: DataFrame) -> DataFrame:
     renamed = feed.withColumnsRenamed({raw: name for name, raw in FEED_MEASURES.items()})
     values = {name: F.col(name) for name in MEASURES}
     typed = renamed.withColumns(
-        {WEEK: cells.as_week(F.col(WEEK))}
-        | {name: cells.as_number_or_infinity(value) for name, value in values.items()}
+        {WEEK: cells.as_week(WEEK)}
+        | {name: cells.as_number_or_infinity(name) for name in MEASURES}
     )
     tagged = typed.withColumns(
         {
@@ -104,7 +104,7 @@ def usable_reports(feed: DataFrame) -> DataFrame:
 
 def weeks_in(feed: DataFrame) -> DataFrame:
     """The weeks that raw weekly rows mention, found by reading that column alone."""
-    return feed.select(WEEK).distinct().select(cells.as_week(F.col(WEEK)).alias(WEEK))
+    return feed.select(WEEK).distinct().select(cells.as_week(WEEK).alias(WEEK))
 
 
 def clean_quality(feed: DataFrame) -> DataFrame:
@@ -116,11 +116,11 @@ def clean_quality(feed: DataFrame) -> DataFrame:
         "county_name": "county_name",
         "state": "state",
     }
-    rating = F.col("hospital_overall_rating")
+    rating = "hospital_overall_rating"
     typed = feed.withColumns(
         {
-            **{name: cells.quality_text(F.col(raw)) for name, raw in texts.items()},
-            "emergency_services": cells.as_flag(F.col("emergency_services")),
+            **{name: cells.quality_text(raw) for name, raw in texts.items()},
+            "emergency_services": cells.as_flag("emergency_services"),
             "rating": cells.as_integer(rating),
         }
     )
@@ -141,7 +141,7 @@ def stamp_days(feed: DataFrame, files: DataFrame) -> DataFrame:
 
     Rows of files that are not listed, or whose date is not a real YYYY-MM-DD date, are left out.
     """
-    days = files.select("file_id", cells.as_iso_date(F.col("date_argument")).alias("quality_date"))
+    days = files.select("file_id", cells.as_iso_date("date_argument").alias("quality_date"))
     return feed.join(days.where(F.isnotnull("quality_date")), "file_id")
 
 

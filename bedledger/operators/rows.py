@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 from bedledger.sources.scratch import Scratch
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Each key's whole row with the lowest `order`, which must not tie between different rows.
+def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's first whole row in the given order, in which nulls come first.
 
     This is an aggregation and not a window, so a hot key shrinks before the shuffle.
     """
-    return _pick_per(rows, keys, order, F.min_by)
+    return _pick_per(rows, keys, order, F.min)
 
 
-def last_per(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Each key's whole row with the highest `order`; see `first_per`."""
-    return _pick_per(rows, keys, order, F.max_by)
+def last_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's last whole row in the given order; see `first_per`."""
+    return _pick_per(rows, keys, order, F.max)
 
 
 def _pick_per(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    pick: Callable[[Column], Column],
 ) -> DataFrame:
-    picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
+    others = F.struct(*(name for name in rows.columns if name not in keys)).alias("others")
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, others)).alias("picked"))
+    return picked.select(*keys, "picked.others.*")
 
 
 def select_where(rows: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named queries over a folder of exported tables, each a function of `(spark, folder)`.
+"""Named queries over a store or a folder of Parquet tables, each a function of `(spark, folder)`.
 
 A query never changes the folder. One that runs a writing job does so on a trial store in the
 checkpoint folder and returns what the job wrote.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.analytics import capacity, completeness, geography, trends
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEKLY_FEED
-from bedledger.sources.tables import read_tables
+from bedledger.sources.tables import read_table, read_tables
 
 
 def hospital_current_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,22 +44,22 @@ def covid_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def icu_strain_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of weeks in which a hospital's intensive care was at least 90% full."""
-    return trends.icu_strain_episodes(*read_tables(spark, folder, BEDS))
+    return trends.icu_strain_episodes(read_table(spark, folder, BEDS))
 
 
 def rating_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How hospitals moved between ratings from each snapshot to the next."""
-    return trends.rating_transitions(*read_tables(spark, folder, RATINGS))
+    return trends.rating_transitions(read_table(spark, folder, RATINGS))
 
 
 def hospital_location_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each hospital's name and address."""
-    return trends.location_history(*read_tables(spark, folder, WEEKLY_FEED))
+    return trends.location_history(read_table(spark, folder, WEEKLY_FEED))
 
 
 def filled_covid_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each hospital's weekly COVID beds with the gaps interpolated."""
-    return completeness.filled_covid_series(*read_tables(spark, folder, BEDS))
+    return completeness.filled_covid_series(read_table(spark, folder, BEDS))
 
 
 def nearest_free_icu(spark: SparkSession, folder: str) -> DataFrame:

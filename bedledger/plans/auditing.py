@@ -13,12 +13,12 @@ from bedledger.schemas import (
     WEEKLY_FEED,
 )
 from bedledger.sources.csv_feeds import check_layout
-from bedledger.sources.tables import read_tables
+from bedledger.sources.tables import read_table, read_tables
 
 
 def check_csv_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's header against its feed's, and its records of the wrong width."""
-    return check_layout(*read_tables(spark, folder, CSV_LINES))
+    return check_layout(read_table(spark, folder, CSV_LINES))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +47,12 @@ def feed_coverage_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The blank, suppressed, unreadable and good cells of each weekly file and column."""
-    return feed_quality.column_profile(*read_tables(spark, folder, WEEKLY_FEED))
+    return feed_quality.column_profile(read_table(spark, folder, WEEKLY_FEED))
 
 
 def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The hospital weeks that were sent more than once, and in how many versions."""
-    return feed_quality.repeated_rows(*read_tables(spark, folder, WEEKLY_FEED))
+    return feed_quality.repeated_rows(read_table(spark, folder, WEEKLY_FEED))
 
 
 def feed_store_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +67,17 @@ def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reporting_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different hospitals sent rows per state and month."""
-    return feed_quality.reporting_hospitals(*read_tables(spark, folder, WEEKLY_FEED))
+    return feed_quality.reporting_hospitals(read_table(spark, folder, WEEKLY_FEED))
 
 
 def frequent_feed_values(spark: SparkSession, folder: str) -> DataFrame:
     """The senders and places that fill at least 1% of the weekly feed."""
-    return feed_quality.frequent_values(*read_tables(spark, folder, WEEKLY_FEED))
+    return feed_quality.frequent_values(read_table(spark, folder, WEEKLY_FEED))
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of weeks in which a hospital sent nothing."""
-    return completeness.reporting_gaps(*read_tables(spark, folder, BEDS))
+    return completeness.reporting_gaps(read_table(spark, folder, BEDS))
 
 
 def reporting_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,19 +87,19 @@ def reporting_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def implausible_bed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weeks with negative figures or more beds used than exist."""
-    return completeness.implausible_rows(*read_tables(spark, folder, BEDS))
+    return completeness.implausible_rows(read_table(spark, folder, BEDS))
 
 
 def capacity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks in which a hospital's bed count is far from its usual one."""
-    return completeness.capacity_outliers(*read_tables(spark, folder, BEDS))
+    return completeness.capacity_outliers(read_table(spark, folder, BEDS))
 
 
 def similar_hospital_names(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of hospitals in one ZIP code with nearly the same name."""
-    return identity.similar_names(*read_tables(spark, folder, HOSPITALS))
+    return identity.similar_names(read_table(spark, folder, HOSPITALS))
 
 
 def link_duplicate_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     """The facility of each hospital, by chains of shared names and addresses."""
-    return identity.link_duplicates(*read_tables(spark, folder, HOSPITALS))
+    return identity.link_duplicates(read_table(spark, folder, HOSPITALS))

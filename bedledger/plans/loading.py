@@ -21,7 +21,7 @@ from bedledger.schemas import (
     WEEKLY_FEED,
 )
 from bedledger.sources.reject_files import read_rejects
-from bedledger.sources.tables import TableFolder, read_tables
+from bedledger.sources.tables import read_table, read_tables
 
 
 def create_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def upsert_hospital_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_hospital_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The hospital table after merging the quality feed into it as one file."""
-    feed = as_one_file(*read_tables(spark, folder, QUALITY_FEED))
+    feed = as_one_file(read_table(spark, folder, QUALITY_FEED))
     return partial_loads.upsert_profiles(trial_store(spark, folder), feed)
 
 
@@ -121,7 +121,7 @@ def merge_split_hospital_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return TableFolder(spark, folder).read(WEEKLY_FEED)
+    return read_table(spark, folder, WEEKLY_FEED)
 
 
 def _dated_quality(spark: SparkSession, folder: str) -> DataFrame:

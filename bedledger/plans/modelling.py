@@ -13,7 +13,7 @@ from bedledger.models import (
     suppressed_counts,
 )
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEKLY_FEED
-from bedledger.sources.tables import read_tables
+from bedledger.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def estimate_hospital_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     """Five peer groups of hospitals by size, occupancy and intensive care share."""
-    return peer_groups.peer_groups(*read_tables(spark, folder, BEDS))
+    return peer_groups.peer_groups(read_table(spark, folder, BEDS))
 
 
 def icu_demand_fit_by_state(spark: SparkSession, folder: str) -> DataFrame:

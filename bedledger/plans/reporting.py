@@ -10,7 +10,7 @@ from bedledger.analytics import reports
 from bedledger.jobs import publishing
 from bedledger.plans.trial import trial_folder, trial_store
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS
-from bedledger.sources.tables import read_tables
+from bedledger.sources.tables import read_table, read_tables
 
 
 def records_per_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def covid_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def covid_bed_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """COVID bed-days per state, with the period that they cover."""
-    period = reports.period_covered(*read_tables(spark, folder, BEDS))
+    period = reports.period_covered(read_table(spark, folder, BEDS))
     return reports.covid_bed_days_by_state(_by_state(spark, folder), period)
 
 
@@ -107,7 +107,7 @@ def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _by_week(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.totals_by_week(*read_tables(spark, folder, BEDS))
+    return reports.totals_by_week(read_table(spark, folder, BEDS))
 
 
 def _by_state(spark: SparkSession, folder: str) -> DataFrame:

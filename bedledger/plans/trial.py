@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 
 from bedledger.jobs.creation import attach_tables
+from bedledger.schemas import STORED_TABLES
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
-from bedledger.sources.tables import TableFolder
+from bedledger.sources.tables import open_tables
 
 
 def trial_folder(spark: SparkSession, label: str) -> str:
@@ -21,5 +22,5 @@ def empty_store(spark: SparkSession) -> Store:
 def trial_store(spark: SparkSession, folder: str) -> Store:
     """A store that starts as the folder's three stored tables, which are not copied."""
     store = empty_store(spark)
-    attach_tables(store, TableFolder(spark, folder))
+    attach_tables(store, open_tables(spark, folder, *STORED_TABLES))
     return store

@@ -134,7 +134,6 @@ QUALITY = Feed(
 ROW_ORIGIN = {"row_id": "bigint", "file_id": "bigint"}
 WEEKLY_FEED = Table("weekly_feed", ROW_ORIGIN | WEEKLY.cells)
 QUALITY_FEED = Table("quality_feed", ROW_ORIGIN | QUALITY.cells)
-WEEKLY_REPAIRS = Table("weekly_repairs", {"row_id": "bigint"} | WEEKLY.cells)
 FEED_FILES = Table(
     "feed_files",
     {
@@ -153,7 +152,13 @@ CSV_LINES = Table(
 # Rows set aside for repair by hand, with the faults that each has.
 WEEKLY_REJECTS = Table(
     "weekly_rejects",
-    {**WEEKLY_REPAIRS.columns, "longitude": "string", "latitude": "string", "reasons": "string"},
+    {
+        "row_id": "bigint",
+        **WEEKLY.cells,
+        "longitude": "string",
+        "latitude": "string",
+        "reasons": "string",
+    },
 )
 QUALITY_REJECTS = Table(
     "quality_rejects",

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.errors import RefusedInputError
 from bedledger.functions.text import header_names, split_fields, unquote
 from bedledger.operators.rows import literal_rows, pin_columns
 from bedledger.schemas import QUALITY, WEEKLY, Feed
@@ -26,6 +27,11 @@ class CsvScan(NamedTuple):
     files: DataFrame
     malformed: DataFrame
 
+    def refuse_unloadable(self) -> None:
+        """Raise unless every file has the required headers."""
+        if file := self.files.where(~F.col("loadable")).first():
+            raise RefusedInputError(f"{file.file_name} lacks the columns {file.missing_columns}")
+
 
 def scan_csv(feed: Feed, folder: str, names: Sequence[str], scratch: Scratch) -> CsvScan:
     """Read the named files of the folder, whose headers may differ in order and in extras."""

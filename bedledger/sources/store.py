@@ -21,8 +21,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.errors import ConcurrentUpdateError
-from bedledger.operators.rows import union_all
+from bedledger.errors import ConcurrentUpdateError, SetupError
+from bedledger.operators.rows import literal_rows, union_all
 from bedledger.schemas import Table
 from bedledger.sources.filesystem import FileSystem
 
@@ -53,6 +53,11 @@ class Snapshot:
         """Whether the table was created."""
         return table.name in self.segments
 
+    def require(self, *tables: Table) -> None:
+        """Refuse to go on without the tables, whose absence most likely means a mistyped path."""
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise SetupError(f"{self.root} has no table {', '.join(absent)}")
+
     def changed_in(self, table: Table) -> int:
         """The version that last wrote to the table, or 0."""
         return max((part.version for part in self.segments.get(table.name, [])), default=0)
@@ -66,21 +71,22 @@ class Snapshot:
         scans = defaultdict(list)
         for part in self.segments.get(table.name, []):
             if versions is None or part.version in versions:
-                scans[part.attached, tuple(part.superseded)].append(part.path)
+                # The store's own folders share a base path, so one scan can cover many of them.
+                base = part.path if part.attached else f"{self.root}/{table.name}"
+                scans[base, tuple(part.superseded)].append(self.locate(table, part))
         if not scans:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(1).select(nulls).limit(0)
+            return literal_rows(self.spark, [], table.columns).limit(0)
         return union_all(self._scan(table, paths, *group) for group, paths in scans.items())
 
+    def locate(self, table: Table, segment: Segment) -> str:
+        """The full path of one of the table's segments."""
+        return segment.path if segment.attached else f"{self.root}/{table.name}/{segment.path}"
+
     def _scan(
-        self, table: Table, paths: list[str], attached: bool, superseded: tuple[str, ...]
+        self, table: Table, paths: list[str], base: str, superseded: tuple[str, ...]
     ) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl)
-        if attached:
-            rows = reader.parquet(*paths)
-        else:
-            base = f"{self.root}/{table.name}"
-            rows = reader.option("basePath", base).parquet(*(f"{base}/{path}" for path in paths))
+        options = {} if paths == [base] else {"basePath": base}
+        rows = self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
         if superseded:
             day = F.col(table.partitioned_by)
             rows = rows.where(day.isNull() | ~day.isin(*map(date.fromisoformat, superseded)))
@@ -98,10 +104,12 @@ class Update(Snapshot):
         """Add the table without rows, unless it exists."""
         self.segments.setdefault(table.name, [])
 
-    def attach(self, table: Table, path: str) -> None:
-        """Make existing Parquet files the table's rows, without copying or ever changing them."""
-        location = FileSystem(self.spark, path).absolute(path)
-        self.segments[table.name] = [Segment(location, self.version, attached=True)]
+    def attach(self, table: Table, source: Snapshot) -> None:
+        """Take over another snapshot's rows of the table, without copying or ever changing them."""
+        self.segments[table.name] = [
+            replace(part, path=source.locate(table, part), version=self.version, attached=True)
+            for part in source.segments[table.name]
+        ]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows."""
@@ -122,7 +130,7 @@ class Update(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, kept: list[Segment]) -> DataFrame:
         segment = Segment(f"write={self.version}-{uuid.uuid4().hex[:12]}", self.version)
-        folder = f"{self.root}/{table.name}/{segment.path}"
+        folder = self.locate(table, segment)
         if table.partitioned_by:
             # Rebalancing gives few files per date, yet spreads a large date over many tasks.
             balanced = rows.hint("rebalance", table.partitioned_by)

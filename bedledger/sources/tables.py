@@ -1,28 +1,33 @@
-"""A folder of exported Parquet tables, each at `<folder>/<table name>.parquet`."""
-
-from dataclasses import dataclass
+"""Reading tables from a folder, whether it is a store or holds plain Parquet exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.schemas import Table
+from bedledger.sources.filesystem import FileSystem
+from bedledger.sources.store import Segment, Snapshot, Store
 
 
-@dataclass(frozen=True)
-class TableFolder:
-    """Reads exported tables with their declared schemas, as a store snapshot reads its own."""
-
-    spark: SparkSession
-    folder: str
+def export_path(folder: str, table: Table) -> str:
+    """Where a plain Parquet table lies in a folder."""
+    return f"{folder}/{table.name}.parquet"
 
-    def path(self, table: Table) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{table.name}.parquet"
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+def open_tables(spark: SparkSession, folder: str, *tables: Table) -> Snapshot:
+    """The given tables, each from the store in the folder or else from its `export_path`."""
+    snapshot, files = Store(spark, folder).snapshot(), FileSystem(spark, folder)
+    for table in tables:
+        path = export_path(snapshot.root, table)
+        if not snapshot.has(table) and files.exists(path):
+            snapshot.segments[table.name] = [Segment(path, version=0, attached=True)]
+    snapshot.require(*tables)
+    return snapshot
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """The given tables of the folder, in the same order."""
-    return [TableFolder(spark, folder).read(table) for table in tables]
+    """The given tables with their declared schemas, all as of the same moment."""
+    return list(map(open_tables(spark, folder, *tables).read, tables))
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One table with its declared schema."""
+    return read_tables(spark, folder, table)[0]

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from bedledger.functions.timelines import hospital_timeline
 from bedledger.operators.cleaning import usable_reports
 from bedledger.operators.rows import first_per
-from bedledger.schemas import COVID_BEDS, WEEK, Table
+from bedledger.schemas import COVID_BEDS, WEEK, WEEKLY_FEED, Table
 from bedledger.sources.store import Store
-from bedledger.streaming.arrivals import start
+from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import start
 
 COVID_CHANGES = Table(
     "live_covid_changes",
@@ -32,9 +33,9 @@ _LINES = Table(
 _REPORT = {"week": WEEK, "covid": "covid", "row": "row_id"}
 
 
-def keep_covid_changes(weekly: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_covid_changes(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `live_covid_changes` current and append each changed line to its log."""
-    return start(weekly, store, COVID_CHANGES.name, partial(_fold, store), every)
+    return start(zone.stream(WEEKLY_FEED), store, COVID_CHANGES.name, partial(_fold, store), every)
 
 
 def _fold(store: Store, rows: DataFrame) -> None:

@@ -1,6 +1,5 @@
 """Counting the weekly feed's faults by reason and by the week in which their files arrived."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.operators.cleaning import WEEKLY_FAULTS, clean_weekly
-from bedledger.schemas import Table
+from bedledger.schemas import FEED_FILES, WEEKLY_FEED, Table
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
-from bedledger.streaming.arrivals import start
+from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import start
 
 FAULT_COUNTS = Table(
     "live_fault_counts",
@@ -20,35 +20,34 @@ FAULT_COUNTS = Table(
 NO_FAULT = "ok"
 
 
-def monitor_faults(
-    weekly: DataFrame, read_files: Callable[[], DataFrame], store: Store, every: str | None = None
-) -> StreamingQuery:
+def monitor_faults(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `live_fault_counts` current, in windows from Monday to Sunday.
 
-    Spark's state holds one row of counters per file, so no row has to be dropped as late. Files
-    are put into windows on output, by what `read_files` then lists as their time of arrival.
+    Spark's state holds just one row of counters per file, so no row has to be dropped as late.
+    Files are put into windows on output, by the time of arrival that is listed for them by then.
     """
-    counters = [F.count_if(fault).alias(fault) for fault in WEEKLY_FAULTS]
-    per_file = (
-        clean_weekly(weekly)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("reasons") == "").alias(NO_FAULT), *counters)
-    )
-    publish = partial(_publish, store, read_files)
+    counters = [
+        F.count("*").alias("rows"),
+        F.count_if(~F.greatest(*WEEKLY_FAULTS)).alias(NO_FAULT),
+        *(F.count_if(fault).alias(fault) for fault in WEEKLY_FAULTS),
+    ]
+    per_file = clean_weekly(zone.stream(WEEKLY_FEED)).groupBy("file_id").agg(*counters)
+    publish = partial(_publish, zone, store)
     return start(per_file, store, FAULT_COUNTS.name, publish, every, output_mode="complete")
 
 
-def _publish(store: Store, read_files: Callable[[], DataFrame], per_file: DataFrame) -> None:
+def _publish(zone: LandingZone, store: Store, per_file: DataFrame) -> None:
     reasons = [NO_FAULT, *WEEKLY_FAULTS]
     monday = F.trunc(F.to_date("received_at"), "week").alias("window_start")
-    counts = (
-        per_file.join(read_files().select("file_id", monday), "file_id", "left")
-        .groupBy("window_start")
-        .agg(*(F.sum(name).alias(name) for name in ["rows", *reasons]))
-        .unpivot(["window_start", "rows"], reasons, "reason", "row_count")
-        .withColumn("share", F.col("row_count") / F.col("rows"))
-    )
     with Scratch(store.spark) as scratch, store.update() as update:
-        # Saving first reads the whole batch whatever is listed, which Spark needs to commit state.
-        occurring = scratch.save(counts).where(F.isnotnull("window_start") & (F.col("row_count") > 0))
-        update.replace(FAULT_COUNTS, occurring.select(*FAULT_COUNTS.columns))
+        # Spark commits its state only if the whole batch is read, which a join might not do.
+        counts = (
+            scratch.save(per_file)
+            .join(zone.read(FEED_FILES), "file_id")
+            .groupBy(monday)
+            .agg(*(F.sum(name).alias(name) for name in ["rows", *reasons]))
+            .unpivot(["window_start", "rows"], reasons, "reason", "row_count")
+            .where(F.col("row_count") > 0)
+            .withColumn("share", F.col("row_count") / F.col("rows"))
+        )
+        update.replace(FAULT_COUNTS, counts.select(*FAULT_COUNTS.columns))

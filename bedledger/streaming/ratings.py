@@ -1,10 +1,5 @@
-"""Live views of the quality feed: each hospital's current rating, and bed use by rating.
+"""Live views of the quality feed: each hospital's current rating, and bed use by rating."""
 
-Quality rows take their day from the list of delivered files. That list grows while a stream runs,
-so the jobs take a function that reads it, and call it for every micro-batch.
-"""
-
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,9 +11,10 @@ from bedledger.operators.cleaning import sound_ratings, stamp_days, usable_repor
 from bedledger.operators.rows import first_per
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.parallel import run_together
-from bedledger.schemas import BEDS, QUALITY_FEED, WEEK, WEEKLY_FEED, Table
+from bedledger.schemas import BEDS, FEED_FILES, QUALITY_FEED, WEEK, WEEKLY_FEED, Table
 from bedledger.sources.store import Store, Update
-from bedledger.streaming.arrivals import start
+from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import start
 
 _RATING = {"hospital": "string", "day": "date", "rating": "int"}
 CURRENT_RATINGS = Table("live_current_ratings", {**_RATING, "origin": "string"})
@@ -36,11 +32,7 @@ _NEWEST_RATINGS = Table("live_newest_ratings", {**_RATING, "row_id": "bigint"})
 
 
 def keep_current_ratings(
-    quality: DataFrame,
-    read_files: Callable[[], DataFrame],
-    ratings: DataFrame,
-    store: Store,
-    every: str | None = None,
+    zone: LandingZone, ratings: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_current_ratings` current, starting from the stored ratings on the first run.
 
@@ -52,41 +44,37 @@ def keep_current_ratings(
         _upsert_ratings(store, ratings.dropna(subset=["hospital", "day"]).withColumns(trace))
 
     def fold(rows: DataFrame) -> None:
-        arrived = sound_ratings(stamp_days(rows, read_files()))
+        arrived = sound_ratings(stamp_days(rows, zone.read(FEED_FILES)))
         _upsert_ratings(store, arrived.withColumn("origin", F.lit("feed")))
 
-    return start(quality, store, CURRENT_RATINGS.name, fold, every)
+    return start(zone.stream(QUALITY_FEED), store, CURRENT_RATINGS.name, fold, every)
 
 
 def keep_occupancy_by_rating(
-    weekly: DataFrame,
-    quality: DataFrame,
-    read_files: Callable[[], DataFrame],
-    store: Store,
-    every: str | None = None,
+    zone: LandingZone, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_occupancy_by_rating` on the newest week and snapshot that have arrived.
 
     Both feeds run in one query, so the result has a single writer.
     """
-    both = weekly.withColumn("is_weekly", F.lit(True)).unionByName(
-        quality.withColumn("is_weekly", F.lit(False)), allowMissingColumns=True
-    )
-    fold = partial(_fold_occupancy, store, read_files)
+    weekly = zone.stream(WEEKLY_FEED).withColumn("is_weekly", F.lit(True))
+    quality = zone.stream(QUALITY_FEED).withColumn("is_weekly", F.lit(False))
+    both = weekly.unionByName(quality, allowMissingColumns=True)
+    fold = partial(_fold_occupancy, zone, store)
     return start(both, store, OCCUPANCY_BY_RATING.name, fold, every)
 
 
 def _upsert_ratings(store: Store, arrived: DataFrame) -> None:
-    precedence = F.struct(-F.unix_date("day"), F.col("origin") == "feed", "file_id", "row_id")
+    precedence = (-F.unix_date("day"), F.col("origin") == "feed", "file_id", "row_id")
     with store.update() as update:
         rivals = arrived.select(*_TRACED_RATINGS.columns).unionByName(update.read(_TRACED_RATINGS))
-        update.replace(_TRACED_RATINGS, first_per(rivals, ["hospital"], precedence))
+        update.replace(_TRACED_RATINGS, first_per(rivals, ["hospital"], *precedence))
 
 
-def _fold_occupancy(store: Store, read_files: Callable[[], DataFrame], rows: DataFrame) -> None:
+def _fold_occupancy(zone: LandingZone, store: Store, rows: DataFrame) -> None:
     is_weekly = F.col("is_weekly")
     reports = usable_reports(rows.where(is_weekly).select(*WEEKLY_FEED.columns))
-    dated = stamp_days(rows.where(~is_weekly).select(*QUALITY_FEED.columns), read_files())
+    dated = stamp_days(rows.where(~is_weekly).select(*QUALITY_FEED.columns), zone.read(FEED_FILES))
     with store.update() as update:
         sides = {
             WEEK: partial(_keep_newest, update, _NEWEST_REPORTS, reports, WEEK),
@@ -100,5 +88,5 @@ def _fold_occupancy(store: Store, read_files: Callable[[], DataFrame], rows: Dat
 def _keep_newest(update: Update, table: Table, arrived: DataFrame, date_column: str) -> DataFrame:
     """Keep each hospital's first row of its newest date; return those of the newest date of all."""
     rivals = arrived.select(*table.columns).unionByName(update.read(table))
-    newest = first_per(rivals, ["hospital"], F.struct(-F.unix_date(date_column), "row_id"))
+    newest = first_per(rivals, ["hospital"], -F.unix_date(date_column), "row_id")
     return latest_snapshot(update.replace(table, newest), date_column)

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from bedledger.errors import RefusedInputError
 from bedledger.jobs.loading import FROM_TABLE, LOADED, Batch, BatchLoad
 from bedledger.operators.cleaning import usable_reports
-from bedledger.schemas import LEDGER, WEEK, WEEKLY, Table
+from bedledger.schemas import LEDGER, WEEK, WEEKLY, WEEKLY_FEED, Table
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
-from bedledger.streaming.arrivals import start
+from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import start
 
 LATE_ROWS = Table(
     "late_rows",
@@ -31,16 +32,17 @@ LATE_ROWS = Table(
 _ROUTED_FILES = Table("late_rows_files", {"file_id": "bigint", "newest_week": "date"})
 
 
-def load_arriving_files(weekly: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def load_weekly_files(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Load each arriving weekly file into the store once, as a load of its own."""
-    return start(weekly, store, "weekly_load", partial(_load_files, store), every)
+    return start(zone.stream(WEEKLY_FEED), store, "weekly_load", partial(_load_files, store), every)
 
 
 def route_late_rows(
-    weekly: DataFrame, store: Store, every: str | None = None, allowed_days: int = 14
+    zone: LandingZone, store: Store, every: str | None = None, allowed_days: int = 14
 ) -> StreamingQuery:
     """Append to `late_rows` the usable rows that lie far behind the newest week of earlier files."""
-    return start(weekly, store, LATE_ROWS.name, partial(_route, store, allowed_days), every)
+    fold = partial(_route, store, allowed_days)
+    return start(zone.stream(WEEKLY_FEED), store, LATE_ROWS.name, fold, every)
 
 
 def _load_files(store: Store, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ the weeks that it touches. Summing again, unlike subtracting a replaced row, lea
 residue.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,10 @@ from bedledger.functions.measures import fraction_used
 from bedledger.operators.cleaning import usable_reports
 from bedledger.operators.rows import first_per, last_per
 from bedledger.operators.snapshots import on_dates_of
-from bedledger.schemas import BED_KEY, BEDS, WEEK, Table
+from bedledger.schemas import BED_KEY, BEDS, WEEK, WEEKLY_FEED, Table
 from bedledger.sources.store import Store
-from bedledger.streaming.arrivals import start
+from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import start
 
 BED_SUMMARY = Table(
     "live_bed_summary",
@@ -36,17 +37,17 @@ STATE_UTILIZATION = Table(
 )
 
 
-def keep_bed_summary(weekly: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_bed_summary(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `live_bed_summary` current; of a hospital's rows for a week the first counts."""
 
     def fold(rows: DataFrame) -> None:
         _fold(store, BED_SUMMARY, rows, first_per, totals_by_week)
 
-    return start(weekly, store, BED_SUMMARY.name, fold, every)
+    return start(zone.stream(WEEKLY_FEED), store, BED_SUMMARY.name, fold, every)
 
 
 def keep_state_utilization(
-    weekly: DataFrame, hospitals: DataFrame, store: Store, every: str | None = None
+    zone: LandingZone, hospitals: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_state_utilization` current for stored hospitals; a correction replaces a row."""
 
@@ -56,14 +57,14 @@ def keep_state_utilization(
     def fold(rows: DataFrame) -> None:
         _fold(store, STATE_UTILIZATION, rows, last_per, utilization)
 
-    return start(weekly, store, STATE_UTILIZATION.name, fold, every)
+    return start(zone.stream(WEEKLY_FEED), store, STATE_UTILIZATION.name, fold, every)
 
 
 def _fold(
     store: Store,
     totals: Table,
     rows: DataFrame,
-    pick: Callable[[DataFrame, Sequence[str], str], DataFrame],
+    pick: Callable[..., DataFrame],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
     reports = replace(BEDS, name=f"{totals.name}_rows", columns={**BEDS.columns, "row_id": "bigint"})

@@ -7,6 +7,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from bedledger.schemas import BEDS, HOSPITALS, RATINGS
+from bedledger.sources.store import Store
+from tests.row_by_row import PlainStore
+
 
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
@@ -34,11 +38,17 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     found, wanted = _in_order(actual), _in_order(expected)
     for left, right in zip(found, wanted, strict=False):
         assert left.keys() == right.keys()
-        differing = {name: (left[name], right[name]) for name in left if not _same(left[name], right[name])}
-        assert not differing, f"{differing} in {left}"
+        differing = {name: value for name, value in right.items() if not _same(left[name], value)}
+        assert not differing, f"expected {differing} in {left}"
     assert len(found) == len(wanted)
 
 
+def assert_same_store(store: Store, expected: PlainStore) -> None:
+    assert_same_rows(store.read(HOSPITALS), expected.hospitals.values())
+    assert_same_rows(store.read(BEDS), expected.beds.values())
+    assert_same_rows(store.read(RATINGS), expected.ratings)
+
+
 def _in_order(rows: Iterable) -> list[dict]:
     def order(row: dict) -> tuple:
         values = [row[name] for name in sorted(row)]
