@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.analytics.reports import with_hospital
+from bedledger.functions.measures import DAYS_PER_WEEK
 from bedledger.functions.timelines import hospital_timeline
 from bedledger.operators.snapshots import all_dates, calendar
 from bedledger.schemas import (
@@ -126,3 +127,26 @@ def capacity_outliers(beds: DataFrame, factor: float = 4, min_weeks: int = 5) ->
         .where((count > median * factor) | (count < median / factor))
         .select(*BED_KEY, count, median, (count / median).alias("ratio"), "weeks")
     )
+
+
+def day_count_reporters(beds: DataFrame, min_weeks: int = 5) -> DataFrame:
+    """Hospitals that give a count of days, 0 to 7, where the reports expect adult beds in use.
+
+    Their beds count as almost empty in every utilization figure. They are told from truly small
+    hospitals by never going beyond a whole number of days while having over twice as many beds.
+    """
+    used = F.col(ADULT_USED)
+    is_day_count = (used <= DAYS_PER_WEEK) & (used == F.rint(used))
+    return (
+        beds.where((used >= 0) & (F.col(ADULT_BEDS) > 0))
+        .groupBy("hospital")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.avg(ADULT_BEDS).alias("mean_beds"),
+            F.avg(used).alias("mean_reported"),
+            F.bool_and(is_day_count).alias("only_days"),
+        )
+        .where(F.col("only_days") & (F.col("weeks") >= min_weeks))
+        .where(F.col("mean_beds") > 2 * DAYS_PER_WEEK)
+        .drop("only_days")
+    )

@@ -16,7 +16,7 @@ from bedledger.sources.scratch import Scratch
 
 
 def nearest_free_icu(hospitals: DataFrame, beds: DataFrame, radius_km: float = 50) -> DataFrame:
-    """For each hospital with strained intensive care, the nearest unstrained one with a free bed."""
+    """For each hospital with strained intensive care, the nearest unstrained with a free bed."""
     scratch = Scratch(hospitals.sparkSession)
     occupancy, free_beds = F.col("occupancy"), F.col("free_beds")
     units = scratch.save(
@@ -58,7 +58,7 @@ def beds_within_radius(hospitals: DataFrame, beds: DataFrame, radius_km: float =
 
 
 def service_areas(hospitals: DataFrame, beds: DataFrame, link_km: float = 10) -> DataFrame:
-    """Group hospitals into areas by chains of short distances, with each one's share of the beds."""
+    """Group hospitals into areas by chains of short distances, with their shares of the beds."""
     scratch = Scratch(hospitals.sparkSession)
     own = scratch.save(
         _located(hospitals, beds).select(

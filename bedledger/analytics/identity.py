@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.text import normalize_name
 from bedledger.operators.components import connected_components, relabel
+from bedledger.operators.rows import spread
 from bedledger.operators.similarity import similar_texts
 from bedledger.sources.scratch import Scratch
 
@@ -24,8 +25,9 @@ def similar_names(hospitals: DataFrame, max_edits: int = 2) -> DataFrame:
     shared = names.where(F.col("count") > 1).select("group", "text", "text", F.lit(0))
     matches = similar_texts(names.drop("count"), max_edits, scratch).union(shared)
     one, other = F.col("one"), F.col("other")
+    halves = matches.join(named.toDF("group", "text_a", "one"), ["group", "text_a"])
     return (
-        matches.join(named.toDF("group", "text_a", "one"), ["group", "text_a"])
+        spread(halves, "one")
         .join(named.toDF("group", "text_b", "other"), ["group", "text_b"])
         .where((F.col("edits") > 0) | (one < other))
         .select(

@@ -1,13 +1,28 @@
-"""The store's constraints, checked on the stored rows together with the feeds still to be loaded."""
+"""The store's constraints, checked on the stored rows and the feeds still to be loaded."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions import cells
-from bedledger.operators.cleaning import clean_location
+from bedledger.operators.cleaning import (
+    QUALITY_FAULTS,
+    WEEKLY_FAULTS,
+    clean_location,
+    clean_quality,
+    clean_weekly,
+)
 from bedledger.operators.constraints import key_violations, range_audit, unknown_hospitals
-from bedledger.operators.rows import union_all
-from bedledger.schemas import BEDS, HOSPITALS, QUALITY_FEED, RATINGS, WEEK, WEEKLY_FEED
+from bedledger.operators.rows import first_per, union_all
+from bedledger.schemas import (
+    BEDS,
+    HOSPITALS,
+    QUALITY,
+    QUALITY_FEED,
+    RATINGS,
+    WEEK,
+    WEEKLY,
+    WEEKLY_FEED,
+)
 
 
 def primary_key_clashes(
@@ -86,7 +101,8 @@ def feed_coverage(hospitals: DataFrame, weekly: DataFrame, quality: DataFrame) -
     source = F.col("source")
     counts = []
     for feed in ("weekly", "quality"):
-        counts.append(F.sum(F.when(source == feed, F.col("count")).otherwise(0)).alias(f"{feed}_rows"))
+        rows = F.when(source == feed, F.col("count")).otherwise(0)
+        counts.append(F.sum(rows).alias(f"{feed}_rows"))
         counts.append(F.count_if(source == feed).alias(f"{feed}_files"))
     in_weekly, in_quality = F.col("weekly_rows") > 0, F.col("quality_rows") > 0
     coverage = (
@@ -105,6 +121,39 @@ def feed_coverage(hospitals: DataFrame, weekly: DataFrame, quality: DataFrame) -
     )
 
 
+def faults_by_file(weekly: DataFrame, quality: DataFrame) -> DataFrame:
+    """Per file and validation rule, how many of its rows break the rule, and their share."""
+    feeds = {
+        WEEKLY.name: (clean_weekly(weekly), WEEKLY_FAULTS),
+        QUALITY.name: (clean_quality(quality), QUALITY_FAULTS),
+    }
+    counts = union_all(
+        cleaned.groupBy("file_id")
+        .agg(F.count("*").alias("rows_read"), *(F.count_if(name).alias(name) for name in faults))
+        .unpivot(["file_id", "rows_read"], list(faults), "fault", "faulty_rows")
+        .select(F.lit(feed).alias("feed"), "*")
+        for feed, (cleaned, faults) in feeds.items()
+    )
+    return counts.withColumn("share", F.col("faulty_rows") / F.col("rows_read"))
+
+
+def state_disagreements(hospitals: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Stored hospitals whose state is missing or is not the one that their weekly rows give most.
+
+    Only the quality feed sets a state, so a hospital without a profile is missing from every state
+    report although its weekly rows say where it is.
+    """
+    given = weekly.select(
+        _weekly_key().alias("hospital_pk"), cells.weekly_text("state").alias("feed_state")
+    )
+    votes = given.groupBy(*given.columns).agg(F.count("*").alias("feed_rows")).dropna()
+    winners = first_per(votes, ["hospital_pk"], -F.col("feed_rows"), "feed_state")
+    stored = hospitals.select("hospital_pk", F.col("state").alias("stored_state"))
+    kind = F.when(F.isnull("stored_state"), "missing").otherwise("different")
+    compared = stored.join(winners, "hospital_pk").withColumn("kind", kind)
+    return compared.where(~F.equal_null("stored_state", "feed_state"))
+
+
 def _weekly_key() -> Column:
     return cells.weekly_text("hospital_pk").alias("hospital")
 

@@ -37,7 +37,8 @@ def with_hospital(facts: DataFrame, hospitals: DataFrame, *columns: str) -> Data
 
     The hospital table grows with the data, so whether to broadcast it is left to its size.
     """
-    return facts.join(hospitals.select(F.col("hospital_pk").alias("hospital"), *columns), "hospital")
+    details = hospitals.select(F.col("hospital_pk").alias("hospital"), *columns)
+    return facts.join(details, "hospital")
 
 
 def totals_by_week(beds: DataFrame) -> DataFrame:
@@ -131,11 +132,11 @@ def covid_bed_days_by_state(by_state: DataFrame, period: DataFrame) -> DataFrame
 
 
 def covid_changes(beds: DataFrame) -> DataFrame:
-    """By how much each hospital's COVID beds rose or fell between the table's two newest weeks."""
+    """Each hospital's COVID beds in the table's `latest` and `previous` week, and the `changes`."""
     latest = latest_snapshot(beds).select("hospital", F.col(COVID_BEDS).alias("latest"))
     previous = previous_snapshot(beds).select("hospital", F.col(COVID_BEDS).alias("previous"))
     changes = F.abs(F.col("latest") - F.col("previous")).alias("changes")
-    return latest.dropna().join(previous.dropna(), "hospital").select("hospital", changes)
+    return latest.dropna().join(previous.dropna(), "hospital").select("*", changes)
 
 
 def largest_covid_change(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
@@ -150,14 +151,14 @@ def largest_covid_change(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
 def top_covid_changes(hospitals: DataFrame, beds: DataFrame, places: int = 10) -> DataFrame:
     """The hospitals with the largest `covid_changes`; ties go to the lower key."""
     location = ("hospital_name", "city", "state")
-    order = (F.desc("changes"), "hospital")
-    leaders = covid_changes(beds).orderBy(*order).limit(places)
-    placed = leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    leaders = covid_changes(beds).orderBy(F.desc("changes"), "hospital").limit(places)
+    line = F.struct(F.col("hospital").alias("hospital_pk"), *location, "changes").alias("line")
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("changes"), line)))["line"]
     return (
-        with_hospital(placed, hospitals, *location)
-        .select("place", F.col("hospital").alias("hospital_pk"), *location, "changes")
-        .orderBy("place")
-        .limit(places)
+        with_hospital(leaders, hospitals, *location)
+        .agg(ranking.alias("ranking"))
+        .select(F.posexplode("ranking").alias("index", "line"))
+        .select((F.col("index") + 1).alias("place"), "line.*")
     )
 
 

@@ -59,21 +59,23 @@ def covid_trend_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """
     covid = F.col(COVID_BEDS)
     known = beds.where(covid >= 0).withColumn("before", weeks_away(covid, -1))
+    if_matched = F.when(F.isnotnull("before"), covid)
     weekly = (
         with_hospital(known, hospitals, "state")
         .groupBy("state", WEEK)
         .agg(
             F.sum(covid).alias("covid_beds"),
             F.count("before").alias("matched"),
-            F.try_divide(F.sum(F.when(F.isnotnull("before"), covid)), F.sum("before")).alias("growth"),
+            F.try_divide(F.sum(if_matched), F.sum("before")).alias("growth"),
         )
     )
     by_day = Window.partitionBy("state").orderBy(F.unix_date(WEEK))
+    recent = by_day.rangeBetween(1 - _AVERAGED_DAYS, Window.currentRow)
     return weekly.select(
         "state",
         WEEK,
         "covid_beds",
-        F.avg("covid_beds").over(by_day.rangeBetween(1 - _AVERAGED_DAYS, 0)).alias("moving_average"),
+        F.avg("covid_beds").over(recent).alias("moving_average"),
         (DAYS_PER_WEEK * F.sum("covid_beds").over(by_day)).alias("bed_days_to_date"),
         "matched",
         "growth",
@@ -113,7 +115,9 @@ def rating_transitions(ratings: DataFrame) -> DataFrame:
         F.lit(False).alias("starts"),
     )
     starts, rating = F.col("starts"), F.col("rating")
-    presence = F.when(F.count("*") == 2, "both").when(F.bool_or(starts), "left").otherwise("entered")
+    presence = (
+        F.when(F.count("*") == 2, "both").when(F.bool_or(starts), "left").otherwise("entered")
+    )
     moves = (
         dated_ratings(ratings)
         .join(days, "day")

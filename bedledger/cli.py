@@ -130,7 +130,8 @@ def replay(spark: SparkSession, zone: str, store: str, up_to_file: int | None =
 def merge_revisions(spark: SparkSession, zone: str, store: str) -> None:
     """Replace stored weeks by the newest figures in the landing zone."""
     weekly = read_table(spark, zone, WEEKLY_FEED)
-    _show(maintenance.merge_revised_weeks(_existing(spark, store), weekly).groupBy("action").count())
+    merged = maintenance.merge_revised_weeks(_existing(spark, store), weekly)
+    _show(merged.groupBy("action").count())
 
 
 def maintain(spark: SparkSession, task: str, store: str) -> None:

@@ -117,20 +117,24 @@ def coordinate_text(column: str) -> Column:
 @cache
 def is_blank(column: str) -> Column:
     """Whether the cell is null, empty or one of the missing markers."""
-    return F.isnull(column) | F.col(column).isin(*MISSING_MARKERS)
+    return _is_blank(F.col(column))
 
 
 @cache
 def is_suppressed(column: str) -> Column:
     """Whether the cell is a suppressed count, however the number is written."""
-    number = _matching(column, _NUMBER).cast("double")
-    return F.col(column).contains("-") & number.eqNullSafe(SUPPRESSED)
+    return _is_suppressed(F.col(column))
 
 
 @cache
 def weekly_text(column: str) -> Column:
     """A weekly cell as written, or null if it is missing."""
-    return F.when(~(is_blank(column) | is_suppressed(column)), F.col(column))
+    return _weekly_text(F.col(column))
+
+
+def weekly_texts(*columns: str) -> Column:
+    """The `weekly_text` of many columns as an array, which keeps the generated code small."""
+    return F.transform(F.array(*columns), _weekly_text)
 
 
 @cache
@@ -140,6 +144,19 @@ def quality_text(column: str) -> Column:
     return F.when(~(is_blank(column) | (cell == NOT_AVAILABLE)), cell)
 
 
+def _is_blank(cell: Column) -> Column:
+    return cell.isNull() | cell.isin(*MISSING_MARKERS)
+
+
+def _is_suppressed(cell: Column) -> Column:
+    number = F.when(cell.rlike(_NUMBER), cell).cast("double")
+    return cell.contains("-") & number.eqNullSafe(SUPPRESSED)
+
+
+def _weekly_text(cell: Column) -> Column:
+    return F.when(~(_is_blank(cell) | _is_suppressed(cell)), cell)
+
+
 def _matching(column: str, pattern: str) -> Column:
     cell = F.col(column)
     return F.when(cell.rlike(pattern), cell)

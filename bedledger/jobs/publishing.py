@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.analytics import reports
-from bedledger.parallel import run_together
 from bedledger.operators.rows import union_all
-from bedledger.schemas import STORED_TABLES, WEEK
+from bedledger.parallel import run_together
+from bedledger.schemas import BEDS, STORED_TABLES, WEEK
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 
@@ -110,6 +110,13 @@ def publish_report_pack(store: Store, output: str) -> dict[str, DataFrame]:
         return _write_all(store, tables, output)
 
 
+def publish_bed_views(store: Store, output: str) -> dict[str, DataFrame]:
+    """Write just the dashboard's three `bed_views` of the newest weeks, and return them."""
+    with Scratch(store.spark) as scratch:
+        by_week = scratch.save(reports.totals_by_week(store.read(BEDS)))
+        return _write_all(store, bed_views(reports.bed_summary(by_week, RECENT_WEEKS)), output)
+
+
 def with_labels(rows: DataFrame) -> DataFrame:
     """A report under the dashboard's column headings."""
     return rows.toDF(*(LABELS[name] for name in rows.columns))
@@ -120,16 +127,18 @@ def bed_views(summary: DataFrame) -> dict[str, DataFrame]:
     return {name: with_labels(summary.select(WEEK, *shown)) for name, shown in BED_VIEWS.items()}
 
 
+def joined_bed_views(published: Mapping[str, DataFrame]) -> DataFrame:
+    """The bed summary that three published `bed_views` show, under plain column names."""
+    views = (_without_labels(published[name]) for name in BED_VIEWS)
+    joined = reduce(lambda left, right: left.join(right, WEEK), views)
+    return reports.bed_summary(joined, RECENT_WEEKS)
+
+
 def dashboard_sections(published: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The data of the dashboard's seven pages under plain column names, from its tables."""
-    names = {label: name for name, label in LABELS.items()}
-    sections = {
-        table: rows.toDF(*(names[label] for label in rows.columns))
-        for table, rows in published.items()
-        if table not in CAPTIONS
-    }
-    views = [sections.pop(view) for view in BED_VIEWS]
-    return sections | {"bed_summary_recent": reduce(lambda a, b: a.join(b, WEEK), views)}
+    pages = (name for name in published if name not in (*CAPTIONS, *BED_VIEWS))
+    sections = {name: _without_labels(published[name]) for name in pages}
+    return sections | {"bed_summary_recent": joined_bed_views(published)}
 
 
 def long_form(sections: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,8 +146,13 @@ def long_form(sections: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_figures(name, rows) for name, rows in sections.items())
 
 
+def _without_labels(rows: DataFrame) -> DataFrame:
+    names = {label: name for name, label in LABELS.items()}
+    return rows.toDF(*(names[label] for label in rows.columns))
+
+
 def _figures(section: str, rows: DataFrame) -> DataFrame:
-    def first_present(names: Sequence[str]):
+    def first_present(names: Sequence[str]) -> Column:
         return next((F.col(name) for name in names if name in rows.columns), F.lit(None))
 
     metrics = [name for name, data_type in rows.dtypes if data_type in ("double", "bigint")]

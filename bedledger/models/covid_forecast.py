@@ -13,6 +13,7 @@ from bedledger.analytics.reports import with_hospital
 from bedledger.functions.measures import DAYS_PER_WEEK
 from bedledger.functions.timelines import weeks_away
 from bedledger.models import training
+from bedledger.operators.snapshots import latest_date
 from bedledger.schemas import BED_KEY, COVID_BEDS, WEEK
 from bedledger.sources.scratch import Scratch
 
@@ -44,7 +45,7 @@ def forecast_covid_beds(
             *(change.alias(name) for name, change in changes.items()),
         )
     )
-    momentum = scratch.save(training.regional_momentum(history.withColumn("growth", F.col("change_1"))))
+    momentum = scratch.save(training.regional_momentum(history, "change_1"))
     # Without its own history a hospital is taken to have moved with its state.
     own = [
         F.coalesce(name, weeks * F.col("state_growth"))
@@ -69,11 +70,27 @@ def forecast_covid_beds(
     return predicted.select("hospital", week_ahead.alias(WEEK), "previous", "actual", forecast)
 
 
-def backtest_errors(forecasts: DataFrame) -> DataFrame:
-    """One row with the mean absolute error of the model and of repeating the previous week."""
+def backtest_errors(forecasts: DataFrame, *per: str) -> DataFrame:
+    """The mean absolute error of the model and of repeating the last week, in all or per group."""
     actual = F.col("actual")
-    return forecasts.agg(
+    groups = forecasts.where(actual.isNotNull()).groupBy(*per)
+    return groups.agg(
         F.count(actual).alias("forecasts"),
         F.avg(F.abs(F.col("forecast") - actual)).alias("model_error"),
         F.avg(F.abs(F.col("previous") - actual)).alias("repeat_error"),
     )
+
+
+def state_outlook(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """Per state, the COVID beds of the table's last week and their forecast for the week after."""
+    coming_week = F.date_add(latest_date(beds), DAYS_PER_WEEK)
+    forecasts = forecast_covid_beds(hospitals, beds, test_weeks=0).where(F.col(WEEK) == coming_week)
+    return (
+        with_hospital(forecasts, hospitals, "state")
+        .groupBy("state", WEEK)
+        .agg(
+            F.count("*").alias("hospital_count"),
+            F.sum("previous").alias("previous"),
+            F.sum("forecast").alias("forecast"),
+        )
+    )

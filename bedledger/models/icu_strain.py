@@ -1,7 +1,7 @@
 """The probability that a hospital's intensive care will be strained next week.
 
 A logistic regression on the hospital's occupancy now, in the last weeks and in the long run, and on
-the epidemic's momentum. Every feature of a prediction comes from the weeks before the predicted one.
+the epidemic's momentum. All features come from the weeks before the predicted one.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -56,7 +56,7 @@ def predict_icu_strain(
             }
         )
     )
-    momentum = scratch.save(training.regional_momentum(history))
+    momentum = scratch.save(training.regional_momentum(history, "growth"))
     examples = history.join(momentum, ["region", WEEK]).withColumns(
         {
             "features": training.as_features([level, *own, *training.MOMENTUM]),

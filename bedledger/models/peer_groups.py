@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.measures import non_negative
-from bedledger.parallel import run_together
 from bedledger.models.training import as_features
+from bedledger.parallel import run_together
 from bedledger.schemas import ADULT_BEDS, ADULT_USED, ICU_BEDS
 from bedledger.sources.scratch import Scratch
 
@@ -43,12 +43,12 @@ def hospital_traits(beds: DataFrame) -> DataFrame:
 def peer_groups(beds: DataFrame, groups: int = 5) -> DataFrame:
     """Each hospital's traits and `peer_group`, found by k-means on the standardized traits."""
     traits = Scratch(beds.sparkSession).save(hospital_traits(beds))
-    if traits.isEmpty():
+    if len(traits.select(*TRAITS).distinct().take(2)) < 2:
         return traits.withColumn("peer_group", F.lit(0))
     vectors = traits.withColumn("traits", as_features(TRAITS))
     scaled = StandardScaler(inputCol="traits", outputCol="features").fit(vectors).transform(vectors)
-    settings = {"k": groups, "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
-    starts = {str(seed): partial(KMeans(seed=seed, **settings).fit, scaled) for seed in range(_STARTS)}
+    k_means = partial(KMeans, k=groups, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    starts = {seed: partial(k_means(seed=seed).fit, scaled) for seed in range(_STARTS)}
     models = run_together(beds.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select("hospital", *TRAITS, F.col("prediction").alias("peer_group"))
+    return best.setPredictionCol("peer_group").transform(scaled).drop("traits", "features")

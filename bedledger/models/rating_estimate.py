@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.measures import clamp, non_negative
-from bedledger.parallel import run_together
 from bedledger.models.training import as_features
 from bedledger.operators.repairs import dated_ratings
 from bedledger.operators.rows import union_all
 from bedledger.operators.snapshots import latest_snapshot
+from bedledger.parallel import run_together
 from bedledger.schemas import ADULT_BEDS, ADULT_USED, COVID_BEDS, ICU_BEDS, ICU_USED
 from bedledger.sources.scratch import Scratch
 
@@ -34,7 +34,7 @@ _LARGEST_DAY_COUNT = 7
 def estimate_ratings(
     hospitals: DataFrame, beds: DataFrame, ratings: DataFrame, folds: int = 5
 ) -> DataFrame:
-    """Every hospital's `rating` in the newest snapshot, if it has one, and the model's `estimate`."""
+    """Every hospital's `rating` in the newest snapshot, if any, and the model's `estimate`."""
     labels = dated_ratings(latest_snapshot(ratings, "day")).select("hospital", "rating")
     # Dealt by what the hospital is and not by its key, so that copies of it share a fold.
     fold = F.pmod(F.xxhash64("hospital_name", "zip", "county_name"), F.lit(folds)).alias("fold")
@@ -44,7 +44,7 @@ def estimate_ratings(
         profiles.join(figures, "hospital", "left").join(labels, "hospital", "left")
     )
     examples = _with_features(table, figures.drop("hospital").columns)
-    fits = {str(fold): partial(_estimate_fold, examples, fold) for fold in range(folds)}
+    fits = {fold: partial(_estimate_fold, examples, fold) for fold in range(folds)}
     estimate = clamp(F.col("prediction"), LOWEST_RATING, HIGHEST_RATING)
     return union_all(run_together(hospitals.sparkSession, fits).values()).select(
         F.col("hospital").alias("hospital_pk"), "rating", estimate.alias("estimate")

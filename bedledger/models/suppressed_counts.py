@@ -1,34 +1,36 @@
 """Estimating the small counts that the weekly feed suppresses.
 
 A count is expected to be the hospital's size, times the rate per bed in its state and week, times a
-factor of the hospital's own. A suppressed count is known to lie below the limit, so its estimate is
-the median of what the expectation allows below that limit.
+level of the hospital's own. A suppressed count is known to lie below the limit, so its estimate is
+the median of what that expectation allows below the limit. Levels and estimates depend on each
+other and are refined in turn.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.functions import cells
+from bedledger.functions.cells import SUPPRESSED
 from bedledger.models.training import region
-from bedledger.operators.cleaning import clean_key, clean_measures, has_measures
-from bedledger.operators.rows import first_per, select_where
-from bedledger.schemas import ADULT_BEDS, BED_KEY, FEED_MEASURES, MEASURES, WEEK
+from bedledger.operators.cleaning import usable_reports
+from bedledger.operators.rows import first_per
+from bedledger.schemas import ADULT_BEDS, BED_KEY, MEASURES, WEEK
 from bedledger.sources.scratch import Scratch
 
 # The feed suppresses counts above 0 and below this.
 SUPPRESSION_LIMIT = 4.0
 
 # How tightly counts scatter around their expectation: the shape of a log-logistic distribution.
-_SHAPE = 6.0
+_SHAPE = 8.0
 # A state's rate is drawn towards the nation's as if that held for this many more of its beds.
 _NATIONAL_BEDS = 200.0
+_REFINEMENTS = 3
 
 
 def impute_suppressed_counts(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """An `estimate` for each suppressed `measure` in the first sound row of a hospital's week."""
-    figures = _figures(weekly, hospitals, beds)
-    estimated = _estimate(figures, SUPPRESSION_LIMIT, Scratch(weekly.sparkSession))
-    return estimated.select(*BED_KEY, "measure", "row_id", "estimate")
+    scratch = Scratch(weekly.sparkSession)
+    weeks = scratch.save(_all_weeks(weekly, hospitals, beds))
+    return _estimate(weeks, SUPPRESSION_LIMIT, scratch).where(F.isnotnull("row_id"))
 
 
 def backtest_imputation(
@@ -36,65 +38,80 @@ def backtest_imputation(
 ) -> DataFrame:
     """Per measure, the mean absolute error on published counts hidden below a higher limit.
 
-    It is set against counting them as zero, which totals do today, and as half the limit.
+    It is set against counting them as half the limit, and as zero, which is what totals do today.
     """
-    value, truth = F.col("value"), F.col("truth")
-    hidden = _figures(weekly, hospitals, beds).withColumns(
-        {"truth": value, "value": F.when(value >= limit, value)}
-    )
-    estimated = _estimate(hidden, limit, Scratch(weekly.sparkSession)).where(truth.isNotNull())
-    return estimated.groupBy("measure").agg(
-        F.count("*").alias("hidden_counts"),
-        F.avg(F.abs(F.col("estimate") - truth)).alias("model_error"),
-        F.avg(F.abs(limit / 2 - truth)).alias("midpoint_error"),
-        F.avg(truth).alias("zero_error"),
+    scratch = Scratch(weekly.sparkSession)
+    weeks = scratch.save(_all_weeks(weekly, hospitals, beds))
+    values = {name: F.col(name) for name in MEASURES}
+    hidden = {
+        name: F.when((value > 0) & (value < limit), SUPPRESSED).otherwise(value)
+        for name, value in values.items()
+    }
+    truth = F.col("truth")
+    published = weeks.unpivot(BED_KEY, list(MEASURES), "measure", "truth")
+    return (
+        _estimate(weeks.withColumns(hidden), limit, scratch)
+        .join(published.where((truth > 0) & (truth < limit)), [*BED_KEY, "measure"])
+        .groupBy("measure")
+        .agg(
+            F.count("*").alias("hidden_counts"),
+            F.avg(F.abs(F.col("estimate") - truth)).alias("model_error"),
+            F.avg(F.abs(limit / 2 - truth)).alias("midpoint_error"),
+            F.avg(truth).alias("zero_error"),
+        )
     )
 
 
-def _figures(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
-    """One row per hospital, week and measure whose `value` is positive, or null if suppressed."""
-    flags = [cells.is_suppressed(raw).alias(name) for name, raw in FEED_MEASURES.items()]
-    suppressed = {name: F.col("suppressed")[name] for name in MEASURES}
-    cleaned = clean_measures(clean_key(weekly.withColumn("suppressed", F.struct(*flags))))
-    has_figures = has_measures() | F.greatest(*suppressed.values())
-    sound = ~F.col("null_key") & ~F.col("bed_fault") & has_figures
-    key = F.col("hospital_pk").alias("hospital")
-    sent = select_where(cleaned, sound, key, WEEK, "row_id", "suppressed", *MEASURES)
+def _all_weeks(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """One row per hospital and week with its `region`: the feed's first, else the stored one."""
+    sent = usable_reports(weekly, keep_suppressed=True).drop("file_id")
     both = sent.unionByName(beds, allowMissingColumns=True)
-    weeks = first_per(both, BED_KEY, F.isnull("row_id"), "row_id")
-    states = hospitals.select(key, "state")
-    # The geometric mean is hardly moved by a tenfold typing slip.
-    size = F.exp(F.avg(F.log(ADULT_BEDS)).over(Window.partitionBy("hospital")))
-    sized = weeks.join(states, "hospital", "left").withColumn("size", size)
-    figures = [
-        F.when(
-            (F.col(name) > 0) | suppressed[name],
-            F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")),
-        )
-        for name in MEASURES
-    ]
-    return sized.select(
-        *BED_KEY,
-        "row_id",
-        region(),
-        F.coalesce("size", F.lit(SUPPRESSION_LIMIT)).alias("size"),
-        F.inline(F.array(*figures)),
-    ).where(F.isnotnull("measure"))
-
-
-def _estimate(figures: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
-    figures = scratch.save(figures).withColumn("count", F.coalesce("value", F.lit(limit / 2)))
-    group = ["measure", WEEK, "region"]
-    totals = figures.groupBy(*group).agg(F.sum("count").alias("count"), F.sum("size").alias("size"))
+    states = hospitals.select(F.col("hospital_pk").alias("hospital"), "state")
+    weeks = first_per(both, BED_KEY, F.isnull("row_id"), "row_id").join(states, "hospital", "left")
+    return weeks.select(*BED_KEY, "row_id", region(), *MEASURES)
+
+
+def _estimate(weeks: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
+    by_hospital = weeks.groupBy("hospital").agg(
+        # The geometric mean is hardly moved by a tenfold typing slip.
+        F.coalesce(F.exp(F.avg(F.log(ADULT_BEDS))), F.lit(limit / 2)).alias("size"),
+        F.array_compact(
+            F.array(*(F.when(F.bool_or(F.col(name) == SUPPRESSED), name) for name in MEASURES))
+        ).alias("censored"),
+    )
+    sized = weeks.join(scratch.save(by_hospital), "hospital")
+    value, measure = F.col("value"), F.col("measure")
+    that_measure = F.coalesce(*(F.when(measure == name, F.col(name)) for name in MEASURES))
+    series = (
+        sized.withColumn("measure", F.explode("censored"))
+        .withColumn("value", that_measure)
+        .where((value > 0) | (value == SUPPRESSED))
+        .join(scratch.save(_rates(sized, limit)), ["measure", "region", WEEK])
+    )
+    typical, one_series = F.col("size") * F.col("rate"), Window.partitionBy("hospital", "measure")
+    level = F.lit(1.0)
+    for _ in range(1 + _REFINEMENTS):
+        estimate = F.when(value > 0, value).otherwise(_median_below(F.col("expected"), limit))
+        series = series.withColumn("expected", typical * level).withColumn("estimate", estimate)
+        level = F.exp(F.avg(F.log(F.col("estimate") / typical)).over(one_series))
+    return series.where(value == SUPPRESSED).select(*BED_KEY, "measure", "row_id", "estimate")
+
+
+def _rates(sized: DataFrame, limit: float) -> DataFrame:
+    """Per measure, region and week, the count per bed among hospitals whose count is not zero."""
+    totals = []
+    for name in MEASURES:
+        value = F.col(name)
+        count = F.when(value > 0, value).when(value == SUPPRESSED, limit / 2)
+        size = F.when(count.isNotNull(), F.col("size"))
+        totals.append(F.struct(F.sum(count).alias("count"), F.sum(size).alias("size")).alias(name))
+    by_region = sized.groupBy("region", WEEK).agg(*totals)
+    count, size = F.col("totals.count"), F.col("totals.size")
     nation = Window.partitionBy("measure", WEEK)
-    national_rate = F.sum("count").over(nation) / F.sum("size").over(nation)
-    rate = (F.col("count") + _NATIONAL_BEDS * national_rate) / (F.col("size") + _NATIONAL_BEDS)
-    rates = scratch.save(totals.select(*group, rate.alias("rate")))
-    typical = F.col("size") * F.col("rate")
-    series = Window.partitionBy("hospital", "measure")
-    expected = typical * F.sum("count").over(series) / F.sum(typical).over(series)
-    estimated = figures.join(rates, group).withColumn("estimate", _median_below(expected, limit))
-    return estimated.where(F.isnull("value"))
+    national_rate = F.sum(count).over(nation) / F.sum(size).over(nation)
+    rate = (count + _NATIONAL_BEDS * national_rate) / (size + _NATIONAL_BEDS)
+    measures = by_region.unpivot(["region", WEEK], list(MEASURES), "measure", "totals")
+    return measures.select("measure", "region", WEEK, rate.alias("rate"))
 
 
 def _median_below(expected: Column, limit: float) -> Column:

@@ -21,9 +21,9 @@ _NATIONAL_WEIGHT = 2
 
 
 def in_test_weeks(week: Column, beds: DataFrame, test_weeks: int) -> Column:
-    """Whether the week is one of the table's newest, or later, so that no model may learn from it."""
-    newest = calendar(beds).where(F.col("position") >= F.col("length") - test_weeks)
-    return (week >= newest.agg(F.min(WEEK)).scalar()).eqNullSafe(True)
+    """Whether the week is one of the table's newest or later, so no model may learn from it."""
+    older = calendar(beds).where(F.col("position") < F.col("length") - test_weeks)
+    return ~(week <= older.agg(F.max(WEEK)).scalar()).eqNullSafe(True)
 
 
 def log_growth(before: Column, after: Column) -> Column:
@@ -31,16 +31,18 @@ def log_growth(before: Column, after: Column) -> Column:
     return clamp(F.log1p(after) - F.log1p(before), -_LARGEST_GROWTH, _LARGEST_GROWTH)
 
 
-def regional_momentum(rows: DataFrame) -> DataFrame:
-    """Per `region` and week, the `MOMENTUM` columns: mean `growth` in that week and the one before."""
+def regional_momentum(rows: DataFrame, growth: str) -> DataFrame:
+    """Per `region` and week, the `MOMENTUM`: the mean growth in that week and the one before."""
     totals = rows.groupBy("region", WEEK).agg(
-        F.zeroifnull(F.sum("growth")).alias("sum"), F.count("growth").alias("count")
+        F.zeroifnull(F.sum(growth)).alias("sum"), F.count(growth).alias("count")
     )
     nation = Window.partitionBy(WEEK)
     national = F.zeroifnull(F.try_divide(F.sum("sum").over(nation), F.sum("count").over(nation)))
     state = (F.col("sum") + _NATIONAL_WEIGHT * national) / (F.col("count") + _NATIONAL_WEIGHT)
     current = {"state_growth": state, "national_growth": national}
-    earlier = {f"{name}_before": F.coalesce(weeks_away(name, -1, "region"), name) for name in current}
+    earlier = {
+        f"{name}_before": F.coalesce(weeks_away(name, -1, "region"), name) for name in current
+    }
     return totals.withColumns(current).withColumns(earlier).select("region", WEEK, *MOMENTUM)
 
 

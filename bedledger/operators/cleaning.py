@@ -60,22 +60,22 @@ def clean_location(feed: DataFrame) -> DataFrame:
     return tagged.drop(POINT, *(f"has_{name}" for name in valid))
 
 
-def clean_measures(feed: DataFrame) -> DataFrame:
+def clean_measures(feed: DataFrame, *, keep_suppressed: bool = False) -> DataFrame:
     """Type the week and the measures, which take their stored names, and add the bed faults."""
+
+    def readable(value: Column) -> Column:
+        finite = F.abs(value) < math.inf
+        return F.when(finite if keep_suppressed else finite & (value != cells.SUPPRESSED), value)
+
     renamed = feed.withColumnsRenamed({raw: name for name, raw in FEED_MEASURES.items()})
-    values = {name: F.col(name) for name in MEASURES}
     typed = renamed.withColumns(
-        {WEEK: cells.as_week(WEEK)}
-        | {name: cells.as_number_or_infinity(name) for name in MEASURES}
+        {WEEK: cells.as_week(WEEK)} | {name: cells.as_number_or_infinity(name) for name in MEASURES}
     )
     tagged = typed.withColumns(
         {
             "bad_week": F.isnull(WEEK),
-            "bad_measure": F.greatest(*map(F.abs, values.values())).eqNullSafe(math.inf),
-            **{
-                name: F.when((F.abs(value) < math.inf) & (value != cells.SUPPRESSED), value)
-                for name, value in values.items()
-            },
+            "bad_measure": F.greatest(*map(F.abs, MEASURES)).eqNullSafe(math.inf),
+            **{name: readable(F.col(name)) for name in MEASURES},
         }
     )
     return tagged.withColumn("bed_fault", F.greatest(*BED_FAULTS))
@@ -86,13 +86,14 @@ def has_measures() -> Column:
     return F.coalesce(*MEASURES).isNotNull()
 
 
-def usable_reports(feed: DataFrame) -> DataFrame:
+def usable_reports(feed: DataFrame, *, keep_suppressed: bool = False) -> DataFrame:
     """The raw weekly rows that can become bed rows, typed, with their `file_id` and `row_id`.
 
     A usable row has a key, no bed fault and at least one measure. Its location is not looked at.
+    With `keep_suppressed`, a suppressed count stays `cells.SUPPRESSED` and counts as a measure.
     """
     return select_where(
-        clean_measures(clean_key(feed)),
+        clean_measures(clean_key(feed), keep_suppressed=keep_suppressed),
         ~F.col("null_key") & ~F.col("bed_fault") & has_measures(),
         F.col("hospital_pk").alias("hospital"),
         WEEK,

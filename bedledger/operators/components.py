@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
-In each round every node joins the neighbour, itself included, that comes first in that round's
+In each step every node joins the neighbour, itself included, that comes first in that step's
 pseudo-random order. The graph shrinks by a constant factor on average whatever its shape, so even a
-long chain takes a logarithmic number of rounds, and finished components drop out on the way
+long chain takes a logarithmic number of steps, and finished components drop out on the way
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     `edges` has two columns of the same type, in either direction and with any repeats.
     """
     edges = scratch.save(_distinct_links(edges.toDF("a", "b")))
-    rounds = []
+    steps = []
     while not edges.isEmpty():
-        leaders = scratch.save(_choose_leaders(edges, seed=len(rounds)))
-        rounds.append(leaders)
+        leaders = scratch.save(_choose_leaders(edges, seed=len(steps)))
+        steps.append(leaders)
         edges = scratch.save(_distinct_links(relabel(relabel(edges, "a", leaders), "b", leaders)))
-    components = rounds.pop() if rounds else edges.toDF("node", "component")
-    for leaders in reversed(rounds):
+    components = steps.pop() if steps else edges.toDF("node", "component")
+    for leaders in reversed(steps):
         components = scratch.save(relabel(leaders, "component", components))
     return components
 

@@ -29,7 +29,7 @@ def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> Da
 
 
 def unknown_hospitals(facts: DataFrame, hospitals: DataFrame, *per: str) -> DataFrame:
-    """The non-null `hospital` keys that name no stored hospital, with their `row_count` per group."""
+    """The non-null `hospital` keys that name no stored hospital, with a `row_count` per group."""
     counted = facts.groupBy("hospital", *per).agg(F.count("*").alias("row_count"))
     return counted.where(F.isnotnull("hospital")).join(
         stored_keys(hospitals), "hospital", "left_anti"

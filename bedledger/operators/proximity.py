@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.geo import cartesian_km, chord_km, great_circle_km
-from bedledger.operators.rows import union_all
+from bedledger.operators.rows import spread, union_all
 from bedledger.sources.scratch import Scratch
 
 # The most places that a cell may hold and still count as sparse.
@@ -41,7 +41,7 @@ class _Reached(NamedTuple):
 def totals_within(
     places: DataFrame, amounts: Sequence[str], radius_km: float, scratch: Scratch
 ) -> DataFrame:
-    """For each `place`, the sums of the amounts of all places within the radius, its own included."""
+    """For each `place`, the summed amounts of all places within the radius, its own included."""
     sums = [F.sum(name).alias(name) for name in amounts]
     reached = _search(
         places, places, radius_km, sums, lambda boxes: boxes.where(~F.col("inside")), scratch
@@ -54,7 +54,7 @@ def totals_within(
 def nearest_within(
     origins: DataFrame, targets: DataFrame, tie_break: str, radius_km: float, scratch: Scratch
 ) -> DataFrame:
-    """For each `place` of `origins` that has a target in reach, the nearest and its `distance_km`."""
+    """For each `place` of `origins` with a target in reach, the nearest and its `distance_km`."""
 
     def may_hold_nearest(boxes: DataFrame) -> DataFrame:
         certain = F.min("far").over(Window.partitionBy("origin"))
@@ -115,9 +115,16 @@ def _search(
         probes = scratch.save(opened)
         if probes.isEmpty():
             break
-    distance = great_circle_km(F.col("origin"), F.col("place"))
-    measured = union_all(pairs).withColumn("distance_km", distance)
-    return _Reached(measured.where(F.col("distance_km") <= radius_km), boxes)
+    return _Reached(_within(union_all(pairs), radius_km), boxes)
+
+
+def _within(pairs: DataFrame, radius_km: float) -> DataFrame:
+    """The straight line decides nearly all pairs, so that few need the costly exact distance."""
+    chord = _length([F.col("position")[axis] - F.col("centre")[axis] for axis in _AXES])
+    distance, reach = great_circle_km(F.col("origin"), F.col("place")), chord_km(radius_km)
+    surely, possibly = chord <= reach - _SLACK_KM, chord <= reach + _SLACK_KM
+    close = pairs.where(surely | (possibly & (distance <= radius_km)))
+    return close.withColumn("distance_km", distance)
 
 
 def _first_side(radius_km: float) -> float:
@@ -126,7 +133,8 @@ def _first_side(radius_km: float) -> float:
 
 def _probes(origins: DataFrame, side: float) -> DataFrame:
     """Each origin with the eight cells of the first level that its reach can touch."""
-    probes = origins.select(F.col("place").alias("origin"), _position(F.col("place")).alias("centre"))
+    probes = spread(origins.select(F.col("place").alias("origin")), "origin")
+    probes = probes.withColumn("centre", _position(F.col("origin")))
     for axis in _AXES:
         lower = F.floor(F.col("centre")[axis] / side - 0.5)
         probes = probes.withColumn(axis, F.explode(F.array(lower, lower + 1)))
@@ -146,7 +154,8 @@ def _boxes_in_reach(
         F.struct(*(F.max(position[axis]).alias(axis) for axis in _AXES)).alias("high"),
         *aggregates,
     )
-    gaps = [(F.col("low")[axis] - centre[axis], centre[axis] - F.col("high")[axis]) for axis in _AXES]
+    low, high = F.col("low"), F.col("high")
+    gaps = [(low[axis] - centre[axis], centre[axis] - high[axis]) for axis in _AXES]
     near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]) - _SLACK_KM
     far = _length([F.least(below, above) for below, above in gaps]) + _SLACK_KM
     reach = chord_km(radius_km)

@@ -98,7 +98,8 @@ def rekey_beds(beds: DataFrame, key_map: DataFrame) -> DataFrame:
     split = key_map.where(F.col("source_key") != F.col("true_key")).select("true_key")
     affected = key_map.join(split, "true_key", "left_semi")
     rows = beds.withColumnRenamed("hospital", "source_key")
-    kept = [F.max_by(name, F.length("source_key")).alias(name) for name in ("source_key", *MEASURES)]
+    key_length = F.length("source_key")
+    kept = [F.max_by(name, key_length).alias(name) for name in ("source_key", *MEASURES)]
     merged = (
         rows.join(affected.withColumnRenamed("true_key", "hospital"), "source_key")
         .groupBy(*BED_KEY)

@@ -53,6 +53,15 @@ def pin_columns(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out over all shuffle partitions, ahead of work that multiplies them.
+
+    Spark sizes tasks by their input, so it would give a small table to one task however much is
+    made of each row.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return functools.reduce(lambda left, right: left.unionByName(right), frames)

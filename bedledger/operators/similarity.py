@@ -10,7 +10,7 @@ on those remainders until they are small.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.operators.rows import union_all
+from bedledger.operators.rows import spread, union_all
 from bedledger.sources.scratch import Scratch
 
 # A bucket is cut again if it has more texts than this on both sides of the comparison.
@@ -31,8 +31,9 @@ def similar_texts(texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFra
         if crowded.isEmpty():
             pairs.append(_compare(entries, max_edits))
             return union_all(pairs).distinct()
-        pairs.append(_compare(scratch.save(entries.join(crowded, "bucket", "left_anti")), max_edits))
-        entries = entries.join(crowded, "bucket", "left_semi").distinct()
+        small = scratch.save(entries.join(crowded, "bucket", "left_anti"))
+        pairs.append(_compare(small, max_edits))
+        entries = spread(entries.join(crowded, "bucket", "left_semi"), "group", "text").distinct()
 
 
 def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -46,7 +47,7 @@ def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
         F.struct(F.lit(is_longer).alias("is_longer"), (F.length("text") - surplus).alias("size"))
         for is_longer, surplus in roles
     ]
-    entries = texts.select("group", "text", F.col("text").alias("rest"), F.inline(F.array(*options)))
+    entries = texts.select("*", F.col("text").alias("rest"), F.inline(F.array(*options)))
     return entries.where(F.col("size") >= 0).withColumn("bucket", F.xxhash64("group", "size"))
 
 

@@ -7,12 +7,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+    spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
     """Submit the steps at once, so that none leaves the cluster idle, and return their results.
 
     The steps belong to the caller's job group. If one fails, its error is raised once all have

@@ -103,3 +103,18 @@ def similar_hospital_names(spark: SparkSession, folder: str) -> DataFrame:
 def link_duplicate_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     """The facility of each hospital, by chains of shared names and addresses."""
     return identity.link_duplicates(read_table(spark, folder, HOSPITALS))
+
+
+def faults_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each delivered file break each validation rule."""
+    return integrity.faults_by_file(*read_tables(spark, folder, WEEKLY_FEED, QUALITY_FEED))
+
+
+def state_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospitals whose stored state is missing or differs from that of their weekly rows."""
+    return integrity.state_disagreements(*read_tables(spark, folder, HOSPITALS, WEEKLY_FEED))
+
+
+def day_count_reporters(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospitals that report a count of days in place of their adult beds in use."""
+    return completeness.day_count_reporters(read_table(spark, folder, BEDS))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of the query modules, in the order in which they are defined."""
+    """The queries of all modules of this package."""
+    modules = (reporting, analysis, auditing, loading, modelling)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, in their order."""
     return {
         name: value
-        for module in (reporting, analysis, auditing, loading, modelling)
         for name, value in vars(module).items()
         if inspect.isfunction(value)
         and value.__module__ == module.__name__

@@ -12,7 +12,7 @@ from bedledger.models import (
     rating_estimate,
     suppressed_counts,
 )
-from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEKLY_FEED
+from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEK, WEEKLY_FEED
 from bedledger.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,17 @@ def forecast_covid_beds(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.dropna(subset="actual")
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test week, the error of the COVID bed forecast and of repeating the last value."""
+    forecasts = covid_forecast.forecast_covid_beds(*read_tables(spark, folder, HOSPITALS, BEDS))
+    return covid_forecast.backtest_errors(forecasts, WEEK).orderBy(WEEK)
+
+
+def covid_outlook_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's forecast COVID beds for the week after the newest one."""
+    return covid_forecast.state_outlook(*read_tables(spark, folder, HOSPITALS, BEDS))
+
+
 def predict_icu_strain(spark: SparkSession, folder: str) -> DataFrame:
     """Week-ahead probabilities of strained intensive care beside what happened."""
     predictions = icu_strain.predict_icu_strain(*read_tables(spark, folder, HOSPITALS, BEDS))

@@ -29,8 +29,9 @@ def bed_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bed_summary_recent(spark: SparkSession, folder: str) -> DataFrame:
-    """The bed summary of the five newest weeks, which the dashboard shows as three views."""
-    return reports.bed_summary(_by_week(spark, folder), publishing.RECENT_WEEKS)
+    """The bed summary of the five newest weeks, as published in three labelled views."""
+    views = publishing.publish_bed_views(trial_store(spark, folder), trial_folder(spark, "views"))
+    return publishing.joined_bed_views(views)
 
 
 def occupancy_by_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,19 @@ def covid_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def covid_bed_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """COVID bed-days per state, with the period that they cover."""
-    period = reports.period_covered(read_table(spark, folder, BEDS))
-    return reports.covid_bed_days_by_state(_by_state(spark, folder), period)
+    hospitals, beds = read_tables(spark, folder, HOSPITALS, BEDS)
+    by_state = reports.totals_by_state(hospitals, beds)
+    return reports.covid_bed_days_by_state(by_state, reports.period_covered(beds))
+
+
+def period_covered(spark: SparkSession, folder: str) -> DataFrame:
+    """The first and the last week that the reports cover."""
+    return reports.period_covered(read_table(spark, folder, BEDS))
+
+
+def covid_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital's COVID beds in the two newest weeks, and the size of the change."""
+    return reports.covid_changes(read_table(spark, folder, BEDS))
 
 
 def largest_covid_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +108,9 @@ def weekly_report(
 ) -> DataFrame:
     """Every figure that publishing the dashboard writes, in long form."""
     store, output = trial_store(spark, folder), trial_folder(spark, "dashboard")
-    sections = publishing.dashboard_sections(publishing.publish_dashboard(store, report_date, output))
-    return publishing.long_form(sections).select(F.lit(report_date).alias("report_date"), "*")
+    published = publishing.publish_dashboard(store, report_date, output)
+    figures = publishing.long_form(publishing.dashboard_sections(published))
+    return figures.select(F.lit(report_date).alias("report_date"), "*")
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,8 @@ quality AS (
     SELECT row_id, file_id, day, facility_id AS hospital_pk, hospital_type AS type,
         hospital_ownership AS ownership, county_name, state,
         CASE WHEN lower(trim(q.emergency_services, ' ')) IN ('yes', 'y', 'true', 't', '1') THEN true
-             WHEN lower(trim(q.emergency_services, ' ')) IN ('no', 'n', 'false', 'f', '0') THEN false
+             WHEN lower(trim(q.emergency_services, ' ')) IN ('no', 'n', 'false', 'f', '0')
+             THEN false
         END AS emergency_services,
         CASE WHEN regexp_full_match(hospital_overall_rating, ' *[+-]?[0-9]+(\.0+)? *')
              THEN TRY_CAST(split_part(trim(hospital_overall_rating), '.', 1) AS INTEGER)

@@ -14,7 +14,8 @@ SELECT h.hospital_pk, type, ownership, emergency_services, county_name, state,
     CASE WHEN p.hospital_pk IS NULL THEN 'untouched' ELSE 'updated' END AS action
 FROM hospitals h LEFT JOIN patches p USING (hospital_pk)
 UNION ALL BY NAME
-SELECT hospital_pk, hospital_name, address, city, fips_code, zip, longitude, latitude, 'inserted' AS action
+SELECT hospital_pk, hospital_name, address, city, fips_code, zip, longitude, latitude,
+    'inserted' AS action
 FROM weekly ANTI JOIN hospitals USING (hospital_pk)
 WHERE hospital_pk IS NOT NULL AND NOT location_fault
 QUALIFY row_number() OVER (PARTITION BY hospital_pk ORDER BY row_id) = 1

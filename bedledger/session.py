@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One sender can flood a feed, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM would only interpret a longer generated method; Spark then generates smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -94,7 +94,8 @@ def check_layout(lines: DataFrame) -> DataFrame:
 
 
 def _describe_headers(headers: DataFrame, feed: Feed) -> DataFrame:
-    named = headers.where("complete").withColumn("names", header_names(F.col("text")))
+    text = F.when(F.col("complete"), F.col("text")).otherwise("")
+    named = headers.withColumn("names", header_names(text))
     wanted = F.lit(list(feed.headers.values()))
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     return named.select(
@@ -120,7 +121,8 @@ def _judge_files(headers: DataFrame, names: Sequence[str], feed: Feed) -> DataFr
 
 
 def _pick_cells(records: DataFrame, feed: Feed) -> DataFrame:
-    split = pin_columns(records.drop("part", "missing").withColumn("fields", split_fields(F.col("text"))))
+    needed = records.select("file_name", "record_no", "text", "complete", "width", "positions")
+    split = pin_columns(needed.withColumn("fields", split_fields(F.col("text"))))
     reason = F.when(~F.col("complete"), "unclosed_quote").when(
         F.size("fields") > F.col("width"), "too_many_fields"
     )

@@ -1,10 +1,10 @@
 """Reading CSV files as whole, numbered records, with many tasks per file.
 
 Feed fields may hold line breaks, and Spark's CSV reader then gives each file to a single task. Here
-a file is read as lines in splits. Whether a split starts inside a quoted field depends on all that
-comes before it, so each split is scanned for both cases, and a pass over one summary row per split
-then tells which case holds (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", SIGMOD 2019, call this the two-pass approach).
+a file is read as lines, in *chunks* of a bounded length. Whether a chunk starts inside a quoted
+field depends on all that comes before it, so each chunk is scanned for both cases, and a pass over
+one summary row per chunk then tells which case holds (the two-pass approach in Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
 
 A delivered *file* is a plain file or a folder of *parts* as Spark writes them. Each part starts
 with its own header.
@@ -12,15 +12,17 @@ with its own header.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bedledger.functions.text import ends_inside_quotes
 from bedledger.sources.filesystem import FileSystem, escape_globs
 from bedledger.sources.scratch import Scratch
 
-_SPLIT = ["part", "split"]
-# Column suffixes for the two ways in which a run of lines can start: outside or inside quotes.
+LINES_PER_CHUNK = 50_000
+
+_CHUNK = ["part", "split", "run"]
+# Column suffixes for the two ways in which a stretch of lines can start: outside or inside quotes.
 _CASES = {"from_outside": False, "from_inside": True}
 
 
@@ -31,120 +33,116 @@ def read_records(folder: str, names: Sequence[str], scratch: Scratch) -> DataFra
     records from 1 and is null for headers and empty records. If a part ends inside a quoted field,
     the lines of that last record come one by one with `complete` false.
     """
-    lines = scratch.save(_scan_splits(_read_lines(folder, names, scratch)))
-    prefix = FileSystem(scratch.spark, folder).absolute(folder).rstrip("/") + "/"
-    splits = scratch.save(_chain_splits(lines, prefix))
-    ends_record = ~_true_case("open")
-    placed = lines.join(splits, _SPLIT).select(
-        "file_name",
-        "part",
-        "records_in_part",
-        "records_in_earlier_parts",
-        (F.col("records_before") + _true_case("index")).alias("index"),
-        (ends_record & ~_true_case("continues")).alias("is_whole"),
-        F.struct("split", "line", "text").alias("piece"),
+    folder = FileSystem(scratch.spark, folder).absolute(folder).rstrip("/")
+    lines = scratch.save(_scan_chunks(_read_lines(scratch.spark, folder, names)))
+    chunks = scratch.save(_chain_chunks(lines, folder))
+    placed = lines.join(chunks, _CHUNK).withColumns(
+        {
+            "index": F.col("records_before") + _true_case("index"),
+            "is_whole": ~_true_case("open") & ~_true_case("continues"),
+            "is_header": F.col("line") == F.col("first_line"),
+        }
     )
-    complete = (F.col("index") < F.col("records_in_part")) | F.col("is_whole")
-    record = ["file_name", "part", "records_in_earlier_parts", "index"]
-    single = placed.where(F.col("is_whole") | ~complete).select(
-        *record, "piece.text", complete.alias("complete")
+    index, is_whole, text = F.col("index"), F.col("is_whole"), F.col("text")
+    complete = is_whole | (index < F.col("records_in_part"))
+    record = ["file_name", "part", "in_earlier_parts", "index"]
+    single = placed.where(is_whole | ~complete).select(
+        *record, text, "is_header", complete.alias("complete")
     )
-    pieces = F.sort_array(F.collect_list("piece"))["text"]
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
     stitched = (
-        placed.where(~F.col("is_whole") & complete)
+        placed.where(~is_whole & complete)
         .groupBy(*record)
-        .agg(F.array_join(pieces, "\n").alias("text"), F.lit(True).alias("complete"))
+        .agg(F.array_join(pieces, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        .withColumn("complete", F.lit(True))
     )
-    is_data = (F.col("index") > 0) & ~(_is_empty(F.col("text")) & F.col("complete"))
+    is_data = (index > 0) & ~(_is_empty(text) & F.col("complete"))
     return single.unionByName(stitched).select(
         "file_name",
         "part",
-        (F.col("index") == 0).alias("is_header"),
-        F.when(is_data, F.col("records_in_earlier_parts") + F.col("index")).alias("record_no"),
-        _without_carriage_return(F.col("text")).alias("text"),
+        "is_header",
+        F.when(is_data, F.col("in_earlier_parts") + index).alias("record_no"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
         "complete",
     )
 
 
-def _read_lines(folder: str, names: Sequence[str], scratch: Scratch) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     paths = [escape_globs(f"{folder}/{name}") for name in names]
-    return scratch.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
+    return lines.withColumn("run", F.floor(F.col("line") / LINES_PER_CHUNK))
 
 
-def _scan_splits(lines: DataFrame) -> DataFrame:
-    """Add, for both ways in which its split may start, how each line stands in its record.
+def _scan_chunks(lines: DataFrame) -> DataFrame:
+    """Add, for both ways in which its chunk may start, how each line stands in its record.
 
     `open`: the line ends inside quotes. `continues`: it starts inside quotes. `ends`: it ends a
-    record that counts. `index`: the number of such records before it in the split.
+    record that is not empty. `index`: the number of such records before it in the chunk.
     """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_chunk = Window.partitionBy(*_CHUNK).orderBy("line")
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     text = F.col("text")
-    alone = {
-        f"open_{case}": ends_inside_quotes(text, starts_inside=inside)
-        for case, inside in _CASES.items()
-    }
-    is_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    chained = _chain_quotes(lines.withColumns(alone), so_far, counts=is_first | ~_is_empty(text))
-    standing = {}
+    alone, standing = {}, {}
     for case, inside in _CASES.items():
-        ends = (F.col("counts") & ~F.col(f"open_{case}")).cast("int")
-        standing[f"continues_{case}"] = F.lag(f"open_{case}", 1, inside).over(in_split)
+        alone[f"open_{case}"] = ends_inside_quotes(text, starts_inside=inside)
+        ends = (~F.col(f"open_{case}") & ~_is_empty(text)).cast("int")
+        standing[f"continues_{case}"] = F.lag(f"open_{case}", 1, inside).over(in_chunk)
         standing[f"ends_{case}"] = ends
         standing[f"index_{case}"] = F.sum(ends).over(so_far) - ends
-    return chained.withColumns(standing).drop("counts")
+    return _chain_quotes(lines.withColumns(alone), so_far).withColumns(standing)
 
 
-def _chain_splits(lines: DataFrame, prefix: str) -> DataFrame:
-    """One row per split: whether it `starts_inside` quotes, and the records that come before it."""
-    summary = []
+def _chain_chunks(lines: DataFrame, folder: str) -> DataFrame:
+    """One row per chunk: whether it `starts_inside` quotes, and the records that come before it."""
+    summary = [F.min("line").alias("first_line")]
     for case in _CASES:
         summary.append(F.max_by(f"open_{case}", "line").alias(f"open_{case}"))
         summary.append(F.sum(f"ends_{case}").alias(f"ends_{case}"))
-    in_part = Window.partitionBy("part").orderBy("split")
-    splits = _chain_quotes(lines.groupBy(*_SPLIT).agg(*summary), in_part).withColumns(
-        {
-            "starts_inside": F.lag("open_from_outside", 1, False).over(in_part),
-            "file_name": _first_name_below(F.col("part"), prefix),
-        }
-    )
+    chunks = lines.groupBy(*_CHUNK).agg(*summary).withColumn("file_name", _file_name(folder))
+    whole_part = Window.partitionBy("file_name", "part")
+    in_part = whole_part.orderBy("split", "run")
     # Shorter names come first, so that part 10 follows part 9.
     in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part")
     records = _true_case("ends")
-    in_whole_part = F.sum(records).over(Window.partitionBy("part"))
-    data_records = records - (F.col("split") == 0).cast("int")
-    return splits.select(
-        *_SPLIT,
-        "file_name",
-        "starts_inside",
-        (F.sum(records).over(in_part) - records).alias("records_before"),
-        in_whole_part.alias("records_in_part"),
-        (F.sum(data_records).over(in_file) - in_whole_part + 1).alias("records_in_earlier_parts"),
+    has_header = (F.col("records_before") == 0) & (records > 0)
+    data_records = F.sum(records - has_header.cast("int"))
+    return (
+        _chain_quotes(chunks.repartition("file_name"), in_part)
+        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_part))
+        .withColumn("records_before", F.sum(records).over(in_part) - records)
+        .select(
+            *_CHUNK,
+            "file_name",
+            "starts_inside",
+            "records_before",
+            F.first("first_line").over(in_part).alias("first_line"),
+            F.sum(records).over(whole_part).alias("records_in_part"),
+            (data_records.over(in_file) - data_records.over(whole_part)).alias("in_earlier_parts"),
+        )
     )
 
 
-def _chain_quotes(steps: DataFrame, so_far: WindowSpec, **also: Column) -> DataFrame:
+def _chain_quotes(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Turn the `open_*` columns from the effect of one step into that of all steps up to it.
 
     A step keeps the quote state, flips it, or sets it whatever it was. So the state after a step
     is the one last set, or else the one at the start, flipped once for each flip since.
     """
     outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    odd_flips = F.count_if(outside & ~inside).over(so_far) % 2 == 1
     flipped = F.col("flipped")
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
     states = {
         f"open_{case}": F.coalesce("last_set", F.lit(at_start)) != flipped
         for case, at_start in _CASES.items()
     }
     return (
-        steps.withColumns({"flipped": odd_flips, **also})
-        .withColumn("last_set", last_set)
+        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("last_set", last_set.over(so_far))
         .withColumns(states)
         .drop("flipped", "last_set")
     )
@@ -155,15 +153,12 @@ def _true_case(name: str) -> Column:
     return F.when(F.col("starts_inside"), from_inside).otherwise(from_outside)
 
 
-def _first_name_below(uri: Column, prefix: str) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    below = F.regexp_replace(path, r"\A(\w+:)///", "$1/").substr(F.lit(len(prefix) + 1), F.length(path))
-    return F.substring_index(below, "/", 1)
+def _file_name(folder: str) -> Column:
+    """The first name below the folder in the URI of a `part`."""
+    decoded = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"\A(\w+:)///", "$1/")
+    return F.substring_index(F.substr(path, F.lit(len(f"{folder}/") + 1)), "/", 1)
 
 
 def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
-
-
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -142,7 +142,7 @@ class Update(Snapshot):
 
 
 class Store:
-    """A folder of versioned tables, meant for one writing job at a time and any number of readers."""
+    """A folder of versioned tables, for one writing job at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -20,7 +20,11 @@ _RATING = {"hospital": "string", "day": "date", "rating": "int"}
 CURRENT_RATINGS = Table("live_current_ratings", {**_RATING, "origin": "string"})
 OCCUPANCY_BY_RATING = Table(
     "live_occupancy_by_rating",
-    {"rating": "int", "records": "bigint", **dict.fromkeys(["used", "total", "fraction"], "double")},
+    {
+        "rating": "int",
+        "records": "bigint",
+        **dict.fromkeys(["used", "total", "fraction"], "double"),
+    },
 )
 
 # The current ratings with the row that each came from; a stored row has its id as `row_id`.

@@ -5,7 +5,7 @@ Files must land whole and in `file_id` order; any number of them may share a mic
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ def load_weekly_files(zone: LandingZone, store: Store, every: str | None = None)
 def route_late_rows(
     zone: LandingZone, store: Store, every: str | None = None, allowed_days: int = 14
 ) -> StreamingQuery:
-    """Append to `late_rows` the usable rows that lie far behind the newest week of earlier files."""
+    """Append to `late_rows` the usable rows far behind the newest week of earlier files."""
     fold = partial(_route, store, allowed_days)
     return start(zone.stream(WEEKLY_FEED), store, LATE_ROWS.name, fold, every)
 
@@ -71,12 +71,17 @@ def _route(store: Store, allowed_days: int, rows: DataFrame) -> None:
         key = F.col("hospital").alias("hospital_pk")
         reports = scratch.save(unseen.select("row_id", "file_id", key, WEEK))
         arrived = reports.groupBy("file_id").agg(F.max(WEEK).alias("newest_week"))
-        # This window spans the whole table, which has a single row per file.
-        earlier_files = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-        marked = routed.unionByName(arrived).withColumn(
-            "newest_before", F.max("newest_week").over(earlier_files)
-        )
-        dated = reports.join(update.replace(_ROUTED_FILES, marked), "file_id")
+        files = update.replace(_ROUTED_FILES, routed.unionByName(arrived))
+        dated = reports.join(_with_newest_before(files), "file_id")
         measured = dated.withColumn("days_late", F.datediff("newest_before", WEEK))
         late = measured.where(F.col("days_late") > allowed_days)
         update.append(LATE_ROWS, late.select(*LATE_ROWS.columns))
+
+
+def _with_newest_before(files: DataFrame) -> DataFrame:
+    """Give each file the newest week of the earlier ones, by the first file to reach each week."""
+    firsts = files.groupBy("newest_week").agg(F.min("file_id").alias("first_file"))
+    reached = firsts.agg(F.collect_list(F.struct("*"))).scalar()
+    earlier = F.filter("reached", lambda week: week["first_file"] < F.col("file_id"))
+    newest_before = F.array_max(earlier["newest_week"]).alias("newest_before")
+    return files.withColumn("reached", reached).select("file_id", newest_before)

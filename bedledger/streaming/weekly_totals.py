@@ -7,7 +7,6 @@ residue.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +66,7 @@ def _fold(
     pick: Callable[..., DataFrame],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
-    reports = replace(BEDS, name=f"{totals.name}_rows", columns={**BEDS.columns, "row_id": "bigint"})
+    reports = Table(f"{totals.name}_rows", {**BEDS.columns, "row_id": "bigint"}, WEEK)
     with store.update() as update:
         arrived = usable_reports(rows).select(*reports.columns)
         added = update.append(reports, pick(arrived, BED_KEY, "row_id"))

@@ -10,7 +10,8 @@ from datetime import date, datetime, timedelta
 
 from bedledger.schemas import FEED_MEASURES, MEASURES, POINT, QUALITY, WEEK, WEEKLY, Feed
 
-STORED_KEYS = [f"{n:06}" for n in range(1, 31)] + ["1", "01", "2", "0", "00", "01F", "1F", "é1", "😀"]
+STORED_KEYS = [f"{n:06}" for n in range(1, 31)]
+STORED_KEYS += ["1", "01", "2", "0", "00", "01F", "1F", "é1", "😀"]
 NEW_KEYS = [f"N{n}" for n in range(40)] + ["000001 ", "n1", " ", "-9999", "not available"]
 MISSING = [None, "", "NA", "#N/A N/A", "nan", "-1.#QNAN", "-999999", " -9.99999e5", "Not Available"]
 WEEKS = [date(2022, 5, 6) + timedelta(days) for days in (0, 7, 14, 17, 21, 28, 35, 42, 49, 63)]
@@ -28,7 +29,8 @@ ODD_NUMBERS = [
     *["12.", ".5", "+3", "1.2e1", " 7 ", "-9999", "-0", "1e-999", "1e999", "7d", "1f", "inf"],
     *["Infinity", "0x10", "1,204.5", " ", ".", "1e", "\t1", "1\n", "１２", "1_0", "-999999.00"],
 ]
-ODD_INTEGERS = ["02115", "3.0", "3.", "3.5", " 4 ", "+2", "-1", "0", "1e1", "2147483648", "1-2", " "]
+ODD_INTEGERS = ["02115", "3.0", "3.", "3.5", " 4 ", "+2", "-1", "0"]
+ODD_INTEGERS += ["1e1", "2147483648", "1-2", " "]
 POINTS = ["POINT (-85.5 31.25)", " Point  (1e1\t-.5) ", "POINT (NA 4)", "POINT (179.99 NA)"]
 ODD_POINTS = [
     *["POINT (180 0)", "POINT (0 -90)", "POINT (x 1)", "POINT (nan 1)", "POINT (-999999 1e999)"],
@@ -85,7 +87,8 @@ def _cell(dice: random.Random, usual: list, odd: list, odd_share: float) -> str
 
 
 def _key(dice: random.Random) -> str | None:
-    return dice.choice(dice.choices([STORED_KEYS[:1], STORED_KEYS, NEW_KEYS, MISSING], [6, 8, 5, 1])[0])
+    (keys,) = dice.choices([STORED_KEYS[:1], STORED_KEYS, NEW_KEYS, MISSING], [6, 8, 5, 1])
+    return dice.choice(keys)
 
 
 def _numbered(dice: random.Random, rows: list[dict], file_ids: list[int]) -> list[dict]:
@@ -133,12 +136,13 @@ def _rating(dice: random.Random, rating_id: int) -> dict:
 def _files(dice: random.Random) -> list[dict]:
     days = {3: "2022-07-20", 5: "2022-06-01", 7: "2022-11-31", 8: "2022-07-20", 10: None}
     days |= {11: "2022-7-1", 13: "2023-01-01"}
+    monday = datetime(2022, 7, 11)
     return [
         {
             "file_id": file_id,
             "feed": QUALITY.name if file_id in days else WEEKLY.name,
             "file_name": "delivery.csv",
-            "received_at": datetime(2022, 7, 11) + timedelta(dice.randrange(-9, 9), -dice.randrange(2)),
+            "received_at": monday + timedelta(dice.randrange(-9, 9), -dice.randrange(2)),
             "date_argument": days.get(file_id),
         }
         for file_id in range(1, 14)

@@ -171,13 +171,14 @@ def _weekly(raw: dict) -> dict:
 def _quality(raw: dict) -> dict:
     missing = (*MISSING_MARKERS, "Not Available")
     cells = {name: None if raw[name] in missing else raw[name] for name in QUALITY.required}
+    flag = (cells["emergency_services"] or "").strip(" ").lower()
     rating = integer(cells["hospital_overall_rating"])
     return {
         "key": cells["facility_id"],
         "hospital": {
             "type": cells["hospital_type"],
             "ownership": cells["hospital_ownership"],
-            "emergency_services": _FLAGS.get((cells["emergency_services"] or "").strip(" ").lower()),
+            "emergency_services": _FLAGS.get(flag),
             "county_name": cells["county_name"],
             "state": cells["state"],
         },

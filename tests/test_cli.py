@@ -26,7 +26,8 @@ def test_from_an_inbox_to_the_dashboard(spark, tmp_path, capsys):
     run("check-store", store)
     run("maintain", "refresh-summary", store)
     run("query", "records_per_week", store, "--output", tmp_path / "records")
-    assert sorted(tuples_of(spark.read.parquet(str(tmp_path / "records")), "records")) == [(4,), (5,)]
+    written = spark.read.parquet(str(tmp_path / "records"))
+    assert sorted(tuples_of(written, "records")) == [(4,), (5,)]
     capsys.readouterr()
     run("dashboard", "2022-10-03", store, tmp_path / "dashboard")
     assert "|2022-09-30 |5 " in capsys.readouterr().out

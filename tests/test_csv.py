@@ -9,6 +9,7 @@ import pytest
 
 from bedledger.jobs import intake
 from bedledger.schemas import QUALITY, QUALITY_REJECTS, WEEKLY, WEEKLY_FEED, Feed
+from bedledger.sources import csv_records
 from bedledger.sources.csv_feeds import scan_csv
 from bedledger.sources.reject_files import read_rejects, write_quality_rejects
 from bedledger.sources.scratch import Scratch
@@ -38,9 +39,12 @@ def tangled_csv(dice: random.Random) -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize("split_bytes", [97, 10**6])
-def test_records_are_whole_however_a_file_is_split(spark, settings, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "chunk_lines"), [(97, 1000), (10**6, 1000), (1500, 7)])
+def test_records_are_whole_however_a_file_is_split(
+    spark, settings, monkeypatch, tmp_path, split_bytes, chunk_lines
+):
     settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", chunk_lines)
     text = tangled_csv(random.Random(split_bytes))
     found = scan(spark, tmp_path, {"tangled.csv": text}).rows.drop("file_name")
     assert_same_rows(found, row_by_row.scan(PAIRS, text))

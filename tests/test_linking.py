@@ -25,7 +25,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     star = [(n, 1000) for n in range(1001, 1200)]
     edges = [{"a": a, "b": b} for a, b in [*chain, *star, *star, (7, 6), (5000, 5000)]]
     members = {}
-    for node, component in tuples_of(connected_components(frame(spark, EDGES, edges), Scratch(spark))):
+    found = connected_components(frame(spark, EDGES, edges), Scratch(spark))
+    for node, component in tuples_of(found):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[*range(301)], [*range(1000, 1200)]]
 
@@ -54,13 +55,14 @@ def test_no_pair_of_similar_names_is_missed(spark, monkeypatch, small_bucket):
         for n in range(350)
     ]
     named = [
-        (row["hospital_pk"], row["zip"], " ".join(row["hospital_name"].split()).encode().upper().decode())
+        (row["hospital_pk"], row["zip"], b" ".join(words).upper().decode())
         for row in hospitals
+        if row["zip"] and (words := row["hospital_name"].encode().split())
     ]
     expected = [
         (a, b, code, edits)
         for (a, code, one), (b, other_code, other) in itertools.combinations(named, 2)
-        if code and code == other_code and one and other and (edits := edit_distance(one, other)) <= 2
+        if code == other_code and (edits := edit_distance(one, other)) <= 2
     ]
     assert {edits for *_, edits in expected} == {0, 1, 2}
     assert_same_rows(identity.similar_names(frame(spark, HOSPITALS, hospitals)), expected)

@@ -48,8 +48,9 @@ def test_a_replay_of_the_sample_tables_counts_as_row_by_row(spark, sample_data):
 @pytest.mark.parametrize("stages", [[None], [4, 4, None]], ids=["at once", "in stages"])
 def test_a_replay_applies_every_file_once(spark, awkward, awkward_folder, stages):
     store, expected = trial_store(spark, awkward_folder), PlainStore(awkward)
+    deliveries = read_tables(spark, awkward_folder, *DELIVERIES)
     for up_to_file in stages:
-        loading.replay_deliveries(store, *read_tables(spark, awkward_folder, *DELIVERIES), up_to_file)
+        loading.replay_deliveries(store, *deliveries, up_to_file)
     ledger = expected.replay(awkward)
     assert_same_rows(store.read(LEDGER).select("file_id", "feed", "status", *LOAD_COUNTS), ledger)
     assert_same_store(store, expected)
