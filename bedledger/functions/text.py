@@ -21,24 +21,24 @@ def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a CSV record, still in their quotes; a trailing comma adds an empty one."""
+    """The fields of a CSV record without their quotes; a trailing comma adds an empty one."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A CSV field without its enclosing quotes and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    enclosed = field.startswith('"') & field.endswith('"')
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def header_names(record: Column) -> Column:
     """The column names in a CSV header record."""
-    return F.transform(split_fields(F.regexp_replace(record, _BYTE_ORDER_MARK, "")), unquote)
+    return split_fields(F.regexp_replace(record, _BYTE_ORDER_MARK, ""))
 
 
 def normalize_name(name: Column) -> Column:
     """A name or address with a to z in upper case and single inner spaces; null if empty."""
     upper = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
     return F.nullif(F.trim(F.regexp_replace(upper, "  +", " ")), F.lit(""))
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    enclosed = field.startswith('"') & field.endswith('"')
+    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

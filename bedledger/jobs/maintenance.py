@@ -8,6 +8,7 @@ from bedledger.operators import repairs
 from bedledger.operators.cleaning import weeks_in
 from bedledger.operators.snapshots import on_dates_of
 from bedledger.schemas import BEDS, COVID_BEDS, HOSPITALS, RATINGS, STORED_TABLES, WEEK, Table
+from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 
 KEY_MAP = Table("hospital_key_map", {"source_key": "string", "true_key": "string"})
@@ -48,9 +49,9 @@ def merge_split_keys(store: Store) -> DataFrame:
 
     The map from stored keys to true keys is kept as the table `hospital_key_map`.
     """
-    with store.update() as update:
+    with Scratch(store.spark) as scratch, store.update() as update:
         key_map = update.replace(KEY_MAP, repairs.true_keys(update.read(HOSPITALS)))
-        return update.replace(BEDS, repairs.rekey_beds(update.read(BEDS), key_map))
+        return update.replace(BEDS, repairs.rekey_beds(update.read(BEDS), key_map, scratch))
 
 
 def refresh_weekly_summary(store: Store) -> DataFrame:

@@ -40,7 +40,8 @@ def append_bed_weeks(store: Store, weekly: DataFrame) -> Appended:
     """
     with Scratch(store.spark) as scratch, store.update() as update:
         sightings = _insert_unseen(update, upserts.weekly_sightings(weekly), scratch)
-        rows = update.append(BEDS, appends.new_bed_weeks(weekly, sightings, update.read(BEDS)))
+        new = appends.new_bed_weeks(weekly, sightings, update.read(BEDS), scratch)
+        rows = update.append(BEDS, new)
         return Appended(rows, _record_counts(update, sightings, rows))
 
 

@@ -1,9 +1,9 @@
 """Estimating the small counts that the weekly feed suppresses.
 
-A count is expected to be the hospital's size, times the rate per bed in its state and week, times a
-level of the hospital's own. A suppressed count is known to lie below the limit, so its estimate is
-the median of what that expectation allows below the limit. Levels and estimates depend on each
-other and are refined in turn.
+Each measure is a part of another, as ICU beds in use are of ICU beds. A count is expected to be
+that whole, times the share that is usual in its state and week, times a level of the hospital's
+own. A suppressed count is known to lie below the limit, so its estimate is the median of what
+that expectation allows below the limit. Levels and estimates are refined in turn.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,18 +12,35 @@ from pyspark.sql import functions as F
 from bedledger.functions.cells import SUPPRESSED
 from bedledger.models.training import region
 from bedledger.operators.cleaning import usable_reports
-from bedledger.operators.rows import first_per
-from bedledger.schemas import ADULT_BEDS, BED_KEY, MEASURES, WEEK
+from bedledger.operators.rows import first_per, pin_columns
+from bedledger.schemas import (
+    ADULT_BEDS,
+    BED_KEY,
+    COVID_BEDS,
+    ICU_BEDS,
+    ICU_COVID,
+    ICU_USED,
+    MEASURES,
+    PEDIATRIC_BEDS,
+    PEDIATRIC_USED,
+    WEEK,
+)
 from bedledger.sources.scratch import Scratch
 
 # The feed suppresses counts above 0 and below this.
 SUPPRESSION_LIMIT = 4.0
 
+# The whole of which each measure is a part.
+_WHOLES = dict.fromkeys(MEASURES, ADULT_BEDS) | {
+    PEDIATRIC_USED: PEDIATRIC_BEDS,
+    ICU_USED: ICU_BEDS,
+    ICU_COVID: COVID_BEDS,
+}
 # How tightly counts scatter around their expectation: the shape of a log-logistic distribution.
 _SHAPE = 8.0
-# A state's rate is drawn towards the nation's as if that held for this many more of its beds.
+# A state's share is drawn towards the nation's as if that held for this many more of its beds.
 _NATIONAL_BEDS = 200.0
-_REFINEMENTS = 3
+_REFINEMENTS = 2
 
 
 def impute_suppressed_counts(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
@@ -72,24 +89,37 @@ def _all_weeks(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> Data
 
 
 def _estimate(weeks: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
+    def count(name: str) -> Column:
+        figure = F.col(name)
+        return F.when(figure > 0, figure).when(figure == SUPPRESSED, limit / 2)
+
+    # The geometric mean is hardly moved by a tenfold typing slip.
+    usual = {name: F.exp(F.avg(F.log(count(name)))).alias(name) for name in _WHOLES.values()}
+    censored = [F.when(F.bool_or(F.col(name) == SUPPRESSED), name) for name in MEASURES]
     by_hospital = weeks.groupBy("hospital").agg(
-        # The geometric mean is hardly moved by a tenfold typing slip.
-        F.coalesce(F.exp(F.avg(F.log(ADULT_BEDS))), F.lit(limit / 2)).alias("size"),
-        F.array_compact(
-            F.array(*(F.when(F.bool_or(F.col(name) == SUPPRESSED), name) for name in MEASURES))
-        ).alias("censored"),
+        F.struct(*usual.values()).alias("usual"),
+        F.array_compact(F.array(*censored)).alias("censored"),
     )
-    sized = weeks.join(scratch.save(by_hospital), "hospital")
-    value, measure = F.col("value"), F.col("measure")
-    that_measure = F.coalesce(*(F.when(measure == name, F.col(name)) for name in MEASURES))
+    figures = {
+        name: F.struct(
+            F.col(name).alias("value"),
+            count(name).alias("count"),
+            F.coalesce(count(whole), F.col("usual")[whole], F.lit(limit)).alias("whole"),
+        )
+        for name, whole in _WHOLES.items()
+    }
+    described = weeks.join(scratch.save(by_hospital), "hospital").withColumns(figures)
+    value, measure = F.col("figure.value"), F.col("measure")
+    that_figure = F.coalesce(*(F.when(measure == name, F.col(name)) for name in MEASURES))
     series = (
-        sized.withColumn("measure", F.explode("censored"))
-        .withColumn("value", that_measure)
-        .where((value > 0) | (value == SUPPRESSED))
-        .join(scratch.save(_rates(sized, limit)), ["measure", "region", WEEK])
+        described.withColumn("measure", F.explode("censored"))
+        .select(*BED_KEY, "row_id", "region", measure, that_figure.alias("figure"))
+        .transform(pin_columns)
+        .where(F.isnotnull("figure.count"))
+        .join(scratch.save(_shares(described)), ["measure", "region", WEEK])
     )
-    typical, one_series = F.col("size") * F.col("rate"), Window.partitionBy("hospital", "measure")
-    level = F.lit(1.0)
+    typical = F.col("figure.whole") * F.col("share")
+    one_series, level = Window.partitionBy("hospital", "measure"), F.lit(1.0)
     for _ in range(1 + _REFINEMENTS):
         estimate = F.when(value > 0, value).otherwise(_median_below(F.col("expected"), limit))
         series = series.withColumn("expected", typical * level).withColumn("estimate", estimate)
@@ -97,21 +127,21 @@ def _estimate(weeks: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
     return series.where(value == SUPPRESSED).select(*BED_KEY, "measure", "row_id", "estimate")
 
 
-def _rates(sized: DataFrame, limit: float) -> DataFrame:
-    """Per measure, region and week, the count per bed among hospitals whose count is not zero."""
+def _shares(described: DataFrame) -> DataFrame:
+    """Per measure, region and week, the counts' share of their wholes where they are not zero."""
     totals = []
     for name in MEASURES:
-        value = F.col(name)
-        count = F.when(value > 0, value).when(value == SUPPRESSED, limit / 2)
-        size = F.when(count.isNotNull(), F.col("size"))
-        totals.append(F.struct(F.sum(count).alias("count"), F.sum(size).alias("size")).alias(name))
-    by_region = sized.groupBy("region", WEEK).agg(*totals)
-    count, size = F.col("totals.count"), F.col("totals.size")
+        count = F.col(name)["count"]
+        whole = F.when(count.isNotNull(), F.col(name)["whole"])
+        sums = F.struct(F.sum(count).alias("count"), F.sum(whole).alias("whole"))
+        totals.append(sums.alias(name))
+    by_region = described.groupBy("region", WEEK).agg(*totals)
+    count, whole = F.col("totals.count"), F.col("totals.whole")
     nation = Window.partitionBy("measure", WEEK)
-    national_rate = F.sum(count).over(nation) / F.sum(size).over(nation)
-    rate = (count + _NATIONAL_BEDS * national_rate) / (size + _NATIONAL_BEDS)
+    national_share = F.sum(count).over(nation) / F.sum(whole).over(nation)
+    share = (count + _NATIONAL_BEDS * national_share) / (whole + _NATIONAL_BEDS)
     measures = by_region.unpivot(["region", WEEK], list(MEASURES), "measure", "totals")
-    return measures.select("measure", "region", WEEK, rate.alias("rate"))
+    return measures.select("measure", "region", WEEK, share.alias("share"))
 
 
 def _median_below(expected: Column, limit: float) -> Column:

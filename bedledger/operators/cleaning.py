@@ -20,11 +20,13 @@ BED_FAULTS = ("bad_week", "bad_measure")
 WEEKLY_FAULTS = ("null_key", *LOCATION_FAULTS, *BED_FAULTS)
 QUALITY_FAULTS = ("null_key", "bad_rating")
 LOCATION_CELLS = ("hospital_name", "address", "city", "fips_code", "zip", POINT)
+# The `file_id` in a load of a single file.
+ONLY_FILE = 1
 
 
 def as_one_file(feed: DataFrame) -> DataFrame:
     """Treat all rows as a single file, in `row_id` order."""
-    return feed.withColumn("file_id", F.lit(1).cast("bigint"))
+    return feed.withColumn("file_id", F.lit(ONLY_FILE).cast("bigint"))
 
 
 def clean_weekly(feed: DataFrame) -> DataFrame:

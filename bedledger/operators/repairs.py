@@ -7,6 +7,7 @@ from bedledger.operators.cleaning import usable_reports
 from bedledger.operators.constraints import stored_keys
 from bedledger.operators.rows import last_per
 from bedledger.schemas import BED_KEY, HOSPITALS, MEASURES, RATINGS
+from bedledger.sources.scratch import Scratch
 
 INSERTED, REVISED, KEPT = "inserted", "revised", "kept"
 
@@ -90,13 +91,13 @@ def true_keys(hospitals: DataFrame) -> DataFrame:
     return hospitals.select(key.alias("source_key"), longest.alias("true_key"))
 
 
-def rekey_beds(beds: DataFrame, key_map: DataFrame) -> DataFrame:
+def rekey_beds(beds: DataFrame, key_map: DataFrame, scratch: Scratch) -> DataFrame:
     """Move bed rows to their true keys; where rows meet, that of the longest key is kept.
 
     Only the rows of split hospitals are regrouped. All others pass through.
     """
     split = key_map.where(F.col("source_key") != F.col("true_key")).select("true_key")
-    affected = key_map.join(split, "true_key", "left_semi")
+    affected = scratch.save(key_map.join(split, "true_key", "left_semi"))
     rows = beds.withColumnRenamed("hospital", "source_key")
     key_length = F.length("source_key")
     kept = [F.max_by(name, key_length).alias(name) for name in ("source_key", *MEASURES)]

@@ -22,7 +22,8 @@ headers AS (
 )
 SELECT h.file_name, h.feed, len(names)::INTEGER AS header_fields,
     array_to_string(list_sort([n FOR n IN required IF n NOT IN names]), ',') AS missing_columns,
-    array_to_string(list_sort([n FOR n IN names IF n NOT IN required]), ',') AS extra_columns,
+    array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN required])), ',')
+        AS extra_columns,
     list_has_all(names, required) AS loadable,
     count(*) FILTER (line_text <> '') AS records,
     count(*) FILTER (line_text = '') AS empty_records,

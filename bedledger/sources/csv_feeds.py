@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.errors import RefusedInputError
-from bedledger.functions.text import header_names, split_fields, unquote
+from bedledger.functions.text import header_names, split_fields
 from bedledger.operators.rows import literal_rows, pin_columns
 from bedledger.schemas import QUALITY, WEEKLY, Feed
 from bedledger.sources.csv_records import read_records
@@ -126,15 +126,15 @@ def _pick_cells(records: DataFrame, feed: Feed) -> DataFrame:
     reason = F.when(~F.col("complete"), "unclosed_quote").when(
         F.size("fields") > F.col("width"), "too_many_fields"
     )
-    picked = F.transform("positions", lambda position: F.get("fields", position))
-    texts = F.transform(picked, lambda field: F.when(~field.isin("", '""'), unquote(field)))
-    cells = F.col("cells")
-    return split.withColumns({"reason": reason, "cells": texts}).select(
+    fields = {
+        name: F.get("fields", F.get("positions", index)) for index, name in enumerate(feed.headers)
+    }
+    return split.withColumn("reason", reason).select(
         "file_name",
         "record_no",
         F.when(F.isnotnull("reason"), F.col("text")).alias("text"),
         "reason",
-        *(cells[index].alias(name) for index, name in enumerate(feed.headers)),
+        *(F.nullif(field, F.lit("")).alias(name) for name, field in fields.items()),
     )
 
 

@@ -40,7 +40,7 @@ def read_records(folder: str, names: Sequence[str], scratch: Scratch) -> DataFra
         {
             "index": F.col("records_before") + _true_case("index"),
             "is_whole": ~_true_case("open") & ~_true_case("continues"),
-            "is_header": F.col("line") == F.col("first_line"),
+            "is_header": (F.col("split") == 0) & (F.col("line") == F.col("first_line")),
         }
     )
     index, is_whole, text = F.col("index"), F.col("is_whole"), F.col("text")
@@ -50,7 +50,7 @@ def read_records(folder: str, names: Sequence[str], scratch: Scratch) -> DataFra
         *record, text, "is_header", complete.alias("complete")
     )
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
-    stitched = (
+    stitched = scratch.save(
         placed.where(~is_whole & complete)
         .groupBy(*record)
         .agg(F.array_join(pieces, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.errors import RefusedInputError
-from bedledger.jobs.loading import FROM_TABLE, LOADED, Batch, BatchLoad
+from bedledger.jobs.loading import FROM_ZONE, LOADED, Batch, BatchLoad
 from bedledger.operators.cleaning import usable_reports
 from bedledger.schemas import LEDGER, WEEK, WEEKLY, WEEKLY_FEED, Table
 from bedledger.sources.scratch import Scratch
@@ -48,14 +48,14 @@ def route_late_rows(
 def _load_files(store: Store, rows: DataFrame) -> None:
     with Scratch(store.spark) as scratch, store.update() as update:
         arrived = rows.groupBy("file_id").count()
-        ledger = update.read(LEDGER).where(F.col("source") == FROM_TABLE)
+        ledger = update.read(LEDGER).where(F.col("source") == FROM_ZONE)
         files = scratch.save(arrived.join(ledger.select("file_id", "rows_read"), "file_id", "left"))
         if torn := files.where(F.col("rows_read") != F.col("count")).first():
             raise RefusedInputError(f"file {torn.file_id} was loaded before with other rows")
         pending = files.where(F.isnull("rows_read")).select(
             "file_id",
             F.lit(None).cast("string").alias("file_name"),
-            F.lit(FROM_TABLE).alias("source"),
+            F.lit(FROM_ZONE).alias("source"),
             F.lit(WEEKLY.name).alias("feed"),
             F.lit(LOADED).alias("status"),
         )
