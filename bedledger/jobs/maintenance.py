@@ -7,7 +7,19 @@ from bedledger.functions.measures import pooled_use
 from bedledger.operators import repairs
 from bedledger.operators.cleaning import weeks_in
 from bedledger.operators.snapshots import on_dates_of
-from bedledger.schemas import BEDS, COVID_BEDS, HOSPITALS, RATINGS, STORED_TABLES, WEEK, Table
+from bedledger.schemas import (
+    BEDS,
+    COVID_BEDS,
+    HOSPITALS,
+    LEDGER,
+    MALFORMED_RECORDS,
+    QUALITY_QUARANTINE,
+    RATINGS,
+    STORED_TABLES,
+    WEEK,
+    WEEKLY_QUARANTINE,
+    Table,
+)
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 
@@ -58,12 +70,15 @@ def refresh_weekly_summary(store: Store) -> DataFrame:
     """Bring the weekly summary up to date; return it with each week's `records_added` and `status`.
 
     The store knows which bed rows were written since the last refresh, and only their weeks are
-    summed again. The first refresh builds the whole table.
+    summed again. On the first refresh, or after the bed table was rewritten, that is all of them.
     """
     with store.update() as update:
         beds, before = update.read(BEDS), update.read(WEEKLY_SUMMARY)
-        if since := update.changed_in(WEEKLY_SUMMARY):
-            beds = on_dates_of(beds, update.read(BEDS, update.versions_after(since)))
+        unseen = update.versions_after(update.changed_in(WEEKLY_SUMMARY))
+        if all(part.version in unseen for part in update.segments[BEDS.name]):
+            before = on_dates_of(before, beds)
+        else:
+            beds = on_dates_of(beds, update.read(BEDS, unseen))
         summed = beds.groupBy(WEEK).agg(*pooled_use(), F.sum(COVID_BEDS).alias("used_covid"))
         fresh = summed.withColumnRenamed("used", "all_used")
         return update.replace(WEEKLY_SUMMARY, _overlay_summary(before, fresh))
@@ -71,8 +86,9 @@ def refresh_weekly_summary(store: Store) -> DataFrame:
 
 def compact(store: Store) -> None:
     """Rewrite each table that many loads have appended to as one folder with few files."""
+    records = (LEDGER, WEEKLY_QUARANTINE, QUALITY_QUARANTINE, MALFORMED_RECORDS)
     with store.update() as update:
-        for table in STORED_TABLES:
+        for table in (*STORED_TABLES, *records):
             if len(update.segments.get(table.name, [])) > 1:
                 update.replace(table, update.read(table))
 

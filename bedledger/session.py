@@ -12,7 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM would only interpret a longer generated method; Spark then generates smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Noting the Python line behind every column expression triples the time to build a plan.
+    # A load generates more classes than the default cache holds, so each micro-batch would
+    # compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

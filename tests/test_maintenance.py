@@ -2,6 +2,7 @@
 
 from bedledger.jobs import maintenance, partial_loads
 from bedledger.operators.cleaning import as_one_file
+from bedledger.operators.snapshots import latest_snapshot
 from bedledger.plans import reporting
 from bedledger.plans.trial import trial_store
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEKLY_FEED
@@ -63,3 +64,11 @@ def test_the_weekly_summary_follows_appends_and_revisions(spark, awkward_folder)
     maintenance.refresh_weekly_summary(store)
     from_scratch = reporting.usage_by_week(spark, store.root)
     assert_same_rows(store.read(maintenance.WEEKLY_SUMMARY).drop("records"), rows_of(from_scratch))
+
+
+def test_the_weekly_summary_drops_weeks_that_a_rewrite_removed(spark, awkward_folder):
+    store = trial_store(spark, awkward_folder)
+    maintenance.refresh_weekly_summary(store)
+    with store.update() as update:
+        update.replace(BEDS, latest_snapshot(update.read(BEDS)))
+    assert maintenance.refresh_weekly_summary(store).count() == 1
