@@ -11,7 +11,7 @@ from bedledger.parallel import run_together
 from bedledger.schemas import Feed, Table
 from bedledger.sources.csv_feeds import CsvScan, check_layout, scan_csv
 from bedledger.sources.csv_records import read_records
-from bedledger.sources.filesystem import FileSystem
+from bedledger.sources.filesystem import FileSystem, existing_input
 from bedledger.sources.reject_files import write_quality_rejects, write_weekly_rejects
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
@@ -23,7 +23,7 @@ def scan_folder(store: Store, feed: Feed, folder: str) -> CsvScan:
     `raw_<feed>_rows` gets the rows, `raw_<feed>_files` tells which files were refused and why, and
     `raw_<feed>_malformed` keeps the records that were set aside.
     """
-    names = FileSystem(store.spark, folder).names_in(folder)
+    names = _file_names(store.spark, folder)
     with Scratch(store.spark) as scratch, store.update() as update:
         writes = {
             part: partial(update.replace, Table(f"raw_{feed.name}_{part}", dict(rows.dtypes)), rows)
@@ -34,7 +34,7 @@ def scan_folder(store: Store, feed: Feed, folder: str) -> CsvScan:
 
 def check_folder(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The layout report of a folder of one feed's CSV files, with one row per physical file."""
-    names = FileSystem(spark, folder).names_in(folder)
+    names = _file_names(spark, folder)
     lines = read_records(folder, names, Scratch(spark)).select(
         F.col("part").alias("file_name"),
         F.lit(feed.name).alias("feed"),
@@ -60,3 +60,7 @@ def reject_quality(dated_quality: DataFrame, rejects_folder: str) -> None:
         offenders = scratch.save(quarantine.offending_keys(sightings))
         rejects = scratch.save(quarantine.quality_rejects(dated_quality, offenders))
         write_quality_rejects(rejects, rejects_folder)
+
+
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    return FileSystem(spark, folder).names_in(existing_input(spark, folder))

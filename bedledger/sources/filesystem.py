@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from bedledger.errors import RefusedInputError
+
 
 def escape_globs(path: str) -> str:
     """The path as Spark's readers need it to take characters such as `[` literally."""
@@ -60,3 +62,11 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         """Remove a folder with all that is in it."""
         self._fs.delete(self._path(folder), True)
+
+
+def existing_input(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path that a user handed in, which must exist."""
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise RefusedInputError(f"there is no file or folder at {path}")
+    return files.absolute(path)

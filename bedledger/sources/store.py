@@ -26,6 +26,8 @@ from bedledger.operators.rows import literal_rows, union_all
 from bedledger.schemas import Table
 from bedledger.sources.filesystem import FileSystem
 
+_WRITE_PREFIX = "write="
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -129,7 +131,7 @@ class Update(Snapshot):
         return self._write(table, rows, kept)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[Segment]) -> DataFrame:
-        segment = Segment(f"write={self.version}-{uuid.uuid4().hex[:12]}", self.version)
+        segment = Segment(f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex[:12]}", self.version)
         folder = self.locate(table, segment)
         if table.partitioned_by:
             # Rebalancing gives few files per date, yet spreads a large date over many tasks.
@@ -174,12 +176,13 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The folders that only older versions or stopped jobs refer to; none is ever removed."""
-        unused = []
-        for name, segments in sorted(self.snapshot().segments.items()):
-            folders = set(self._files.names_in(f"{self.root}/{name}"))
-            folders -= {part.path for part in segments}
-            unused += [f"{self.root}/{name}/{folder}" for folder in sorted(folders)]
-        return unused
+        used = {part.path for parts in self.snapshot().segments.values() for part in parts}
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in self._files.names_in(self.root)
+            for folder in self._files.names_in(f"{self.root}/{table}")
+            if folder.startswith(_WRITE_PREFIX) and folder not in used
+        ]
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:08}.json"

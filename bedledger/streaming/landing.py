@@ -11,7 +11,7 @@ from bedledger.errors import RefusedInputError
 from bedledger.operators.rows import literal_rows
 from bedledger.schemas import FEED_FILES, QUALITY, QUALITY_FEED, WEEKLY, WEEKLY_FEED, Feed, Table
 from bedledger.sources.csv_feeds import scan_csv
-from bedledger.sources.filesystem import FileSystem
+from bedledger.sources.filesystem import FileSystem, existing_input
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.tables import export_path, read_table
 
@@ -51,7 +51,7 @@ class LandingZone:
 
         The zone has no quarantine, so a file with a malformed record is refused whole.
         """
-        folder, name = posixpath.split(FileSystem(self.spark, path).absolute(path))
+        folder, name = posixpath.split(existing_input(self.spark, path))
         with Scratch(self.spark) as scratch:
             scan = scan_csv(feed, folder, [name], scratch)
             scan.refuse_unloadable()

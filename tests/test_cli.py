@@ -51,6 +51,20 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(tmp_path, capsys):
     assert capsys.readouterr().err.endswith("has no table hospitals, ratings, hospital_beds\n")
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "check-csv weekly {absent}",
+        "scan-csv weekly {absent} {store}",
+        "load-inbox {absent} {store}",
+        "receive weekly {absent} {store}",
+    ],
+)
+def test_a_mistyped_input_path_is_refused(store, tmp_path, capsys, command):
+    assert main(command.format(absent=tmp_path / "absent", store=store.root).split()) == 1
+    assert "there is no file or folder" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

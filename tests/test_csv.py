@@ -113,6 +113,15 @@ def test_a_weekly_reject_file_reads_again_as_a_feed_in_feed_order(spark, awkward
     assert tuples_of(again.orderBy("record_no"), *WEEKLY.cells) == tuples_of(written, *WEEKLY.cells)
 
 
+def test_a_reject_file_can_be_edited_where_it_lies(spark, tmp_path):
+    faulty = {"row_id": 1, "hospital_pk": "a", "zip": "unknown"}
+    intake.reject_weekly(frame(spark, WEEKLY_FEED, [faulty]), str(tmp_path))
+    (part,) = (tmp_path / "weekly_rejects").glob("part-*.csv")
+    part.write_text(part.read_text().replace("unknown", "15213"))
+    edited = scan_csv(WEEKLY, str(tmp_path), ["weekly_rejects"], Scratch(spark)).rows
+    assert tuples_of(edited, "zip") == [("15213",)]
+
+
 def test_quality_rejects_are_replaced_even_when_there_are_none(spark, tmp_path):
     reject = {"row_id": 1, "file_id": 4, "facility_id": "007", "reasons": "bad_rating"}
     for rejects, keys in [([reject], ["007"]), ([], [])]:
