@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bedledger.analytics.reports import with_hospital
 from bedledger.functions.measures import fraction_used, icu_occupancy, non_negative, pooled_use
+from bedledger.functions.rows import first_per, last_per
 from bedledger.operators.repairs import dated_ratings
-from bedledger.operators.rows import first_per, last_per
 from bedledger.operators.snapshots import latest_date
 from bedledger.schemas import ADULT_BEDS, COVID_BEDS, ICU_BEDS, ICU_COVID, ICU_USED, WEEK
 

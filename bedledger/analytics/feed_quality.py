@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions import cells
+from bedledger.functions.rows import select_where
 from bedledger.operators.cleaning import usable_reports, weeks_in
 from bedledger.operators.repairs import newest_reports
-from bedledger.operators.rows import select_where
 from bedledger.operators.snapshots import on_dates_of
 from bedledger.schemas import BED_KEY, FEED_MEASURES, MEASURES, POINT, WEEK, WEEKLY
 

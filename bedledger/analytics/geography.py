@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.measures import STRAINED, icu_occupancy, non_negative
+from bedledger.functions.rows import first_per
 from bedledger.operators import proximity
 from bedledger.operators.components import connected_components, relabel
-from bedledger.operators.rows import first_per
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.schemas import ADULT_BEDS, ICU_BEDS, ICU_USED, WEEK
 from bedledger.sources.scratch import Scratch

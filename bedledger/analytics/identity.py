@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.functions.rows import spread
 from bedledger.functions.text import normalize_name
 from bedledger.operators.components import connected_components, relabel
-from bedledger.operators.rows import spread
 from bedledger.operators.similarity import similar_texts
 from bedledger.sources.scratch import Scratch
 
@@ -27,7 +27,7 @@ def similar_names(hospitals: DataFrame, max_edits: int = 2) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     halves = matches.join(named.toDF("group", "text_a", "one"), ["group", "text_a"])
     return (
-        spread(halves, "one")
+        spread(halves)
         .join(named.toDF("group", "text_b", "other"), ["group", "text_b"])
         .where((F.col("edits") > 0) | (one < other))
         .select(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions import cells
+from bedledger.functions.rows import first_per, union_all
 from bedledger.operators.cleaning import (
     QUALITY_FAULTS,
     WEEKLY_FAULTS,
@@ -12,7 +13,6 @@ from bedledger.operators.cleaning import (
     clean_weekly,
 )
 from bedledger.operators.constraints import key_violations, range_audit, unknown_hospitals
-from bedledger.operators.rows import first_per, union_all
 from bedledger.schemas import (
     BEDS,
     HOSPITALS,

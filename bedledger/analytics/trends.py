@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from bedledger.analytics.reports import with_hospital
 from bedledger.functions import cells
 from bedledger.functions.measures import DAYS_PER_WEEK, STRAINED, icu_occupancy
+from bedledger.functions.rows import first_per, select_where
 from bedledger.functions.timelines import hospital_timeline, weeks_away
 from bedledger.operators.cleaning import clean_key, clean_location
 from bedledger.operators.repairs import dated_ratings
-from bedledger.operators.rows import first_per, select_where
 from bedledger.operators.snapshots import calendar
 from bedledger.schemas import COVID_BEDS, WEEK
 

@@ -1 +1 @@
-"""Column expressions: what a feed cell means, bed arithmetic, text and distances."""
+"""Expressions and small helpers: feed cells, bed arithmetic, text, distances and rows."""

@@ -1,15 +1,12 @@
-"""Picking, numbering and combining rows without gathering a group in one task."""
+"""Small DataFrame helpers for picking, filtering, spreading and combining rows."""
 
 import functools
-import itertools
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.sources.scratch import Scratch
-
 
 def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's first whole row in the given order, in which nulls come first.
@@ -53,13 +50,13 @@ def pin_columns(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out over all shuffle partitions, ahead of work that multiplies them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly over all shuffle partitions, ahead of work that multiplies them.
 
     Spark sizes tasks by their input, so it would give a small table to one task however much is
     made of each row.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -78,22 +75,3 @@ def literal_rows(
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in columns.items())
     parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
-    """Add the column `name`, counting from 1 in the given order.
-
-    Each task numbers one range of the sorted rows; only one count per range is collected.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = scratch.save(
-        ranged.withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    firsts = itertools.accumulate((size for _, _, size in ranges), initial=1)
-    shifts = {index: first - place for (index, place, _), first in zip(ranges, firsts)}
-    by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
-    number = F.col("_place") + by_range[F.col("_range")]
-    return placed.withColumn(name, number).drop("_range", "_place")

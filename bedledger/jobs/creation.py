@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.errors import ConstraintError
+from bedledger.functions.rows import union_all
 from bedledger.operators.constraints import broken_constraints
-from bedledger.operators.rows import union_all
 from bedledger.parallel import run_together
 from bedledger.schemas import STORED_TABLES
 from bedledger.sources.store import Snapshot, Store

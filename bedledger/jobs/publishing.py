@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.analytics import reports
-from bedledger.operators.rows import union_all
+from bedledger.functions.rows import union_all
 from bedledger.parallel import run_together
 from bedledger.schemas import BEDS, STORED_TABLES, WEEK
 from bedledger.sources.scratch import Scratch

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.measures import clamp, non_negative
+from bedledger.functions.rows import union_all
 from bedledger.models.training import as_features
 from bedledger.operators.repairs import dated_ratings
-from bedledger.operators.rows import union_all
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.parallel import run_together
 from bedledger.schemas import ADULT_BEDS, ADULT_USED, COVID_BEDS, ICU_BEDS, ICU_USED

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.cells import SUPPRESSED
+from bedledger.functions.rows import first_per, pin_columns
 from bedledger.models.training import region
 from bedledger.operators.cleaning import usable_reports
-from bedledger.operators.rows import first_per, pin_columns
 from bedledger.schemas import (
     ADULT_BEDS,
     BED_KEY,

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions import cells
+from bedledger.functions.rows import pin_columns, select_where
 from bedledger.operators.constraints import in_range
-from bedledger.operators.rows import pin_columns, select_where
 from bedledger.schemas import FEED_MEASURES, MEASURES, POINT, WEEK
 
 LOCATION_FAULTS = ("bad_point", "bad_longitude", "bad_latitude", "bad_zip")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.operators.rows import union_all
+from bedledger.functions.rows import union_all
 from bedledger.schemas import BED_KEY
 
 # Values must lie strictly between these bounds.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.geo import cartesian_km, chord_km, great_circle_km
-from bedledger.operators.rows import spread, union_all
+from bedledger.functions.rows import spread, union_all
 from bedledger.sources.scratch import Scratch
 
 # The most places that a cell may hold and still count as sparse.
@@ -105,9 +105,9 @@ def _search(
         targets = targets.withColumn("cell", _cell(F.col("position"), side))
         crowded = scratch.save(targets.groupBy("cell").count().where(F.col("count") > SPARSE_CELL))
         if side < _SLACK_KM or crowded.isEmpty():
-            pairs.append(probes.join(targets, "cell"))
+            pairs.append(probes.join(spread(targets), "cell"))
             break
-        pairs.append(probes.join(scratch.save(targets.join(crowded, "cell", "left_anti")), "cell"))
+        pairs.append(probes.join(spread(targets.join(crowded, "cell", "left_anti")), "cell"))
         side /= _CUTS_PER_AXIS
         targets = scratch.save(targets.join(crowded, "cell", "left_semi"))
         boxes.append(_boxes_in_reach(probes, targets, side, radius_km, aggregates))
@@ -133,7 +133,7 @@ def _first_side(radius_km: float) -> float:
 
 def _probes(origins: DataFrame, side: float) -> DataFrame:
     """Each origin with the eight cells of the first level that its reach can touch."""
-    probes = spread(origins.select(F.col("place").alias("origin")), "origin")
+    probes = spread(origins.select(F.col("place").alias("origin")))
     probes = probes.withColumn("centre", _position(F.col("origin")))
     for axis in _AXES:
         lower = F.floor(F.col("centre")[axis] / side - 0.5)

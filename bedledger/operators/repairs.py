@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedledger.functions.rows import last_per
 from bedledger.operators.cleaning import usable_reports
 from bedledger.operators.constraints import stored_keys
-from bedledger.operators.rows import last_per
 from bedledger.schemas import BED_KEY, HOSPITALS, MEASURES, RATINGS
 from bedledger.sources.scratch import Scratch
 

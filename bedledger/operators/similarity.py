@@ -4,13 +4,14 @@ Cut a text into one piece more than the edits allowed, and any similar text hold
 unchanged, close to the same place (Li et al., "Pass-Join", VLDB 2012). So only texts that share a
 piece are compared. A common piece such as ` HOSPITAL` would bring too many together. What remains
 of two similar texts without their shared piece is just as similar, so crowded buckets are cut again
-on those remainders until they are small.
+on those remainders until they are small. For the same reason, a start or an end that a whole bucket
+has in common is dropped first, so that the cuts fall where its texts differ.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.operators.rows import spread, union_all
+from bedledger.functions.rows import select_where, spread, union_all
 from bedledger.sources.scratch import Scratch
 
 # A bucket is cut again if it has more texts than this on both sides of the comparison.
@@ -24,16 +25,19 @@ def similar_texts(texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFra
     `edits`, with each pair once.
     """
     entries = _first_entries(texts, max_edits)
-    pairs = []
+    candidates = []
     while True:
         entries = scratch.save(_cut(entries, max_edits))
         crowded = scratch.save(_crowded_buckets(entries, max_edits))
         if crowded.isEmpty():
-            pairs.append(_compare(entries, max_edits))
-            return union_all(pairs).distinct()
+            candidates.append(_candidates(entries, max_edits))
+            break
         small = scratch.save(entries.join(crowded, "bucket", "left_anti"))
-        pairs.append(_compare(small, max_edits))
-        entries = spread(entries.join(crowded, "bucket", "left_semi"), "group", "text").distinct()
+        candidates.append(_candidates(small, max_edits))
+        entries = spread(_trim(entries.join(crowded, "bucket")).distinct())
+    edits = F.levenshtein("text_a", "text_b", max_edits)
+    measured = union_all(candidates).distinct().withColumn("edits", edits)
+    return select_where(measured, F.col("edits") >= 0, "*")
 
 
 def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -77,18 +81,53 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The buckets worth cutting again; texts with no more left than the edits allowed all match."""
-    is_longer = F.col("is_longer")
-    smaller_side = F.least(F.count_if(is_longer), F.count_if(~is_longer)).alias("texts")
-    sizes = entries.where(F.col("size") > max_edits).groupBy("bucket").agg(smaller_side)
-    return sizes.where(F.col("texts") > SMALL_BUCKET).select("bucket")
+    """The buckets to cut again, with the lengths of the `head` and `tail` that their texts share.
+
+    Texts with no more left than the edits allowed all match, so cutting them would gain nothing.
+    """
+    is_longer, backwards = F.col("is_longer"), F.reverse("rest")
+    buckets = (
+        entries.where(F.col("size") > max_edits)
+        .groupBy("bucket")
+        .agg(
+            F.least(F.count_if(is_longer), F.count_if(~is_longer)).alias("texts"),
+            (F.min("size") - max_edits - 1).alias("spare"),
+            F.array(F.min("rest"), F.max("rest")).alias("starts"),
+            F.array(F.min(backwards), F.max(backwards)).alias("ends"),
+        )
+    )
+    return (
+        buckets.where(F.col("texts") > SMALL_BUCKET)
+        .withColumn("head", _shared_start(F.col("starts"), F.col("spare")))
+        .withColumn("tail", _shared_start(F.col("ends"), F.col("spare") - F.col("head")))
+        .select("bucket", "head", "tail")
+    )
+
 
+def _shared_start(two_texts: Column, limit: Column) -> Column:
+    def is_shared(length: Column) -> Column:
+        return F.left(two_texts[0], length) == F.left(two_texts[1], length)
 
-def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+    return F.array_max(F.filter(F.sequence(F.lit(0), limit), is_shared))
+
+
+def _trim(entries: DataFrame) -> DataFrame:
+    rest, shared = F.col("rest"), F.col("head") + F.col("tail")
+    middle = rest.substr(F.col("head") + 1, F.length(rest) - shared)
+    trimmed = entries.withColumns({"rest": middle, "size": F.col("size") - shared})
+    return trimmed.drop("head", "tail")
+
+
+def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of texts in a small bucket whose remainders are similar."""
     is_longer = F.col("is_longer")
-    shorter = entries.where(~is_longer).select("bucket", "group", F.col("text").alias("text_a"))
-    longer = entries.where(is_longer).select("bucket", "group", F.col("text").alias("text_b"))
-    once = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    edits = F.when(once, F.levenshtein("text_a", "text_b", max_edits)).alias("edits")
-    measured = shorter.join(longer, ["bucket", "group"]).select("group", "text_a", "text_b", edits)
-    return measured.where(F.col("edits") >= 0)
+    shorter, longer = (
+        entries.where(role).select("bucket", "group", F.struct("text", "rest").alias(side))
+        for side, role in (("a", ~is_longer), ("b", is_longer))
+    )
+    once = (F.length("a.text") < F.length("b.text")) | (F.col("a.text") < F.col("b.text"))
+    return (
+        shorter.join(longer, ["bucket", "group"])
+        .where(once & (F.levenshtein("a.rest", "b.rest", max_edits) >= 0))
+        .select("group", F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.errors import RefusedInputError
+from bedledger.functions.rows import literal_rows, pin_columns
 from bedledger.functions.text import header_names, split_fields
-from bedledger.operators.rows import literal_rows, pin_columns
 from bedledger.schemas import QUALITY, WEEKLY, Feed
 from bedledger.sources.csv_records import read_records
 from bedledger.sources.scratch import Scratch

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.errors import ConcurrentUpdateError, SetupError
-from bedledger.operators.rows import literal_rows, union_all
+from bedledger.functions.rows import literal_rows, union_all
 from bedledger.schemas import Table
 from bedledger.sources.filesystem import FileSystem
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bedledger.functions.rows import first_per
 from bedledger.functions.timelines import hospital_timeline
 from bedledger.operators.cleaning import usable_reports
-from bedledger.operators.rows import first_per
 from bedledger.schemas import COVID_BEDS, WEEK, WEEKLY_FEED, Table
 from bedledger.sources.store import Store
 from bedledger.streaming.landing import LandingZone

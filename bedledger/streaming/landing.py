@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.errors import RefusedInputError
-from bedledger.operators.rows import literal_rows
+from bedledger.functions.rows import literal_rows
 from bedledger.schemas import FEED_FILES, QUALITY, QUALITY_FEED, WEEKLY, WEEKLY_FEED, Feed, Table
 from bedledger.sources.csv_feeds import scan_csv
 from bedledger.sources.filesystem import FileSystem, existing_input

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.functions.measures import fraction_used, pooled_use
+from bedledger.functions.rows import first_per
 from bedledger.operators.cleaning import sound_ratings, stamp_days, usable_reports
-from bedledger.operators.rows import first_per
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.parallel import run_together
 from bedledger.schemas import BEDS, FEED_FILES, QUALITY_FEED, WEEK, WEEKLY_FEED, Table

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.analytics.reports import SUMMARY_FIGURES, totals_by_state, totals_by_week
 from bedledger.functions.measures import fraction_used
+from bedledger.functions.rows import first_per, last_per
 from bedledger.operators.cleaning import usable_reports
-from bedledger.operators.rows import first_per, last_per
 from bedledger.operators.snapshots import on_dates_of
 from bedledger.schemas import BED_KEY, BEDS, WEEK, WEEKLY_FEED, Table
 from bedledger.sources.store import Store

@@ -75,6 +75,18 @@ def test_long_names_are_compared_to_their_end(spark):
     assert tuples_of(identity.similar_names(frame(spark, HOSPITALS, rows))) == [("a", "b", 1, 2)]
 
 
+def test_many_long_names_that_differ_in_one_spot(spark):
+    codes = [f"{number:05}" for number in random.Random(1).sample(range(10**5), 300)]
+    name = "GENERAL " * 200 + "{}" + " HOSPITAL" * 100
+    rows = [{"hospital_pk": code, "zip": 1, "hospital_name": name.format(code)} for code in codes]
+    expected = [
+        (a, b, 1, edits)
+        for a, b in itertools.combinations(sorted(codes), 2)
+        if (edits := edit_distance(a, b)) <= 2
+    ]
+    assert_same_rows(identity.similar_names(frame(spark, HOSPITALS, rows)), expected)
+
+
 @pytest.fixture(scope="module")
 def crowded_folder(tmp_path_factory) -> str:
     """A city with a dense core, a campus a hair's breadth wide, and towns at the map's seams."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bedledger.jobs import creation
 from bedledger.operators import quarantine, upserts
-from bedledger.operators.rows import number_rows
+from bedledger.operators.numbering import number_rows
 from bedledger.plans import analysis, auditing, loading, reporting
 from bedledger.plans.catalog import named_queries
 from bedledger.schemas import STORED_TABLES, WEEKLY_FEED
