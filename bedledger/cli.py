@@ -10,8 +10,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.errors import BedledgerError
-from bedledger.jobs import creation, csv_loads, intake, loading, maintenance, publishing
+from bedledger.jobs import (
+    creation,
+    csv_loads,
+    forecasting,
+    intake,
+    loading,
+    maintenance,
+    publishing,
+)
 from bedledger.plans.catalog import named_queries
+from bedledger.plans.reporting import selected_state_series
 from bedledger.schemas import (
     FEED_FILES,
     HOSPITALS,
@@ -35,6 +44,7 @@ _TASKS = {
     "repair-hospitals": maintenance.repair_hospitals,
     "merge-split-keys": maintenance.merge_split_keys,
     "refresh-summary": maintenance.refresh_weekly_summary,
+    "refresh-forecasts": forecasting.refresh_forecasts,
     "compact": maintenance.compact,
 }
 # Each streaming job with the stored tables that it reads besides the feeds.
@@ -61,6 +71,7 @@ _ARGUMENTS = {
     "tables": {"help": "a store, a landing zone, or a folder of <name>.parquet tables"},
     "output": {"help": "the folder to write to"},
     "up_to_file": {"type": int, "help": "the last file id to load"},
+    "states": {"nargs": "+", "help": "state codes, matched exactly"},
     "task": {"choices": _TASKS},
     "job": {"choices": _STREAMS},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -155,6 +166,11 @@ def report_pack(spark: SparkSession, store: str, output: str) -> None:
     print(*publishing.publish_report_pack(Store(spark, store), output), sep="\n")
 
 
+def state_series(spark: SparkSession, store: str, states: Sequence[str]) -> None:
+    """Show the dashboard's utilization series of some states."""
+    _show(selected_state_series(spark, store, states))
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -188,7 +204,7 @@ _COMMANDS = (
     *(create_store, check_store, check_csv, scan_csv),
     *(load_weekly, load_quality, reload_rejects, load_inbox, receive, replay),
     *(merge_revisions, maintain, unused_folders),
-    *(dashboard, report_pack, stream, query, queries),
+    *(dashboard, report_pack, state_series, stream, query, queries),
 )
 
 

@@ -1,9 +1,8 @@
 """The models, each with the rows by which it can be judged."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from bedledger.jobs import forecasting
 from bedledger.models import (
     covid_forecast,
     icu_demand,
@@ -12,17 +11,14 @@ from bedledger.models import (
     rating_estimate,
     suppressed_counts,
 )
+from bedledger.plans.trial import trial_store
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEK, WEEKLY_FEED
 from bedledger.sources.tables import read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 
 def forecast_covid_beds(spark: SparkSession, folder: str) -> DataFrame:
-    """Week-ahead forecasts of COVID beds beside the actual ones; the errors are logged."""
-    forecasts = covid_forecast.forecast_covid_beds(*read_tables(spark, folder, HOSPITALS, BEDS))
-    log.info("COVID bed backtest: %s", covid_forecast.backtest_errors(forecasts).first().asDict())
-    return forecasts.dropna(subset="actual")
+    """Week-ahead forecasts of COVID beds for the newest weeks, beside the actual ones."""
+    return forecasting.refresh_forecasts(trial_store(spark, folder)).dropna(subset="actual")
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

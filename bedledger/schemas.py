@@ -190,6 +190,7 @@ LEDGER = Table(
         "feed": "string",
         "status": "string",
         **dict.fromkeys(LOAD_COUNTS, "bigint"),
+        "records_malformed": "bigint",
     },
 )
 REPAIR_OUTCOMES = Table(

@@ -1,4 +1,7 @@
-"""Loads give what loading row by row and file by file gives, also after a stop."""
+"""Loads give what loading row by row and file by file gives, also after a stop.
+
+The faulty rows here are made up.
+"""
 
 import pytest
 
@@ -30,8 +33,8 @@ from bedledger.schemas import (
 from bedledger.sources.reject_files import read_rejects
 from bedledger.sources.store import Store, Update
 from bedledger.sources.tables import read_tables
-from tests import row_by_row, scenario
-from tests.building import frame, load_tables, write_csv
+from tests import awkward_tables, row_by_row, scenario
+from tests.building import frame, load_tables, write_csv, write_tables
 from tests.comparing import assert_same_rows, assert_same_store, tuples_of
 from tests.row_by_row import PlainStore
 
@@ -59,6 +62,26 @@ def test_a_replay_applies_every_file_once(spark, awkward, awkward_folder, stages
     creation.check_constraints(*map(store.read, STORED_TABLES))
 
 
+def test_a_load_does_not_depend_on_partitions_or_join_strategy(spark, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 3,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
+    tables = awkward_tables.generate(seed=11)
+    store, expected = trial_store(spark, write_tables(tables, tmp_path)), PlainStore(tables)
+    scattered = frame(spark, WEEKLY_FEED, tables["weekly_feed"]).repartition(7)
+    in_order = sorted(tables["weekly_feed"], key=lambda row: row["row_id"])
+    for _ in range(2):
+        result = loading.load_weekly_rows(store, scattered, "rows", str(tmp_path / "rejects"))
+        counts = expected.load(WEEKLY.name, in_order)
+        assert_same_rows(result.counts.select("status", *LOAD_COUNTS), [counts])
+    assert counts["facts_inserted"] == 0
+    assert_same_store(store, expected)
+
+
 def test_a_refused_file_loads_once_its_date_is_corrected(spark, store):
     weekly = frame(spark, WEEKLY_FEED, [])
     quality = frame(spark, QUALITY_FEED, [{"file_id": 1, "row_id": 1, "facility_id": "a"}])
@@ -83,7 +106,8 @@ def test_an_inbox_loads_as_row_by_row_and_no_file_twice(store, awkward, tmp_path
     second_run = csv_loads.load_inbox(store, str(tmp_path))
     assert second_run.where("status = 'loaded'").isEmpty()
     assert_same_store(store, expected)
-    assert not store.read(MALFORMED_RECORDS).isEmpty()
+    (counted,) = first_run.groupBy().sum("records_malformed").first()
+    assert store.read(MALFORMED_RECORDS).count() == counted > 0
 
 
 def test_a_stopped_load_is_finished_by_running_it_again(

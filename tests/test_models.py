@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.jobs import forecasting
 from bedledger.models import suppressed_counts
-from bedledger.models.covid_forecast import backtest_errors, forecast_covid_beds, state_outlook
+from bedledger.models.covid_forecast import forecast_covid_beds, state_outlook
 from bedledger.models.icu_strain import predict_icu_strain
 from bedledger.models.peer_groups import TRAITS, peer_groups
 from bedledger.models.rating_estimate import estimate_ratings
 from bedledger.plans import modelling
+from bedledger.plans.trial import trial_store
 from bedledger.schemas import (
     ADULT_BEDS,
     BEDS,
@@ -39,8 +41,10 @@ def table_of(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def test_the_forecast_beats_repeating_last_week(sample):
-    errors = backtest_errors(forecast_covid_beds(*sample(HOSPITALS, BEDS))).first()
+def test_the_forecast_beats_repeating_last_week(spark, sample_data):
+    store = trial_store(spark, str(sample_data / "sf0.01"))
+    forecasting.refresh_forecasts(store)
+    errors = store.read(forecasting.FORECAST_ERRORS).first()
     assert errors.forecasts > 1000
     assert errors.model_error < 0.9 * errors.repeat_error
 

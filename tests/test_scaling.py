@@ -1,19 +1,22 @@
 """The plans have the shape that large and skewed tables need."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.jobs import creation
+from bedledger.jobs import creation, partial_loads
 from bedledger.operators import quarantine, upserts
 from bedledger.operators.numbering import number_rows
 from bedledger.plans import analysis, auditing, loading, reporting
 from bedledger.plans.catalog import named_queries
-from bedledger.schemas import STORED_TABLES, WEEKLY_FEED
+from bedledger.schemas import ADULT_BEDS, BEDS, HOSPITALS, STORED_TABLES, WEEK, WEEKLY_FEED
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.tables import read_tables
+from tests.building import frame
 from tests.comparing import tuples_of
 
 READING_MODULES = {module.__name__ for module in (analysis, auditing, reporting)}
@@ -53,6 +56,22 @@ def test_reports_read_only_the_weeks_and_columns_they_need(
     assert "ReadSchema: struct<>" in plan_of(reporting.records_per_week(spark, store.root))
 
 
+def test_an_append_never_opens_the_weeks_that_the_feed_does_not_mention(spark, store):
+    stored = [{"hospital": "a", WEEK: date(2022, 7, day)} for day in (1, 8)]
+    with store.update() as update:
+        update.append(HOSPITALS, frame(spark, HOSPITALS, [{"hospital_pk": "a"}]))
+        update.append(BEDS, frame(spark, BEDS, stored))
+    # The first week's file is corrupted on purpose, so that opening it would fail.
+    (first_week,) = Path(store.root.removeprefix("file:")).glob("**/*=2022-07-01/*.parquet")
+    first_week.write_text("not Parquet")
+    sent = [
+        {"file_id": 1, "row_id": day, "hospital_pk": "a", WEEK: f"7/{day}/22", ADULT_BEDS: "5"}
+        for day in (8, 15)
+    ]
+    appended = partial_loads.append_bed_weeks(store, frame(spark, WEEKLY_FEED, sent))
+    assert tuples_of(appended.rows, WEEK) == [(date(2022, 7, 15),)]
+
+
 def test_weekly_rankings_are_cut_before_the_shuffle(spark, plan_of, awkward_folder):
     plan = plan_of(analysis.top_covid_changes_every_week(spark, awkward_folder))
     assert re.search("WindowGroupLimit.* 10, Partial", plan)
