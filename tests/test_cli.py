@@ -34,13 +34,16 @@ def test_from_an_inbox_to_the_dashboard(spark, tmp_path, capsys):
 
 
 def test_from_the_landing_zone_to_streams_and_a_backfill(spark, store, tmp_path):
-    zone, live = tmp_path / "zone", tmp_path / "live"
+    zone, live = store.root, tmp_path / "live"
     first, second, quality = scenario.write_inbox(tmp_path / "inbox")
     run("receive", "weekly", first, zone)
     run("stream", "weekly-load", zone, store.root)
     run("receive", "weekly", second, zone)
     run("receive", "quality", quality, zone, "--day", scenario.QUALITY_DAY)
     run("stream", "current-ratings", zone, live, "--tables", store.root)
+    run("query", "append_bed_weeks", store.root, "--output", tmp_path / "would_append")
+    assert spark.read.parquet(str(tmp_path / "would_append")).count() == 6
+    assert store.read(BEDS).count() == 4
     run("replay", zone, store.root)
     assert (store.read(BEDS).count(), store.read(RATINGS).count()) == (9, 3)
     assert tuples_of(read_table(spark, str(live), CURRENT_RATINGS), "origin") == [("feed",)] * 3

@@ -134,7 +134,27 @@ def lonely_folder(tmp_path_factory) -> str:
     return write_tables(tables, tmp_path_factory.mktemp("lonely"))
 
 
-@pytest.mark.parametrize("tables", ["awkward_folder", "lonely_folder"])
+@pytest.fixture(scope="module")
+def flat_folder(tmp_path_factory) -> str:
+    """Three hospitals whose figures never move, so that every label is the same."""
+    sizes = {"a": 5.0, "b": 5.0, "c": 50.0}
+    weeks = [date(2022, 1, 7) + timedelta(weeks=n) for n in range(12)]
+    tables = {
+        "hospitals": [{"hospital_pk": key, "hospital_name": key} for key in sizes],
+        "hospital_beds": [
+            {"hospital": key, WEEK: week, **dict.fromkeys(MEASURES, size), ICU_USED: 0.0}
+            for key, size in sizes.items()
+            for week in weeks
+        ],
+        "ratings": [
+            {"id": n, "day": weeks[0], "rating": 2, "hospital": key} for n, key in enumerate(sizes)
+        ],
+        "weekly_feed": [{"row_id": 1, "hospital_pk": "d", WEEK: "7/15/22", ICU_USED: "-999999"}],
+    }
+    return write_tables(tables, tmp_path_factory.mktemp("flat"))
+
+
+@pytest.mark.parametrize("tables", ["awkward_folder", "lonely_folder", "flat_folder"])
 @pytest.mark.parametrize(
     ("query", "output", "lowest", "highest"),
     [
