@@ -19,36 +19,34 @@ from pyspark.sql import functions as F
 from bedledger.errors import SetupError
 from bedledger.llm.bpe_automata import StreamDecoder, Transducer
 from bedledger.llm.columns import text_of
-from bedledger.llm.workers import list_array, offsets_of, prepare_workers, text_udf
+from bedledger.llm.words import ranges, text_bytes
+from bedledger.llm.workers import BATCH_BYTES, list_array, offsets_of, prepare_workers, text_udf
 from bedledger.sources.filesystem import FileSystem
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts a text into the pieces which that vocabulary encodes separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_REMEMBERED_PIECES = 200_000
-_LONGEST_REMEMBERED_PIECE = 32
+_SPLIT_PATTERN = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
+_REMEMBERED_CHUNKS = 350_000
 _IDS_PER_FEED = 4096
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The lines of a rank file, each a token in Base64 and its rank, and the split pattern."""
+    """The lines of a rank file, each a token in Base64 and its rank."""
 
     rank_lines: str
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN
-    ) -> "Vocabulary":
+    def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
         """Read a rank file; by default `RANK_FILE` in the local folder `$TOKENIZER_DIR`."""
         if path is None:
             if "TOKENIZER_DIR" not in os.environ:
                 raise SetupError(f"name a rank file, or set TOKENIZER_DIR to {RANK_FILE}'s folder")
             path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{RANK_FILE}"
-        vocabulary = cls(FileSystem(spark, path).read_text(path), pattern)
+        vocabulary = cls(FileSystem(spark, path).read_text(path))
         if sum(len(token) == 1 for token in vocabulary.ranks()) < 256:
             raise SetupError(f"{path} does not have a token for every byte")
         return vocabulary
@@ -68,7 +66,10 @@ def encode(
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     to_ids = text_udf(
-        docs.sparkSession, lambda texts: _encoder(shared.value).encode(texts), "array<int>"
+        docs.sparkSession,
+        lambda texts: _encoder(shared.value).encode(texts),
+        "array<int>",
+        slice_bytes=BATCH_BYTES,
     )
     return docs.withColumn(output, to_ids(text_of(text)))
 
@@ -99,29 +100,48 @@ def decode(
     return rows.withColumn(output, F.arrow_udf(to_text, "string")(ids))
 
 
-class _Encoder(dict):
-    """Splits texts and runs the transducer; as a dict, it remembers the ids of recent pieces."""
+class _Encoder:
+    """Cuts texts into chunks of about a word, and runs the transducer on those it doesn't know."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks()
-        self._transducer = Transducer(self._ranks)
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._transducer = Transducer(vocabulary.ranks())
+        self._chunks = pa.array([], pa.large_string())
+        self._ids = np.zeros(0, np.int32)
+        self._id_bounds = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces = map(self._pattern.findall, texts.to_pylist())
-        packed = [b"".join(map(self.__getitem__, own)) for own in pieces]
-        return list_array(np.frombuffer(b"".join(packed), "<i4"), [len(own) // 4 for own in packed])
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is a token is taken as it is, even if no merges lead to it.
-        whole = self._ranks.get(data)
-        ids = self._transducer.encode(data) if whole is None else whole.to_bytes(4, "little")
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(data) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+        data, lengths = text_bytes(texts)
+        text_bounds = offsets_of(lengths)
+        bounds = _chunk_bounds(data, text_bounds)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        numbers = self._learn(pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers))
+        per_chunk = np.diff(self._id_bounds)[numbers]
+        per_text = np.diff(offsets_of(per_chunk)[np.searchsorted(bounds, text_bounds)])
+        return list_array(self._ids[ranges(self._id_bounds[numbers], per_chunk)], per_text)
+
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Give each chunk its number. The earliest chunks, mostly frequent ones, stay known."""
+        known = self._chunks[:_REMEMBERED_CHUNKS]
+        numbered = pa.concat_arrays([known, chunks]).dictionary_encode()
+        pieces, piece_bounds = [], [0]
+        for chunk in numbered.dictionary[len(known) :].to_numpy(zero_copy_only=False):
+            pieces += _SPLIT_PATTERN.findall(chunk)
+            piece_bounds.append(len(pieces))
+        ids, per_piece = self._transducer.encode(list(map(str.encode, pieces)))
+        known_ids = self._id_bounds[len(known)]
+        new_bounds = known_ids + offsets_of(per_piece)[piece_bounds]
+        self._chunks = numbered.dictionary
+        self._ids = np.concatenate([self._ids[:known_ids], ids])
+        self._id_bounds = np.concatenate([self._id_bounds[: len(known)], new_bounds])
+        return numbered.indices.to_numpy()[len(known) :]
+
+
+def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the split pattern is sure to start afresh: at a space beside a visible character."""
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    starts = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+    starts[text_bounds] = True
+    return np.flatnonzero(starts)
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,17 +1,22 @@
 """The two state machines behind byte-level BPE: bytes to tokens, and tokens to text."""
 
+import functools
+import operator
+from array import array
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
-# One way to read the pending bytes: the tokens that it has closed, and the start of the next.
-_Reading = tuple[tuple[bytes, ...], bytes]
+from bedledger.llm.words import ranges
+from bedledger.llm.workers import offsets_of
 
-
-class _State(dict):
-    """A state of the deterministic transducer; it maps a byte to an output and the next state."""
-
-    __slots__ = ("closed", "final_output", "readings")
+# The input symbols are the 256 bytes and one that ends a piece.
+_END, _SYMBOLS = 256, 257
+# An arc is one integer: the start and the length of its output, and the state that it leads to.
+_STATE_BITS, _LENGTH_BITS = 24, 12
+_STATE_MASK, _LENGTH_MASK = (1 << _STATE_BITS) - 1, (1 << _LENGTH_BITS) - 1
+_SYMBOLS_PER_RUN = 1 << 16
 
 
 class Transducer:
@@ -19,84 +24,101 @@ class Transducer:
 
     A sequence of tokens is the BPE encoding of its bytes exactly if the merges leave every two
     neighbours as they are. That defines a nondeterministic transducer, which at each byte either
-    extends the current token or closes it. A deterministic state is the set of readings still
-    alive, and tokens are emitted as soon as all readings agree on them. The lookahead this needs
-    is bounded by the vocabulary (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+    extends the current token or closes it. A deterministic state holds the pending bytes and the
+    readings of them that are still alive, each as a bit mask of its token boundaries. Tokens are
+    emitted up to the last boundary that all readings share. The lookahead this needs is bounded by
+    the vocabulary (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 
-    States and transitions are built when the input first needs them. Beyond `max_states` they are
-    forgotten and built again, which costs time and never changes the output.
+    States and arcs are built when the input first needs them. Beyond `max_arcs` they are forgotten
+    and built again, which costs time and never changes the output.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 60_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
         self._ranks = ranks
-        self._max_states = max_states
+        self._max_arcs = max_arcs
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._states: dict[tuple[_Reading, ...], _State] = {}
-        self._stable: dict[tuple[bytes, ...], bool] = {}
-        self._start = self._state(())
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of the piece's tokens, as little-endian 32-bit integers."""
-        state, outputs = self._start, []
-        for byte in piece:
-            output, state = state.get(byte) or self._add_transition(state, byte)
-            outputs.append(output)
-        outputs.append(state.final_output)
-        return b"".join(outputs)
-
-    def _add_transition(self, state: _State, byte: int) -> tuple[bytes, _State]:
-        if len(self._states) > self._max_states:
-            self._forget()
-        symbol = bytes([byte])
-        readings = [
-            (tokens, longer)
-            for tokens, started in state.readings
-            if (longer := started + symbol) in self._prefixes
-        ]
-        readings.append((state.closed, symbol))
-        agreed = len(state.closed)
-        for tokens, _ in readings:
-            while tokens[:agreed] != state.closed[:agreed]:
-                agreed -= 1
-        pending = tuple((tokens[agreed:], started) for tokens, started in readings)
-        state[byte] = self._pack(state.closed[:agreed]), self._state(pending)
-        return state[byte]
-
-    def _state(self, readings: tuple[_Reading, ...]) -> _State:
-        if readings not in self._states:
-            state = self._states[readings] = _State()
-            endings = (
-                (*tokens, started)
-                for tokens, started in readings
-                if started in self._ranks and self._is_stable((*tokens[-1:], started))
-            )
-            state.readings = readings
-            state.closed = next(endings, ())
-            state.final_output = self._pack(state.closed)
-        return self._states[readings]
-
-    def _is_stable(self, neighbours: tuple[bytes, ...]) -> bool:
-        """Whether the merges, lowest rank first, rebuild these one or two tokens from their bytes."""
-        if neighbours not in self._stable:
-            parts = [bytes([byte]) for byte in b"".join(neighbours)]
+        self._forget()
+
+    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces in a row, and how many belong to each."""
+        ends = offsets_of(list(map(len, pieces)))[1:]
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16)
+        symbols = np.insert(data, ends, _END)
+        state, ids, emitted = 0, [], []
+        for run in np.array_split(symbols, len(symbols) // _SYMBOLS_PER_RUN + 1):
+            if len(self._arcs) > self._max_arcs:
+                pending, readings, _ = self._states[state]
+                self._forget()
+                state = self._state(pending, readings)
+            state, arcs = self._follow(state, run.tolist())
+            emitted.append((arcs >> _STATE_BITS) & _LENGTH_MASK)
+            positions = ranges(arcs >> (_STATE_BITS + _LENGTH_BITS), emitted[-1])
+            ids.append(np.frombuffer(self._outputs, np.int32)[positions])
+        so_far = np.cumsum(np.concatenate(emitted))[symbols == _END]
+        return np.concatenate(ids), np.diff(so_far, prepend=0)
+
+    def _follow(self, state: int, symbols: list[int]) -> tuple[int, np.ndarray]:
+        known, taken = self._arcs.get, []
+        for symbol in symbols:
+            arc = known(state * _SYMBOLS + symbol)
+            if arc is None:
+                arc = self._arcs[state * _SYMBOLS + symbol] = self._new_arc(state, symbol)
+            taken.append(arc)
+            state = arc & _STATE_MASK
+        return state, np.array(taken, np.int64)
+
+    def _new_arc(self, state: int, symbol: int) -> int:
+        pending, readings, closed = self._states[state]
+        alive = {closed}
+        if symbol != _END:
+            pending += bytes([symbol])
+            alive.update(cuts for cuts in readings if pending[_last(cuts) :] in self._prefixes)
+        settled = _last(functools.reduce(operator.and_, alive))
+        boundaries = [at for at in range(settled + 1) if closed >> at & 1]
+        output = (len(self._outputs) << _LENGTH_BITS) | (len(boundaries) - 1)
+        self._outputs.extend([self._ranks[pending[low:high]] for low, high in pairwise(boundaries)])
+        target = self._state(pending[settled:], tuple([cuts >> settled for cuts in alive]))
+        return (output << _STATE_BITS) | target
+
+    def _state(self, pending: bytes, readings: tuple[int, ...]) -> int:
+        """The state's number. Its readings follow from the pending bytes, so those name it."""
+        if pending not in self._numbers:
+            closable = next(cuts for cuts in readings if self._may_close(pending, cuts))
+            self._numbers[pending] = len(self._states)
+            self._states.append((pending, readings, closable | (1 << len(pending))))
+        return self._numbers[pending]
+
+    def _may_close(self, pending: bytes, cuts: int) -> bool:
+        """Whether the reading's open bytes are a token that may follow its last closed one."""
+        last = _last(cuts)
+        if pending[last:] not in self._ranks:
+            return False
+        before = _last(cuts ^ (1 << last)) if last else 0
+        return self._merged(pending[before:]) == cuts >> before
+
+    def _merged(self, neighbours: bytes) -> int:
+        """Where tokens start once the merges, lowest rank first, have run over these few bytes."""
+        if neighbours not in self._merge_results:
+            cuts = list(range(len(neighbours) + 1))
             while merges := [
                 (rank, at)
-                for at in range(len(parts) - 1)
-                if (rank := self._ranks.get(parts[at] + parts[at + 1])) is not None
+                for at in range(1, len(cuts) - 1)
+                if (rank := self._ranks.get(neighbours[cuts[at - 1] : cuts[at + 1]])) is not None
             ]:
-                _, at = min(merges)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._stable[neighbours] = tuple(parts) == neighbours
-        return self._stable[neighbours]
-
-    def _pack(self, tokens: Sequence[bytes]) -> bytes:
-        return b"".join([self._ranks[token].to_bytes(4, "little") for token in tokens])
+                del cuts[min(merges)[1]]
+            self._merge_results[neighbours] = sum(1 << at for at in cuts[:-1])
+        return self._merge_results[neighbours]
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states = {(): self._start}
-        self._stable.clear()
+        self._states: list[tuple[bytes, tuple[int, ...], int]] = [(b"", (1,), 1)]
+        self._numbers = {b"": 0}
+        self._arcs: dict[int, int] = {}
+        self._outputs = array("i")
+        self._merge_results: dict[bytes, int] = {}
+
+
+def _last(cuts: int) -> int:
+    return cuts.bit_length() - 1
 
 
 class StreamDecoder:

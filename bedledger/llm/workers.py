@@ -19,7 +19,8 @@ from bedledger.sources.scratch import Scratch
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -27,7 +28,7 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the Python workers, and bound their batches unless the user has."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext not in _supplied:
         path = Scratch(spark).new_path("library") + ".zip"
         files = FileSystem(spark, path)
@@ -37,25 +38,28 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def text_udf(
-    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    kernel: Callable[[pa.Array], pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that applies the kernel, which gives one value per text, slice by slice."""
     prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes):
                 yield kernel(texts[rows])
 
     return F.arrow_udf(over_slices, returns)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts with about `SLICE_BYTES`, or with one longer text."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts with about `slice_bytes`, or with one longer text."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + slice_bytes, side="right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
