@@ -19,6 +19,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
+def host_of(url: Column) -> Column:
+    """A URL's host in lower case, without user, port or `www.`; null if it is not a URL."""
+    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
+    return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
+
+
 def text_hash() -> Column:
     """A hash that tells apart the rows of a repeated or null `doc_id`; see `same_document`."""
     return F.xxhash64(text_of()).alias("text_hash")

@@ -12,7 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.llm import bpe, exact_dedup, mixing, near_dedup, quality_classifier
+from bedledger.llm import (
+    bpe,
+    exact_dedup,
+    host_rules,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    pii,
+    quality_classifier,
+    site_style,
+)
+from bedledger.llm.pii_spans import BASE_KINDS
 from bedledger.llm.rule_ensemble import RuleEnsemble
 
 
@@ -29,11 +41,32 @@ def alternating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source,
 MIX = mixing.Recipe(alternating_weights, max_repeats=3)
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return site_style.extract_main_text(read(spark, folder, "pages"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes."""
     return mixing.plan_mix(read(spark, folder), MIX)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        own = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(read(spark, folder)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_spelled_out(certain), 256).alias("base_sha256"),
+        _spelled_out(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group among those that share 85% of their three-word shingles."""
     return near_dedup.near_duplicates(read(spark, folder), shingle_words=3, threshold=0.85)
@@ -62,6 +95,20 @@ def tokenized(docs: DataFrame) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule counts, and whether it and its source pass."""
+    verdicts = host_rules.apply_quality_rules(read(spark, folder))
+    return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ","))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model learned from three quarters of them."""
+    docs, held_out = read(spark, folder), _in_fold(2, of=4)
+    model = language_id.fit_language_model(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, by rules learned from three quarters of the labels."""
     docs = read(spark, folder)
@@ -75,6 +122,16 @@ def quality_model(docs: DataFrame, folder: str) -> RuleEnsemble:
     return quality_classifier.fit_quality_model(docs, labels)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models learned from nine tenths of them."""
+    return lm_scoring.score_documents(read(spark, folder), training=~_in_fold(0, of=10))
+
+
+def _spelled_out(spans: Column) -> Column:
+    each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(each, ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -75,7 +75,9 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 
 def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each consecutive run of values, as floats; an empty run sums to zero."""
-    return np.bincount(owners_of(lengths), values, len(lengths)).astype(np.float64)
+    sums, filled = np.zeros(len(lengths)), lengths > 0
+    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=np.float64)
+    return sums
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
