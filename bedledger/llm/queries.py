@@ -72,6 +72,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, folder), shingle_words=3, threshold=0.85)
 
 
+# The result of `exact_duplicates` in DuckDB's SQL, for the tests to compare with.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = keep_id AS kept, text_sha256
+FROM (
+    SELECT doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
+)
+WINDOW same AS (PARTITION BY text_sha256)
+"""
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     return exact_dedup.exact_duplicates(read(spark, folder))

@@ -1,40 +1,26 @@
 """Running NumPy kernels on the executors, over slices of text that are small enough to hold."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import bedledger
-from bedledger.sources.filesystem import FileSystem
-from bedledger.sources.scratch import Scratch
+from bedledger.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 BATCH_BYTES = 4 * SLICE_BYTES
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the Python workers, and bound their batches unless the user has."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _supplied:
-        path = Scratch(spark).new_path("library") + ".zip"
-        files = FileSystem(spark, path)
-        files.write_bytes(path, _zipped_library())
-        spark.sparkContext.addPyFile(files.absolute(path))
-        _supplied.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def text_udf(
@@ -83,12 +69,3 @@ def matrix_array(matrix: np.ndarray) -> pa.ListArray:
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-
-
-def _zipped_library() -> bytes:
-    package = Path(bedledger.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
