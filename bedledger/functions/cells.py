@@ -132,16 +132,20 @@ def weekly_text(column: str) -> Column:
     return _weekly_text(F.col(column))
 
 
-def weekly_texts(*columns: str) -> Column:
-    """The `weekly_text` of many columns as an array, which keeps the generated code small."""
-    return F.transform(F.array(*columns), _weekly_text)
+def weekly_texts(cells: Column | str) -> Column:
+    """The `weekly_text` of an array of cells, which keeps the generated code small."""
+    return F.transform(cells, _weekly_text)
 
 
 @cache
 def quality_text(column: str) -> Column:
     """A quality cell as written, or null if it is missing."""
-    cell = F.col(column)
-    return F.when(~(is_blank(column) | (cell == NOT_AVAILABLE)), cell)
+    return _quality_text(F.col(column))
+
+
+def quality_texts(cells: Column | str) -> Column:
+    """The `quality_text` of an array of cells."""
+    return F.transform(cells, _quality_text)
 
 
 def _is_blank(cell: Column) -> Column:
@@ -157,6 +161,10 @@ def _weekly_text(cell: Column) -> Column:
     return F.when(~(_is_blank(cell) | _is_suppressed(cell)), cell)
 
 
+def _quality_text(cell: Column) -> Column:
+    return F.when(~(_is_blank(cell) | (cell == NOT_AVAILABLE)), cell)
+
+
 def _matching(column: str, pattern: str) -> Column:
     cell = F.col(column)
     return F.when(cell.rlike(pattern), cell)

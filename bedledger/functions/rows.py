@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ROWS_PER_LITERAL = 5000
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's first whole row in the given order, in which nulls come first.
@@ -67,11 +69,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], columns: Mapping[str, str]
 ) -> DataFrame:
-    """A short list, such as of file names, as a DataFrame with the given column types.
+    """A list, such as of file names, as a DataFrame with the given column types.
 
-    Unlike `createDataFrame` it starts no Python workers, and Spark knows that it is small.
+    A short list is part of the plan: that starts no Python workers, and Spark knows that it is
+    small. A long one is sent to the executors as data.
     """
-    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    entries = [dict(zip(columns, row, strict=True)) for row in rows]
+    texts = [
+        json.dumps(entries[start : start + _ROWS_PER_LITERAL], default=str)
+        for start in range(0, len(entries) + 1, _ROWS_PER_LITERAL)
+    ]
+    if len(texts) == 1:
+        lists = spark.range(1, numPartitions=1).select(F.lit(texts[0]).alias("value"))
+    else:
+        lists = spark.createDataFrame(texts, "string")
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in columns.items())
-    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    parsed = F.from_json("value", f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return lists.select(F.inline(parsed))

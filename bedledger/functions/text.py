@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 # A quote opens a field only at the field's start; anywhere else it is ordinary text. The
 # quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
-    """Whether a line of a CSV file leaves a quoted field open, given how it starts."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_OPEN_FIELD)).otherwise(starts_inside)
-
-
 def split_fields(record: Column) -> Column:
     """The fields of a CSV record without their quotes; a trailing comma adds an empty one."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))

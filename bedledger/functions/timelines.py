@@ -1,4 +1,6 @@
-"""Looking back and ahead along one hospital's weeks."""
+"""Dates, and looking back and ahead along one hospital's weeks."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -7,6 +9,15 @@ from bedledger.functions.measures import DAYS_PER_WEEK
 from bedledger.schemas import WEEK
 
 
+def is_one_of(day: Column, dates: Iterable[str]) -> Column:
+    """Whether the date is among those written YYYY-MM-DD.
+
+    Dates travel as text, because Python's date objects reach the JVM through another calendar,
+    which shifts or refuses days before 1583.
+    """
+    return day.isin(*(F.lit(text).cast("date") for text in dates))
+
+
 def hospital_timeline(key: str = "hospital") -> WindowSpec:
     """A hospital's rows in date order."""
     return Window.partitionBy(key).orderBy(WEEK)

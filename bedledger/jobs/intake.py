@@ -1,18 +1,19 @@
 """Looking at delivered files without loading them."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bedledger.functions.rows import literal_rows, union_all
+from bedledger.jobs.csv_loads import CsvFile, Delivery
 from bedledger.operators import quarantine, upserts
 from bedledger.operators.cleaning import as_one_file
 from bedledger.parallel import run_together
-from bedledger.schemas import Feed, Table
-from bedledger.sources.csv_feeds import CsvScan, check_layout, scan_csv
-from bedledger.sources.csv_records import read_records
+from bedledger.schemas import QUALITY, WEEKLY, Feed, Table
+from bedledger.sources import reject_files
+from bedledger.sources.csv_feeds import CsvScan, check_files, scan_csv
 from bedledger.sources.filesystem import FileSystem, existing_input
-from bedledger.sources.reject_files import write_quality_rejects, write_weekly_rejects
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 
@@ -34,14 +35,37 @@ def scan_folder(store: Store, feed: Feed, folder: str) -> CsvScan:
 
 def check_folder(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The layout report of a folder of one feed's CSV files, with one row per physical file."""
-    names = _file_names(spark, folder)
-    lines = read_records(folder, names, Scratch(spark)).select(
-        F.col("part").alias("file_name"),
-        F.lit(feed.name).alias("feed"),
-        (~F.col("is_header")).cast("int").alias("line_id"),
-        F.col("text").alias("line_text"),
-    )
-    return check_layout(lines)
+    return check_files(feed, folder, _file_names(spark, folder), Scratch(spark))
+
+
+def quarantine_inbox(spark: SparkSession, inbox: str, rejects_folder: str) -> DataFrame:
+    """Write the reject files for `<inbox>/weekly` and `<inbox>/quality`, and load nothing.
+
+    Each file is judged alone, and its rejected records keep all its columns. The result is what
+    was written, with one row per rejected record and field: `file_name`, `record_no`, `position`,
+    `column_name`, `value` and `reasons`. Files that a load would refuse play no part.
+    """
+    folders = FileSystem(spark, existing_input(spark, inbox))
+
+    def reject(feed: Feed, sightings: Callable, rejects: Callable) -> DataFrame:
+        names = folders.names_in(f"{inbox}/{feed.name}")
+        files = [CsvFile.dated_by_name(*numbered) for numbered in enumerate(names, start=1)]
+        with Scratch(spark) as scratch:
+            batch = Delivery(feed, f"{inbox}/{feed.name}", files, scratch).batch()
+            offenders = scratch.save(quarantine.offending_keys(sightings(batch.rows[feed.name])))
+            rejected = scratch.save(rejects(batch.rows[feed.name], offenders))
+            reject_files.write_rejected_records(rejected, feed, batch.layouts, rejects_folder)
+        cells = reject_files.read_rejected_cells(spark, rejects_folder, feed)
+        named = literal_rows(spark, enumerate(names, 1), {"file_id": "long", "file_name": "string"})
+        return named.join(cells, "file_id").drop("file_id")
+
+    steps = {
+        WEEKLY.name: partial(reject, WEEKLY, upserts.weekly_sightings, quarantine.weekly_rejects),
+        QUALITY.name: partial(
+            reject, QUALITY, upserts.quality_sightings, quarantine.quality_rejects
+        ),
+    }
+    return union_all(run_together(spark, steps).values())
 
 
 def reject_weekly(weekly: DataFrame, rejects_folder: str) -> None:
@@ -50,7 +74,7 @@ def reject_weekly(weekly: DataFrame, rejects_folder: str) -> None:
     with Scratch(feed.sparkSession) as scratch:
         offenders = scratch.save(quarantine.offending_keys(upserts.weekly_sightings(feed)))
         rejects = scratch.save(quarantine.weekly_rejects(feed, offenders))
-        write_weekly_rejects(rejects, rejects_folder)
+        reject_files.write_weekly_rejects(rejects, rejects_folder)
 
 
 def reject_quality(dated_quality: DataFrame, rejects_folder: str) -> None:
@@ -59,7 +83,7 @@ def reject_quality(dated_quality: DataFrame, rejects_folder: str) -> None:
         sightings = upserts.quality_sightings(dated_quality)
         offenders = scratch.save(quarantine.offending_keys(sightings))
         rejects = scratch.save(quarantine.quality_rejects(dated_quality, offenders))
-        write_quality_rejects(rejects, rejects_folder)
+        reject_files.write_quality_rejects(rejects, rejects_folder)
 
 
 def _file_names(spark: SparkSession, folder: str) -> list[str]:

@@ -22,6 +22,7 @@ QUALITY_FAULTS = ("null_key", "bad_rating")
 LOCATION_CELLS = ("hospital_name", "address", "city", "fips_code", "zip", POINT)
 # The `file_id` in a load of a single file.
 ONLY_FILE = 1
+TYPED = "typed"
 
 
 def as_one_file(feed: DataFrame) -> DataFrame:
@@ -62,9 +63,27 @@ def clean_location(feed: DataFrame) -> DataFrame:
     return tagged.drop(POINT, *(f"has_{name}" for name in valid))
 
 
+def with_typed_measures(feed: DataFrame) -> DataFrame:
+    """The raw rows with the outcome of `clean_measures` beside them, in the struct `TYPED`.
+
+    A load saves its rows in this form, so that its several steps don't each parse them again.
+    """
+    outcome = (WEEK, *MEASURES, *BED_FAULTS)
+    cleaned = clean_measures(feed.withColumn("raw", F.struct(WEEK, *FEED_MEASURES.values())))
+    packed = cleaned.withColumn(TYPED, F.struct(*outcome)).drop(*outcome, "bed_fault")
+    return packed.select("*", "raw.*").drop("raw")
+
+
 def clean_measures(feed: DataFrame, *, keep_suppressed: bool = False) -> DataFrame:
     """Type the week and the measures, which take their stored names, and add the bed faults."""
+    if TYPED in feed.columns and not keep_suppressed:
+        tagged = feed.drop(WEEK, *FEED_MEASURES.values()).select("*", f"{TYPED}.*").drop(TYPED)
+    else:
+        tagged = _parse_measures(feed, keep_suppressed)
+    return tagged.withColumn("bed_fault", F.greatest(*BED_FAULTS))
+
 
+def _parse_measures(feed: DataFrame, keep_suppressed: bool) -> DataFrame:
     def readable(value: Column) -> Column:
         finite = F.abs(value) < math.inf
         return F.when(finite if keep_suppressed else finite & (value != cells.SUPPRESSED), value)
@@ -73,14 +92,13 @@ def clean_measures(feed: DataFrame, *, keep_suppressed: bool = False) -> DataFra
     typed = renamed.withColumns(
         {WEEK: cells.as_week(WEEK)} | {name: cells.as_number_or_infinity(name) for name in MEASURES}
     )
-    tagged = typed.withColumns(
+    return typed.withColumns(
         {
             "bad_week": F.isnull(WEEK),
             "bad_measure": F.greatest(*map(F.abs, MEASURES)).eqNullSafe(math.inf),
             **{name: readable(F.col(name)) for name in MEASURES},
         }
     )
-    return tagged.withColumn("bed_fault", F.greatest(*BED_FAULTS))
 
 
 def has_measures() -> Column:

@@ -20,6 +20,11 @@ def all_dates(rows: DataFrame, column: str = WEEK) -> Column:
     return _date_list(rows, column).scalar()
 
 
+def dates_as_text(rows: DataFrame, column: str = WEEK) -> list[str]:
+    """The different dates of the whole table, in order and written YYYY-MM-DD."""
+    return _date_list(rows, column).select(F.col("dates").cast("array<string>")).first()[0]
+
+
 def latest_snapshot(rows: DataFrame, column: str = WEEK) -> DataFrame:
     """The rows of the table's greatest date."""
     return rows.where(F.col(column) == latest_date(rows, column))

@@ -100,15 +100,21 @@ file_days AS (
               AND date_argument NOT LIKE '0000%' THEN TRY_CAST(date_argument AS DATE) END AS day
     FROM feed_files
 ),
-quality_text AS (
-    SELECT row_id, file_id,
+quality_rows AS (
+    SELECT 'feed' AS source, * FROM quality_feed
+    UNION ALL BY NAME
+    SELECT 'repairs' AS source, * EXCLUDE (quality_date) FROM quality_repairs
+),
+quality_cells AS (
+    SELECT source, row_id, file_id,
         CASE WHEN NOT list_contains(missing || ['Not Available'],
-                                    COLUMNS(q.* EXCLUDE (row_id, file_id)))
-             THEN COLUMNS(q.* EXCLUDE (row_id, file_id)) END
-    FROM quality_feed q, markers
+                                    COLUMNS(q.* EXCLUDE (source, row_id, file_id)))
+             THEN COLUMNS(q.* EXCLUDE (source, row_id, file_id)) END
+    FROM quality_rows q, markers
 ),
-quality AS (
-    SELECT row_id, file_id, day, facility_id AS hospital_pk, hospital_type AS type,
+quality_text AS (SELECT * EXCLUDE (source) FROM quality_cells WHERE source = 'feed'),
+quality_typed AS (
+    SELECT source, row_id, file_id, day, facility_id AS hospital_pk, hospital_type AS type,
         hospital_ownership AS ownership, county_name, state,
         CASE WHEN lower(trim(q.emergency_services, ' ')) IN ('yes', 'y', 'true', 't', '1') THEN true
              WHEN lower(trim(q.emergency_services, ' ')) IN ('no', 'n', 'false', 'f', '0')
@@ -120,8 +126,9 @@ quality AS (
         hospital_overall_rating IS NOT NULL AND NOT coalesce(rating > 0, false) AS bad_rating,
         concat_ws(',', CASE WHEN facility_id IS NULL THEN 'null_key' END,
                        CASE WHEN bad_rating THEN 'bad_rating' END) AS reasons
-    FROM quality_text q LEFT JOIN file_days USING (file_id)
+    FROM quality_cells q LEFT JOIN file_days USING (file_id)
 ),
+quality AS (SELECT * EXCLUDE (source) FROM quality_typed WHERE source = 'feed'),
 beds (hospital, collection_week, measures, adult_beds, child_beds, adult_used, child_used, icu_beds,
       icu_used, covid, icu_covid) AS (
     SELECT hospital, collection_week, struct_pack(*COLUMNS('7_day')), COLUMNS('7_day')

@@ -191,6 +191,7 @@ LEDGER = Table(
         "status": "string",
         **dict.fromkeys(LOAD_COUNTS, "bigint"),
         "records_malformed": "bigint",
+        "lines_read": "bigint",
     },
 )
 REPAIR_OUTCOMES = Table(
@@ -204,3 +205,27 @@ REPAIR_OUTCOMES = Table(
         "outcome": "string",
     },
 )
+QUALITY_REPAIR_OUTCOMES = Table(
+    "quality_repair_outcomes",
+    {
+        "record_no": "bigint",
+        **ROW_ORIGIN,
+        "day": "date",
+        "hospital_pk": "string",
+        "rating": "int",
+        "reasons": "string",
+        "outcome": "string",
+        "profile": "string",
+    },
+)
+# Figures that auditors counted again on a visit; `measure` is a name in the weekly feed.
+COUNT_AUDITS = Table(
+    "count_audits",
+    {
+        "audit_id": "bigint",
+        "hospital": "string",
+        WEEK: "date",
+        "measure": "string",
+        "counted": "double",
+    },
+)

@@ -1,25 +1,59 @@
 """CSV feed files as raw rows: columns are found by header name and all cells stay text."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.errors import RefusedInputError
-from bedledger.functions.rows import literal_rows, pin_columns
+from bedledger.functions.rows import literal_rows
 from bedledger.functions.text import header_names, split_fields
 from bedledger.schemas import QUALITY, WEEKLY, Feed
-from bedledger.sources.csv_records import read_records
+from bedledger.sources.csv_records import CsvFiles, Part
 from bedledger.sources.scratch import Scratch
 
+_FILE_COLUMNS = {
+    "file_name": "string",
+    "missing_columns": "string",
+    "loadable": "boolean",
+    "lines_read": "bigint",
+    "quote_fault": "string",
+}
+
+
+class FileVerdict(NamedTuple):
+    """What a file's headers and quotes show. One with `missing_columns` is not `loadable`."""
+
+    file_name: str
+    missing_columns: str
+    loadable: bool
+    lines_read: int
+    quote_fault: str | None
+
+    @property
+    def objection(self) -> str | None:
+        """Why a load refuses the file. After a faulty quote, none of its records is certain."""
+        if not self.loadable:
+            return f"{self.file_name} lacks the columns {self.missing_columns}"
+        return self.quote_fault and f"{self.file_name}, {self.quote_fault}"
+
+
+class Layout(NamedTuple):
+    """The `header` of a section of a file, and where a row's cells and extras stand under it."""
+
+    file_name: str
+    section: int
+    header: tuple[str, ...]
+    positions: tuple[int, ...]
+
 
 class CsvScan(NamedTuple):
     """What a set of CSV files of one feed holds.
 
     - `rows`: `file_name`, `record_no` and the feed's cells; empty and absent cells are null.
-    - `files`: each `file_name` with its `missing_columns`. A file that lacks any is not
-      `loadable` and gives no rows.
+    - `files`: each file's `FileVerdict`. A file that is not `loadable` gives no rows.
     - `malformed`: `file_name`, `record_no`, `text` and `reason` of the records that were set aside.
     """
 
@@ -27,25 +61,83 @@ class CsvScan(NamedTuple):
     files: DataFrame
     malformed: DataFrame
 
-    def refuse_unloadable(self) -> None:
-        """Raise unless every file has the required headers."""
-        if file := self.files.where(~F.col("loadable")).first():
-            raise RefusedInputError(f"{file.file_name} lacks the columns {file.missing_columns}")
+
+class FeedFiles:
+    """The named files of a folder, whose headers may differ in order and in extra columns."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str, names: Sequence[str]):
+        self._feed, self._files = feed, CsvFiles(spark, folder, names)
+        self._parts: dict[str, list[Part]] = {name: [] for name in names}
+        for part in self._files.parts:
+            self._parts[part.file_name].append(part)
+        self.verdicts = {name: self._judge(name) for name in names}
+
+    def refuse_faulty(self) -> None:
+        """Raise if there is an objection to any of the files."""
+        for verdict in self.verdicts.values():
+            if verdict.objection:
+                raise RefusedInputError(verdict.objection)
+
+    def layouts(self, names: Collection[str]) -> list[Layout]:
+        """The layout of each section of these loadable files."""
+        sections = {(name, part.section): part for name in names for part in self._parts[name]}
+        return [Layout(*key, part.header, self._positions(part)) for key, part in sections.items()]
+
+    def records(
+        self,
+        names: Collection[str],
+        scratch: Scratch,
+        finish: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> DataFrame:
+        """The `CsvFiles.records` of these loadable files, with a column for each of the feed's.
+
+        The cells of all other columns are in the array `extras`.
+        """
+        known, cells = len(self._feed.headers), F.col("cells")
+        named = {name: cells[position] for position, name in enumerate(self._feed.headers)}
+        named["extras"] = F.slice(cells, known + 1, F.size(cells) - known)
+        columns = {part.path: self._positions(part) for name in names for part in self._parts[name]}
+        return self._files.records(
+            columns, scratch, lambda found: finish(found.withColumns(named).drop("cells", "width"))
+        )
+
+    def _positions(self, part: Part) -> tuple[int, ...]:
+        return _positions(tuple(self._feed.headers.values()), part.header)
+
+    def _judge(self, name: str) -> FileVerdict:
+        """A file lacks what any of its parts lacks, and lacks everything if it has no header."""
+        parts, required = self._parts[name], set(self._feed.required.values())
+        present = required.intersection(*[part.header for part in parts] or [()])
+        faults = (f"line {line + 1}: {reason}" for part in parts for line, _, reason in part.broken)
+        lines = sum(part.total.lines for part in parts)
+        missing = ",".join(sorted(required - present))
+        return FileVerdict(name, missing, not missing, lines, next(faults, None))
 
 
 def scan_csv(feed: Feed, folder: str, names: Sequence[str], scratch: Scratch) -> CsvScan:
-    """Read the named files of the folder, whose headers may differ in order and in extras."""
-    records = read_records(folder, names, scratch)
-    headers = scratch.save(_describe_headers(records.where("is_header"), feed))
-    files = scratch.save(_judge_files(headers, names, feed))
-    layouts = headers.join(files.where("loadable"), "file_name", "left_semi")
-    data = records.where(F.isnotnull("record_no")).join(layouts, ["file_name", "part"])
-    parsed = scratch.save(_pick_cells(data, feed))
+    """Read whatever can be read in the named files of the folder."""
+    files = FeedFiles(scratch.spark, feed, folder, names)
+    records = files.records([name for name in names if files.verdicts[name].loadable], scratch)
+    origin = ("file_name", "record_no")
     return CsvScan(
-        rows=parsed.where(F.isnull("reason")).select("file_name", "record_no", *feed.headers),
-        files=files,
-        malformed=parsed.where(F.isnotnull("reason")).drop(*feed.headers),
+        rows=records.where(F.isnull("reason")).select(*origin, *feed.headers),
+        files=literal_rows(scratch.spark, files.verdicts.values(), _FILE_COLUMNS),
+        malformed=records.where(F.isnotnull("reason")).select(*origin, "text", "reason"),
+    )
+
+
+def check_files(feed: Feed, folder: str, names: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The report of `check_layout` for the named files, with one row per physical file."""
+    files = CsvFiles(scratch.spark, folder, names)
+    headers = literal_rows(
+        scratch.spark,
+        [(part.path, feed.name, part.header, part.total.empty_records) for part in files.parts],
+        {"file_name": "string", "feed": "string", "names": "array<string>", "lines": "bigint"},
     )
+    records = files.records({part.path: () for part in files.parts}, scratch)
+    widths = records.groupBy(F.col("path").alias("file_name"), "width").count()
+    filled = headers.join(widths, "file_name").withColumn("lines", F.col("count")).drop("count")
+    return _layout_report(filled.unionByName(headers.withColumn("width", F.lit(0))))
 
 
 def check_layout(lines: DataFrame) -> DataFrame:
@@ -66,6 +158,11 @@ def check_layout(lines: DataFrame) -> DataFrame:
         header_names(F.min_by("first_text", "first_line")).alias("names"),
     )
     data_lines = F.col("lines") - (F.col("first_line") == F.col("header_line")).cast("int")
+    return _layout_report(by_width.join(headers, "file_name").withColumn("lines", data_lines))
+
+
+def _layout_report(by_width: DataFrame) -> DataFrame:
+    """From each file's header `names` and its number of data `lines` of each `width`."""
     fields, header_fields = F.col("width"), F.size("names")
     kinds = {
         "records": fields > 0,
@@ -73,13 +170,13 @@ def check_layout(lines: DataFrame) -> DataFrame:
         "short_records": (fields > 0) & (fields < header_fields),
         "long_records": fields > header_fields,
     }
-    counts = [F.sum(F.when(test, data_lines).otherwise(0)).alias(k) for k, test in kinds.items()]
+    lines = F.col("lines")
+    counts = [F.sum(F.when(test, lines).otherwise(0)).alias(kind) for kind, test in kinds.items()]
     required = F.when(F.col("feed") == WEEKLY.name, _required(WEEKLY)).otherwise(_required(QUALITY))
     extra = F.filter("names", lambda name: ~F.array_contains(required, name))
     missing = F.array_except(required, "names")
     return (
-        by_width.join(headers, "file_name")
-        .groupBy("file_name", "feed", "names")
+        by_width.groupBy("file_name", "feed", "names")
         .agg(*counts)
         .select(
             "file_name",
@@ -93,49 +190,11 @@ def check_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def _describe_headers(headers: DataFrame, feed: Feed) -> DataFrame:
-    text = F.when(F.col("complete"), F.col("text")).otherwise("")
-    named = headers.withColumn("names", header_names(text))
-    wanted = F.lit(list(feed.headers.values()))
-    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    return named.select(
-        "file_name",
-        "part",
-        F.size("names").alias("width"),
-        positions.alias("positions"),
-        F.array_except(_required(feed), "names").alias("missing"),
-    )
-
-
-def _judge_files(headers: DataFrame, names: Sequence[str], feed: Feed) -> DataFrame:
-    """A file lacks what any of its parts lacks, and lacks everything if it has no header."""
-    lacking = F.array_distinct(F.flatten(F.collect_set("missing")))
-    found = headers.groupBy("file_name").agg(lacking.alias("missing"))
-    asked = literal_rows(headers.sparkSession, [(name,) for name in names], {"file_name": "string"})
-    missing = F.coalesce("missing", _required(feed))
-    return asked.join(found, "file_name", "left").select(
-        "file_name",
-        _listed(missing).alias("missing_columns"),
-        (F.size(missing) == 0).alias("loadable"),
-    )
-
-
-def _pick_cells(records: DataFrame, feed: Feed) -> DataFrame:
-    needed = records.select("file_name", "record_no", "text", "complete", "width", "positions")
-    split = pin_columns(needed.withColumn("fields", split_fields(F.col("text"))))
-    reason = F.when(~F.col("complete"), "unclosed_quote").when(
-        F.size("fields") > F.col("width"), "too_many_fields"
-    )
-    fields = {
-        name: F.get("fields", F.get("positions", index)) for index, name in enumerate(feed.headers)
-    }
-    return split.withColumn("reason", reason).select(
-        "file_name",
-        "record_no",
-        F.when(F.isnotnull("reason"), F.col("text")).alias("text"),
-        "reason",
-        *(F.nullif(field, F.lit("")).alias(name) for name, field in fields.items()),
-    )
+@functools.lru_cache(maxsize=1024)
+def _positions(known: tuple[str, ...], header: tuple[str, ...]) -> tuple[int, ...]:
+    """Where the header first has each known name, or -1, and then all its other positions."""
+    found = [header.index(name) if name in header else -1 for name in known]
+    return (*found, *(position for position in range(len(header)) if position not in found))
 
 
 def _required(feed: Feed) -> Column:

@@ -1,164 +1,300 @@
 """Reading CSV files as whole, numbered records, with many tasks per file.
 
 Feed fields may hold line breaks, and Spark's CSV reader then gives each file to a single task. Here
-a file is read as lines, in *chunks* of a bounded length. Whether a chunk starts inside a quoted
-field depends on all that comes before it, so each chunk is scanned for both cases, and a pass over
-one summary row per chunk then tells which case holds (the two-pass approach in Ge et al.,
-"Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
+files are read as lines, in Spark's usual splits. Whether a split starts inside a quoted field
+depends on all that comes before it. So a first pass sums up each split for both cases, these
+summaries are chained, and a second pass parses every split from its true start (Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019). Nothing is shuffled
+but the pieces of the few records that cross from one chunk of lines into the next.
 
 A delivered *file* is a plain file or a folder of *parts* as Spark writes them. Each part starts
 with its own header.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from bedledger.functions.text import ends_inside_quotes
+from bedledger.shipping import ship_library
+from bedledger.sources import csv_quoting
+from bedledger.sources.csv_quoting import QuoteEffects, flags
 from bedledger.sources.filesystem import FileSystem, escape_globs
 from bedledger.sources.scratch import Scratch
 
+# The most lines that a task handles at once.
 LINES_PER_CHUNK = 50_000
+# A record of more lines is taken for the work of a stray quote, and is never put together.
+MAX_RECORD_LINES = 10_000
 
-_CHUNK = ["part", "split", "run"]
-# Column suffixes for the two ways in which a stretch of lines can start: outside or inside quotes.
-_CASES = {"from_outside": False, "from_inside": True}
+UNCLOSED_QUOTE, STRAY_QUOTE, TOO_MANY_FIELDS = "unclosed_quote", "stray_quote", "too_many_fields"
+_FRAGMENT = "fragment"
+_OF_THE_PART = ("path", "file_name", "section")
+
+_PROGRESS = pa.struct(
+    dict.fromkeys(["lines", "records", "empty_records", "record_start"], pa.int64())
+    | {"inside": pa.bool_(), "spans": pa.list_(pa.list_(pa.int64()))}
+)
+_SUMMARY = pa.schema(
+    {
+        "path": pa.string(),
+        "split": pa.int64(),
+        "header": pa.list_(pa.string()),
+        "cases": pa.list_(_PROGRESS),
+    }
+)
+_RECORDS = pa.schema(
+    dict.fromkeys(["path", "file_name", "text", "reason"], pa.string())
+    | dict.fromkeys(["section", "record_no", "line", "width"], pa.int64())
+    | {"cells": pa.list_(pa.string())}
+)
 
 
-def read_records(folder: str, names: Sequence[str], scratch: Scratch) -> DataFrame:
-    """One row per record of the named files in the folder.
+@dataclass
+class _Progress:
+    """How far a reading has come, in lines counted from 0.
 
-    Columns: `file_name`, `part`, `text`, `is_header`, and `record_no`, which counts a file's data
-    records from 1 and is null for headers and empty records. If a part ends inside a quoted field,
-    the lines of that last record come one by one with `complete` false.
+    `spans` has the first and last line of its first record, and of every record that is too long.
     """
-    folder = FileSystem(scratch.spark, folder).absolute(folder).rstrip("/")
-    lines = scratch.save(_scan_chunks(_read_lines(scratch.spark, folder, names)))
-    chunks = scratch.save(_chain_chunks(lines, folder))
-    placed = lines.join(chunks, _CHUNK).withColumns(
-        {
-            "index": F.col("records_before") + _true_case("index"),
-            "is_whole": ~_true_case("open") & ~_true_case("continues"),
-            "is_header": (F.col("split") == 0) & (F.col("line") == F.col("first_line")),
-        }
-    )
-    index, is_whole, text = F.col("index"), F.col("is_whole"), F.col("text")
-    complete = is_whole | (index < F.col("records_in_part"))
-    record = ["file_name", "part", "in_earlier_parts", "index"]
-    single = placed.where(is_whole | ~complete).select(
-        *record, text, "is_header", complete.alias("complete")
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
-    stitched = scratch.save(
-        placed.where(~is_whole & complete)
-        .groupBy(*record)
-        .agg(F.array_join(pieces, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
-        .withColumn("complete", F.lit(True))
-    )
-    is_data = (index > 0) & ~(_is_empty(text) & F.col("complete"))
-    return single.unionByName(stitched).select(
-        "file_name",
-        "part",
-        "is_header",
-        F.when(is_data, F.col("in_earlier_parts") + index).alias("record_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
-        "complete",
-    )
-
-
-def _read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    paths = [escape_globs(f"{folder}/{name}") for name in names]
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    return lines.withColumn("run", F.floor(F.col("line") / LINES_PER_CHUNK))
-
-
-def _scan_chunks(lines: DataFrame) -> DataFrame:
-    """Add, for both ways in which its chunk may start, how each line stands in its record.
-
-    `open`: the line ends inside quotes. `continues`: it starts inside quotes. `ends`: it ends a
-    record that is not empty. `index`: the number of such records before it in the chunk.
+
+    inside: bool = False
+    lines: int = 0
+    records: int = 0
+    empty_records: int = 0
+    record_start: int = 0
+    spans: list[list[int]] = field(default_factory=list)
+
+    def advance(self, lines: pa.Array, effects: QuoteEffects) -> tuple[np.ndarray, np.ndarray]:
+        """Take the lines; tell which of them end inside quotes, and which end a filled record."""
+        still_open = effects.open_after(self.inside)
+        ends = ~still_open & ~flags(pc.is_in(lines, pa.array([b"", b"\r"])))
+        lasts = np.flatnonzero(~still_open) + self.lines
+        firsts = np.append(self.record_start, lasts + 1)
+        spans = np.column_stack([firsts[:-1], lasts])
+        self.spans += spans[(firsts[:-1] == 0) | (np.diff(firsts) > MAX_RECORD_LINES)].tolist()
+        self.inside, self.record_start = bool(still_open[-1]), int(firsts[-1])
+        self.lines += len(lines)
+        self.records += int(ends.sum())
+        self.empty_records += len(lasts) - int(ends.sum())
+        return still_open, ends
+
+
+@dataclass
+class Part:
+    """What the first pass found in one physical file.
+
+    `records_before` counts the data records in the earlier parts of its file. Consecutive parts
+    with one header form a `section`, which is named by the `records_before` of its first part.
+    `broken` has the first line, the last line and the reason of each record that is not usable.
     """
-    in_chunk = Window.partitionBy(*_CHUNK).orderBy("line")
-    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text = F.col("text")
-    alone, standing = {}, {}
-    for case, inside in _CASES.items():
-        alone[f"open_{case}"] = ends_inside_quotes(text, starts_inside=inside)
-        ends = (~F.col(f"open_{case}") & ~_is_empty(text)).cast("int")
-        standing[f"continues_{case}"] = F.lag(f"open_{case}", 1, inside).over(in_chunk)
-        standing[f"ends_{case}"] = ends
-        standing[f"index_{case}"] = F.sum(ends).over(so_far) - ends
-    return _chain_quotes(lines.withColumns(alone), so_far).withColumns(standing)
-
-
-def _chain_chunks(lines: DataFrame, folder: str) -> DataFrame:
-    """One row per chunk: whether it `starts_inside` quotes, and the records that come before it."""
-    summary = [F.min("line").alias("first_line")]
-    for case in _CASES:
-        summary.append(F.max_by(f"open_{case}", "line").alias(f"open_{case}"))
-        summary.append(F.sum(f"ends_{case}").alias(f"ends_{case}"))
-    chunks = lines.groupBy(*_CHUNK).agg(*summary).withColumn("file_name", _file_name(folder))
-    whole_part = Window.partitionBy("file_name", "part")
-    in_part = whole_part.orderBy("split", "run")
-    # Shorter names come first, so that part 10 follows part 9.
-    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part")
-    records = _true_case("ends")
-    has_header = (F.col("records_before") == 0) & (records > 0)
-    data_records = F.sum(records - has_header.cast("int"))
-    return (
-        _chain_quotes(chunks.repartition("file_name"), in_part)
-        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_part))
-        .withColumn("records_before", F.sum(records).over(in_part) - records)
-        .select(
-            *_CHUNK,
-            "file_name",
-            "starts_inside",
-            "records_before",
-            F.first("first_line").over(in_part).alias("first_line"),
-            F.sum(records).over(whole_part).alias("records_in_part"),
-            (data_records.over(in_file) - data_records.over(whole_part)).alias("in_earlier_parts"),
+
+    path: str
+    file_name: str
+    header: tuple[str, ...]
+    records_before: int
+    section: int
+    total: _Progress = field(default_factory=_Progress)
+    broken: list[tuple[int, int, str]] = field(default_factory=list)
+    starts: dict[int, tuple[bool, int, int]] = field(default_factory=dict)
+
+    def append(self, split: int, cases: Sequence[_Progress]) -> None:
+        """Add the next split, given how it reads from outside quotes and from inside."""
+        total, found = self.total, cases[self.total.inside]
+        self.starts[split] = total.inside, total.lines, total.records
+        for first, last in found.spans:
+            first = total.lines + first if first else total.record_start
+            if total.lines + last - first >= MAX_RECORD_LINES:
+                self.broken.append((first, total.lines + last, STRAY_QUOTE))
+        if found.record_start:
+            total.record_start = total.lines + found.record_start
+        total.inside = found.inside
+        total.lines += found.lines
+        total.records += found.records
+        total.empty_records += found.empty_records
+
+
+class CsvFiles:
+    """The named files of a folder after the first pass, which collects one row per split."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
+        ship_library(spark)
+        _fix_split_size(spark)
+        folder = FileSystem(spark, folder).absolute(folder).rstrip("/")
+        paths = [escape_globs(f"{folder}/{name}") for name in names]
+        self._lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").cast("binary").alias("text"),
         )
-    )
+        self._chunk_lines = size = LINES_PER_CHUNK
+        summaries = self._lines.mapInArrow(
+            lambda batches: _summarize(_chunks(batches, size)), from_arrow_schema(_SUMMARY)
+        )
+        self.parts = _chain(summaries.withColumn("file_name", _file_name(folder)).collect())
 
+    def records(
+        self,
+        columns: Mapping[str, Sequence[int]],
+        scratch: Scratch,
+        finish: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> DataFrame:
+        """One row per data record that is not empty, of the parts whose paths are in `columns`.
 
-def _chain_quotes(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn the `open_*` columns from the effect of one step into that of all steps up to it.
+        It has the part's `path`, `file_name` and `section`, its `record_no` in the file, its
+        `width` in fields, and as `cells` the fields at the positions that `columns` gives for the
+        part; empty and absent ones are null. A record that is set aside has its `text` and a
+        `reason`, and a broken one comes line by line. `finish` may change the rows before they are
+        written, but must keep `path`, `record_no`, `line`, `text` and `reason`.
+        """
+        wanted = {p.path: (p, columns[p.path]) for p in self.parts if p.path in columns}
+        shared, size = scratch.spark.sparkContext.broadcast(wanted), self._chunk_lines
+        schema = from_arrow_schema(_RECORDS)
+        parsed = self._lines.mapInArrow(lambda it: _read(_chunks(it, size), shared.value), schema)
+        found = scratch.save(finish(parsed))
+        is_fragment = F.col("reason").eqNullSafe(_FRAGMENT)
+        if found.where(is_fragment).isEmpty():
+            return found
+        pieces = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+        joined = found.where(is_fragment).groupBy("path", "record_no")
+        stitched = joined.agg(
+            F.min("line").alias("line"),
+            F.array_join(pieces, "\n").cast("binary").alias("text"),
+            F.lit(None).cast("string").alias("reason"),
+        ).mapInArrow(lambda batches: _parse_each(batches, shared.value), schema)
+        return found.where(~is_fragment).unionByName(scratch.save(finish(stitched)))
 
-    A step keeps the quote state, flips it, or sets it whatever it was. So the state after a step
-    is the one last set, or else the one at the start, flipped once for each flip since.
-    """
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flipped = F.col("flipped")
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
-    states = {
-        f"open_{case}": F.coalesce("last_set", F.lit(at_start)) != flipped
-        for case, at_start in _CASES.items()
-    }
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumn("last_set", last_set.over(so_far))
-        .withColumns(states)
-        .drop("flipped", "last_set")
-    )
+
+_Chunk = tuple[tuple[str, int], pa.Array]
+_Wanted = Mapping[str, tuple[Part, Sequence[int]]]
 
 
-def _true_case(name: str) -> Column:
-    from_inside, from_outside = F.col(f"{name}_from_inside"), F.col(f"{name}_from_outside")
-    return F.when(F.col("starts_inside"), from_inside).otherwise(from_outside)
+def _fix_split_size(spark: SparkSession) -> None:
+    """Both passes need the same splits, which Spark would otherwise fit to the executors alive."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
 def _file_name(folder: str) -> Column:
-    """The first name below the folder in the URI of a `part`."""
-    decoded = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+    """The first name below the folder in the URI `path`."""
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(decoded, r"\A(\w+:)///", "$1/")
     return F.substring_index(F.substr(path, F.lit(len(f"{folder}/") + 1)), "/", 1)
 
 
-def _is_empty(line: Column) -> Column:
-    return line.isin("", "\r")
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[_Chunk]:
+    """A task's lines in order, in runs that each lie in one split of one part."""
+    for batch in filter(len, batches):
+        paths, splits, lines = batch["path"], batch["split"].to_numpy(), batch["text"]
+        changes = flags(pc.not_equal(paths[1:], paths[:-1])) | (splits[1:] != splits[:-1])
+        cuts = {*range(0, len(batch), size), *(np.flatnonzero(changes) + 1).tolist(), len(batch)}
+        for start, stop in pairwise(sorted(cuts)):
+            yield (paths[start].as_py(), int(splits[start])), lines[start:stop].cast(pa.binary())
+
+
+def _summarize(chunks: Iterator[_Chunk]) -> Iterator[pa.RecordBatch]:
+    for (path, split), own in groupby(chunks, itemgetter(0)):
+        cases, opening = [_Progress(inside=False), _Progress(inside=True)], []
+        for _, lines in own:
+            if split == 0 and not cases[0].spans and cases[0].lines < MAX_RECORD_LINES:
+                opening.append(lines)
+            effects = QuoteEffects.of(lines)
+            for case in cases:
+                case.advance(lines, effects)
+        header = _header(opening, cases[0].spans[0][1]) if opening and cases[0].spans else []
+        summary = {"path": path, "split": split, "header": header, "cases": [*map(asdict, cases)]}
+        yield pa.RecordBatch.from_pylist([summary], _SUMMARY)
+
+
+def _header(opening: list[pa.Array], last_line: int) -> list[str]:
+    text = b"\n".join(pa.chunked_array(opening)[: last_line + 1].to_pylist())
+    record = text.removeprefix("\N{BYTE ORDER MARK}".encode()).removesuffix(b"\r")
+    (names,) = csv_quoting.split_records(pa.array([record])).to_pylist()
+    return [name.decode(errors="replace") for name in names]
+
+
+def _chain(summaries: list) -> list[Part]:
+    # Shorter paths come first, so that part 10 follows part 9.
+    summaries.sort(key=lambda row: (row.file_name, len(row.path), row.path, row.split))
+    parts, records = [], Counter()
+    for path, (first, *others) in groupby(summaries, lambda row: row.path):
+        name, header = first.file_name, tuple(first.header)
+        part = Part(path, name, header, records_before=records[name], section=records[name])
+        if parts and (parts[-1].file_name, parts[-1].header) == (name, header):
+            part.header, part.section = parts[-1].header, parts[-1].section
+        for row in (first, *others):
+            part.append(row.split, [_Progress(**case.asDict()) for case in row.cases])
+        if part.total.inside:
+            part.broken.append((part.total.record_start, part.total.lines - 1, UNCLOSED_QUOTE))
+        records[name] += max(part.total.records - 1, 0)
+        parts.append(part)
+    return parts
+
+
+def _read(chunks: Iterator[_Chunk], wanted: _Wanted) -> Iterator[pa.RecordBatch]:
+    for (path, split), own in groupby(chunks, itemgetter(0)):
+        if path in wanted:
+            part, positions = wanted[path]
+            progress = _Progress(*part.starts[split])
+            for _, lines in own:
+                yield _parse(_gather_records(lines, progress, part), part, positions)
+
+
+def _gather_records(lines: pa.Array, progress: _Progress, part: Part) -> pa.RecordBatch:
+    """Join a chunk's lines into data records, of which the first and last may be fragments."""
+    starts_inside, line_before, records_before = progress.inside, progress.lines, progress.records
+    still_open, ends = progress.advance(lines, QuoteEffects.of(lines))
+    continues = np.append(starts_inside, still_open[:-1])
+    reasons = np.full(len(lines), None)
+    for first, last, reason in part.broken:
+        reasons[max(first - line_before, 0) : max(last + 1 - line_before, 0)] = reason
+    sound = np.equal(reasons, None)
+    firsts = np.flatnonzero(np.append(True, ~(continues & sound)[1:]))
+    lasts = np.append(firsts[1:], len(lines)) - 1
+    reasons[firsts[sound[firsts] & (continues[firsts] | still_open[lasts])]] = _FRAGMENT
+    index = records_before + (np.cumsum(ends) - ends)[firsts]
+    records = {
+        "record_no": part.records_before + index,
+        "line": line_before + firsts,
+        "text": csv_quoting.join_runs(lines, firsts, b"\n"),
+        "reason": pa.array(reasons[firsts], pa.string()),
+    }
+    return pa.record_batch(records).filter((index > 0) & (ends | still_open)[firsts])
+
+
+def _parse_each(batches: Iterator[pa.RecordBatch], wanted: _Wanted) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].unique():
+            yield _parse(batch.filter(pc.equal(batch["path"], path)), *wanted[path.as_py()])
+
+
+def _parse(records: pa.RecordBatch, part: Part, positions: Sequence[int]) -> pa.RecordBatch:
+    reasons = records["reason"]
+    is_fragment = pc.equal(reasons, _FRAGMENT).fill_null(False)
+    texts = csv_quoting.without_carriage_return(records["text"])
+    fields = csv_quoting.split_records(pc.if_else(reasons.is_null(), texts, b""))
+    widths, positions = fields.value_lengths().to_numpy(), np.array(positions, np.int32)
+    reasons = pc.if_else(widths > len(part.header), TOO_MANY_FIELDS, reasons)
+    absent = (positions < 0) | (positions >= widths[:, None])
+    places = fields.offsets.to_numpy()[:-1, None] + positions
+    cells = fields.values.take(pa.array(places.ravel(), mask=absent.ravel()))
+    cells = pc.if_else(pc.equal(cells, b""), None, cells).view(pa.string())
+    texts = pc.if_else(reasons.is_null(), None, pc.if_else(is_fragment, records["text"], texts))
+    offsets = np.arange(len(records) + 1, dtype=np.int32) * len(positions)
+    columns = {name: pa.repeat(getattr(part, name), len(records)) for name in _OF_THE_PART} | {
+        "text": texts.view(pa.string()),
+        "reason": reasons,
+        "record_no": records["record_no"],
+        "line": records["line"],
+        "width": widths.astype(np.int64),
+        "cells": pa.ListArray.from_arrays(offsets, cells),
+    }
+    return pa.RecordBatch.from_pydict(columns, _RECORDS)

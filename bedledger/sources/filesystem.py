@@ -34,6 +34,10 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(folder))

@@ -13,7 +13,7 @@ So readers never see half a load, and a job that stopped is simply run again.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bedledger.errors import ConcurrentUpdateError, SetupError
 from bedledger.functions.rows import literal_rows, union_all
+from bedledger.functions.timelines import is_one_of
 from bedledger.schemas import Table
 from bedledger.sources.filesystem import FileSystem
 
@@ -80,6 +81,11 @@ class Snapshot:
             return literal_rows(self.spark, [], table.columns).limit(0)
         return union_all(self._scan(table, paths, *group) for group, paths in scans.items())
 
+    def folders(self) -> set[str]:
+        """The store's own folders that make up this version."""
+        own = ((name, part) for name, parts in self.segments.items() for part in parts)
+        return {f"{self.root}/{name}/{part.path}" for name, part in own if not part.attached}
+
     def locate(self, table: Table, segment: Segment) -> str:
         """The full path of one of the table's segments."""
         return segment.path if segment.attached else f"{self.root}/{table.name}/{segment.path}"
@@ -91,7 +97,7 @@ class Snapshot:
         rows = self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
         if superseded:
             day = F.col(table.partitioned_by)
-            rows = rows.where(day.isNull() | ~day.isin(*map(date.fromisoformat, superseded)))
+            rows = rows.where(day.isNull() | ~is_one_of(day, superseded))
         return rows.select(*table.columns)
 
 
@@ -121,15 +127,21 @@ class Update(Snapshot):
         """Add rows to the table."""
         return self._write(table, rows, kept=self.segments.get(table.name, []))
 
-    def replace_dates(self, table: Table, dates: list[date], rows: DataFrame) -> DataFrame:
+    def replace_dates(self, table: Table, dates: Iterable[date | str], rows: DataFrame) -> DataFrame:
         """Make these the table's rows on the given dates; other dates are not rewritten."""
-        names = {day.isoformat() for day in dates}
+        names = set(map(str, dates))
         kept = [
             replace(part, superseded=sorted(names.union(part.superseded)))
             for part in self.segments.get(table.name, [])
         ]
         return self._write(table, rows, kept)
 
+    def compact(self, table: Table, keep: int = 0) -> None:
+        """Rewrite all of the table's folders but the oldest `keep` as one."""
+        parts = self.segments[table.name]
+        newer = Snapshot(self.spark, self.root, self.version, {table.name: parts[keep:]})
+        self._write(table, newer.read(table), parts[:keep])
+
     def _write(self, table: Table, rows: DataFrame, kept: list[Segment]) -> DataFrame:
         segment = Segment(f"{_WRITE_PREFIX}{self.version}-{uuid.uuid4().hex[:12]}", self.version)
         folder = self.locate(table, segment)
@@ -150,6 +162,8 @@ class Store:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
+        # The folders that were published through this object, oldest first.
+        self.written_folders: list[str] = []
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version or the given one. Version 0 is the store before any job."""
@@ -173,6 +187,7 @@ class Store:
         yield update
         if update.segments != current.segments:
             self._publish(update)
+            self.written_folders += update.folders() - current.folders()
 
     def unused_folders(self) -> list[str]:
         """The folders that only older versions or stopped jobs refer to; none is ever removed."""

@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from bedledger.errors import RefusedInputError
 from bedledger.functions.rows import literal_rows
 from bedledger.schemas import FEED_FILES, QUALITY, QUALITY_FEED, WEEKLY, WEEKLY_FEED, Feed, Table
-from bedledger.sources.csv_feeds import scan_csv
-from bedledger.sources.filesystem import FileSystem, existing_input
+from bedledger.sources.csv_feeds import FeedFiles
+from bedledger.sources.filesystem import FileSystem, escape_globs, existing_input
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.tables import export_path, read_table
 
+BYTES_PER_BATCH = 64 << 30
+
 _FEED_TABLES = {WEEKLY.name: WEEKLY_FEED, QUALITY.name: QUALITY_FEED}
 # A row's id is its file's id times this, plus its record number.
 _ROW_IDS_PER_FILE = 10**12
@@ -23,8 +26,8 @@ _ROW_IDS_PER_FILE = 10**12
 class LandingZone:
     """A folder with the growing tables `weekly_feed`, `quality_feed` and `feed_files`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH):
+        self.spark, self.folder, self._bytes_per_batch = spark, folder, bytes_per_batch
         self._files = FileSystem(spark, folder)
         for table in (WEEKLY_FEED, QUALITY_FEED, FEED_FILES):
             self._files.make_folder(export_path(folder, table))
@@ -34,10 +37,24 @@ class LandingZone:
         return read_table(self.spark, self.folder, table)
 
     def stream(self, table: Table) -> DataFrame:
-        """The rows as they land, with the table's declared schema."""
+        """The rows as they land, with the table's declared schema.
+
+        A backlog comes in several micro-batches, oldest first, so that a failure keeps the progress.
+        """
         reader = self.spark.readStream.schema(table.ddl)
+        reader = reader.option("maxBytesPerTrigger", self._bytes_per_batch)
         return reader.parquet(export_path(self.folder, table), recursiveFileLookup=True)
 
+    def stream_arrivals(self, table: Table) -> DataFrame:
+        """As `stream`, but with only the folder that each row came in; see `whole_arrivals`."""
+        folder = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
+        return self.stream(table).select(folder.alias("folder"))
+
+    def whole_arrivals(self, table: Table, batch: DataFrame) -> DataFrame:
+        """All rows of the arrivals that a batch touches, since its size may have cut through one."""
+        folders = [escape_globs(unquote(row.folder)) for row in batch.distinct().collect()]
+        return self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
+
     def land(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, so that readers see all of them or none."""
         folder, name = export_path(self.folder, table), uuid.uuid4().hex
@@ -53,9 +70,10 @@ class LandingZone:
         """
         folder, name = posixpath.split(existing_input(self.spark, path))
         with Scratch(self.spark) as scratch:
-            scan = scan_csv(feed, folder, [name], scratch)
-            scan.refuse_unloadable()
-            if record := scan.malformed.first():
+            found = FeedFiles(self.spark, feed, folder, [name])
+            found.refuse_faulty()
+            records = found.records([name], scratch)
+            if record := records.where(F.isnotnull("reason")).first():
                 raise RefusedInputError(f"{name}, record {record.record_no}: {record.reason}")
             file_id = self.read(FEED_FILES).agg(F.zeroifnull(F.max("file_id"))).first()[0] + 1
             listing = [(file_id, feed.name, name, received_at.isoformat(), date_argument)]
@@ -65,5 +83,5 @@ class LandingZone:
                 "file_id": F.lit(file_id).cast("bigint"),
                 "row_id": F.col("record_no") + file_id * _ROW_IDS_PER_FILE,
             }
-            self.land(_FEED_TABLES[feed.name], scan.rows.withColumns(origin))
+            self.land(_FEED_TABLES[feed.name], records.withColumns(origin))
         return file_id

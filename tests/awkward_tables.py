@@ -53,6 +53,10 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "quality_feed": _numbered(dice, [quality_row(dice) for _ in range(400)], quality_ids),
         "weekly_repairs": _numbered(dice, [weekly_row(dice) for _ in range(200)], [1]),
         "csv_lines": _csv_lines(dice),
+        "quality_repairs": _numbered(
+            dice, [quality_row(dice) | {"quality_date": "1/1/20"} for _ in range(300)], quality_ids
+        ),
+        "count_audits": [],
     }
 
 

@@ -15,13 +15,18 @@ WEEKLY_REPAIRS = Table(
     "weekly_repairs",
     {"row_id": "bigint", **schemas.WEEKLY.cells, "longitude": "string", "latitude": "string"},
 )
+QUALITY_REPAIRS = Table(
+    "quality_repairs", {**schemas.QUALITY_FEED.columns, "quality_date": "string"}
+)
 TABLES = (
     *schemas.STORED_TABLES,
     schemas.WEEKLY_FEED,
     schemas.QUALITY_FEED,
     schemas.FEED_FILES,
     schemas.CSV_LINES,
+    schemas.COUNT_AUDITS,
     WEEKLY_REPAIRS,
+    QUALITY_REPAIRS,
 )
 _ARROW_TYPES = {
     "string": pa.string(),

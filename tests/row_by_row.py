@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import zip_longest
 
 from bedledger.functions.cells import MISSING_MARKERS
 from bedledger.schemas import (
@@ -186,3 +187,25 @@ def _quality(raw: dict) -> dict:
         "bad_fact": cells["hospital_overall_rating"] is not None and (rating or 0) <= 0,
         "rating": rating,
     }
+
+
+def rejected_cells(feed: Feed, text: str) -> list[tuple]:
+    """The `record_no`, `position`, `column_name` and `value` of each cell of a file's rejects."""
+    header, *records = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+    records = [*filter(None, records)]
+    clean = _weekly if feed is WEEKLY else _quality
+    rows = {raw["record_no"]: clean(raw) for raw in scan(feed, text)}
+    offenders = {None} | {r["key"] for r in rows.values() if r["bad_place"] or r["bad_fact"]}
+
+    def is_missing(cell: str) -> bool:
+        own_marker = number(cell) == -999999 if feed is WEEKLY else cell == "Not Available"
+        return own_marker or cell in MISSING_MARKERS
+
+    return [
+        (record_no, position, name, None if is_missing(cell) else cell)
+        for record_no, row in rows.items()
+        if row["key"] in offenders
+        for position, (name, cell) in enumerate(
+            zip_longest(header, records[record_no - 1], fillvalue=""), start=1
+        )
+    ]

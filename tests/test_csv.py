@@ -4,17 +4,19 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 
-from bedledger.jobs import intake
+from bedledger.errors import RefusedInputError
+from bedledger.jobs import csv_loads, intake
 from bedledger.schemas import QUALITY, QUALITY_REJECTS, WEEKLY, WEEKLY_FEED, Feed
-from bedledger.sources import csv_records
+from bedledger.sources import csv_records, reject_files
 from bedledger.sources.csv_feeds import scan_csv
 from bedledger.sources.reject_files import read_rejects, write_quality_rejects
 from bedledger.sources.scratch import Scratch
 from tests import row_by_row
-from tests.building import frame
+from tests.building import frame, write_csv
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 PAIRS = Feed("pairs", {"a": "A", "b": "B"}, optional=())
@@ -127,5 +129,77 @@ def test_quality_rejects_are_replaced_even_when_there_are_none(spark, tmp_path):
     for rejects, keys in [([reject], ["007"]), ([], [])]:
         write_quality_rejects(frame(spark, QUALITY_REJECTS, rejects), str(tmp_path))
         again = scan_csv(QUALITY, str(tmp_path), ["quality_rejects"], Scratch(spark))
-        again.refuse_unloadable()
+        assert tuples_of(again.files, "loadable") == [(True,)]
         assert [row["facility_id"] for row in rows_of(again.rows)] == keys
+
+
+def test_whole_records_are_parsed_without_a_shuffle(spark, tmp_path, capsys):
+    class Explaining(Scratch):
+        def save(self, rows):
+            rows.explain()
+            return super().save(rows)
+
+    (tmp_path / "f").write_bytes(b'A,B\n"two\nlines",caf\xe9\n')
+    found = scan_csv(PAIRS, str(tmp_path), ["f"], Explaining(spark)).rows
+    assert tuples_of(found, "a", "b") == [("two\nlines", "caf\N{REPLACEMENT CHARACTER}")]
+    assert not re.search("Exchange|Sort", capsys.readouterr().out)
+
+
+def test_the_lines_between_two_stray_quotes_are_never_put_together(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 9000})
+    swallowed = "3,4\n" * csv_records.MAX_RECORD_LINES
+    scanned = scan(spark, tmp_path, {"f": f'A,B\n1,"2\n{swallowed}5,6"\n7,8\n'})
+    assert tuples_of(scanned.rows) == [("f", 2, "7", "8")]
+    assert tuples_of(scanned.malformed.groupBy("reason").count()) == [("stray_quote", 10_002)]
+    assert tuples_of(scanned.files, "lines_read", "quote_fault") == [(10_004, "line 2: stray_quote")]
+
+
+def test_a_file_that_ends_inside_quotes_is_refused_until_it_is_mended(store, tmp_path):
+    rows = [{"hospital_pk": "a", "address": "two\nlines"}, {"hospital_pk": "b"}]
+    path = tmp_path / "weekly" / "w.csv"
+    write_csv(path, WEEKLY, rows)
+    path.write_text(path.read_text().replace("\nb,", '\n"b,'))
+    with pytest.raises(RefusedInputError, match="line 4: unclosed_quote"):
+        csv_loads.load_weekly_csv(store, str(path), str(tmp_path / "rejects"))
+    shown = ("status", "lines_read", "rows_read")
+    assert tuples_of(csv_loads.load_inbox(store, str(tmp_path)), *shown) == [("refused", 4, 0)]
+    write_csv(path, WEEKLY, rows)
+    assert tuples_of(csv_loads.load_inbox(store, str(tmp_path)), *shown) == [("loaded", 4, 2)]
+
+
+def test_rejected_records_keep_every_column_of_their_file(spark, monkeypatch, awkward, tmp_path):
+    monkeypatch.setattr(reject_files, "RECORDS_PER_PART", 25)
+    inbox, rejects, expected = tmp_path / "inbox", str(tmp_path / "rejects"), []
+    for (name, feed), text in row_by_row.csv_files(awkward["csv_lines"]).items():
+        (inbox / feed).mkdir(parents=True, exist_ok=True)
+        (inbox / feed / name).write_bytes(text.encode())
+        if row_by_row.day(name[:10]):
+            cells = row_by_row.rejected_cells(WEEKLY if feed == WEEKLY.name else QUALITY, text)
+            expected += [(name, *cell) for cell in cells]
+    found = intake.quarantine_inbox(spark, str(inbox), rejects)
+    assert_same_rows(found.drop("reasons"), expected)
+    assert {"", "null_key", "bad_rating"} < {reasons for (reasons,) in tuples_of(found, "reasons")}
+    again = [scan_csv(f, rejects, [f"{f.name}_rejects"], Scratch(spark)) for f in (WEEKLY, QUALITY)]
+    assert sum(read.rows.count() for read in again) == len({cell[:2] for cell in expected}) > 100
+    assert intake.quarantine_inbox(spark, str(inbox / "weekly"), rejects).isEmpty()
+
+
+def test_quality_rejects_go_round_from_a_load_through_an_edit_into_the_store(store, tmp_path):
+    feed = Feed("wider", {"note": "Phone, or fax", **QUALITY.headers}, optional=())
+    ratings = [("a", "five"), ("b", "0"), ("c", "3"), ("c", "x")]
+    rows = [{"facility_id": key, "hospital_overall_rating": r, "note": "1"} for key, r in ratings]
+    first, second, day = str(tmp_path / "first"), str(tmp_path / "second"), "2022-10-01"
+    csv_loads.load_quality_csv(store, day, write_csv(tmp_path / "q.csv", feed, rows), first)
+    (part,) = tmp_path.glob("first/**/part-*.csv")
+    part.write_text(part.read_text().replace("five", "5"))
+    outcomes = csv_loads.reload_quality_rejects(store, day, str(part), second)
+    assert sorted(tuples_of(outcomes, "row_id", "rating", "outcome", "profile")) == [
+        (1, 5, "loaded", "updated"),
+        (2, 0, "still_invalid", "updated"),
+        (3, 3, "already_stored", "updated"),
+        (4, None, "still_invalid", "updated"),
+    ]
+    (part,) = tmp_path.glob("second/**/part-*.csv")
+    header, *left = csv.reader(part.read_text().splitlines())
+    assert header == [*feed.headers.values(), "row_id", "quality_date", "reasons"]
+    assert [record[:2] for record in left] == [["1", "b"], ["1", "c"], ["1", "c"]]
