@@ -10,9 +10,10 @@ from bedledger.functions.rows import first_per
 from bedledger.functions.timelines import hospital_timeline
 from bedledger.operators.cleaning import usable_reports
 from bedledger.schemas import COVID_BEDS, WEEK, WEEKLY_FEED, Table
+from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 from bedledger.streaming.landing import LandingZone
-from bedledger.streaming.running import start
+from bedledger.streaming.running import merge_by_key, start
 
 COVID_CHANGES = Table(
     "live_covid_changes",
@@ -35,18 +36,22 @@ _REPORT = {"week": WEEK, "covid": "covid", "row": "row_id"}
 
 def keep_covid_changes(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `live_covid_changes` current and append each changed line to its log."""
-    return start(zone.stream(WEEKLY_FEED), store, COVID_CHANGES.name, partial(_fold, store), every)
+    rows, fold = zone.stream(WEEKLY_FEED), partial(_fold, store)
+    return start(rows, store, COVID_CHANGES.name, fold, every, growing=[COVID_CHANGE_LOG])
 
 
 def _fold(store: Store, rows: DataFrame) -> None:
-    arrived = usable_reports(rows).select(
+    reports = usable_reports(rows).select(
         F.col("hospital").alias("hospital_pk"), WEEK, F.col(COVID_BEDS).alias("covid"), "row_id"
     )
-    with store.update() as update:
-        before = update.read(_LINES)
-        reports = arrived.unionByName(_reports_behind(before)).where(F.isnotnull("covid"))
-        after = update.replace(_LINES, _lines(reports)).select(*COVID_CHANGES.columns)
-        changed = after.exceptAll(before.select(*COVID_CHANGES.columns))
+    with Scratch(store.spark) as scratch, store.update() as update:
+        arrived = scratch.save(first_per(reports.dropna(), ["hospital_pk", WEEK], "row_id"))
+
+        def merge(lines: DataFrame) -> DataFrame:
+            return _lines(arrived.unionByName(_reports_behind(lines).dropna()))
+
+        old, new = merge_by_key(update, _LINES, "hospital_pk", arrived, merge, scratch)
+        changed = new.select(*COVID_CHANGES.columns).exceptAll(old.select(*COVID_CHANGES.columns))
         version = F.lit(update.version).cast("bigint")
         update.append(COVID_CHANGE_LOG, changed.withColumn("version", version))
 

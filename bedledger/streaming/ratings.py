@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,10 @@ from bedledger.operators.cleaning import sound_ratings, stamp_days, usable_repor
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.parallel import run_together
 from bedledger.schemas import BEDS, FEED_FILES, QUALITY_FEED, WEEK, WEEKLY_FEED, Table
+from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store, Update
 from bedledger.streaming.landing import LandingZone
-from bedledger.streaming.running import start
+from bedledger.streaming.running import merge_by_key, start
 
 _RATING = {"hospital": "string", "day": "date", "rating": "int"}
 CURRENT_RATINGS = Table("live_current_ratings", {**_RATING, "origin": "string"})
@@ -44,7 +45,8 @@ def keep_current_ratings(
     order.
     """
     if not store.snapshot().has(CURRENT_RATINGS):
-        trace = {"origin": F.lit("store"), "file_id": F.lit(None), "row_id": F.col("id")}
+        no_file = F.lit(None).cast("bigint")
+        trace = {"origin": F.lit("store"), "file_id": no_file, "row_id": F.col("id")}
         _upsert_ratings(store, ratings.dropna(subset=["hospital", "day"]).withColumns(trace))
 
     def fold(rows: DataFrame) -> None:
@@ -71,8 +73,7 @@ def keep_occupancy_by_rating(
 def _upsert_ratings(store: Store, arrived: DataFrame) -> None:
     precedence = (-F.unix_date("day"), F.col("origin") == "feed", "file_id", "row_id")
     with store.update() as update:
-        rivals = arrived.select(*_TRACED_RATINGS.columns).unionByName(update.read(_TRACED_RATINGS))
-        update.replace(_TRACED_RATINGS, first_per(rivals, ["hospital"], *precedence))
+        _keep_first(update, _TRACED_RATINGS, arrived, *precedence)
 
 
 def _fold_occupancy(zone: LandingZone, store: Store, rows: DataFrame) -> None:
@@ -91,6 +92,16 @@ def _fold_occupancy(zone: LandingZone, store: Store, rows: DataFrame) -> None:
 
 def _keep_newest(update: Update, table: Table, arrived: DataFrame, date_column: str) -> DataFrame:
     """Keep each hospital's first row of its newest date; return those of the newest date of all."""
-    rivals = arrived.select(*table.columns).unionByName(update.read(table))
-    newest = first_per(rivals, ["hospital"], -F.unix_date(date_column), "row_id")
-    return latest_snapshot(update.replace(table, newest), date_column)
+    _keep_first(update, table, arrived, -F.unix_date(date_column), "row_id")
+    return latest_snapshot(update.read(table), date_column)
+
+
+def _keep_first(update: Update, table: Table, rows: DataFrame, *order: Column | str) -> None:
+    """Let each hospital's first row in this order, stored or arriving, be its row in the table."""
+    with Scratch(update.spark) as scratch:
+        arrived = scratch.save(first_per(rows.select(*table.columns), ["hospital"], *order))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return first_per(arrived.unionByName(stored), ["hospital"], *order)
+
+        merge_by_key(update, table, "hospital", arrived, merge, scratch)

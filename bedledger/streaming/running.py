@@ -6,12 +6,15 @@ once across stops and failures. A store takes one writer at a time, so jobs that
 each need their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bedledger.sources.store import Store
+from bedledger.schemas import Table
+from bedledger.sources.scratch import Scratch
+from bedledger.sources.store import Store, Update
+from bedledger.streaming.upkeep import Upkeep
 
 
 def start(
@@ -21,17 +24,44 @@ def start(
     fold: Callable[[DataFrame], None],
     every: str | None,
     output_mode: str = "append",
+    growing: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Pass each micro-batch to `fold`, going on from the checkpoint that the store keeps by `name`.
 
     With an interval such as `5 minutes` for `every` the query keeps running. Without one it works
-    off what has arrived and stops.
+    off what has arrived and stops. `growing` names the tables that `fold` appends to.
     """
+    upkeep = Upkeep(store, growing)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with upkeep.batch():
+            fold(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, _batch_id: fold(batch))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
+
+
+def merge_by_key(
+    update: Update,
+    table: Table,
+    key: str,
+    arrived: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the table's rows of the keys that arrived by what `merge` makes of those rows.
+
+    `arrived` is a written table, so Spark knows when it can broadcast the keys. The rows of other
+    keys are then copied as they lie, without a shuffle. Returns the old and the new rows.
+    """
+    stored, keys = update.read(table), arrived.select(key)
+    old = stored.join(keys, key, "left_semi")
+    new = scratch.save(merge(old).select(*table.columns))
+    update.replace(table, new.unionByName(stored.join(keys, key, "left_anti")))
+    return old, new

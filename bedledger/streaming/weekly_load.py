@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bedledger.errors import RefusedInputError
 from bedledger.jobs.loading import FROM_ZONE, LOADED, Batch, BatchLoad
 from bedledger.operators.cleaning import usable_reports
-from bedledger.schemas import LEDGER, WEEK, WEEKLY, WEEKLY_FEED, Table
+from bedledger.schemas import BEDS, LEDGER, WEEK, WEEKLY, WEEKLY_FEED, WEEKLY_QUARANTINE, Table
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
 from bedledger.streaming.landing import LandingZone
@@ -29,30 +29,50 @@ LATE_ROWS = Table(
         "days_late": "int",
     },
 )
-_ROUTED_FILES = Table("late_rows_files", {"file_id": "bigint", "newest_week": "date"})
+_ROUTED_FILES = Table(
+    "late_rows_files", {"file_id": "bigint", "rows_read": "bigint", "newest_week": "date"}
+)
 
 
 def load_weekly_files(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Load each arriving weekly file into the store once, as a load of its own."""
-    return start(zone.stream(WEEKLY_FEED), store, "weekly_load", partial(_load_files, store), every)
+    arrivals, fold = zone.stream_arrivals(WEEKLY_FEED), partial(_load_files, zone, store)
+    growing = (BEDS, LEDGER, WEEKLY_QUARANTINE)
+    return start(arrivals, store, "weekly_load", fold, every, growing=growing)
 
 
 def route_late_rows(
     zone: LandingZone, store: Store, every: str | None = None, allowed_days: int = 14
 ) -> StreamingQuery:
     """Append to `late_rows` the usable rows far behind the newest week of earlier files."""
-    fold = partial(_route, store, allowed_days)
-    return start(zone.stream(WEEKLY_FEED), store, LATE_ROWS.name, fold, every)
+    arrivals, fold = zone.stream_arrivals(WEEKLY_FEED), partial(_route, zone, store, allowed_days)
+    return start(arrivals, store, LATE_ROWS.name, fold, every, growing=[LATE_ROWS])
+
+
+def _unseen_files(rows: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `file_id` and `rows_read` of each new file. A file that came in pieces is refused."""
+    arrived = rows.groupBy("file_id").count()
+    files = scratch.save(arrived.join(seen.select("file_id", "rows_read"), "file_id", "left"))
+    if torn := files.where(F.col("rows_read") != F.col("count")).first():
+        raise RefusedInputError(f"file {torn.file_id} was loaded before with other rows")
+    return files.where(F.isnull("rows_read")).select("file_id", F.col("count").alias("rows_read"))
+
+
+def _whole_files(zone: LandingZone, batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's arrivals. Of a file that is not new, all its pieces in the zone are taken."""
+    rows = zone.whole_arrivals(WEEKLY_FEED, batch)
+    again = rows.select("file_id").distinct().join(seen, "file_id", "left_semi")
+    if again.isEmpty():
+        return rows
+    pieces = zone.read(WEEKLY_FEED).join(again, "file_id", "left_semi")
+    return rows.join(again, "file_id", "left_anti").unionByName(pieces)
 
 
-def _load_files(store: Store, rows: DataFrame) -> None:
+def _load_files(zone: LandingZone, store: Store, arrivals: DataFrame) -> None:
     with Scratch(store.spark) as scratch, store.update() as update:
-        arrived = rows.groupBy("file_id").count()
         ledger = update.read(LEDGER).where(F.col("source") == FROM_ZONE)
-        files = scratch.save(arrived.join(ledger.select("file_id", "rows_read"), "file_id", "left"))
-        if torn := files.where(F.col("rows_read") != F.col("count")).first():
-            raise RefusedInputError(f"file {torn.file_id} was loaded before with other rows")
-        pending = files.where(F.isnull("rows_read")).select(
+        rows = _whole_files(zone, arrivals, ledger)
+        pending = _unseen_files(rows, ledger, scratch).select(
             "file_id",
             F.lit(None).cast("string").alias("file_name"),
             F.lit(FROM_ZONE).alias("source"),
@@ -64,13 +84,16 @@ def _load_files(store: Store, rows: DataFrame) -> None:
             BatchLoad(update, batch, scratch).write()
 
 
-def _route(store: Store, allowed_days: int, rows: DataFrame) -> None:
+def _route(zone: LandingZone, store: Store, allowed_days: int, arrivals: DataFrame) -> None:
     with Scratch(store.spark) as scratch, store.update() as update:
         routed = update.read(_ROUTED_FILES)
-        unseen = usable_reports(rows.join(routed, "file_id", "left_anti"))
+        rows = _whole_files(zone, arrivals, routed)
+        pending = _unseen_files(rows, routed, scratch)
+        unseen = usable_reports(rows.join(pending, "file_id", "left_semi"))
         key = F.col("hospital").alias("hospital_pk")
         reports = scratch.save(unseen.select("row_id", "file_id", key, WEEK))
-        arrived = reports.groupBy("file_id").agg(F.max(WEEK).alias("newest_week"))
+        newest = reports.groupBy("file_id").agg(F.max(WEEK).alias("newest_week"))
+        arrived = pending.join(newest, "file_id", "left")
         files = update.replace(_ROUTED_FILES, routed.unionByName(arrived))
         dated = reports.join(_with_newest_before(files), "file_id")
         measured = dated.withColumn("days_late", F.datediff("newest_before", WEEK))

@@ -1,9 +1,10 @@
 """Live totals by week, in which each hospital's week counts once however often it is sent.
 
 A resend can come years later, so no watermark could ever release the counted rows from a state
-store. They are kept in a table partitioned by week instead, and a micro-batch sums up again only
-the weeks that it touches. Summing again, unlike subtracting a replaced row, leaves no rounding
-residue.
+store. They are kept in a table partitioned by week instead, and the ids of those that another row
+has displaced in a second one. A micro-batch compares only the hospital weeks that it brings, and
+sums up again, without shuffling their rows, only the weeks that it changes. Summing again, unlike
+subtracting a displaced row, leaves no rounding residue.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from bedledger.functions.rows import first_per, last_per
 from bedledger.operators.cleaning import usable_reports
 from bedledger.operators.snapshots import on_dates_of
 from bedledger.schemas import BED_KEY, BEDS, WEEK, WEEKLY_FEED, Table
-from bedledger.sources.store import Store
+from bedledger.sources.scratch import Scratch
+from bedledger.sources.store import Store, Update
 from bedledger.streaming.landing import LandingZone
 from bedledger.streaming.running import start
 
@@ -38,11 +40,7 @@ STATE_UTILIZATION = Table(
 
 def keep_bed_summary(zone: LandingZone, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `live_bed_summary` current; of a hospital's rows for a week the first counts."""
-
-    def fold(rows: DataFrame) -> None:
-        _fold(store, BED_SUMMARY, rows, first_per, totals_by_week)
-
-    return start(zone.stream(WEEKLY_FEED), store, BED_SUMMARY.name, fold, every)
+    return _keep_totals(zone, store, every, BED_SUMMARY, first_per, totals_by_week)
 
 
 def keep_state_utilization(
@@ -53,23 +51,36 @@ def keep_state_utilization(
     def utilization(reports: DataFrame) -> DataFrame:
         return totals_by_state(hospitals, reports).withColumn("utilization", fraction_used())
 
-    def fold(rows: DataFrame) -> None:
-        _fold(store, STATE_UTILIZATION, rows, last_per, utilization)
-
-    return start(zone.stream(WEEKLY_FEED), store, STATE_UTILIZATION.name, fold, every)
+    return _keep_totals(zone, store, every, STATE_UTILIZATION, last_per, utilization)
 
 
-def _fold(
+def _keep_totals(
+    zone: LandingZone,
     store: Store,
+    every: str | None,
     totals: Table,
-    rows: DataFrame,
     pick: Callable[..., DataFrame],
     summarize: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> StreamingQuery:
     reports = Table(f"{totals.name}_rows", {**BEDS.columns, "row_id": "bigint"}, WEEK)
-    with store.update() as update:
-        arrived = usable_reports(rows).select(*reports.columns)
-        added = update.append(reports, pick(arrived, BED_KEY, "row_id"))
-        counted = pick(on_dates_of(update.read(reports), added), BED_KEY, "row_id")
-        untouched = update.read(totals).join(added.select(WEEK).distinct(), WEEK, "left_anti")
-        update.replace(totals, summarize(counted).select(*totals.columns).unionByName(untouched))
+    row_key = [*BED_KEY, "row_id"]
+    displaced = Table(f"{totals.name}_displaced", {name: reports.columns[name] for name in row_key})
+
+    def counted(update: Update, in_weeks_of: DataFrame) -> DataFrame:
+        rows, gone = (on_dates_of(update.read(t), in_weeks_of) for t in (reports, displaced))
+        return rows.join(gone, row_key, "left_anti")
+
+    def fold(rows: DataFrame) -> None:
+        with Scratch(store.spark) as scratch, store.update() as update:
+            usable = usable_reports(rows).select(*reports.columns)
+            arrived = scratch.save(pick(usable, BED_KEY, "row_id"))
+            rivals = scratch.save(counted(update, arrived).join(arrived, BED_KEY, "left_semi"))
+            winners = pick(arrived.unionByName(rivals), BED_KEY, "row_id")
+            added = update.append(reports, winners.join(rivals, row_key, "left_anti"))
+            update.append(displaced, rivals.select(*row_key).join(added, BED_KEY, "left_semi"))
+            fresh = summarize(counted(update, added)).select(*totals.columns)
+            untouched = update.read(totals).join(added.select(WEEK).distinct(), WEEK, "left_anti")
+            update.replace(totals, fresh.unionByName(untouched))
+
+    rows = zone.stream(WEEKLY_FEED)
+    return start(rows, store, totals.name, fold, every, growing=[reports, displaced])

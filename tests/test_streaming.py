@@ -23,10 +23,20 @@ from bedledger.schemas import (
     WEEK,
     WEEKLY_FEED,
     WEEKLY_QUARANTINE,
+    Table,
 )
+from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Store
-from bedledger.streaming import covid_changes, fault_monitor, ratings, weekly_load, weekly_totals
+from bedledger.streaming import (
+    covid_changes,
+    fault_monitor,
+    ratings,
+    upkeep,
+    weekly_load,
+    weekly_totals,
+)
 from bedledger.streaming.landing import LandingZone
+from bedledger.streaming.running import merge_by_key
 from tests.building import frame
 from tests.comparing import assert_same_rows, assert_same_store, rows_of, tuples_of
 from tests.row_by_row import PlainStore, rows_of_file
@@ -114,13 +124,52 @@ def test_weekly_files_load_once_each(spark, feed, awkward, awkward_folder):
     assert store.read(WEEKLY_QUARANTINE).count() == sum(row["rows_quarantined"] for row in ledger)
 
 
-def test_a_file_that_lands_in_pieces_stops_the_load(spark, zone, store, awkward):
+@pytest.mark.parametrize("job", [weekly_load.load_weekly_files, weekly_load.route_late_rows])
+def test_a_file_that_lands_in_pieces_stops_the_job(spark, zone, store, awkward, job):
     rows = rows_of_file(awkward["weekly_feed"], 1)
     zone.land(WEEKLY_FEED, frame(spark, WEEKLY_FEED, rows[:5]))
-    weekly_load.load_weekly_files(zone, store).awaitTermination()
-    zone.land(WEEKLY_FEED, frame(spark, WEEKLY_FEED, rows[5:]))
+    job(zone, store).awaitTermination()
+    zone.land(WEEKLY_FEED, frame(spark, WEEKLY_FEED, rows[5:10]))
     with pytest.raises(StreamingQueryException, match="file 1 was loaded before with other rows"):
-        weekly_load.load_weekly_files(zone, store).awaitTermination()
+        job(zone, store).awaitTermination()
+
+
+def test_a_backlog_is_worked_off_in_batches_of_whole_files(spark, store, awkward, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "back log"), bytes_per_batch=1)
+    files = {file_id: rows_of_file(awkward["weekly_feed"], file_id) for file_id in (1, 2)}
+    for rows in files.values():
+        zone.land(WEEKLY_FEED, frame(spark, WEEKLY_FEED, rows).repartition(2))
+    weekly_load.load_weekly_files(zone, store).awaitTermination()
+    ledger = tuples_of(store.read(LEDGER), "version", "file_id", "rows_read")
+    assert sorted(ledger) == [(1 + file_id, file_id, len(rows)) for file_id, rows in files.items()]
+
+
+def test_folders_stay_few_over_many_batches_and_only_the_runs_own_are_removed(spark, store):
+    log, state = (Table(name, {"id": "bigint"}) for name in ("log", "state"))
+    with store.update() as earlier_run:
+        earlier_run.replace(state, spark.range(1))
+    housekeeping = upkeep.Upkeep(store, growing=[log])
+    for number in range(50):
+        with housekeeping.batch(), store.update() as update:
+            row = spark.range(number, number + 1, numPartitions=1)
+            update.replace(state, update.append(log, row))
+        assert len(store.snapshot().segments[log.name]) <= upkeep.MAX_FOLDERS
+    assert len(store.unused_folders()) <= 2 * upkeep.MAX_FOLDERS
+    assert sorted(tuples_of(store.read(log))) == [(number,) for number in range(50)]
+    assert store.snapshot(earlier_run.version).read(state).count() == 1
+
+
+def test_a_small_batch_shuffles_no_row_of_another_key(spark, settings, store, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    table, scratch = Table("state", {"id": "bigint"}), Scratch(spark)
+    with store.update() as update:
+        update.replace(table, spark.range(100_000))
+        monkeypatch.setattr(update, "replace", lambda _, rows: rows.explain())
+        arrived = scratch.save(spark.range(1, numPartitions=1))
+        old, _ = merge_by_key(update, table, "id", arrived, lambda rows: rows, scratch)
+    old.explain()
+    assert tuples_of(old) == [(0,)]
+    assert "hashpartitioning" not in capsys.readouterr().out
 
 
 def test_late_rows(feed, store, reports):
