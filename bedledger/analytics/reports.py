@@ -1,9 +1,9 @@
 """The standing reports on records, beds, occupancy, COVID load and utilization.
 
 Most are cut from one of two small tables, `totals_by_week` and `totals_by_state`, so a job that
-needs several of them scans the bed table once for each of the two. Sums skip nulls, keep negative
-values and are null without values. The analyst's reports keep null groups and null results; their
-dashboard counterparts drop what cannot be drawn.
+needs several of them scans the bed table once; see `detailed_totals`. Sums skip nulls, keep
+negative values and are null without values. The analyst's reports keep null groups and null
+results; their dashboard counterparts drop what cannot be drawn.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from bedledger.schemas import (
     PEDIATRIC_USED,
     WEEK,
 )
+from bedledger.sources.scratch import Scratch
 
 SUMMARY_FIGURES = (
     "total_adult",
@@ -41,9 +42,9 @@ def with_hospital(facts: DataFrame, hospitals: DataFrame, *columns: str) -> Data
     return facts.join(details, "hospital")
 
 
-def totals_by_week(beds: DataFrame) -> DataFrame:
+def totals_by_week(beds: DataFrame, *also_by: str) -> DataFrame:
     """Per week, the number of `records` and the six summary figures."""
-    return beds.groupBy(WEEK).agg(
+    return beds.groupBy(WEEK, *also_by).agg(
         F.count("*").alias("records"),
         F.sum(ADULT_BEDS).alias("total_adult"),
         F.sum(PEDIATRIC_BEDS).alias("total_pediatric"),
@@ -60,6 +61,24 @@ def totals_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     return by_state.agg(*pooled_use(), F.sum(COVID_BEDS).alias("covid_beds"))
 
 
+def detailed_totals(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """The `totals_by_week` of each state, from which `roll_up` makes both small tables."""
+    states = hospitals.select(F.col("hospital_pk").alias("hospital"), "state")
+    placed = beds.join(states.withColumn("stored", F.lit(True)), "hospital", "left")
+    return totals_by_week(placed, "state", "stored")
+
+
+def roll_up(detailed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `totals_by_week` and the `totals_by_state` that the `detailed_totals` hold."""
+    sums = (F.sum(name).alias(name) for name in ("records", *SUMMARY_FIGURES) if name != "used")
+    used = F.col("used_adult") + F.col("used_pediatric")
+    total = (F.col("total_adult") + F.col("total_pediatric")).alias("total")
+    by_state = detailed.where("stored").select(
+        "state", WEEK, "records", "used", total, F.col("used_covid").alias("covid_beds")
+    )
+    return detailed.groupBy(WEEK).agg(*sums).withColumn("used", used), by_state
+
+
 def records_per_week(by_week: DataFrame) -> DataFrame:
     """The hospital records of each week, newest first."""
     return by_week.select("records", WEEK).orderBy(F.desc(WEEK))
@@ -139,10 +158,10 @@ def covid_changes(beds: DataFrame) -> DataFrame:
     return latest.dropna().join(previous.dropna(), "hospital").select("*", changes)
 
 
-def largest_covid_change(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+def largest_covid_change(hospitals: DataFrame, beds: DataFrame, scratch: Scratch) -> DataFrame:
     """All hospitals that tie for the largest of the `covid_changes`, with their locations."""
     location = ("hospital_name", "longitude", "latitude", "address", "city", "state")
-    changes = covid_changes(beds)
+    changes = scratch.save(covid_changes(beds))
     largest = changes.where(F.col("changes") == changes.agg(F.max("changes")).scalar())
     located = with_hospital(largest, hospitals, *location)
     return located.select(F.col("hospital").alias("hospital_pk"), *location, "changes")

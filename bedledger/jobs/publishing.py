@@ -1,5 +1,12 @@
-"""Publishing the dashboard's tables and the analyst's report pack from one state of the store."""
+"""Publishing the dashboard's tables and the analyst's report pack from one state of the store.
 
+A set of tables is written into a draft folder, which takes the set's place once all is written. So
+a folder never mixes two runs, and a failed run leaves the earlier set as it was. A replaced set is
+moved to `_replaced/` beside it.
+"""
+
+import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,10 +17,13 @@ from pyspark.sql import functions as F
 
 from bedledger.analytics import reports
 from bedledger.functions.rows import union_all
+from bedledger.functions.timelines import is_one_of
+from bedledger.operators.snapshots import dates_as_text
 from bedledger.parallel import run_together
 from bedledger.schemas import BEDS, STORED_TABLES, WEEK
+from bedledger.sources.filesystem import FileSystem
 from bedledger.sources.scratch import Scratch
-from bedledger.sources.store import Store
+from bedledger.sources.store import Snapshot, Store
 
 RECENT_WEEKS = 5
 
@@ -63,7 +73,7 @@ _ITEM_COLUMNS = ("hospital_pk", "rating", "state")
 class _Inputs:
     hospitals: DataFrame
     ratings: DataFrame
-    beds: DataFrame
+    newest_beds: DataFrame
     by_week: DataFrame
     by_state: DataFrame
 
@@ -77,13 +87,13 @@ def publish_dashboard(store: Store, report_date: date, output: str) -> dict[str,
         data = _read_inputs(store, scratch)
         period = reports.period_covered(data.by_week)
         bed_days = reports.covid_bed_days_by_state(data.by_state, period)
-        occupancy = reports.occupancy_by_rating(data.ratings, data.beds)
+        occupancy = reports.occupancy_by_rating(data.ratings, data.newest_beds)
         tables = {
             "records_per_week": reports.records_per_week(data.by_week),
             "occupancy_by_rating_complete": occupancy.dropna(),
             "usage_by_week": reports.usage_by_week(data.by_week),
             "covid_bed_days_by_state": bed_days.orderBy("state"),
-            "top_covid_changes": reports.top_covid_changes(data.hospitals, data.beds),
+            "top_covid_changes": reports.top_covid_changes(data.hospitals, data.newest_beds),
             "utilization_share_by_state": reports.utilization_share_by_state(data.by_state),
             "headline": reports.latest_against_previous(data.by_week),
             "period": period,
@@ -95,26 +105,28 @@ def publish_dashboard(store: Store, report_date: date, output: str) -> dict[str,
 
 
 def publish_report_pack(store: Store, output: str) -> dict[str, DataFrame]:
-    """Write the seven standing reports to `<output>/`, replacing earlier ones, and return them."""
+    """Write the seven standing reports to `<output>/report_pack/` and return them by name."""
     with Scratch(store.spark) as scratch:
         data = _read_inputs(store, scratch)
+        largest_change = reports.largest_covid_change(data.hospitals, data.newest_beds, scratch)
         tables = {
             "records_per_week": reports.records_per_week(data.by_week),
             "bed_summary": reports.bed_summary(data.by_week),
-            "occupancy_by_rating": reports.occupancy_by_rating(data.ratings, data.beds),
+            "occupancy_by_rating": reports.occupancy_by_rating(data.ratings, data.newest_beds),
             "usage_by_week": reports.usage_by_week(data.by_week),
             "covid_by_state": reports.covid_by_state(data.by_state),
-            "largest_covid_change": reports.largest_covid_change(data.hospitals, data.beds),
+            "largest_covid_change": largest_change,
             "utilization_by_state": reports.utilization_by_state(data.by_state),
         }
-        return _write_all(store, tables, output)
+        return _write_all(store, tables, f"{output}/report_pack")
 
 
 def publish_bed_views(store: Store, output: str) -> dict[str, DataFrame]:
-    """Write just the dashboard's three `bed_views` of the newest weeks, and return them."""
+    """Write just the three `bed_views` of the newest weeks to `<output>/bed_views/`."""
     with Scratch(store.spark) as scratch:
-        by_week = scratch.save(reports.totals_by_week(store.read(BEDS)))
-        return _write_all(store, bed_views(reports.bed_summary(by_week, RECENT_WEEKS)), output)
+        by_week = scratch.save(reports.totals_by_week(_recent_beds(store.snapshot())))
+        views = bed_views(reports.bed_summary(by_week, RECENT_WEEKS))
+        return _write_all(store, views, f"{output}/bed_views")
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
@@ -169,16 +181,42 @@ def _read_inputs(store: Store, scratch: Scratch) -> _Inputs:
     snapshot = store.snapshot()
     snapshot.require(*STORED_TABLES)
     hospitals, ratings, beds = map(snapshot.read, STORED_TABLES)
-    totals = {
-        "by_week": partial(scratch.save, reports.totals_by_week(beds)),
-        "by_state": partial(scratch.save, reports.totals_by_state(hospitals, beds)),
-    }
-    return _Inputs(hospitals, ratings, beds, **run_together(store.spark, totals))
+    detailed = scratch.save(reports.detailed_totals(hospitals, beds))
+    two_newest = is_one_of(F.col(WEEK), dates_as_text(detailed)[-2:])
+    return _Inputs(hospitals, ratings, beds.where(two_newest), *reports.roll_up(detailed))
 
 
-def _write_all(store: Store, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    def write(name: str) -> DataFrame:
-        tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-        return store.spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+def _recent_beds(snapshot: Snapshot) -> DataFrame:
+    """The rows of the `RECENT_WEEKS`. The folders' names tell where to look for them first."""
+    beds, week, prefix = snapshot.read(BEDS), F.col(WEEK), f"{WEEK}="
+    folders = (snapshot.locate(BEDS, part) for part in snapshot.segments.get(BEDS.name, []))
+    names = {name for path in folders for name in FileSystem(snapshot.spark, path).names_in(path)}
+    named = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    weeks = []
+    if len(named) > RECENT_WEEKS:
+        weeks = dates_as_text(beds.where(week >= F.lit(named[-RECENT_WEEKS]).cast("date")))
+    if len(weeks) < RECENT_WEEKS:
+        weeks = dates_as_text(beds)
+    return beds.where(is_one_of(week, weeks[-RECENT_WEEKS:]))
 
-    return run_together(store.spark, {name: partial(write, name) for name in tables})
+
+def _write_all(store: Store, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    spark, files = store.spark, FileSystem(store.spark, folder)
+    parent, label = posixpath.split(f"{folder}-{uuid.uuid4().hex[:12]}")
+    draft, replaced = f"{parent}/_draft-{label}", f"{parent}/_replaced/{label}"
+    writes = {name: partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()}
+    try:
+        run_together(spark, writes)
+        if files.exists(folder):
+            files.make_folder(posixpath.dirname(replaced))
+            files.rename(folder, replaced)
+        files.rename(draft, folder)
+    except BaseException:
+        files.remove_folder(draft)
+        if files.exists(replaced) and not files.exists(folder):
+            files.rename(replaced, folder)
+        raise
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        for name, rows in tables.items()
+    }

@@ -10,6 +10,7 @@ from bedledger.analytics import reports
 from bedledger.jobs import publishing
 from bedledger.plans.trial import trial_folder, trial_store
 from bedledger.schemas import BEDS, HOSPITALS, RATINGS
+from bedledger.sources.scratch import Scratch
 from bedledger.sources.tables import read_table, read_tables
 
 
@@ -73,7 +74,8 @@ def covid_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def largest_covid_change(spark: SparkSession, folder: str) -> DataFrame:
     """The hospitals that tie for the largest change in COVID beds in the last week."""
-    return reports.largest_covid_change(*read_tables(spark, folder, HOSPITALS, BEDS))
+    hospitals, beds = read_tables(spark, folder, HOSPITALS, BEDS)
+    return reports.largest_covid_change(hospitals, beds, Scratch(spark))
 
 
 def top_covid_changes(spark: SparkSession, folder: str) -> DataFrame:
