@@ -1,7 +1,4 @@
-"""What lies near each hospital, by great-circle distance and with the newest week's beds.
-
-Hospitals at the same coordinates are searched for together, as one place.
-"""
+"""What lies near each hospital, by great-circle distance and with the newest week's beds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +7,7 @@ from bedledger.functions.measures import STRAINED, icu_occupancy, non_negative
 from bedledger.functions.rows import first_per
 from bedledger.operators import proximity
 from bedledger.operators.components import connected_components, relabel
+from bedledger.operators.neighbourhoods import totals_of_neighbours
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.schemas import ADULT_BEDS, ICU_BEDS, ICU_USED, WEEK
 from bedledger.sources.scratch import Scratch
@@ -49,12 +47,8 @@ def beds_within_radius(hospitals: DataFrame, beds: DataFrame, radius_km: float =
         "adult_beds": F.zeroifnull(non_negative(ADULT_BEDS)),
         "icu_beds": F.zeroifnull(non_negative(ICU_BEDS)),
     }
-    located = _located(hospitals, beds).withColumns(amounts)
-    own = scratch.save(located.select("hospital_pk", "place", *amounts))
-    places = own.groupBy("place").agg(*(F.sum(name).alias(name) for name in amounts))
-    around = scratch.save(proximity.totals_within(places, list(amounts), radius_km, scratch))
-    others = [(around[name] - own[name]).alias(name) for name in amounts]
-    return own.join(around, "place").select("hospital_pk", *others)
+    points = _located(hospitals, beds).withColumns(amounts).select("hospital_pk", "place", *amounts)
+    return totals_of_neighbours(points, "hospital_pk", list(amounts), radius_km, scratch)
 
 
 def service_areas(hospitals: DataFrame, beds: DataFrame, link_km: float = 10) -> DataFrame:

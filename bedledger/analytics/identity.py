@@ -9,26 +9,43 @@ from bedledger.operators.components import connected_components, relabel
 from bedledger.operators.similarity import similar_texts
 from bedledger.sources.scratch import Scratch
 
+HOSPITALS_PER_BLOCK = 200
+
 
 def similar_names(hospitals: DataFrame, max_edits: int = 2) -> DataFrame:
     """The pairs of hospitals in one ZIP code whose normalized names are nearly the same.
 
     Each different name is searched for once, however many hospitals carry it; its hospitals are
-    only put back in to list the matching pairs.
+    only put back in to list the matching pairs. For that they are dealt into blocks, and the pairs
+    of blocks over all tasks, so a name that thousands share is no single task's work.
     """
     scratch = Scratch(hospitals.sparkSession)
     name = normalize_name(F.col("hospital_name"))
     named = scratch.save(
         hospitals.select(F.col("zip").alias("group"), name.alias("text"), "hospital_pk").dropna()
     )
-    names = named.groupBy("group", "text").count()
-    shared = names.where(F.col("count") > 1).select("group", "text", "text", F.lit(0))
-    matches = similar_texts(names.drop("count"), max_edits, scratch).union(shared)
+    names = scratch.save(named.groupBy("group", "text").count())
+    repeated = names.where(F.col("count") > 1)
+    matches = similar_texts(names.drop("count"), max_edits, scratch)
+    tiles = matches.union(repeated.select("group", "text", "text", F.lit(0)))
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / HOSPITALS_PER_BLOCK)
+    for side in ("a", "b"):
+        sized = tiles.join(repeated.toDF("group", f"text_{side}", "count"), _name_of(side), "left")
+        tiles = sized.withColumn(side, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("count")
+    block = F.pmod(F.xxhash64("hospital_pk"), blocks).alias("block")
+    members = (
+        named.join(repeated, ["group", "text"], "left")
+        .groupBy("group", "text", block)
+        .agg(F.collect_list("hospital_pk"))
+    )
+    for side in ("a", "b"):
+        key = [*_name_of(side), side]
+        tiles = tiles.join(members.toDF(*key, f"members_{side}"), key)
     one, other = F.col("one"), F.col("other")
-    halves = matches.join(named.toDF("group", "text_a", "one"), ["group", "text_a"])
     return (
-        spread(halves)
-        .join(named.toDF("group", "text_b", "other"), ["group", "text_b"])
+        spread(tiles)
+        .withColumn("one", F.explode("members_a"))
+        .withColumn("other", F.explode("members_b"))
         .where((F.col("edits") > 0) | (one < other))
         .select(
             F.least(one, other).alias("hospital_a"),
@@ -71,3 +88,7 @@ def link_duplicates(hospitals: DataFrame) -> DataFrame:
         )
     )
     return members.join(facilities, "node").select("hospital_pk", "facility_pk", "members")
+
+
+def _name_of(side: str) -> list[str]:
+    return ["group", f"text_{side}"]

@@ -1,11 +1,15 @@
 """Distances on a spherical earth."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
+# Bounds are widened by this much against rounding, and space is cut no finer.
+SLACK_KM = 1e-9
 
 
 def great_circle_km(start: Column, end: Column) -> Column:
@@ -17,17 +21,54 @@ def great_circle_km(start: Column, end: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
 
 
-def cartesian_km(longitude: Column, latitude: Column) -> dict[str, Column]:
+def position_of(place: Column) -> Column:
     """A place as `x`, `y` and `z` from the earth's centre, free of seams at poles and meridians."""
-    east, north = F.radians(longitude), F.radians(latitude)
-    return {
-        "x": EARTH_RADIUS_KM * F.cos(north) * F.cos(east),
-        "y": EARTH_RADIUS_KM * F.cos(north) * F.sin(east),
-        "z": EARTH_RADIUS_KM * F.sin(north),
-    }
+    east, north = F.radians(place["longitude"]), F.radians(place["latitude"])
+    return F.struct(
+        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
 
 
 def chord_km(distance_km: float) -> float:
     """The straight line through the earth between places that lie `distance_km` apart on it."""
     angle = min(distance_km / EARTH_RADIUS_KM, math.pi)
     return 2 * EARTH_RADIUS_KM * math.sin(angle / 2)
+
+
+def cell_of(position: Column, side: float) -> Column:
+    """The cube of a grid with this side that the position lies in."""
+    return F.struct(*(F.floor(position[axis] / side).alias(axis) for axis in AXES))
+
+
+def bounding_box(position: Column) -> list[Column]:
+    """Aggregates for the `low` and `high` corner of the smallest box around the positions."""
+    return [
+        F.struct(*(extreme(position[axis]).alias(axis) for axis in AXES)).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def near_and_far(
+    low: Column, high: Column, other_low: Column, other_high: Column
+) -> tuple[Column, Column]:
+    """Safe bounds on the straight line between any point of one box and any point of another."""
+    gaps = [(low[axis] - other_high[axis], other_low[axis] - high[axis]) for axis in AXES]
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
+    far = _length(F.least(below, above) for below, above in gaps)
+    return near - SLACK_KM, far + SLACK_KM
+
+
+def is_within(
+    place: Column, position: Column, other_place: Column, other_position: Column, radius_km: float
+) -> Column:
+    """Whether two places are that close. The straight line decides all but the closest calls."""
+    chord = _length(position[axis] - other_position[axis] for axis in AXES)
+    reach = chord_km(radius_km)
+    surely, possibly = chord <= reach - SLACK_KM, chord <= reach + SLACK_KM
+    return surely | (possibly & (great_circle_km(place, other_place) <= radius_km))
+
+
+def _length(vector: Iterable[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in vector))

@@ -4,7 +4,7 @@ A *place* is a struct of `longitude` and `latitude`; the inputs here hold each p
 cut into cubic cells. A place is compared one by one only with the places of sparse cells within its
 reach. A crowded cell is cut into smaller boxes, and a box is opened further only if its bounds
 leave the answer open. So a city that holds a third of all places costs a few more levels, while
-sparse data is done after the first.
+sparse data is done after the first. A cell that many places probe is salted.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,17 +13,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.functions.geo import cartesian_km, chord_km, great_circle_km
+from bedledger.functions.geo import (
+    AXES,
+    SLACK_KM,
+    bounding_box,
+    cell_of,
+    chord_km,
+    great_circle_km,
+    is_within,
+    near_and_far,
+    position_of,
+)
 from bedledger.functions.rows import spread, union_all
+from bedledger.operators.joins import salted_join
 from bedledger.sources.scratch import Scratch
 
 # The most places that a cell may hold and still count as sparse.
 SPARSE_CELL = 64
 
-_AXES = ("x", "y", "z")
 _CUTS_PER_AXIS = 4
-# Bounds are widened by this much against rounding, and no cell is cut finer.
-_SLACK_KM = 1e-9
 
 
 class _Reached(NamedTuple):
@@ -38,19 +46,6 @@ class _Reached(NamedTuple):
     boxes: list[DataFrame]
 
 
-def totals_within(
-    places: DataFrame, amounts: Sequence[str], radius_km: float, scratch: Scratch
-) -> DataFrame:
-    """For each `place`, the summed amounts of all places within the radius, its own included."""
-    sums = [F.sum(name).alias(name) for name in amounts]
-    reached = _search(
-        places, places, radius_km, sums, lambda boxes: boxes.where(~F.col("inside")), scratch
-    )
-    found = [reached.pairs, *(boxes.where("inside") for boxes in reached.boxes)]
-    shares = union_all(rows.select(F.col("origin").alias("place"), *amounts) for rows in found)
-    return shares.groupBy("place").agg(*sums)
-
-
 def nearest_within(
     origins: DataFrame, targets: DataFrame, tie_break: str, radius_km: float, scratch: Scratch
 ) -> DataFrame:
@@ -68,8 +63,8 @@ def nearest_within(
 
 def patch_of(place: Column, radius_km: float) -> Column:
     """The name of a region so small that all its places lie within the radius of each other."""
-    cell = _cell(_position(place), _first_side(radius_km) / _CUTS_PER_AXIS)
-    return F.concat_ws(":", *(cell[axis] for axis in _AXES))
+    cell = cell_of(position_of(place), _first_side(radius_km) / _CUTS_PER_AXIS)
+    return F.concat_ws(":", *(cell[axis] for axis in AXES))
 
 
 def linked_patches(places: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
@@ -99,15 +94,16 @@ def _search(
 ) -> _Reached:
     side = _first_side(radius_km)
     probes = _probes(origins, side)
-    targets = targets.withColumn("position", _position(F.col("place")))
+    targets = targets.withColumn("position", position_of(F.col("place")))
     pairs, boxes = [], []
     while True:
-        targets = targets.withColumn("cell", _cell(F.col("position"), side))
+        targets = targets.withColumn("cell", cell_of(F.col("position"), side))
         crowded = scratch.save(targets.groupBy("cell").count().where(F.col("count") > SPARSE_CELL))
-        if side < _SLACK_KM or crowded.isEmpty():
-            pairs.append(probes.join(spread(targets), "cell"))
+        if side < SLACK_KM or crowded.isEmpty():
+            pairs.append(salted_join(probes, targets, "cell", "origin"))
             break
-        pairs.append(probes.join(spread(targets.join(crowded, "cell", "left_anti")), "cell"))
+        sparse = targets.join(crowded, "cell", "left_anti")
+        pairs.append(salted_join(probes, sparse, "cell", "origin"))
         side /= _CUTS_PER_AXIS
         targets = scratch.save(targets.join(crowded, "cell", "left_semi"))
         boxes.append(_boxes_in_reach(probes, targets, side, radius_km, aggregates))
@@ -119,26 +115,23 @@ def _search(
 
 
 def _within(pairs: DataFrame, radius_km: float) -> DataFrame:
-    """The straight line decides nearly all pairs, so that few need the costly exact distance."""
-    chord = _length([F.col("position")[axis] - F.col("centre")[axis] for axis in _AXES])
-    distance, reach = great_circle_km(F.col("origin"), F.col("place")), chord_km(radius_km)
-    surely, possibly = chord <= reach - _SLACK_KM, chord <= reach + _SLACK_KM
-    close = pairs.where(surely | (possibly & (distance <= radius_km)))
-    return close.withColumn("distance_km", distance)
+    origin, place = F.col("origin"), F.col("place")
+    close = pairs.where(is_within(origin, F.col("centre"), place, F.col("position"), radius_km))
+    return close.withColumn("distance_km", great_circle_km(origin, place))
 
 
 def _first_side(radius_km: float) -> float:
-    return 2 * (chord_km(radius_km) + _SLACK_KM)
+    return 2 * (chord_km(radius_km) + SLACK_KM)
 
 
 def _probes(origins: DataFrame, side: float) -> DataFrame:
     """Each origin with the eight cells of the first level that its reach can touch."""
     probes = spread(origins.select(F.col("place").alias("origin")))
-    probes = probes.withColumn("centre", _position(F.col("origin")))
-    for axis in _AXES:
+    probes = probes.withColumn("centre", position_of(F.col("origin")))
+    for axis in AXES:
         lower = F.floor(F.col("centre")[axis] / side - 0.5)
         probes = probes.withColumn(axis, F.explode(F.array(lower, lower + 1)))
-    return probes.select("origin", "centre", F.struct(*_AXES).alias("cell"))
+    return probes.select("origin", "centre", F.struct(*AXES).alias("cell"))
 
 
 def _boxes_in_reach(
@@ -149,28 +142,10 @@ def _boxes_in_reach(
     aggregates: Sequence[Column],
 ) -> DataFrame:
     position, centre = F.col("position"), F.col("centre")
-    boxes = targets.groupBy("cell", _cell(position, side).alias("box")).agg(
-        F.struct(*(F.min(position[axis]).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(position[axis]).alias(axis) for axis in _AXES)).alias("high"),
-        *aggregates,
+    boxes = targets.groupBy("cell", cell_of(position, side).alias("box")).agg(
+        *bounding_box(position), *aggregates
     )
-    low, high = F.col("low"), F.col("high")
-    gaps = [(low[axis] - centre[axis], centre[axis] - high[axis]) for axis in _AXES]
-    near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]) - _SLACK_KM
-    far = _length([F.least(below, above) for below, above in gaps]) + _SLACK_KM
+    near, far = near_and_far(F.col("low"), F.col("high"), centre, centre)
     reach = chord_km(radius_km)
-    bounded = probes.join(boxes, "cell").withColumns({"near": near, "far": far})
+    bounded = salted_join(probes, boxes, "cell", "origin").withColumns({"near": near, "far": far})
     return bounded.where(F.col("near") <= reach).withColumn("inside", F.col("far") <= reach)
-
-
-def _position(place: Column) -> Column:
-    axes = cartesian_km(place["longitude"], place["latitude"])
-    return F.struct(*(value.alias(axis) for axis, value in axes.items()))
-
-
-def _cell(position: Column, side: float) -> Column:
-    return F.struct(*(F.floor(position[axis] / side).alias(axis) for axis in _AXES))
-
-
-def _length(vector: Sequence[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))

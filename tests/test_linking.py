@@ -6,13 +6,15 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from bedledger.analytics import identity
-from bedledger.operators import proximity, similarity
+from bedledger.analytics import geography, identity
+from bedledger.operators import neighbourhoods, proximity, similarity
 from bedledger.operators.components import connected_components
+from bedledger.operators.joins import salted_join
 from bedledger.plans import analysis
 from bedledger.plans.sql import statement
-from bedledger.schemas import ADULT_BEDS, HOSPITALS, ICU_BEDS, ICU_USED, WEEK, Table
+from bedledger.schemas import ADULT_BEDS, BEDS, HOSPITALS, ICU_BEDS, ICU_USED, WEEK, Table
 from bedledger.sources.scratch import Scratch
 from tests.building import TABLES, frame, write_tables
 from tests.comparing import assert_same_rows, run_sql, tuples_of
@@ -114,3 +116,54 @@ def test_distance_searches_are_exact_in_crowded_regions(spark, monkeypatch, crow
     monkeypatch.setattr(proximity, "SPARSE_CELL", 8)
     expected = run_sql(statement(query.__name__), crowded_folder)
     assert_same_rows(query(spark, crowded_folder), expected)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in tuples_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_the_pairs_of_one_name_are_written_by_all_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [{"hospital_pk": str(n), "zip": 1, "hospital_name": "SAME"} for n in range(3000)]
+    counts = rows_per_task(identity.similar_names(frame(spark, HOSPITALS, rows)))
+    assert sum(counts) == 3000 * 2999 // 2
+    assert max(counts) < 2 * sum(counts) / 8
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id, 7)) AS key")
+    table = spark.range(20_000).selectExpr("id AS key", "1 AS found")
+    joined = salted_join(rows, table, "key", "id", "left")
+    assert tuples_of(joined.agg(F.count("*"), F.sum("found"))) == [(30_000, 15_000 + 9_999)]
+    assert max(rows_per_task(joined)) < 2 * 30_000 / 8
+
+
+@pytest.mark.parametrize("latitude", [40.0, 40.01])
+def test_a_hospitals_own_figure_cannot_spoil_its_sum(spark, latitude):
+    sites = {"huge": (40.0, 1e18), "small": (latitude, 20.5)}
+    hospitals = [{"hospital_pk": k, "longitude": 0, "latitude": y} for k, (y, _) in sites.items()]
+    beds = [{"hospital": k, WEEK: date(2022, 7, 1), ADULT_BEDS: n} for k, (_, n) in sites.items()]
+    around = geography.beds_within_radius(
+        frame(spark, HOSPITALS, hospitals), frame(spark, BEDS, beds)
+    )
+    assert dict(tuples_of(around, "hospital_pk", "adult_beds")) == {"huge": 20.5, "small": 1e18}
+
+
+def test_four_times_the_hospitals_in_a_city_take_far_less_than_sixteen_times_the_work(
+    spark, monkeypatch
+):
+    compared, children = [], neighbourhoods._children
+
+    def counting(*arguments, **options):
+        pairs = children(*arguments, **options)
+        compared[-1] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(neighbourhoods, "_children", counting)
+    place = F.struct((0.9 * F.rand(1)).alias("longitude"), (0.9 * F.rand(99)).alias("latitude"))
+    for size in (5000, 20_000):
+        compared.append(0)
+        points = spark.range(size).select("id", place.alias("place"), F.lit(1).alias("beds"))
+        neighbourhoods.totals_of_neighbours(points, "id", ["beds"], 25, Scratch(spark))
+    assert compared[1] < 9 * compared[0]
