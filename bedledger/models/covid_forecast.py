@@ -42,10 +42,11 @@ def forecast_covid_beds(
             covid.alias("previous"),
             weeks_away(covid, 1).alias("actual"),
             training.in_test_weeks(week_ahead, beds, test_weeks).alias("held_out"),
+            training.weekly_growth(covid).alias("growth"),
             *(change.alias(name) for name, change in changes.items()),
         )
     )
-    momentum = scratch.save(training.regional_momentum(history, "change_1"))
+    momentum = scratch.save(training.regional_momentum(history, "growth"))
     # Without its own history a hospital is taken to have moved with its state.
     own = [
         F.coalesce(name, weeks * F.col("state_growth"))
@@ -61,6 +62,7 @@ def forecast_covid_beds(
     past = examples.where(~F.col("held_out") & F.isnotnull("actual") & (F.col("previous") > 0))
     wanted = examples.where("held_out")
     if past.isEmpty():
+        training.warn_of_stand_in("the COVID bed forecast", "it repeats the previous week")
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:
         model = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal").fit(past)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bedledger.analytics.reports import with_hospital
 from bedledger.schemas import COVID_BEDS, ICU_COVID
+from bedledger.sources.scratch import Scratch
 
 # A smaller error than this is rounding noise of a perfect fit.
 _SMALLEST_ERROR = 1e-4
@@ -13,14 +14,20 @@ _SMALLEST_ERROR = 1e-4
 def icu_demand_fit(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Per state, the `slope` and `rmse` of the least-squares line through the origin.
 
-    Both follow from three sums of products, so all states are fitted in one aggregation.
+    The residuals are measured in a second pass. Deriving them from sums of squares would subtract
+    two large numbers and leave rounding noise in place of a small error.
     """
     x, y = F.col(COVID_BEDS), F.col(ICU_COVID)
-    slope = F.try_divide(F.sum(x * y), F.sum(x * x))
-    squared_error = (F.sum(y * y) - slope * F.sum(x * y)) / F.count("*")
-    rmse = F.when(squared_error < _SMALLEST_ERROR**2, 0.0).otherwise(F.sqrt(squared_error))
+    # In a struct, the null state joins like any other.
+    states = hospitals.withColumn("group", F.struct("state"))
+    points = beds.where((x >= 0) & (y >= 0))
+    slope = F.try_divide(F.sum(x * y), F.sum(x * x)).alias("slope")
+    slopes = with_hospital(points, states, "group").groupBy("group").agg(slope)
+    lines = states.join(Scratch(beds.sparkSession).save(slopes), "group")
+    error = F.sqrt(F.avg(F.pow(y - F.col("slope") * x, 2)))
+    rmse = F.when(error < _SMALLEST_ERROR, 0.0).otherwise(error)
     return (
-        with_hospital(beds.where((x >= 0) & (y >= 0)), hospitals, "state")
+        with_hospital(points, lines, "state", "slope")
         .groupBy("state")
-        .agg(F.count("*").alias("records"), slope.alias("slope"), rmse.alias("rmse"))
+        .agg(F.count("*").alias("records"), F.max("slope").alias("slope"), rmse.alias("rmse"))
     )

@@ -50,7 +50,7 @@ def predict_icu_strain(
         weekly.where(level.isNotNull()).withColumns(
             {
                 **own,
-                "growth": training.log_growth(weeks_away(covid, -1), covid),
+                "growth": training.weekly_growth(covid),
                 "strained": weeks_away(is_strained, 1),
                 "held_out": training.in_test_weeks(week_ahead, beds, test_weeks),
             }
@@ -66,6 +66,7 @@ def predict_icu_strain(
     past = examples.where(~F.col("held_out") & F.isnotnull("strained"))
     wanted = examples.where("held_out")
     if past.isEmpty():
+        training.warn_of_stand_in("the strain model", "it repeats the previous week's state")
         predicted = wanted.withColumn("probability", is_strained.cast("double"))
     else:
         model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE).fit(past)

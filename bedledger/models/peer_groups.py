@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.measures import non_negative
-from bedledger.models.training import as_features
+from bedledger.models.training import as_features, warn_of_stand_in
 from bedledger.parallel import run_together
 from bedledger.schemas import ADULT_BEDS, ADULT_USED, ICU_BEDS
 from bedledger.sources.scratch import Scratch
@@ -44,6 +44,7 @@ def peer_groups(beds: DataFrame, groups: int = 5) -> DataFrame:
     """Each hospital's traits and `peer_group`, found by k-means on the standardized traits."""
     traits = Scratch(beds.sparkSession).save(hospital_traits(beds))
     if len(traits.select(*TRAITS).distinct().take(2)) < 2:
+        warn_of_stand_in("the peer grouping", "all hospitals are in group 0")
         return traits.withColumn("peer_group", F.lit(0))
     vectors = traits.withColumn("traits", as_features(TRAITS))
     scaled = StandardScaler(inputCol="traits", outputCol="features").fit(vectors).transform(vectors)

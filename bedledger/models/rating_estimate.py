@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.measures import clamp, non_negative
 from bedledger.functions.rows import union_all
-from bedledger.models.training import as_features
+from bedledger.models.training import as_features, warn_of_stand_in
 from bedledger.operators.repairs import dated_ratings
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.parallel import run_together
@@ -79,6 +79,7 @@ def _estimate_fold(examples: DataFrame, fold: int) -> DataFrame:
     in_fold = F.col("fold") == fold
     others = examples.where(~in_fold & F.isnotnull("rating"))
     if others.isEmpty():
+        warn_of_stand_in(f"fold {fold} of the rating model", "it gives the middle rating")
         middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
         return examples.where(in_fold).withColumn("prediction", middle)
     model = LinearRegression(labelCol="rating", regParam=_RIDGE, solver="normal").fit(others)

@@ -3,20 +3,26 @@
 Each measure is a part of another, as ICU beds in use are of ICU beds. A count is expected to be
 that whole, times the share that is usual in its state and week, times a level of the hospital's
 own. A suppressed count is known to lie below the limit, so its estimate is the median of what
-that expectation allows below the limit. Levels and estimates are refined in turn.
+that expectation allows below the limit. Levels and estimates are refined in turn, and how widely
+counts scatter is fitted for each measure.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.cells import SUPPRESSED
+from bedledger.functions.measures import DAYS_PER_WEEK, clamp
 from bedledger.functions.rows import first_per, pin_columns
 from bedledger.models.training import region
 from bedledger.operators.cleaning import usable_reports
 from bedledger.schemas import (
     ADULT_BEDS,
+    ADULT_USED,
     BED_KEY,
     COVID_BEDS,
+    FEED_MEASURES,
     ICU_BEDS,
     ICU_COVID,
     ICU_USED,
@@ -36,17 +42,21 @@ _WHOLES = dict.fromkeys(MEASURES, ADULT_BEDS) | {
     ICU_USED: ICU_BEDS,
     ICU_COVID: COVID_BEDS,
 }
-# How tightly counts scatter around their expectation: the shape of a log-logistic distribution.
-_SHAPE = 8.0
+# A ward is not built for one bed, so a hidden capacity is taken to lie in the range's upper half.
+_CAPACITIES = (ADULT_BEDS, PEDIATRIC_BEDS, ICU_BEDS)
+# How tightly counts scatter around their expectation is the shape of a log-logistic distribution.
+_LOOSEST_SHAPE, _TIGHTEST_SHAPE = 2.0, 12.0
 # A state's share is drawn towards the nation's as if that held for this many more of its beds.
 _NATIONAL_BEDS = 200.0
 _REFINEMENTS = 2
+# A hospital sends counts of days if this share of its figures looks so; the rest are typing slips.
+_MOSTLY = 0.8
 
 
 def impute_suppressed_counts(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """An `estimate` for each suppressed `measure` in the first sound row of a hospital's week."""
     scratch = Scratch(weekly.sparkSession)
-    weeks = scratch.save(_all_weeks(weekly, hospitals, beds))
+    weeks = _all_weeks(weekly, hospitals, beds, scratch)
     return _estimate(weeks, SUPPRESSION_LIMIT, scratch).where(F.isnotnull("row_id"))
 
 
@@ -58,7 +68,7 @@ def backtest_imputation(
     It is set against counting them as half the limit, and as zero, which is what totals do today.
     """
     scratch = Scratch(weekly.sparkSession)
-    weeks = scratch.save(_all_weeks(weekly, hospitals, beds))
+    weeks = _all_weeks(weekly, hospitals, beds, scratch)
     values = {name: F.col(name) for name in MEASURES}
     hidden = {
         name: F.when((value > 0) & (value < limit), SUPPRESSED).otherwise(value)
@@ -66,26 +76,58 @@ def backtest_imputation(
     }
     truth = F.col("truth")
     published = weeks.unpivot(BED_KEY, list(MEASURES), "measure", "truth")
-    return (
-        _estimate(weeks.withColumns(hidden), limit, scratch)
-        .join(published.where((truth > 0) & (truth < limit)), [*BED_KEY, "measure"])
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("hidden_counts"),
-            F.avg(F.abs(F.col("estimate") - truth)).alias("model_error"),
-            F.avg(F.abs(limit / 2 - truth)).alias("midpoint_error"),
-            F.avg(truth).alias("zero_error"),
-        )
+    estimates = _estimate(weeks.withColumns(hidden), limit, scratch)
+    truths = published.where((truth > 0) & (truth < limit))
+    return _errors(estimates, truths, limit, "hidden_counts")
+
+
+def audit_imputation(estimates: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per measure, the mean absolute error of the estimates against auditors' recounts.
+
+    A recount that is far outside the suppressed range is a slip and is ignored. Several recounts of
+    one figure are averaged.
+    """
+    counted = F.col("counted")
+    stored_names = {raw: name for name, raw in FEED_MEASURES.items()}
+    recounts = (
+        audits.where((counted > 0) & (counted < SUPPRESSION_LIMIT + 1))
+        .replace(stored_names, subset="measure")
+        .groupBy(*BED_KEY, "measure")
+        .agg(F.avg(counted).alias("truth"))
     )
+    return _errors(estimates, recounts, SUPPRESSION_LIMIT, "recounted")
+
 
+def _errors(estimates: DataFrame, truths: DataFrame, limit: float, count_name: str) -> DataFrame:
+    truth = F.col("truth")
+    by_measure = estimates.join(truths, [*BED_KEY, "measure"]).groupBy("measure")
+    return by_measure.agg(
+        F.count("*").alias(count_name),
+        F.avg(F.abs(F.col("estimate") - truth)).alias("model_error"),
+        F.avg(F.abs(limit / 2 - truth)).alias("midpoint_error"),
+        F.avg(truth).alias("zero_error"),
+    )
 
-def _all_weeks(weekly: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
-    """One row per hospital and week with its `region`: the feed's first, else the stored one."""
+
+def _all_weeks(
+    weekly: DataFrame, hospitals: DataFrame, beds: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """One row per hospital and week with its `region`: the feed's first, else the stored one.
+
+    Counts of days in place of adult beds in use are made null, since they tell nothing about beds.
+    """
     sent = usable_reports(weekly, keep_suppressed=True).drop("file_id")
     both = sent.unionByName(beds, allowMissingColumns=True)
     states = hospitals.select(F.col("hospital_pk").alias("hospital"), "state")
     weeks = first_per(both, BED_KEY, F.isnull("row_id"), "row_id").join(states, "hospital", "left")
-    return weeks.select(*BED_KEY, "row_id", region(), *MEASURES)
+    weeks = scratch.save(weeks.select(*BED_KEY, "row_id", region(), *MEASURES))
+    used = F.col(ADULT_USED)
+    like_days = F.when(used > 0, (used <= DAYS_PER_WEEK) & (used == F.rint(used))).cast("int")
+    shares = weeks.groupBy("hospital").agg(F.avg(like_days).alias("like_days"))
+    reporters = scratch.save(shares.where(F.col("like_days") >= _MOSTLY))
+    about_beds = F.isnull("like_days") | (used == SUPPRESSED)
+    marked = weeks.join(reporters, "hospital", "left")
+    return marked.withColumn(ADULT_USED, F.when(about_beds, used)).drop("like_days")
 
 
 def _estimate(weeks: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
@@ -118,15 +160,33 @@ def _estimate(weeks: DataFrame, limit: float, scratch: Scratch) -> DataFrame:
         .where(F.isnotnull("figure.count"))
         .join(scratch.save(_shares(described)), ["measure", "region", WEEK])
     )
-    typical = F.col("figure.whole") * F.col("share")
+    typical = (F.col("figure.whole") * F.col("share")).alias("typical")
+    return _refine(scratch.save(series.select(*BED_KEY, measure, "row_id", value, typical)), limit)
+
+
+def _refine(series: DataFrame, limit: float) -> DataFrame:
+    value, typical, measure = F.col("value"), F.col("typical"), F.col("measure")
+    shapes = (F.when(measure == name, shape) for name, shape in _fit_shapes(series).items())
+    series = series.withColumn("shape", F.coalesce(*shapes, F.lit(_TIGHTEST_SHAPE)))
+    floor = F.when(measure.isin(*_CAPACITIES), limit / 2)
+    hidden = F.greatest(_median_below(F.col("expected"), F.col("shape"), limit), floor)
     one_series, level = Window.partitionBy("hospital", "measure"), F.lit(1.0)
     for _ in range(1 + _REFINEMENTS):
-        estimate = F.when(value > 0, value).otherwise(_median_below(F.col("expected"), limit))
+        estimate = F.when(value > 0, value).otherwise(hidden)
         series = series.withColumn("expected", typical * level).withColumn("estimate", estimate)
         level = F.exp(F.avg(F.log(F.col("estimate") / typical)).over(one_series))
     return series.where(value == SUPPRESSED).select(*BED_KEY, "measure", "row_id", "estimate")
 
 
+def _fit_shapes(series: DataFrame) -> dict[str, float]:
+    """Per measure, the shape that matches a hospital's usual scatter of published counts."""
+    scatter = F.stddev(F.log(F.col("value") / F.col("typical"))).alias("scatter")
+    by_series = series.where(F.col("value") > 0).groupBy("hospital", "measure").agg(scatter)
+    shape = F.try_divide(F.lit(math.pi / math.sqrt(3)), F.avg("scatter"))
+    fitted = by_series.groupBy("measure").agg(clamp(shape, _LOOSEST_SHAPE, _TIGHTEST_SHAPE))
+    return {name: shape for name, shape in fitted.collect() if shape is not None}
+
+
 def _shares(described: DataFrame) -> DataFrame:
     """Per measure, region and week, the counts' share of their wholes where they are not zero."""
     totals = []
@@ -144,5 +204,5 @@ def _shares(described: DataFrame) -> DataFrame:
     return measures.select("measure", "region", WEEK, share.alias("share"))
 
 
-def _median_below(expected: Column, limit: float) -> Column:
-    return expected / F.pow(1 + 2 * F.pow(expected / limit, _SHAPE), 1 / _SHAPE)
+def _median_below(expected: Column, shape: Column, limit: float) -> Column:
+    return expected / F.pow(1 + 2 * F.pow(expected / limit, shape), 1 / shape)

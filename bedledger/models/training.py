@@ -1,13 +1,14 @@
 """What the week-ahead models share: the split in time and the epidemic's regional momentum."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.functions.measures import clamp
-from bedledger.functions.timelines import weeks_away
+from bedledger.functions.measures import DAYS_PER_WEEK, clamp
+from bedledger.functions.timelines import weeks_between
 from bedledger.operators.snapshots import calendar
 from bedledger.schemas import WEEK
 
@@ -18,6 +19,8 @@ MOMENTUM = ("state_growth", "state_growth_before", "national_growth", "national_
 _LARGEST_GROWTH = 0.7
 # A state's growth is drawn towards the nation's as if that were this many more of its hospitals.
 _NATIONAL_WEIGHT = 2
+# Growth is still measured across a gap in the reports of up to so many weeks.
+_LONGEST_GAP = 4
 
 
 def in_test_weeks(week: Column, beds: DataFrame, test_weeks: int) -> Column:
@@ -31,6 +34,20 @@ def log_growth(before: Column, after: Column) -> Column:
     return clamp(F.log1p(after) - F.log1p(before), -_LARGEST_GROWTH, _LARGEST_GROWTH)
 
 
+def weekly_growth(count: Column) -> Column:
+    """A hospital's `log_growth` per week since its nearest earlier known count."""
+    known = F.when(count.isNotNull(), F.struct(WEEK, count.alias("count")))
+    earlier = F.max(known).over(weeks_between(-_LONGEST_GAP, -1))
+    weeks = F.datediff(WEEK, earlier[WEEK]) / DAYS_PER_WEEK
+    growth = (F.log1p(count) - F.log1p(earlier["count"])) / weeks
+    return clamp(growth, -_LARGEST_GROWTH, _LARGEST_GROWTH)
+
+
+def warn_of_stand_in(model: str, stand_in: str) -> None:
+    """Tell that a model had nothing to learn from, so that its output is not a prediction."""
+    logging.getLogger(__package__).warning("%s has no rows to learn from; %s", model, stand_in)
+
+
 def regional_momentum(rows: DataFrame, growth: str) -> DataFrame:
     """Per `region` and week, the `MOMENTUM`: the mean growth in that week and the one before."""
     totals = rows.groupBy("region", WEEK).agg(
@@ -40,9 +57,8 @@ def regional_momentum(rows: DataFrame, growth: str) -> DataFrame:
     national = F.zeroifnull(F.try_divide(F.sum("sum").over(nation), F.sum("count").over(nation)))
     state = (F.col("sum") + _NATIONAL_WEIGHT * national) / (F.col("count") + _NATIONAL_WEIGHT)
     current = {"state_growth": state, "national_growth": national}
-    earlier = {
-        f"{name}_before": F.coalesce(weeks_away(name, -1, "region"), name) for name in current
-    }
+    before = weeks_between(-_LONGEST_GAP, -1, "region")
+    earlier = {f"{name}_before": F.coalesce(F.last(name).over(before), name) for name in current}
     return totals.withColumns(current).withColumns(earlier).select("region", WEEK, *MOMENTUM)
 
 

@@ -12,7 +12,7 @@ from bedledger.models import (
     suppressed_counts,
 )
 from bedledger.plans.trial import trial_store
-from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEK, WEEKLY_FEED
+from bedledger.schemas import BEDS, COUNT_AUDITS, HOSPITALS, RATINGS, WEEK, WEEKLY_FEED
 from bedledger.sources.tables import read_table, read_tables
 
 
@@ -63,3 +63,9 @@ def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How far such estimates are off on published counts that were hidden from the model."""
     tables = read_tables(spark, folder, WEEKLY_FEED, HOSPITALS, BEDS)
     return suppressed_counts.backtest_imputation(*tables)
+
+
+def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the estimates of suppressed counts are from what auditors counted on site."""
+    audits = read_table(spark, folder, COUNT_AUDITS)
+    return suppressed_counts.audit_imputation(impute_suppressed_counts(spark, folder), audits)

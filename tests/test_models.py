@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bedledger.jobs import forecasting
 from bedledger.models import suppressed_counts
 from bedledger.models.covid_forecast import forecast_covid_beds, state_outlook
+from bedledger.models.icu_demand import icu_demand_fit
 from bedledger.models.icu_strain import predict_icu_strain
 from bedledger.models.peer_groups import TRAITS, peer_groups
 from bedledger.models.rating_estimate import estimate_ratings
@@ -19,8 +20,11 @@ from bedledger.plans.trial import trial_store
 from bedledger.schemas import (
     ADULT_BEDS,
     BEDS,
+    COUNT_AUDITS,
     COVID_BEDS,
+    FEED_MEASURES,
     HOSPITALS,
+    ICU_COVID,
     ICU_USED,
     MEASURES,
     RATINGS,
@@ -56,6 +60,45 @@ def test_the_outlook_is_for_the_week_after_the_last(sample):
     assert outlook.forecast.sum() == pytest.approx(outlook.previous.sum(), rel=0.25)
 
 
+def test_the_outlook_keeps_its_momentum_across_a_missing_week(spark, sample_data):
+    hospitals, beds = read_tables(spark, str(sample_data / "sf0.1"), HOSPITALS, BEDS)
+    week, last = F.col(WEEK), date(2022, 2, 18)
+    cut = beds.where((week <= last) & (week != last - timedelta(7)))
+    outlook = table_of(state_outlook(hospitals, cut))
+    known = table_of(beds.where(F.col(COVID_BEDS) >= 0).select("hospital", WEEK, COVID_BEDS))
+    both = known.pivot(index="hospital", columns=WEEK, values=COVID_BEDS)
+    now, then = both[[last, last + timedelta(7)]].dropna().sum()
+    actual = outlook.previous.sum() * then / now
+    assert abs(outlook.forecast.sum() - actual) < 0.7 * abs(outlook.previous.sum() - actual)
+
+
+def test_the_backtest_reports_each_test_weeks_count_and_errors(spark, sample_data, sample):
+    folder = str(sample_data / "sf0.01")
+    beds = pd.read_parquet(f"{folder}/hospital_beds.parquet")
+    known = beds[beds[COVID_BEDS] >= 0].pivot(index="hospital", columns=WEEK, values=COVID_BEDS)
+    forecasts = table_of(forecast_covid_beds(*sample(HOSPITALS, BEDS)))
+    forecasts = forecasts.pivot(index="hospital", columns=WEEK, values="forecast")
+    expected = []
+    for week in sorted(set(beds[WEEK]))[-8:]:
+        if (before := week - timedelta(7)) in known:
+            misses = (known[week] - known[before]).abs()
+            model_error = (known[week] - forecasts[week]).abs().mean()
+            expected.append((week, int(misses.count()), float(model_error), float(misses.mean())))
+    assert len(expected) == 7
+    assert_same_rows(modelling.forecast_backtest(spark, folder), expected)
+
+
+def test_an_exact_line_through_large_counts_has_no_error(spark):
+    hospitals = [{"hospital_pk": str(n), "state": str(n) if n else None} for n in range(10)]
+    beds = [
+        {"hospital": str(n), COVID_BEDS: x, ICU_COVID: x * (n + 1) / 7}
+        for n in range(10)
+        for x in np.random.default_rng(n).uniform(0, 20_000, 300)
+    ]
+    fits = icu_demand_fit(frame(spark, HOSPITALS, hospitals), frame(spark, BEDS, beds))
+    assert_same_rows(fits, [(row["state"], 300, (n + 1) / 7, 0.0) for n, row in enumerate(hospitals)])
+
+
 def test_strain_probabilities_rank_well_and_beat_last_weeks_state(sample):
     rows = table_of(predict_icu_strain(*sample(HOSPITALS, BEDS)).dropna())
     strained, calm = (rows.probability[rows.strained == flag].values for flag in (True, False))
@@ -108,6 +151,24 @@ def test_imputation_beats_the_midpoint_on_hidden_counts(sample):
     assert covid.hidden_counts > 1000
     assert covid.model_error < 0.7 * covid.midpoint_error
     assert (errors.model_error < errors.zero_error).all()
+    assert (errors.model_error <= errors.midpoint_error + 1e-9).all()
+
+
+def test_estimates_are_nearer_to_the_auditors_recounts_than_the_midpoint(spark, sample_data):
+    errors = table_of(modelling.imputation_audit(spark, str(sample_data / "sf0.01")))
+    often = errors[errors.recounted > 50]
+    assert len(often) == 3
+    assert (often.model_error < 0.8 * often.midpoint_error).all()
+
+
+def test_recounts_are_averaged_without_their_slips(spark):
+    figure = {"hospital": "a", WEEK: date(2022, 7, 1), "measure": FEED_MEASURES[ICU_COVID]}
+    audits = frame(spark, COUNT_AUDITS, [figure | {"counted": n} for n in (3, 4, 35, 0, -1, None)])
+    estimates = frame(spark, COUNT_AUDITS, [figure | {"measure": ICU_COVID, "counted": 2.5}])
+    errors = suppressed_counts.audit_imputation(
+        estimates.withColumnRenamed("counted", "estimate"), audits
+    )
+    assert tuples_of(errors) == [(ICU_COVID, 1, 1.0, 1.5, 3.5)]
 
 
 def test_each_suppressed_count_gets_one_estimate_that_follows_size(spark):
@@ -169,3 +230,17 @@ def test_outputs_stay_in_range_on_poor_data(spark, request, tables, query, outpu
     values = table_of(query(spark, request.getfixturevalue(tables)))[output]
     assert len(values) > 0
     assert values.between(lowest, highest).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.forecast_covid_beds,
+        modelling.predict_icu_strain,
+        modelling.estimate_hospital_rating,
+        modelling.cluster_hospitals,
+    ],
+)
+def test_a_model_with_nothing_to_learn_from_says_so(spark, lonely_folder, caplog, query):
+    query(spark, lonely_folder)
+    assert "has no rows to learn from" in caplog.text
