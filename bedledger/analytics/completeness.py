@@ -130,23 +130,29 @@ def capacity_outliers(beds: DataFrame, factor: float = 4, min_weeks: int = 5) ->
 
 
 def day_count_reporters(beds: DataFrame, min_weeks: int = 5) -> DataFrame:
-    """Hospitals that give a count of days, 0 to 7, where the reports expect adult beds in use.
+    """All hospitals whose adult beds in use are only ever whole numbers from 0 to 7.
 
-    Their beds count as almost empty in every utilization figure. They are told from truly small
-    hospitals by never going beyond a whole number of days while having over twice as many beds.
+    Most of them give a count of days, and so look almost empty in every utilization figure. The
+    `finding` tells how sure that is: `likely`, or `small_hospital` if so few beds in use are
+    plausible for its size or its size is unknown, or `few_weeks` with under `min_weeks` figures.
     """
-    used = F.col(ADULT_USED)
+    used, mean_beds = F.col(ADULT_USED), F.col("mean_beds")
     is_day_count = (used <= DAYS_PER_WEEK) & (used == F.rint(used))
+    finding = (
+        F.when(F.col("weeks") < min_weeks, "few_weeks")
+        .when(mean_beds > 2 * DAYS_PER_WEEK, "likely")
+        .otherwise("small_hospital")
+    )
     return (
-        beds.where((used >= 0) & (F.col(ADULT_BEDS) > 0))
+        beds.where(used >= 0)
         .groupBy("hospital")
         .agg(
             F.count("*").alias("weeks"),
-            F.avg(ADULT_BEDS).alias("mean_beds"),
+            F.avg(F.when(F.col(ADULT_BEDS) > 0, F.col(ADULT_BEDS))).alias("mean_beds"),
             F.avg(used).alias("mean_reported"),
             F.bool_and(is_day_count).alias("only_days"),
         )
-        .where(F.col("only_days") & (F.col("weeks") >= min_weeks))
-        .where(F.col("mean_beds") > 2 * DAYS_PER_WEEK)
+        .where("only_days")
         .drop("only_days")
+        .withColumn("finding", finding)
     )

@@ -141,7 +141,7 @@ def state_disagreements(hospitals: DataFrame, weekly: DataFrame) -> DataFrame:
     """Stored hospitals whose state is missing or is not the one that their weekly rows give most.
 
     Only the quality feed sets a state, so a hospital without a profile is missing from every state
-    report although its weekly rows say where it is.
+    report although its weekly rows may say where it is. If they don't, `feed_state` is null.
     """
     given = weekly.select(
         _weekly_key().alias("hospital_pk"), cells.weekly_text("state").alias("feed_state")
@@ -150,8 +150,9 @@ def state_disagreements(hospitals: DataFrame, weekly: DataFrame) -> DataFrame:
     winners = first_per(votes, ["hospital_pk"], -F.col("feed_rows"), "feed_state")
     stored = hospitals.select("hospital_pk", F.col("state").alias("stored_state"))
     kind = F.when(F.isnull("stored_state"), "missing").otherwise("different")
-    compared = stored.join(winners, "hospital_pk").withColumn("kind", kind)
-    return compared.where(~F.equal_null("stored_state", "feed_state"))
+    compared = stored.join(winners, "hospital_pk", "left").withColumn("kind", kind)
+    listed = F.isnull("stored_state") | (F.col("stored_state") != F.col("feed_state"))
+    return compared.where(listed).fillna(0, "feed_rows")
 
 
 def _weekly_key() -> Column:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -37,11 +38,12 @@ from bedledger.sources.tables import read_table, read_tables
 from bedledger.streaming import covid_changes, fault_monitor, ratings, weekly_load, weekly_totals
 from bedledger.streaming.landing import LandingZone
 
-_ROWS_SHOWN = 100
+_ROWS_PER_PAGE = 100
 _FEEDS = {feed.name: feed for feed in (WEEKLY, QUALITY)}
 _TASKS = {
     "dedupe-ratings": maintenance.dedupe_ratings,
     "repair-hospitals": maintenance.repair_hospitals,
+    "infer-states": maintenance.infer_states,
     "merge-split-keys": maintenance.merge_split_keys,
     "refresh-summary": maintenance.refresh_weekly_summary,
     "refresh-forecasts": forecasting.refresh_forecasts,
@@ -93,9 +95,15 @@ def check_store(spark: SparkSession, store: str) -> None:
     creation.check_constraints(*read_tables(spark, store, *STORED_TABLES))
 
 
-def check_csv(spark: SparkSession, feed: str, folder: str) -> None:
+def check_csv(spark: SparkSession, feed: str, folder: str, output: str | None = None) -> None:
     """Check the headers and record widths of CSV files before loading them."""
-    _show(intake.check_folder(spark, _FEEDS[feed], folder).orderBy("file_name"))
+    _show(intake.check_folder(spark, _FEEDS[feed], folder).orderBy("file_name"), output)
+
+
+def quarantine_inbox(spark: SparkSession, inbox: str, rejects: str) -> None:
+    """Write the reject files for an inbox without loading it, and count each file's rejects."""
+    records = intake.quarantine_inbox(spark, inbox, rejects).where("position = 1")
+    _show(records.groupBy("file_name").count().orderBy("file_name"))
 
 
 def scan_csv(spark: SparkSession, feed: str, folder: str, store: str) -> None:
@@ -118,6 +126,14 @@ def reload_rejects(spark: SparkSession, csv: str, store: str, rejects: str) -> N
     _show(csv_loads.reload_rejects(Store(spark, store), csv, rejects).groupBy("outcome").count())
 
 
+def reload_quality_rejects(
+    spark: SparkSession, day: str, csv: str, store: str, rejects: str
+) -> None:
+    """Load an edited quality reject file as of a day and count what became of its rows."""
+    outcomes = csv_loads.reload_quality_rejects(Store(spark, store), day, csv, rejects)
+    _show(outcomes.groupBy("outcome", "profile").count())
+
+
 def load_inbox(spark: SparkSession, inbox: str, store: str) -> None:
     """Load all new CSV files of both feeds in name order."""
     _show(csv_loads.load_inbox(Store(spark, store), inbox).orderBy("file_id"))
@@ -145,6 +161,12 @@ def merge_revisions(spark: SparkSession, zone: str, store: str) -> None:
     _show(merged.groupBy("action").count())
 
 
+def record_vintages(spark: SparkSession, zone: str, store: str) -> None:
+    """Write each version of the weekly totals that the landing zone's files produce."""
+    weekly = read_table(spark, zone, WEEKLY_FEED)
+    print("versions:", maintenance.record_vintages(_existing(spark, store), weekly).count())
+
+
 def maintain(spark: SparkSession, task: str, store: str) -> None:
     """Run one maintenance job on the store."""
     _TASKS[task](_existing(spark, store))
@@ -166,9 +188,11 @@ def report_pack(spark: SparkSession, store: str, output: str) -> None:
     print(*publishing.publish_report_pack(Store(spark, store), output), sep="\n")
 
 
-def state_series(spark: SparkSession, store: str, states: Sequence[str]) -> None:
+def state_series(
+    spark: SparkSession, store: str, states: Sequence[str], output: str | None = None
+) -> None:
     """Show the dashboard's utilization series of some states."""
-    _show(selected_state_series(spark, store, states))
+    _show(selected_state_series(spark, store, states), output)
 
 
 def stream(
@@ -186,12 +210,8 @@ def stream(
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
-    """Run a named query; show its first rows, or write all of them to a new Parquet folder."""
-    result = named_queries()[name](spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    """Run a named query; show its rows, or write them to a new Parquet folder."""
+    _show(named_queries()[name](spark, tables), output)
 
 
 def queries() -> None:
@@ -201,9 +221,9 @@ def queries() -> None:
 
 
 _COMMANDS = (
-    *(create_store, check_store, check_csv, scan_csv),
-    *(load_weekly, load_quality, reload_rejects, load_inbox, receive, replay),
-    *(merge_revisions, maintain, unused_folders),
+    *(create_store, check_store, check_csv, quarantine_inbox, scan_csv),
+    *(load_weekly, load_quality, reload_rejects, reload_quality_rejects, load_inbox),
+    *(receive, replay, merge_revisions, record_vintages, maintain, unused_folders),
     *(dashboard, report_pack, state_series, stream, query, queries),
 )
 
@@ -247,5 +267,16 @@ def _existing(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to a new Parquet folder, or print all, fetching one partition at a time."""
+    if output:
+        rows.write.parquet(output)
+        return
+    texts = rows.select(*(rows[position].cast("string") for position in range(len(rows.columns))))
+    remaining = texts.fillna("NULL").toLocalIterator()
+    page = [rows.columns, *itertools.islice(remaining, _ROWS_PER_PAGE)]
+    while page:
+        widths = [max(map(len, column)) for column in zip(rows.columns, *page, strict=True)]
+        for line in page:
+            print("", *map(str.ljust, line, widths), "", sep="|")
+        page = list(itertools.islice(remaining, _ROWS_PER_PAGE))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.analytics import vintages
 from bedledger.functions.measures import pooled_use
-from bedledger.operators import repairs
+from bedledger.functions.timelines import is_one_of
+from bedledger.operators import repairs, zip_states
 from bedledger.operators.cleaning import weeks_in
-from bedledger.operators.snapshots import on_dates_of
+from bedledger.operators.snapshots import dates_as_text, on_dates_of
 from bedledger.schemas import (
     BEDS,
     COVID_BEDS,
@@ -35,9 +37,9 @@ def merge_revised_weeks(store: Store, weekly: DataFrame) -> DataFrame:
 
     Only the weeks that the feed mentions are read and written again.
     """
-    weeks = [row[WEEK] for row in weeks_in(weekly).dropna().distinct().collect()]
+    weeks = dates_as_text(weeks_in(weekly))
     with store.update() as update:
-        beds, mentioned = update.read(BEDS), F.col(WEEK).isin(weeks)
+        beds, mentioned = update.read(BEDS), is_one_of(F.col(WEEK), weeks)
         reports = repairs.republished_weeks(weekly, update.read(HOSPITALS))
         merged = repairs.apply_revisions(beds.where(mentioned), reports)
         others = beds.where(~mentioned).withColumn("action", F.lit(repairs.KEPT))
@@ -56,6 +58,19 @@ def repair_hospitals(store: Store) -> DataFrame:
         return update.replace(HOSPITALS, repairs.repair_hospitals(update.read(HOSPITALS)))
 
 
+def infer_states(store: Store) -> DataFrame:
+    """Fill in missing states from ZIP codes; return the new table with each state's `origin`."""
+    with store.update() as update:
+        return update.replace(HOSPITALS, zip_states.infer_states(update.read(HOSPITALS)))
+
+
+def record_vintages(store: Store, weekly: DataFrame) -> DataFrame:
+    """Write and return every version of the weekly totals that the raw weekly files produce."""
+    with Scratch(store.spark) as scratch, store.update() as update:
+        stored = update.read(HOSPITALS), update.read(BEDS)
+        return update.replace(vintages.VINTAGES, vintages.weekly_vintages(weekly, *stored, scratch))
+
+
 def merge_split_keys(store: Store) -> DataFrame:
     """Reunite the bed rows of keys that lost leading zeros; return the re-keyed bed table.
 
@@ -71,6 +86,7 @@ def refresh_weekly_summary(store: Store) -> DataFrame:
 
     The store knows which bed rows were written since the last refresh, and only their weeks are
     summed again. On the first refresh, or after the bed table was rewritten, that is all of them.
+    A week that neither gained nor lost rows is `unchanged`, even if its figures were revised.
     """
     with store.update() as update:
         beds, before = update.read(BEDS), update.read(WEEKLY_SUMMARY)
@@ -85,25 +101,33 @@ def refresh_weekly_summary(store: Store) -> DataFrame:
 
 
 def compact(store: Store) -> None:
-    """Rewrite each table that many loads have appended to as one folder with few files."""
+    """Rewrite each table that many loads have appended to as one folder with few files.
+
+    A weekly summary that was up to date stays so, and the next refresh sums nothing again.
+    """
     records = (LEDGER, WEEKLY_QUARANTINE, QUALITY_QUARANTINE, MALFORMED_RECORDS)
     with store.update() as update:
+        summarized = update.changed_in(WEEKLY_SUMMARY)
+        was_current = update.has(WEEKLY_SUMMARY) and summarized >= update.changed_in(BEDS)
         for table in (*STORED_TABLES, *records):
             if len(update.segments.get(table.name, [])) > 1:
-                update.replace(table, update.read(table))
+                update.compact(table)
+        if was_current and summarized < update.changed_in(BEDS):
+            update.compact(WEEKLY_SUMMARY)
 
 
 def _overlay_summary(before: DataFrame, fresh: DataFrame) -> DataFrame:
     figures = F.struct("records", "all_used", "used_covid")
     old, new = F.col("old"), F.coalesce("fresh", "old")
-    status = F.when(old.isNull(), "new").when(F.isnull("fresh"), "unchanged").otherwise("changed")
+    added = new["records"] - F.zeroifnull(old["records"])
+    status = F.when(old.isNull(), "new").when(added == 0, "unchanged").otherwise("changed")
     paired = before.select(WEEK, figures.alias("old")).join(
         fresh.select(WEEK, figures.alias("fresh")), WEEK, "full"
     )
     return paired.select(
         WEEK,
         new["records"].alias("records"),
-        (new["records"] - F.zeroifnull(old["records"])).alias("records_added"),
+        added.alias("records_added"),
         new["all_used"].alias("all_used"),
         new["used_covid"].alias("used_covid"),
         status.alias("status"),

@@ -115,6 +115,17 @@ def repair_stored_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.repair_hospitals(trial_store(spark, folder))
 
 
+def infer_states_from_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's state, taken from hospitals with nearby ZIP codes where it has none."""
+    hospitals = maintenance.infer_states(trial_store(spark, folder))
+    return hospitals.select("hospital_pk", "state", "origin", "digits", "voters", "share")
+
+
+def weekly_total_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the weekly totals, as known after each delivered file."""
+    return maintenance.record_vintages(trial_store(spark, folder), _weekly(spark, folder))
+
+
 def merge_split_hospital_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The bed table with the rows of keys that lost leading zeros under their true keys."""
     return maintenance.merge_split_keys(trial_store(spark, folder))

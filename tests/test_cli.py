@@ -72,3 +72,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
+
+
+def test_long_results_are_printed_and_written_whole(spark, sample_data, tmp_path, capsys):
+    command = ("state-series", sample_data / "sf0.01", "QA", "QD", "QE")
+    run(*command, "--output", tmp_path / "series")
+    run(*command)
+    printed = len(capsys.readouterr().out.splitlines()) - 1
+    assert printed == spark.read.parquet(str(tmp_path / "series")).count() > 100

@@ -5,8 +5,9 @@ from bedledger.operators.cleaning import as_one_file
 from bedledger.operators.snapshots import latest_snapshot
 from bedledger.plans import reporting
 from bedledger.plans.trial import trial_store
-from bedledger.schemas import BEDS, HOSPITALS, RATINGS, WEEKLY_FEED
+from bedledger.schemas import ADULT_BEDS, BEDS, HOSPITALS, RATINGS, WEEK, WEEKLY_FEED
 from bedledger.sources.tables import read_table
+from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 
@@ -72,3 +73,28 @@ def test_the_weekly_summary_drops_weeks_that_a_rewrite_removed(spark, awkward_fo
     with store.update() as update:
         update.replace(BEDS, latest_snapshot(update.read(BEDS)))
     assert maintenance.refresh_weekly_summary(store).count() == 1
+
+
+def test_weeks_from_before_the_modern_calendar_merge_like_any_other(spark, store):
+    with store.update() as update:
+        update.append(HOSPITALS, frame(spark, HOSPITALS, [{"hospital_pk": "a"}]))
+    sent = [
+        {"row_id": n, "file_id": 1, "hospital_pk": "a", WEEK: week, ADULT_BEDS: "5"}
+        for n, week in enumerate(["9/23/0022", "10/10/1582"])
+    ]
+    for action in ("inserted", "kept"):
+        merged = maintenance.merge_revised_weeks(store, frame(spark, WEEKLY_FEED, sent))
+        assert tuples_of(merged, "action") == [(action,)] * 2
+    stored = store.read(BEDS).selectExpr(f"string({WEEK})")
+    assert sorted(tuples_of(stored)) == [("0022-09-23",), ("1582-10-10",)]
+
+
+def test_compaction_leaves_the_weekly_summary_up_to_date(spark, awkward_folder):
+    store = trial_store(spark, awkward_folder)
+    weekly = read_table(spark, awkward_folder, WEEKLY_FEED)
+    partial_loads.append_weeks_of_stored(store, as_one_file(weekly))
+    maintenance.refresh_weekly_summary(store)
+    maintenance.compact(store)
+    compacted = store.snapshot()
+    assert compacted.changed_in(maintenance.WEEKLY_SUMMARY) == compacted.changed_in(BEDS)
+    assert values_of(maintenance.refresh_weekly_summary(store), "status") == {"unchanged"}
