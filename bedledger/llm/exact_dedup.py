@@ -63,8 +63,8 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
         .where(F.col(keep_id).isNull() | (F.col(keep_id) == F.col("doc_id")))
     )
     plain = [
-        docs[position]
-        for position, field in enumerate(docs.schema)
+        F.col(f"`{field.name.replace('`', '``')}`")
+        for field in docs.schema
         if isinstance(field.dataType, StringType | NumericType)
     ]
     order = Window.partitionBy(digest).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*plain))

@@ -40,7 +40,7 @@ def test_the_number_of_counters_changes_nothing(spark, counters):
 
 def test_every_heavy_hitter_is_found_with_its_exact_winner(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
-    digests = documents(spark, SKEWED).select("doc_id", F.col("text").cast("binary").alias("digest"))
+    digests = documents(spark, SKEWED).withColumn("digest", F.col("text").cast("binary"))
     assert tuples_of(frequent_digests(digests, counters=3)) == [(b"hot", 3, 300)]
 
 
