@@ -74,9 +74,10 @@ def fit_rule_ensemble(
     rules = list(dict.fromkeys(_boosted_paths(statistics, labels, trees, depth, seed)))
     if not rules:
         return RuleEnsemble(_log_odds(labels), {})
-    # Of rules that split the rows alike, the lasso would keep all; the shortest stands for them.
+    clearances = {rule: _clearance(rule, statistics) for rule in rules}
+    # Of rules that split the rows alike, the lasso would keep all; the clearest stands for them.
     by_rows: dict[bytes, Rule] = {}
-    for rule in sorted(rules, key=len):
+    for rule in sorted(rules, key=lambda rule: (-clearances[rule], len(rule))):
         rows = holds(rule, statistics)
         by_rows.setdefault(np.packbits(rows ^ rows[0]).tobytes(), rule)
     rules = list(by_rows.values())
@@ -84,11 +85,22 @@ def fit_rule_ensemble(
     patterns, pattern_of, counts = np.unique(
         packed, axis=0, return_inverse=True, return_counts=True
     )
-    features = np.unpackbits(patterns, axis=1, count=len(rules))
+    # A larger scale is a smaller penalty, so the lasso prefers thresholds that lie in wide gaps.
+    scales = np.array([1 + 4 * clearances[rule] for rule in rules])
+    features = np.unpackbits(patterns, axis=1, count=len(rules)) * scales
     targets = np.bincount(pattern_of.ravel(), labels) / counts
     intercept, weights = fit_logistic(features, targets, counts, lasso=lasso)
-    chosen = {rule: weight for rule, weight in zip(rules, weights.tolist(), strict=True) if weight}
-    return RuleEnsemble(intercept, chosen)
+    weighted = zip(rules, (weights * scales).tolist(), strict=True)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weighted if weight})
+
+
+def _clearance(rule: Rule, statistics: Table) -> float:
+    """How far the nearest row is from changing sides, in standard deviations and at most 1."""
+    leads = (
+        (statistics[name] - threshold) * (1 if above else -1) / statistics[name].std()
+        for name, above, threshold in rule
+    )
+    return min(float(np.abs(functools.reduce(np.minimum, leads)).min()), 1.0)
 
 
 def _boosted_paths(

@@ -22,7 +22,7 @@ def labels_of(spark, rows):
 def test_held_out_documents_of_the_sample_corpus(spark, corpus_folder):
     labels = queries.read(spark, corpus_folder, "labels")
     scores = queries.quality_scores(spark, corpus_folder).where("held_out").join(labels, "doc_id")
-    right = [predicted == quality for predicted, quality in tuples_of(scores, "predicted", "quality")]
+    right = [row.predicted == row.quality for row in scores.collect()]
     assert sum(right) >= 0.97 * len(right) > 80
 
 
