@@ -122,7 +122,7 @@ def _plan(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
 
 
 def _apportion_to_sources(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
-    """A row for each source with its target and its numbers of blocks and shards; a block's size."""
+    """Each source with its target and its numbers of blocks and shards; and a block's size."""
     totals = units.groupBy("source").agg(F.sum("words").alias("words"), F.count("*").alias("units"))
     found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:

@@ -84,8 +84,8 @@ def redact(text: Column, spans: Column) -> Column:
 
     def advance(done: Column, span: Column) -> Column:
         between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        piece = F.when(span["start"] >= done["end"], F.format_string("%s[%s]", between, span["kind"]))
-        joined = F.concat_ws("", done["text"], piece)
+        piece = F.format_string("%s[%s]", between, span["kind"])
+        joined = F.concat_ws("", done["text"], F.when(span["start"] >= done["end"], piece))
         return F.struct(joined.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))

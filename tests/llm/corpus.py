@@ -23,7 +23,8 @@ def prose(seed: int, n_words: int = 120) -> str:
     dice = random.Random(seed)
     syllables = "ta ne ri so lu ka mi do ve pu sha ing".split()
     words = ["".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(n_words)]
-    return "".join(word + dice.choices([" ", ", ", ". ", ".\n"], [16, 1, 2, 1])[0] for word in words)
+    endings = [" ", ", ", ". ", ".\n"]
+    return "".join(word + dice.choices(endings, [16, 1, 2, 1])[0] for word in words)
 
 
 def junk(seed: int) -> str:

@@ -95,7 +95,7 @@ def test_searching_long_runs_ends(unit):
 
 
 def test_the_classifier_adds_what_the_patterns_miss_and_nothing_else(spark):
-    texts = [f"😀 {prose(n, 20)} {frame.format(value)}" for n, (frame, value, _) in enumerate(HIDDEN)]
+    texts = [f"😀 {prose(n, 20)} {form.format(value)}" for n, (form, value, _) in enumerate(HIDDEN)]
     texts += [f"{prose(n, 20)} {HARMLESS[n % len(HARMLESS)]}" for n in range(300)]
     found = [
         (texts[doc_id][span.start : span.end], span.kind)
