@@ -94,7 +94,8 @@ def _adjacent(boxes: DataFrame, side: float) -> DataFrame:
 
 def _children(pairs: DataFrame, members: DataFrame, of: str = "parent") -> DataFrame:
     """For each pair of boxes, every `origin` in the first with every `target` in the second."""
-    origins, targets = _packed(members, of, "box", "origin"), _packed(members, of, "other", "target")
+    origins = _packed(members, of, "box", "origin")
+    targets = _packed(members, of, "other", "target")
     return spread(pairs).join(origins, "box").join(targets, "other")
 
 

@@ -19,7 +19,7 @@ _OPEN_FROM_INSIDE = rf'\A{_QUOTED}(?:\z|"{_REST_OF_FIELD}{_OPENS_A_FIELD})'
 
 
 class QuoteEffects(NamedTuple):
-    """For each piece, whether it ends inside quotes if it starts outside, and if it starts inside."""
+    """Whether each piece ends inside quotes if it starts outside them, and if it starts inside."""
 
     from_outside: np.ndarray
     from_inside: np.ndarray

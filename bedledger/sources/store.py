@@ -127,7 +127,9 @@ class Update(Snapshot):
         """Add rows to the table."""
         return self._write(table, rows, kept=self.segments.get(table.name, []))
 
-    def replace_dates(self, table: Table, dates: Iterable[date | str], rows: DataFrame) -> DataFrame:
+    def replace_dates(
+        self, table: Table, dates: Iterable[date | str], rows: DataFrame
+    ) -> DataFrame:
         """Make these the table's rows on the given dates; other dates are not rewritten."""
         names = set(map(str, dates))
         kept = [

@@ -39,7 +39,7 @@ class LandingZone:
     def stream(self, table: Table) -> DataFrame:
         """The rows as they land, with the table's declared schema.
 
-        A backlog comes in several micro-batches, oldest first, so that a failure keeps the progress.
+        A backlog comes in several micro-batches, oldest first, so a failure keeps its progress.
         """
         reader = self.spark.readStream.schema(table.ddl)
         reader = reader.option("maxBytesPerTrigger", self._bytes_per_batch)
@@ -51,7 +51,7 @@ class LandingZone:
         return self.stream(table).select(folder.alias("folder"))
 
     def whole_arrivals(self, table: Table, batch: DataFrame) -> DataFrame:
-        """All rows of the arrivals that a batch touches, since its size may have cut through one."""
+        """All rows of the arrivals that a batch touches, since its limit may cut through one."""
         folders = [escape_globs(unquote(row.folder)) for row in batch.distinct().collect()]
         return self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
 

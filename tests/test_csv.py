@@ -151,7 +151,7 @@ def test_the_lines_between_two_stray_quotes_are_never_put_together(spark, settin
     scanned = scan(spark, tmp_path, {"f": f'A,B\n1,"2\n{swallowed}5,6"\n7,8\n'})
     assert tuples_of(scanned.rows) == [("f", 2, "7", "8")]
     assert tuples_of(scanned.malformed.groupBy("reason").count()) == [("stray_quote", 10_002)]
-    assert tuples_of(scanned.files, "lines_read", "quote_fault") == [(10_004, "line 2: stray_quote")]
+    assert tuples_of(scanned.files) == [("f", "", True, 10_004, "line 2: stray_quote")]
 
 
 def test_a_file_that_ends_inside_quotes_is_refused_until_it_is_mended(store, tmp_path):

@@ -96,7 +96,8 @@ def test_an_exact_line_through_large_counts_has_no_error(spark):
         for x in np.random.default_rng(n).uniform(0, 20_000, 300)
     ]
     fits = icu_demand_fit(frame(spark, HOSPITALS, hospitals), frame(spark, BEDS, beds))
-    assert_same_rows(fits, [(row["state"], 300, (n + 1) / 7, 0.0) for n, row in enumerate(hospitals)])
+    expected = [(row["state"], 300, (n + 1) / 7, 0.0) for n, row in enumerate(hospitals)]
+    assert_same_rows(fits, expected)
 
 
 def test_strain_probabilities_rank_well_and_beat_last_weeks_state(sample):

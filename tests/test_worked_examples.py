@@ -163,7 +163,8 @@ def test_repeats_compare_as_numbers_however_they_are_written(run):
 
 
 def test_a_negative_figure_breaks_only_its_own_rule(run):
-    beds = series("a", ADULT_USED, {0: 5}, **{ADULT_BEDS: -2, ICU_BEDS: 3, ICU_USED: 3, ICU_COVID: 4})
+    figures = {ADULT_BEDS: -2, ICU_BEDS: 3, ICU_USED: 3, ICU_COVID: 4}
+    beds = series("a", ADULT_USED, {0: 5}, **figures)
     expected = [("a", W[0], "negative", -2.0, 0.0), ("a", W[0], "icu_covid_over_used", 4.0, 3.0)]
     assert_same_rows(run("implausible_bed_rows", hospital_beds=beds), expected)
 
