@@ -20,7 +20,14 @@ from bedledger.errors import SetupError
 from bedledger.llm.bpe_automata import StreamDecoder, Transducer
 from bedledger.llm.columns import text_of
 from bedledger.llm.words import ranges, text_bytes
-from bedledger.llm.workers import BATCH_BYTES, list_array, offsets_of, prepare_workers, text_udf
+from bedledger.llm.workers import (
+    BATCH_BYTES,
+    list_array,
+    offsets_of,
+    prepare_workers,
+    struct_array,
+    text_udf,
+)
 from bedledger.sources.filesystem import FileSystem
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -88,18 +95,40 @@ def decode(
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def to_text(sequences: pa.Array) -> pa.Array:
-        tokens = _token_table(shared.value)
-        flat = sequences.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 1)
-        decoder, texts = StreamDecoder(tokens), []
-        for start, stop in pairwise(offsets_of(sequences.value_lengths().fill_null(0).to_numpy())):
-            cuts = [*range(start, stop, _IDS_PER_FEED), stop]
-            parts = [decoder.feed(flat[low:high]) for low, high in pairwise(cuts)]
-            texts.append("".join(parts) + decoder.finish())
-        return pa.array(texts, pa.string())
+        return _decode(shared.value, sequences)
 
     return rows.withColumn(output, F.arrow_udf(to_text, "string")(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Report `doc_id`, `token_ids`, `packed_ids` and `decoded` for every row.
+
+    This is `encode` and then `decode` in one Python worker in place of two. `packed_ids` holds the
+    ids as little-endian unsigned 32-bit integers. A null text comes back as an empty one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(shared.value).encode(texts)
+        packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids])
+        return struct_array(token_ids=ids, packed_ids=packed, decoded=_decode(shared.value, ids))
+
+    columns = "token_ids array<int>, packed_ids binary, decoded string"
+    trip = text_udf(docs.sparkSession, there_and_back, columns, slice_bytes=BATCH_BYTES)
+    return docs.select("doc_id", trip(text_of()).alias("trip")).select("doc_id", "trip.*")
+
+
+def _decode(vocabulary: Vocabulary, sequences: pa.Array) -> pa.Array:
+    tokens = _token_table(vocabulary)
+    flat = sequences.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 1)
+    decoder, texts = StreamDecoder(tokens), []
+    for start, stop in pairwise(offsets_of(sequences.value_lengths().fill_null(0).to_numpy())):
+        cuts = [*range(start, stop, _IDS_PER_FEED), stop]
+        parts = [decoder.feed(flat[low:high]) for low, high in pairwise(cuts)]
+        texts.append("".join(parts) + decoder.finish())
+    return pa.array(texts, pa.string())
+
+
 class _Encoder:
     """Cuts texts into chunks of about a word, and runs the transducer on those it doesn't know."""
 

@@ -4,11 +4,9 @@ The folder holds `documents.parquet`, `labels.parquet` and `pages.parquet`. Quer
 out a fold of the documents, chosen by their ids, and mark it so that the model can be assessed.
 """
 
-import hashlib
 from collections.abc import Sequence
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +95,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `token_ids` of every row."""
-    vocabulary = bpe.Vocabulary.load(docs.sparkSession)
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(docs, bpe.Vocabulary.load(docs.sparkSession)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
@@ -148,8 +144,3 @@ def _spelled_out(spans: Column) -> Column:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
-
-
-def _ids_sha256(sequences: pa.Array) -> pa.Array:
-    digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in sequences)
-    return pa.array([digest.hexdigest() for digest in digests], pa.string())
