@@ -68,10 +68,9 @@ def with_typed_measures(feed: DataFrame) -> DataFrame:
 
     A load saves its rows in this form, so that its several steps don't each parse them again.
     """
-    outcome = (WEEK, *MEASURES, *BED_FAULTS)
-    cleaned = clean_measures(feed.withColumn("raw", F.struct(WEEK, *FEED_MEASURES.values())))
-    packed = cleaned.withColumn(TYPED, F.struct(*outcome)).drop(*outcome, "bed_fault")
-    return packed.select("*", "raw.*").drop("raw")
+    narrow = pin_columns(feed.select(F.struct("*").alias("raw"), WEEK, *FEED_MEASURES.values()))
+    typed = F.struct(WEEK, *MEASURES, *BED_FAULTS).alias(TYPED)
+    return pin_columns(clean_measures(narrow).select("raw", typed)).select("raw.*", TYPED)
 
 
 def clean_measures(feed: DataFrame, *, keep_suppressed: bool = False) -> DataFrame:

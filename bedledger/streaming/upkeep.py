@@ -28,7 +28,8 @@ class Upkeep:
         known = len(self._store.written_folders)
         yield
         self._merge_small_folders()
-        self._written.update(self._store.written_folders[known:])
+        while len(self._store.written_folders) > known:
+            self._written.add(self._store.written_folders.pop())
         self._recently_used.append(self._store.snapshot().folders())
         for folder in self._written.difference(*self._recently_used):
             self._files.remove_folder(folder)
