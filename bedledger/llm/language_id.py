@@ -34,6 +34,8 @@ from bedledger.sources.scratch import Scratch
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1000
 MAX_LANGUAGES = 500
+# Each machine has 16 kB of weights, so this bounds the broadcast model at 64 MB.
+MAX_MACHINES = 4096
 FEATURE_BITS = 12
 
 # ISO 639-1 codes by language family or branch.
@@ -109,8 +111,8 @@ def fit_language_model(
     """Learn `lang` from `text`, from a seeded sample of at most `rows_per_language` of each.
 
     Rows without a language or a letter teach nothing; if no row is left, the result is None. A
-    code that `family_of` lacks, even without its region, is a family of its own. More than
-    `MAX_LANGUAGES` are refused.
+    code that `family_of` lacks, even without its region, is a family of its own. A model of more
+    than `MAX_LANGUAGES` or `MAX_MACHINES` is refused.
     """
     spark = docs.sparkSession
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
@@ -183,6 +185,8 @@ def _train(
         for contest, candidates in contests.items()
         for pair in combinations(candidates.values(), 2)
     ]
+    if len(duels) > MAX_MACHINES:
+        raise ValueError(f"{len(duels)} pairs are too many; put the languages into fewer families")
     roles = [
         (duel, code, side, -(-rows_per_side // len(codes)))
         for duel, (_, pair) in enumerate(duels)
