@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -96,15 +96,14 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, work: Scratch) -> DataFrame:
-    """The members of all buckets that have several, with the bucket's `pivot` and `count`."""
+    """The members of all buckets that have several, with the bucket's `count` of them.
+
+    A node's `company` adds up the counts of all its buckets.
+    """
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    # One order for all buckets makes the buckets of a group agree on a few pivots.
-    order = F.col("n_shingles") + F.pmod(F.xxhash64("node"), F.lit(1 << 24)) / (1 << 24)
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.min_by("node", order).alias("pivot")
-    )
-    shared = work.save(buckets.where(F.col("count") > 1))
-    return salted_join(entries, shared, "bucket", "node", counts=shared)
+    shared = work.save(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    members = salted_join(entries, shared, "bucket", "node", counts=shared)
+    return members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
 
 
 def _full_sets(

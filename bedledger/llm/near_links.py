@@ -1,10 +1,11 @@
 """From band buckets to verified groups of similar sets, without listing a bucket's pairs.
 
-Every member of a bucket is first compared with one pivot, the bucket's smallest set. That settles
-a group of near copies of any size with a few comparisons per member. Only buckets that still span
-several components are then searched in full, in tiles of bounded size that skip the pairs known to
-be connected and emit a spanning forest. In both steps the sketches' estimate screens a pair, and
-the full sets decide.
+Every member of a bucket is first compared with one pivot: the member that meets the most others
+over all its buckets, and so lies nearest to the middle of its group. That settles a group of near
+copies of any size with a few comparisons per member. Only buckets that still span several
+components are then searched in full, in tiles of bounded size that skip the pairs known to be
+connected and emit a spanning forest. In both steps the sketches' estimate screens a pair, and the
+full sets decide.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,9 @@ from bedledger.operators.components import connected_components
 from bedledger.operators.joins import salted_join
 from bedledger.sources.scratch import Scratch
 
-# These two only divide the work; the result does not depend on them.
-SHINGLES_PER_BLOCK = 400_000
+# These only divide the work; the result does not depend on them.
+SHINGLES_PER_BLOCK = 100_000
+CROWDED_BUCKET = 200
 LINKS_PER_TASK = 250_000
 
 _LINKS = "node long, component long"
@@ -42,26 +44,33 @@ class Linker:
         """The `component` of each linked `node`.
 
         `members` has a row for each `bucket` and `node` in it, with the node's `n_shingles` and
-        the bucket's `pivot` and `count` of nodes.
+        `company`, and the bucket's `count` of nodes.
         """
-        others = members.where(F.col("node") != F.col("pivot"))
-        around_pivots = self._connect(self._pivot_links(others))
+        around_pivots = self._connect(self._pivot_links(members))
         unsettled = self.scratch.save(
-            others.where(F.col("count") > 2)
+            members.where(F.col("count") > 2)
             .join(around_pivots, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
             .select("bucket", "node", "n_shingles", "component")
         )
         layout = self.scratch.save(_tile_layout(unsettled))
-        crowded = layout.where(F.col("blocks") > 1)
-        if not crowded.isEmpty():
+        (most_members,) = layout.agg(F.max("count")).first()
+        if most_members is None:
+            return around_pivots
+        if most_members > CROWDED_BUCKET:
+            crowded = layout.where(F.col("count") > CROWDED_BUCKET)
             unsettled = self.scratch.save(self._without_loners(unsettled, crowded))
             layout = self.scratch.save(_tile_layout(unsettled))
         further = self.scratch.save(self._tile_links(unsettled, layout))
         return around_pivots if further.isEmpty() else self._connect(further.union(around_pivots))
 
-    def _pivot_links(self, others: DataFrame) -> DataFrame:
-        pairs = self.scratch.save(others.select("node", "pivot").distinct())
+    def _pivot_links(self, members: DataFrame) -> DataFrame:
+        # Breaking ties alike everywhere makes the buckets of a group agree on a few pivots.
+        standing = F.col("company") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
+        by_bucket = members.groupBy("bucket", "count")
+        pivots = self.scratch.save(by_bucket.agg(F.max_by("node", standing).alias("pivot")))
+        paired = salted_join(members.drop("count"), pivots, "bucket", "node", counts=pivots)
+        pairs = self.scratch.save(paired.select("node", "pivot").where("node <> pivot").distinct())
         estimate = F.arrow_udf(_estimate, "double")(
             "registers", "pivot_registers", "n_shingles", "pivot_n_shingles"
         )

@@ -56,6 +56,7 @@ def test_the_sample_corpus(spark, corpus_folder):
 def test_crowded_buckets_lose_no_link_however_finely_they_are_cut(spark, monkeypatch):
     monkeypatch.setattr(near_links, "SHINGLES_PER_BLOCK", 8000)
     monkeypatch.setattr(near_links, "LINKS_PER_TASK", 200)
+    monkeypatch.setattr(near_links, "CROWDED_BUCKET", 20)
     texts = tangled_texts()
     rows = list(zip(random.Random(1).sample(range(10**6), len(texts)), texts, strict=True))
     assert_same_rows(near_duplicates(documents(spark, rows), 3, 0.85), by_all_pairs(rows, 3, 85))
