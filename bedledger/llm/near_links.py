@@ -29,6 +29,8 @@ SHINGLES_PER_BLOCK = 100_000
 CROWDED_BUCKET = 200
 LINKS_PER_TASK = 250_000
 
+# In about so many buckets a pivot meets the same near copy.
+_USUAL_MEETINGS = 8
 _LINKS = "node long, component long"
 
 
@@ -47,61 +49,43 @@ class Linker:
         `company`, and the bucket's `count` of nodes.
         """
         around_pivots = self._connect(self._pivot_links(members))
-        unsettled = self.scratch.save(
-            members.where(F.col("count") > 2)
-            .join(around_pivots, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-            .select("bucket", "node", "n_shingles", "component")
-        )
+        placed = members.where(F.col("count") > 2).join(around_pivots, "node", "left")
+        unsettled = self._without_loners(self.scratch.save(placed.drop("company")))
+        unsettled = unsettled.withColumn("component", F.coalesce("component", "node"))
         layout = self.scratch.save(_tile_layout(unsettled))
-        (most_members,) = layout.agg(F.max("count")).first()
-        if most_members is None:
+        if layout.isEmpty():
             return around_pivots
-        if most_members > CROWDED_BUCKET:
-            crowded = layout.where(F.col("count") > CROWDED_BUCKET)
-            unsettled = self.scratch.save(self._without_loners(unsettled, crowded))
-            layout = self.scratch.save(_tile_layout(unsettled))
-        further = self.scratch.save(self._tile_links(unsettled, layout))
-        return around_pivots if further.isEmpty() else self._connect(further.union(around_pivots))
+        return self._connect(self._tile_links(unsettled, layout).union(around_pivots))
 
     def _pivot_links(self, members: DataFrame) -> DataFrame:
+        """Compare each pivot with the members of its buckets, in more tiles the more it has."""
         # Breaking ties alike everywhere makes the buckets of a group agree on a few pivots.
-        standing = F.col("company") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
-        by_bucket = members.groupBy("bucket", "count")
-        pivots = self.scratch.save(by_bucket.agg(F.max_by("node", standing).alias("pivot")))
-        paired = salted_join(members.drop("count"), pivots, "bucket", "node", counts=pivots)
-        pairs = self.scratch.save(paired.select("node", "pivot").where("node <> pivot").distinct())
-        estimate = F.arrow_udf(_estimate, "double")(
-            "registers", "pivot_registers", "n_shingles", "pivot_n_shingles"
+        best = F.max(F.struct("company", "node", "n_shingles"))
+        weight = best["company"] * (best["n_shingles"] + hyperminhash.BUCKETS) / _USUAL_MEETINGS
+        pivots = members.groupBy("bucket", "count").agg(
+            best["node"].alias("pivot"), F.ceil(weight / SHINGLES_PER_BLOCK).alias("tiles")
         )
-        floor = hyperminhash.lowest_plausible_estimate(float(self.threshold))
-        screened = self._with_both(pairs, "registers", "n_shingles").where(estimate >= floor)
-        plausible = self.scratch.save(screened.select("node", "pivot"))
-        shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-        sizes = F.size("shingles").cast("long") + F.size("pivot_shingles")
-        linked = self._with_both(plausible, "shingles").where(
-            _similar(shared, sizes, self.threshold)
+        pivots, members = self.scratch.save(pivots), members.select("bucket", "node")
+        pairs = salted_join(members, pivots, "bucket", "node", counts=pivots)
+        ends = pairs.where("node <> pivot").select(
+            "pivot",
+            F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
+            F.posexplode(F.array("pivot", "node")).alias("block", "node"),
         )
-        return linked.select("node", "pivot")
-
-    def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """The pairs with these columns of both their sets."""
-        own = self.sets.select("node", *columns)
-        pivots = own.toDF("pivot", *(f"pivot_{name}" for name in columns))
-        counts = pairs.groupBy("pivot").count()
-        return salted_join(pairs.join(own, "node"), pivots, "pivot", "node", counts=counts)
+        roles = {"partner": 1 - F.col("block"), "component": F.col("node")}
+        return self._search(ends.distinct().withColumns(roles), "pivot", "tile")
 
-    def _without_loners(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    def _without_loners(self, members: DataFrame) -> DataFrame:
         """Take out of crowded buckets the sets that provably have no partner there.
 
         Such buckets come from a passage that many different texts share. A set cannot reach the
         threshold if too many of its shingles occur in no other member of a crowded bucket.
         """
-        inside = self.scratch.save(
-            salted_join(members, crowded.select("bucket"), "bucket", "node", counts=crowded)
-        )
+        is_crowded = F.col("count") > CROWDED_BUCKET
+        if members.where(is_crowded & F.isnull("component")).isEmpty():
+            return members
         private = (
-            self.sets.join(inside, "node", "left_semi")
+            self.sets.join(members.where(is_crowded), "node", "left_semi")
             .select("node", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -109,10 +93,10 @@ class Linker:
             .groupBy("node")
             .agg(F.count("*").alias("private"))
         )
-        common = F.col("n_shingles") - F.col("private")
+        common = F.col("n_shingles") - F.zeroifnull("private")
         at_best = _similar(common, common + F.col("n_shingles"), self.threshold)
-        loners = inside.join(private, "node").where(~at_best)
-        return members.join(loners, ["bucket", "node"], "left_anti")
+        hopeful = members.join(private, "node", "left").where(~is_crowded | at_best)
+        return self.scratch.save(hopeful.drop("private"))
 
     def _tile_links(self, members: DataFrame, layout: DataFrame) -> DataFrame:
         draw, outer, blocks = F.xxhash64("node"), F.col("outer_blocks"), F.col("blocks")
@@ -122,20 +106,23 @@ class Linker:
             .otherwise(outer + F.pmod(draw, blocks - outer))
         )
         partners = F.sequence(F.lit(0), F.when(F.col("block") < outer, blocks).otherwise(outer) - 1)
+        members = members.select("bucket", "node", "component")
         tiled = (
-            salted_join(members.drop("n_shingles"), layout, "bucket", "node", counts=layout)
+            salted_join(members, layout, "bucket", "node", counts=layout)
             .withColumn("block", block)
-            .select("bucket", "node", "component", "block", F.explode(partners).alias("partner"))
-            .join(self.sets, "node")
+            .select(*members.columns, "block", F.explode(partners).alias("partner"))
             .withColumn("low", F.least("block", "partner"))
             .withColumn("high", F.greatest("block", "partner"))
         )
-        threshold = self.threshold
-        tiles = tiled.groupBy("bucket", "low", "high")
-        return tiles.applyInArrow(lambda tile: _spanning_links(tile, threshold), _LINKS)
+        return self._search(tiled, "bucket", "low", "high")
+
+    def _search(self, tiled: DataFrame, *tile_key: str) -> DataFrame:
+        """The links between each node's `block` and its `partner` block, tile by tile."""
+        threshold, tiles = self.threshold, tiled.join(self.sets, "node").groupBy(*tile_key)
+        links = tiles.applyInArrow(lambda tile: _spanning_links(tile, threshold), _LINKS)
+        return self.scratch.save(links)
 
     def _connect(self, links: DataFrame) -> DataFrame:
-        links = self.scratch.save(links.toDF("node", "component"))
         if links.count() > LINKS_PER_TASK:
             return connected_components(links, self.scratch)
         return self.scratch.save(links.coalesce(1).mapInArrow(_union_find, _LINKS))
@@ -169,25 +156,13 @@ def _tile_layout(members: DataFrame) -> DataFrame:
     return layout.where(F.col("components") > 1).drop("components")
 
 
-def _register_matrix(registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    packed = b"".join(registers.to_numpy(zero_copy_only=False))
-    return np.frombuffer(packed, np.uint16).reshape(-1, hyperminhash.BUCKETS)
-
-
-def _estimate(
-    left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array
-) -> pa.Array:
-    sketches = _register_matrix(left), _register_matrix(right)
-    sizes = left_sizes.to_numpy(), right_sizes.to_numpy()
-    return pa.array(hyperminhash.estimate_jaccard(*sketches, *sizes))
-
-
 def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Merge the components that are linked within one block, or between two, and tell which."""
     sizes, blocks, partners, before = (
         tile[name].to_numpy() for name in ("n_shingles", "block", "partner", "component")
     )
-    registers = _register_matrix(tile["registers"])
+    registers = np.frombuffer(b"".join(tile["registers"].to_numpy()), np.uint16)
+    registers = registers.reshape(len(tile), hyperminhash.BUCKETS)
     encoded = tile["shingles"].combine_chunks().flatten().dictionary_encode()
     shingles, starts = encoded.indices.to_numpy(), offsets_of(sizes)
     floor = hyperminhash.lowest_plausible_estimate(float(threshold))
