@@ -50,6 +50,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ABOUT_ANOTHER_ELEMENT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})?[0-9]*+(?<=[0-9]{9})")
 _OPEN_ELEMENTS_SEARCHED = 32
 
@@ -60,6 +61,7 @@ class Branch:
 
     key: int
     parent: int
+    style: str = ""
     is_furniture: bool = False
     is_article: bool = False
     in_article: bool = False
@@ -162,6 +164,7 @@ class _Reader:
             branch = Branch(
                 xxh3_64_intdigest(step, parent.key),
                 parent=index,
+                style=style.name,
                 is_furniture=style.is_furniture or (tag == "header" and not parent.in_article),
                 is_article=style.is_article,
                 in_article=style.is_article or parent.in_article,
@@ -193,7 +196,8 @@ def _style(tag: str, attributes: str) -> _Style:
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = re.findall(r"[^\W\d_]+", labels)
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    named = not _FURNITURE_WORDS.isdisjoint(re.split(r"[\W_]+", labels))
+    own_labels = _ABOUT_ANOTHER_ELEMENT.sub("", labels)
+    named = not _FURNITURE_WORDS.isdisjoint(re.split(r"[\W_]+", own_labels))
     return _Style(
         ".".join([tag, *words]),
         is_furniture=hidden or named or tag in _FURNITURE_TAGS,

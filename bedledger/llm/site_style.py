@@ -157,12 +157,12 @@ def _kept_branches(
         return [False] * len(branches)
     floor = threshold * own[trunk[0]]
     composite = _composite_importance(branches, own, presentation)
-    article = next((index for index in trunk if branches[index].is_article), 0)
-    on_trunk, standing = set(trunk), [False] * len(branches)
-    for index in range(article, len(branches)):
+    sections, on_trunk = _article_sections(branches, trunk, own, floor), set(trunk)
+    standing = [False] * len(branches)
+    for index in range(min(sections), len(branches)):
         branch = branches[index]
-        worthy = composite[index] >= floor and not branch.is_furniture
-        standing[index] = index in on_trunk or (worthy and standing[branch.parent])
+        worthy = index in on_trunk or (composite[index] >= floor and not branch.is_furniture)
+        standing[index] = worthy and (index in sections or standing[branch.parent])
     return [stands and mine >= floor for stands, mine in zip(standing, own, strict=True)]
 
 
@@ -185,6 +185,24 @@ def _trunk(branches: list[Branch], own: list[float]) -> list[int]:
     return path
 
 
+def _article_sections(
+    branches: list[Branch], trunk: list[int], own: list[float], floor: float
+) -> set[int]:
+    """The branches that hold the article.
+
+    That is the declared article around the main text. Without one, it is the smallest branch with
+    both the main text and an important title, and its siblings of the same style; or else the root.
+    """
+    if declared := [index for index in trunk if branches[index].is_article]:
+        return {declared[0]}
+    titled = [branch.has_title and own[index] >= floor for index, branch in enumerate(branches)]
+    for index in range(len(branches) - 1, 0, -1):
+        titled[branches[index].parent] |= titled[index] and not branches[index].is_furniture
+    body = branches[next((index for index in trunk if titled[index]), 0)]
+    alike = (body.parent, body.style)
+    return {index for index, other in enumerate(branches) if (other.parent, other.style) == alike}
+
+
 def _composite_importance(
     branches: list[Branch], own: list[float], presentation: list[float]
 ) -> list[float]:

@@ -23,7 +23,9 @@ SINGLE_PAGES = {
     "<div class='ad slot-1'>buy</div><form>mail<input></form><p hidden>no</p></article>"
     "<section id=comments><article><p>a much longer remark by a reader</p></article></section>"
     "<div>elsewhere</div>": "T\n\nbody link",
-    "<form><div><a href=/>home</a> <a href=/b>more</a></div><div>the story</div></form>": "the story",
+    "<form><div><a href=/>home</a> <a href=/b>more</a></div><div>story</div></form>": "story",
+    "<div class=x>an advert</div><div class='part has-sidebar'><h1>T</h1><p>the first part</div>"
+    "<div class='part has-sidebar'>more</div><div class=y>a remark": "T\n\nthe first part\n\nmore",
     "<nav>only a menu</nav><footer>and a footer</footer>": "",
     "<p>cut off <b class='x": "cut off",
     f"<p>&#{'0' * 5000}65; &#{'9' * 5000};": "A �",
