@@ -13,6 +13,8 @@ shows: its share of link text, and markup that declares it furniture or article.
 """
 
 import math
+from collections import ChainMap
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ from bedledger.sources.scratch import Scratch
 THRESHOLD = 0.6
 # The more styles a node has, the more its presentation counts: by 1 - ATTENUATION ** styles.
 ATTENUATION = 0.9
+# At most so many nodes, the most frequent, are broadcast. All others reach their pages by a join.
+COMMON_NODES = 200_000
 
+# The content and presentation importance of a node that occurs only once.
+_UNIQUE = (1.0, 0.0)
 _OUTLINE = "array<struct<node: long, style: long, phrases: array<struct<phrase: long, size: int>>>>"
 # How much text counts towards being the page's main text inside furniture and inside an article.
 _FURNITURE_WEIGHT, _ARTICLE_WEIGHT = 0.002, 8.0
@@ -46,28 +52,29 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     spark = pages.sparkSession
     prepare_workers(spark)
-    site = F.coalesce(host_of(F.col("url").cast("string")), F.lit(""))
-    pages = pages.select("page_id", "url", text_of(site).alias("site"), text_of("html").alias("html"))
+    site = text_of(host_of(F.col("url").cast("string"))).alias("site")
+    pages = pages.select("page_id", "url", site, text_of("html").alias("html"))
     pages = pages.withColumn("page", F.unhex(F.md5(F.concat_ws(" ", "site", "html"))))
     with Scratch(spark) as work:
         outline = F.arrow_udf(_outlines, _OUTLINE)("site", "html")
-        branches = work.save(
-            pages.where(F.col("site") != "")
-            .select("page", F.posexplode(outline).alias("position", "branch"))
-            .select("page", "position", "branch.*")
-        )
+        branches = work.save(pages.where(F.col("site") != "").select("page", F.inline(outline)))
         tree = work.save(site_style_tree(branches))
-        findings = F.collect_set(F.struct("position", "content", "presentation")).alias("findings")
-        by_page = salted_join(branches, tree, "node", "page", counts=tree).groupBy("page")
-        notes = Scratch(spark).save(by_page.agg(findings))
+        is_common = F.col("count") > branches.count() // COMMON_NODES
+        common = spark.sparkContext.broadcast(_by_node(tree.where(is_common).toArrow().to_pylist()))
+        rare = salted_join(branches, tree.where(~is_common), "node", "page", counts=tree)
+        findings = F.collect_set(F.struct("node", "content", "presentation")).alias("findings")
+        notes = Scratch(spark).save(rare.groupBy("page").agg(findings))
     notes = broadcast_if_small(notes, 64 + 40 * F.size("findings"))
 
-    def clean(htmls: pa.Array, findings: pa.Array) -> pa.Array:
-        rows = zip(htmls.to_pylist(), findings.to_pylist(), strict=True)
-        texts = [_main_text(read_outline(html, ""), found or [], threshold) for html, found in rows]
+    def clean(sites: pa.Array, htmls: pa.Array, findings: pa.Array) -> pa.Array:
+        outlines = map(read_outline, htmls.to_pylist(), sites.to_pylist())
+        texts = [
+            _main_text(outline, ChainMap(common.value, _by_node(own or [])), threshold)
+            for outline, own in zip(outlines, findings.to_pylist(), strict=True)
+        ]
         return pa.array(texts, pa.string())
 
-    text = F.arrow_udf(clean, "string")("html", "findings").alias("text")
+    text = F.arrow_udf(clean, "string")("site", "html", "findings").alias("text")
     cleaned = pages.join(notes, "page", "left").select("page_id", "url", text)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -98,6 +105,7 @@ def site_style_tree(branches: DataFrame) -> DataFrame:
         .agg(_mean_log(count, weight=F.col("size")).alias("phrase_spread"))
     )
     style_entropy = 1 - F.col("style_sameness") / F.ln(count)
+    style_weight = 1 - F.pow(ATTENUATION, "styles")
     phrase_entropy = F.coalesce("phrase_spread", F.lit(0.0)) / F.ln(count)
     return (
         styles.where(count > 1)
@@ -106,7 +114,7 @@ def site_style_tree(branches: DataFrame) -> DataFrame:
             "node",
             "count",
             (1 - phrase_entropy * (count - 1) / count).cast("float").alias("content"),
-            (style_entropy * (1 - F.pow(ATTENUATION, "styles"))).cast("float").alias("presentation"),
+            (style_entropy * style_weight).cast("float").alias("presentation"),
         )
     )
 
@@ -134,11 +142,13 @@ def _outlines(sites: pa.Array, htmls: pa.Array) -> pa.Array:
     return list_array(struct_array(node=nodes, style=styles, phrases=content), per_page)
 
 
-def _main_text(outline: Outline, findings: list[dict], threshold: float) -> str:
-    content, presentation = [1.0] * len(outline.branches), [0.0] * len(outline.branches)
-    for found in findings:
-        content[found["position"]] = found["content"]
-        presentation[found["position"]] = found["presentation"]
+def _by_node(nodes: list[dict]) -> dict[int, tuple[float, float]]:
+    return {node["node"] % 2**64: (node["content"], node["presentation"]) for node in nodes}
+
+
+def _main_text(outline: Outline, tree: Mapping[int, tuple[float, float]], threshold: float) -> str:
+    nodes = (tree.get(branch.key, _UNIQUE) for branch in outline.branches)
+    content, presentation = map(list, zip(*nodes, strict=True))
     kept = _kept_branches(outline.branches, content, presentation, threshold)
     blocks = (b" ".join(text.split()).decode() for index, text in outline.blocks if kept[index])
     return "\n\n".join(block for block in blocks if block.strip())

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from bedledger.llm import queries
+from bedledger.llm import queries, site_style
 from bedledger.llm.site_style import extract_main_text, site_style_tree
 from bedledger.operators import joins
 from tests.comparing import assert_same_rows, tuples_of
@@ -52,9 +52,10 @@ def test_the_sample_pages_give_exactly_their_articles(spark, corpus_folder):
     assert_same_rows(queries.main_texts(spark, corpus_folder), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_only_the_site_tree_reveals_a_template_without_names(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("common_nodes", [site_style.COMMON_NODES, 1])
+def test_only_the_site_tree_reveals_a_template_without_names(spark, monkeypatch, common_nodes):
+    monkeypatch.setattr(site_style, "COMMON_NODES", common_nodes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     legal, shared = line(9000, 150), "A line that every article repeats."
 
     def page(n: int) -> str:
