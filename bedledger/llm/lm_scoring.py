@@ -10,7 +10,7 @@ shuffled. Tokens are counted by their 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -40,6 +40,7 @@ _END_BYTE, _END_TOKEN = ord("\n"), 0
 _TOKEN_SMOOTHING = 0.1
 # A task weighs all contexts that end in the same two bytes. Above them are at most 257 * 255 nodes.
 _SUBTREE_DEPTH = 2
+_GRAMS_PER_TASK = 200_000
 _TALLY_ENTRIES = 1_500_000
 _PARTIAL_SCORES = (
     "n_tokens long, n_bytes long, n_known long, token_sum double, bits double, "
@@ -75,7 +76,7 @@ def score_documents(
         counts = work.save(_count(texts, depth))
         tokens = counts.where(F.col("kind") == _TOKEN)
         grams = _code_lengths(counts.where(F.col("kind") == _GRAM), depth)
-        values = tokens.select("kind", "key", "seen", F.col("trained").cast("double").alias("value"))
+        values = tokens.withColumn("value", F.col("trained").cast("double")).drop("trained")
         model = work.save(grams).unionByName(values)
         in_head = F.col("seen") >= _head_threshold(counts)
         head = spark.sparkContext.broadcast(_collect_head(model.where(in_head)))
@@ -103,9 +104,11 @@ def _count(texts: DataFrame, depth: int) -> DataFrame:
 def _code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """Give each gram its `value`: the bits that its last byte costs after the others."""
     latest_bytes = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)) % (1 << 8 * _SUBTREE_DEPTH)
-    subtrees = grams.withColumn("subtree", latest_bytes).groupBy("subtree")
-    roots = subtrees.applyInArrow(
-        lambda subtree: _roots(subtree, depth),
+    context = grams.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, grams.count() // _GRAMS_PER_TASK)
+    subtrees = grams.repartitionByRange(tasks, latest_bytes)
+    roots = subtrees.mapInArrow(
+        _all_at_once(lambda own: _roots(own, depth)),
         "key long, zeros double, ones double, log_weighted double",
     )
     # Decimal sums don't depend on their order, so reruns agree to the last bit.
@@ -115,13 +118,23 @@ def _code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     )
     above = roots.groupBy("key").agg(*totals).toArrow()
     top = Level.gather(*(column.to_numpy() for column in above.columns))
-    shared = grams.sparkSession.sparkContext.broadcast(top.with_ancestors(_SUBTREE_DEPTH - 1))
-    return subtrees.applyInArrow(
-        lambda subtree: _price(subtree, shared.value, depth),
+    shared = context.broadcast(top.with_ancestors(_SUBTREE_DEPTH - 1))
+    return subtrees.mapInArrow(
+        _all_at_once(lambda own: _price(own, shared.value, depth)),
         "kind byte, key long, seen long, value double",
     )
 
 
+def _all_at_once(function: Callable[[pa.Table], pa.Table]) -> Callable:
+    """Apply the function to a task's subtrees together."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(filter(len, batches)):
+            yield from function(pa.Table.from_batches(gathered)).to_batches()
+
+    return apply
+
+
 def _head_threshold(counts: DataFrame) -> int:
     """The lowest power of two that at most `HEAD_ENTRIES` entries are seen as often as."""
     digits = F.length(F.bin("seen")).alias("digits")
@@ -223,18 +236,18 @@ def _tally_batch(kind: int, entries: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([kinds, *entries], names=["kind", "key", "seen", "trained"])
 
 
-def _weigh(subtree: pa.Table, depth: int) -> Iterator[tuple[list[Level], np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: the subtree's levels, and every gram's leaf and bit."""
-    grams, trained = subtree["key"].to_numpy(), subtree["trained"].to_numpy()
+def _weigh(subtrees: pa.Table, depth: int) -> Iterator[tuple[list[Level], np.ndarray, np.ndarray]]:
+    """For each of a byte's eight bits: the subtrees' levels, and every gram's leaf and bit."""
+    grams, trained = subtrees["key"].to_numpy(), subtrees["trained"].to_numpy()
     for position in range(8):
         leaves, bits = decisions(grams, depth, position)
         deepest = Level.gather(leaves, trained * (1 - bits), trained * bits)
         yield deepest.with_ancestors(depth - _SUBTREE_DEPTH), leaves, bits
 
 
-def _roots(subtree: pa.Table, depth: int) -> pa.Table:
-    """What the subtree's top nodes contribute to their parents, under the parents' keys."""
-    roots = [levels[-1] for levels, _, _ in _weigh(subtree, depth)]
+def _roots(subtrees: pa.Table, depth: int) -> pa.Table:
+    """What the subtrees' top nodes contribute to their parents, under the parents' keys."""
+    roots = [levels[-1] for levels, _, _ in _weigh(subtrees, depth)]
     return pa.table(
         {
             "key": parent_keys(np.concatenate([root.keys for root in roots])),
@@ -245,10 +258,10 @@ def _roots(subtree: pa.Table, depth: int) -> pa.Table:
     )
 
 
-def _price(subtree: pa.Table, top: Sequence[Level], depth: int) -> pa.Table:
-    weighed = _weigh(subtree, depth)
+def _price(subtrees: pa.Table, top: Sequence[Level], depth: int) -> pa.Table:
+    weighed = _weigh(subtrees, depth)
     cost = -sum(np.log2(predict([*levels, *top], leaves, bits)) for levels, leaves, bits in weighed)
-    return subtree.select(["kind", "key", "seen"]).append_column("value", pa.array(cost))
+    return subtrees.select(["kind", "key", "seen"]).append_column("value", pa.array(cost))
 
 
 def _add_up(texts: pa.Array, head: _Head, depth: int) -> pa.Array:
