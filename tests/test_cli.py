@@ -80,3 +80,18 @@ def test_long_results_are_printed_and_written_whole(spark, sample_data, tmp_path
     run(*command)
     printed = len(capsys.readouterr().out.splitlines()) - 1
     assert printed == spark.read.parquet(str(tmp_path / "series")).count() > 100
+
+
+def test_rejects_are_written_without_a_load_and_handed_in_later(store, tmp_path, capsys):
+    weekly, *_ = scenario.write_inbox(tmp_path / "inbox")
+    run("quarantine-inbox", tmp_path / "inbox", tmp_path / "rejects")
+    assert store.snapshot().version == 1
+    rejects = tmp_path / "rejects" / "quality_rejects"
+    run("reload-quality-rejects", scenario.QUALITY_DAY, rejects, store.root, tmp_path / "again")
+    run("load-weekly", weekly, store.root, tmp_path / "again")
+    run("maintain", "infer-states", store.root)
+    run("receive", "weekly", weekly, tmp_path / "zone")
+    run("record-vintages", tmp_path / "zone", store.root)
+    printed = capsys.readouterr().out
+    assert "|still_invalid" in printed
+    assert printed.endswith("versions: 1\n")
