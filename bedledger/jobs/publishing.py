@@ -5,8 +5,6 @@ a folder never mixes two runs, and a failed run leaves the earlier set as it was
 moved to `_replaced/` beside it.
 """
 
-import posixpath
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -21,7 +19,7 @@ from bedledger.functions.timelines import is_one_of
 from bedledger.operators.snapshots import dates_as_text
 from bedledger.parallel import run_together
 from bedledger.schemas import BEDS, STORED_TABLES, WEEK
-from bedledger.sources.filesystem import FileSystem
+from bedledger.sources.filesystem import FileSystem, replacing
 from bedledger.sources.scratch import Scratch
 from bedledger.sources.store import Snapshot, Store
 
@@ -201,22 +199,10 @@ def _recent_beds(snapshot: Snapshot) -> DataFrame:
 
 
 def _write_all(store: Store, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    spark, files = store.spark, FileSystem(store.spark, folder)
-    parent, label = posixpath.split(f"{folder}-{uuid.uuid4().hex[:12]}")
-    draft, replaced = f"{parent}/_draft-{label}", f"{parent}/_replaced/{label}"
-    writes = {name: partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()}
-    try:
-        run_together(spark, writes)
-        if files.exists(folder):
-            files.make_folder(posixpath.dirname(replaced))
-            files.rename(folder, replaced)
-        files.rename(draft, folder)
-    except BaseException:
-        files.remove_folder(draft)
-        if files.exists(replaced) and not files.exists(folder):
-            files.rename(replaced, folder)
-        raise
+    with replacing(store.spark, folder) as draft:
+        writes = {name: partial(tables[name].write.parquet, f"{draft}/{name}") for name in tables}
+        run_together(store.spark, writes)
     return {
-        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        name: store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
         for name, rows in tables.items()
     }

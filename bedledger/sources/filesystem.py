@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +76,29 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write to, which takes the folder's place at the end of the `with` block.
+
+    The earlier folder is never removed. It moves to `_replaced/` beside it, or stays where it is if
+    the block raises.
+    """
+    files = FileSystem(spark, folder)
+    parent, label = posixpath.split(f"{files.absolute(folder)}-{uuid.uuid4().hex[:12]}")
+    draft, replaced = f"{parent}/_draft-{label}", f"{parent}/_replaced/{label}"
+    try:
+        yield draft
+        if files.exists(folder):
+            files.make_folder(posixpath.dirname(replaced))
+            files.rename(folder, replaced)
+        files.rename(draft, folder)
+    except BaseException:
+        files.remove_folder(draft)
+        if files.exists(replaced) and not files.exists(folder):
+            files.rename(replaced, folder)
+        raise
+
+
 def existing_input(spark: SparkSession, path: str) -> str:
     """The absolute form of a path that a user handed in, which must exist."""
     files = FileSystem(spark, path)

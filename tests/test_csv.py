@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bedledger.errors import RefusedInputError
 from bedledger.jobs import csv_loads, intake
@@ -124,6 +125,23 @@ def test_a_reject_file_can_be_edited_where_it_lies(spark, tmp_path):
     assert tuples_of(edited, "zip") == [("15213",)]
 
 
+def test_edited_rejects_outlive_a_failed_write_and_a_new_one(spark, tmp_path):
+    def edits() -> list[str]:
+        parts = (part for part in tmp_path.rglob("part-*.csv") if "mended" in part.read_text())
+        return [part.relative_to(tmp_path).parts[0] for part in parts]
+
+    rejects = frame(spark, QUALITY_REJECTS, [{"row_id": 1, "file_id": 4, "state": "faulty"}])
+    write_quality_rejects(rejects, str(tmp_path))
+    (part,) = tmp_path.rglob("part-*.csv")
+    part.write_text(part.read_text().replace("faulty", "mended"))
+    failing = Scratch(spark).save(rejects).withColumn("state", F.raise_error("stop").cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        write_quality_rejects(failing, str(tmp_path))
+    assert edits() == [path.name for path in tmp_path.iterdir()] == ["quality_rejects"]
+    write_quality_rejects(rejects, str(tmp_path))
+    assert edits() == ["_replaced"]
+
+
 def test_quality_rejects_are_replaced_even_when_there_are_none(spark, tmp_path):
     reject = {"row_id": 1, "file_id": 4, "facility_id": "007", "reasons": "bad_rating"}
     for rejects, keys in [([reject], ["007"]), ([], [])]:
