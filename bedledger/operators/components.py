@@ -6,33 +6,55 @@ long chain takes a logarithmic number of steps, and finished components drop out
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.operators.joins import salted_join
 from bedledger.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    scratch: Scratch,
+    few_links: int = 0,
+    connect_few: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Give each `node` that is linked to another a `component`, named after one of its nodes.
 
-    `edges` has two columns of the same type, in either direction and with any repeats.
+    `edges` has two columns of the same type, in either direction and with any repeats. Once the
+    graph has shrunk to `few_links`, `connect_few` finds its components in place of further steps.
     """
     edges = scratch.save(_distinct_links(edges.toDF("a", "b")))
     steps = []
-    while not edges.isEmpty():
+    while (remaining := edges.count()) > few_links:
         leaders = scratch.save(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        edges = scratch.save(_distinct_links(relabel(relabel(edges, "a", leaders), "b", leaders)))
+        for end in edges.columns:
+            edges = relabel(edges, end, leaders, degrees=leaders)
+        edges = scratch.save(_distinct_links(edges))
+    if remaining:
+        steps.append(scratch.save(connect_few(edges)))
     components = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
-        components = scratch.save(relabel(leaders, "component", components))
-    return components
+        components = scratch.save(relabel(leaders.drop("count"), "component", components, leaders))
+    return components.select("node", "component")
+
 
+def relabel(
+    rows: DataFrame, column: str, components: DataFrame, degrees: DataFrame | None = None
+) -> DataFrame:
+    """Replace the node in `column` by its component; a node without links stays as it is.
 
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its component; a node without links stays as it is."""
+    Given `degrees`, the `count` of links of each `node`, a hub's rows are dealt over many tasks.
+    """
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = rows.join(labels, column, "left")
+    if degrees is None:
+        labelled = rows.join(labels, column, "left")
+    else:
+        counts = degrees.select(F.col("node").alias(column), "count")
+        labelled = salted_join(rows, labels, column, F.struct(*rows.columns), "left", counts)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -47,4 +69,5 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("a", "b")
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    leader = F.min("offer")["node"].alias("component")
+    return offers.groupBy("node").agg(leader, F.count("*").alias("count"))

@@ -24,13 +24,13 @@ EDGES = Table("edges", {"a": "bigint", "b": "bigint"})
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(300)]
-    star = [(n, 1000) for n in range(1001, 1200)]
+    star = [(n, 1000) for n in range(1001, 2000)]
     edges = [{"a": a, "b": b} for a, b in [*chain, *star, *star, (7, 6), (5000, 5000)]]
     members = {}
     found = connected_components(frame(spark, EDGES, edges), Scratch(spark))
     for node, component in tuples_of(found):
         members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == [[*range(301)], [*range(1000, 1200)]]
+    assert sorted(map(sorted, members.values())) == [[*range(301)], [*range(1000, 2000)]]
 
 
 def edit_distance(left: str, right: str) -> int:
