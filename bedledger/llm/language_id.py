@@ -111,13 +111,16 @@ def fit_language_model(
     """Learn `lang` from `text`, from a seeded sample of at most `rows_per_language` of each.
 
     Rows without a language or a letter teach nothing; if no row is left, the result is None. A
-    code that `family_of` lacks, even without its region, is a family of its own. A model of more
-    than `MAX_LANGUAGES` or `MAX_MACHINES` is refused.
+    repeated row teaches once. A code that `family_of` lacks, even without its region, is a family
+    of its own. A model of more than `MAX_LANGUAGES` or `MAX_MACHINES` is refused.
     """
     spark = docs.sparkSession
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
+    labelled = labelled.select("lang", draw.alias("draw"), "text")
+    by_language = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    sizes = dict(by_language.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model tells at most {MAX_LANGUAGES} languages apart")
     if not sizes:
@@ -130,7 +133,7 @@ def fit_language_model(
     contests = {_ROOT: dict(sorted(members.items()))}
     contests |= {family: {code: [code] for code in codes} for family, codes in members.items()}
     with Scratch(spark) as work:
-        sample = work.save(_sample(labelled, sizes, rows_per_language, seed))
+        sample = work.save(_sample(labelled, sizes, rows_per_language))
         trained = _train(sample, contests, rows_per_language)
     return LanguageModel(trained.pop(_ROOT), trained)
 
@@ -163,17 +166,19 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, sizes: Mapping[str, int], wanted: int, seed: int) -> DataFrame:
-    """Features and a random `rank` for about `wanted` rows per language, drawn before a shuffle."""
+def _sample(labelled: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """Features and `rank` of each language's `wanted` distinct rows with the lowest `draw`.
+
+    The rough `sizes` tell which draws are far too high, so that those rows reach no shuffle.
+    """
     spark = labelled.sparkSession
-    rates = [(code, wanted / size) for code, size in sizes.items()]
+    rates = [(code, (2 * wanted + 30) / size) for code, size in sizes.items()]
     rates = F.broadcast(literal_rows(spark, rates, {"lang": "string", "rate": "double"}))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
+    drawn = labelled.join(rates, "lang").where("draw < rate").drop("rate").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= wanted)
     measure = text_udf(spark, lambda texts: matrix_array(_features(texts)), "array<float>")
-    drawn = labelled.withColumn("draw", draw).join(rates, "lang").where("draw < rate")
-    measured = drawn.select("lang", "draw", measure(F.col("text")).alias("features"))
-    return measured.select("lang", rank.alias("rank"), "features")
+    return chosen.select("lang", "rank", measure(F.col("text")).alias("features"))
 
 
 def _train(

@@ -30,8 +30,8 @@ def fit_quality_model(
 ) -> RuleEnsemble:
     """Learn `labels.quality`, 0 or 1 by `doc_id`, from a seeded sample of `max_training_rows`.
 
-    Other labels, null ids and texts without words teach nothing. With nothing to learn from, a
-    warning is logged and the model accepts every text that has a word.
+    Other labels, null ids and texts without words teach nothing, and a repeated row teaches once.
+    With nothing to learn from, a warning is logged and the model accepts every text with a word.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
@@ -42,6 +42,7 @@ def fit_quality_model(
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("statistics", text_statistics(docs.sparkSession, text_of()))
         .select(draw.alias("draw"), "quality", "statistics.*")
+        .distinct()
     )
     # Repeated ids could take the join beyond the bound, and the order makes the fit repeatable.
     sample = measured.orderBy(*measured.columns).limit(max_training_rows).toArrow()

@@ -56,6 +56,13 @@ def test_one_language_is_always_the_answer_and_none_never(spark):
         assert tuples_of(found, "lang_pred", "score") == [expected] * 2
 
 
+def test_a_row_that_is_repeated_many_times_teaches_as_if_it_came_once(spark):
+    rows = [(None, written_in(code, 0), code) for code in ("da", "sv", "pt")]
+    flooded = fit_language_model(documents(spark, rows * 2000), rows_per_language=5)
+    found = identify_languages(documents(spark, rows), flooded)
+    assert tuples_of(found, "lang_pred") == [("da",), ("sv",), ("pt",)]
+
+
 def test_odd_rows(odd_docs, odd_rows):
     found = identify_languages(odd_docs, fit_language_model(odd_docs)).collect()
     for row, (doc_id, text, *_) in zip(found, odd_rows, strict=True):

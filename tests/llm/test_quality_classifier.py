@@ -83,3 +83,13 @@ def test_odd_rows_are_all_accepted_if_they_have_words_and_no_junk_is_known(
     kept = drop_low_quality(odd_docs, model)
     assert kept.columns == odd_docs.columns
     assert [row.doc_id for row in kept.collect()] == [doc_id for doc_id, good in expected if good]
+
+
+def test_a_repeated_row_does_not_crowd_out_the_sample(spark):
+    rows = [(n, junk(n // 2) if n % 2 else prose(n)) for n in range(40)]
+    labels = spark.range(40).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
+    plain, flooded = (
+        fit_quality_model(documents(spark, texts), labels, max_training_rows=40)
+        for texts in (rows, rows + rows[:3] * 100)
+    )
+    assert flooded == plain
