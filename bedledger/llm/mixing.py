@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.functions.rows import literal_rows
+from bedledger.functions.rows import literal_rows, spread
 from bedledger.llm.apportionment import capped_shares, sainte_lague
 from bedledger.llm.columns import same_document, text_hash, text_of, unused_name, words_of
 from bedledger.llm.workers import offsets_of, prepare_workers
@@ -27,6 +27,7 @@ from bedledger.sources.scratch import Scratch
 
 MAX_SOURCES = 200_000
 MIN_SHARD_DOCUMENTS = 256
+ROWS_PER_RUN = 10_000
 _MIN_BLOCKS_PER_SOURCE = 4096
 _SOURCE_COLUMNS = {
     "source": "string",
@@ -67,9 +68,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The plan depends on the rows and the recipe alone, not on their order or partitioning. More
     than `MAX_SOURCES` sources are refused.
     """
-    each_row = F.explode(F.sequence(F.lit(1), "rows"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    plan = _plan(docs, recipe, Scratch(docs.sparkSession)).withColumn("row", each_row)
+    plan = _row_by_row(_plan(docs, recipe, Scratch(docs.sparkSession)))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
@@ -87,6 +87,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return joined.select(docs["*"], each_copy).drop(copy)
 
 
+def _row_by_row(plan: DataFrame) -> DataFrame:
+    """Each entry once for each of its `rows`; a flood of repeats is dealt out in bounded runs."""
+    left = F.explode(F.sequence("rows", F.lit(1), F.lit(-ROWS_PER_RUN)))
+    run = F.sequence(F.lit(1), F.least("left", F.lit(ROWS_PER_RUN)))
+    return spread(plan.withColumn("left", left)).withColumn("row", F.explode(run))
+
+
 def _plan(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     prepare_workers(docs.sparkSession)
     size = F.size(words_of(text_of())).cast("long").alias("size")

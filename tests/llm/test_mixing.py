@@ -71,6 +71,15 @@ def test_a_recipe_can_name_its_sources_and_its_size(spark):
     assert Counter(row.source for row in mixed.collect()) == {"a": 150, "b": 50}
 
 
+@pytest.mark.parametrize("repeats", [70, 75])
+def test_a_flood_of_repeats_is_reported_by_several_tasks(spark, monkeypatch, repeats):
+    monkeypatch.setattr(mixing, "ROWS_PER_RUN", 10)
+    plan = plan_mix(documents(spark, [(None, "a b")] * repeats), queries.MIX)
+    by_task = Counter(row[0] for row in plan.selectExpr("spark_partition_id()").collect())
+    assert by_task.total() == repeats
+    assert max(by_task.values()) <= 20
+
+
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="at most 2 sources"):
