@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from bedledger.llm.columns import SPACE, text_of, unused_name
 from bedledger.llm.workers import prepare_workers
+from bedledger.operators.sieve import sift
 from bedledger.sources.scratch import Scratch
 
 COUNTERS = 10_000
@@ -32,12 +33,7 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession)
     digests = scratch.save(docs.select("doc_id", _digest().alias("digest")))
-    winners = F.broadcast(scratch.save(frequent_digests(digests, counters)))
-    group = Window.partitionBy("digest")
-    rare = digests.join(winners, "digest", "left_anti").withColumns(
-        {"keep_id": F.min("doc_id").over(group), "group_size": F.count("*").over(group)}
-    )
-    return rare.unionByName(digests.join(winners, "digest")).select(
+    return _with_groups(digests, scratch.save(frequent_digests(digests, counters))).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -50,15 +46,18 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     """Exactly one whole row for each text: the one that `exact_duplicates` keeps.
 
     If several rows have that text and `doc_id`, a hash of their strings and numbers picks one.
+    A text without a copy stays where it is read, and only its digest is shuffled.
     """
     scratch = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as work:
         digests = work.save(docs.select("doc_id", _digest().alias("digest")))
         winners = scratch.save(frequent_digests(digests, counters))
+        copied = _with_groups(digests, winners).where(F.col("group_size") > 1).select("doc_id")
+        suspects, unique = sift(docs, work.save(copied), "doc_id", scratch)
     digest, keep_id, rank = (unused_name(docs, name) for name in ("digest", "keep_id", "rank"))
     winners = F.broadcast(winners.select("digest", "keep_id").toDF(digest, keep_id))
     survivors = (
-        docs.withColumn(digest, _digest())
+        suspects.withColumn(digest, _digest())
         .join(winners, digest, "left")
         .where(F.col(keep_id).isNull() | (F.col(keep_id) == F.col("doc_id")))
     )
@@ -69,7 +68,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     ]
     order = Window.partitionBy(digest).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*plain))
     ranked = survivors.withColumn(rank, F.row_number().over(order))
-    return ranked.where(F.col(rank) == 1).drop(digest, keep_id, rank)
+    return unique.union(ranked.where(F.col(rank) == 1).drop(digest, keep_id, rank))
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
@@ -92,6 +91,15 @@ def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
     return verified.where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
 
 
+def _with_groups(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add `keep_id` and `group_size`: from the frequent digests' `winners`, or by a shuffle."""
+    winners, group = F.broadcast(winners), Window.partitionBy("digest")
+    rare = digests.join(winners, "digest", "left_anti").withColumns(
+        {"keep_id": F.min("doc_id").over(group), "group_size": F.count("*").over(group)}
+    )
+    return rare.unionByName(digests.join(winners, "digest"))
+
+
 def _digest() -> Column:
     # A lone space is left unmatched, which spares one replacement per word.
     normalised = F.regexp_replace(text_of(), rf"[{SPACE}]{{2,}}|[\x09-\x0D]", " ")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedledger.llm import queries
 from bedledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, frequent_digests
+from bedledger.operators import sieve
 from tests.comparing import assert_same_rows, run_sql, tuples_of
 from tests.llm.corpus import documents
 
@@ -38,6 +39,13 @@ def test_the_number_of_counters_changes_nothing(spark, counters):
     assert_same_rows(exact_duplicates(documents(spark, SKEWED), counters), grouped(SKEWED))
 
 
+def test_the_same_rows_stay_when_the_sieve_is_overfull(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BITMAPS", 1)
+    rows = [(n, "hot" if n % 3 == 0 else f"text {n % 20_000}") for n in range(30_000)]
+    kept = drop_exact_duplicates(documents(spark, rows), counters=10).select("doc_id")
+    assert sorted(tuples_of(kept)) == sorted((n,) for n, _, _, stays, _ in grouped(rows) if stays)
+
+
 def test_every_heavy_hitter_is_found_with_its_exact_winner(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
     digests = documents(spark, SKEWED).withColumn("digest", F.col("text").cast("binary"))
