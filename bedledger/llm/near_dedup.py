@@ -3,7 +3,8 @@
 A text's set holds its distinct word shingles, with A to Z in lower case, as 64-bit hashes. Equal
 sets are collapsed first, so exact copies cost nothing further. Bands of the compressed registers
 then put likely partners into one bucket, and `near_links` screens and verifies them. Only the
-texts that share a bucket are read again for their full sets.
+texts that share a bucket are read again for their full sets, and a Bloom filter of their ids keeps
+the others out of every shuffle.
 """
 
 from fractions import Fraction
@@ -21,7 +22,8 @@ from bedledger.llm.columns import same_document, text_hash, text_of
 from bedledger.llm.near_links import Linker
 from bedledger.llm.words import Words
 from bedledger.llm.workers import list_array, matrix_array, struct_array, text_udf
-from bedledger.operators.joins import broadcast_if_small, salted_join
+from bedledger.operators.joins import salted_join
+from bedledger.operators.sieve import sift
 from bedledger.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -60,8 +62,8 @@ def drop_near_duplicates(
     """
     verdicts = _verdicts(docs, shingle_words, threshold, miss_rate)
     dropped = verdicts.where(~F.col("kept")).select("doc_id", "text_hash")
-    dropped = broadcast_if_small(dropped, row_bytes=64)
-    return docs.join(dropped, same_document(docs, dropped), "left_anti")
+    suspects, clear = sift(docs, dropped, "doc_id", Scratch(docs.sparkSession))
+    return clear.union(suspects.join(dropped, same_document(suspects, dropped), "left_anti"))
 
 
 def _verdicts(docs: DataFrame, shingle_words: int, threshold: float, miss_rate: float) -> DataFrame:
@@ -111,8 +113,10 @@ def _full_sets(
 ) -> DataFrame:
     wanted = nodes.join(members, "node", "left_semi")
     wanted = work.save(wanted.select("node", "first.doc_id", "first.text_hash"))
-    wanted = broadcast_if_small(wanted, row_bytes=72)
-    texts = docs.join(wanted, same_document(docs, wanted)).select(wanted["node"], docs["text"])
+    texts = sift(docs, wanted, "doc_id", work).suspects.select("doc_id", text_hash(), "text")
+    # In a struct null ids are equal too, and the join's shuffle also serves to drop repeated rows.
+    document = F.struct("doc_id", "text_hash").alias("document")
+    texts = texts.select(document, "text").join(wanted.select(document, "node"), "document")
     expand = text_udf(
         docs.sparkSession,
         partial(_sets, shingle_words),
