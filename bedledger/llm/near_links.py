@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.llm import hyperminhash
@@ -50,8 +50,10 @@ class Linker:
         """
         around_pivots = self._connect(self._pivot_links(members))
         placed = members.where(F.col("count") > 2).join(around_pivots, "node", "left")
-        unsettled = self._without_loners(self.scratch.save(placed.drop("company")))
-        unsettled = unsettled.withColumn("component", F.coalesce("component", "node"))
+        placed = placed.drop("company").withColumns(
+            {"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")}
+        )
+        unsettled = self._thin_crowds(self.scratch.save(placed))
         layout = self.scratch.save(_tile_layout(unsettled))
         if layout.isEmpty():
             return around_pivots
@@ -75,28 +77,45 @@ class Linker:
         roles = {"partner": 1 - F.col("block"), "component": F.col("node")}
         return self._search(ends.distinct().withColumns(roles), "pivot", "tile")
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the sets that provably have no partner there.
+    def _thin_crowds(self, members: DataFrame) -> DataFrame:
+        """Take out of crowded buckets the sets that provably have no partner in another component.
 
-        Such buckets come from a passage that many different texts share. A set cannot reach the
-        threshold if too many of its shingles occur in no other member of a crowded bucket.
+        Such buckets come from a passage that many different texts, or groups of them, share.
         """
         is_crowded = F.col("count") > CROWDED_BUCKET
-        if members.where(is_crowded & F.isnull("component")).isEmpty():
+        crowd, is_mixed = members.where(is_crowded), F.min("component") < F.max("component")
+        if crowd.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed").isEmpty():
             return members
-        private = (
-            self.sets.join(members.where(is_crowded), "node", "left_semi")
-            .select("node", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where(F.col("holders") == 1)
-            .groupBy("node")
-            .agg(F.count("*").alias("private"))
+        bounds = self._overlap_bounds(crowd.select("node", "n_shingles", "component", "linked"))
+        overlap = F.col("overlap")
+        at_best = _similar(overlap, overlap + F.col("n_shingles"), self.threshold)
+        hopeful = members.join(bounds, "node", "left").where(~is_crowded | at_best)
+        return self.scratch.save(hopeful.drop("overlap"))
+
+    def _overlap_bounds(self, nodes: DataFrame) -> DataFrame:
+        """The greatest `overlap` that each node can have with one of another component.
+
+        It cannot share the shingles that only it holds, nor more than its whole component shares.
+        """
+        nodes = self.scratch.save(nodes.distinct())
+        held = nodes.join(self.sets.select("node", "shingles"), "node").select(
+            "node", "component", "linked", F.explode("shingles").alias("shingle")
+        )
+        holders = held.groupBy("shingle").agg(_if_only("component"), _if_only("node"))
+        unshared = holders.where(F.isnotnull("component")).groupBy("component", "node").count()
+        unshared = self.scratch.save(unshared)
+        private = unshared.where(F.isnotnull("node")).select("node", F.col("count").alias("own"))
+        inner = unshared.groupBy("component").agg(F.sum("count").alias("inner"))
+        pooled = held.where("linked").select("component", "shingle").distinct()
+        exposed = (
+            pooled.groupBy("component")
+            .count()
+            .join(inner, "component", "left")
+            .select("component", (F.col("count") - F.zeroifnull("inner")).alias("exposed"))
         )
-        common = F.col("n_shingles") - F.zeroifnull("private")
-        at_best = _similar(common, common + F.col("n_shingles"), self.threshold)
-        hopeful = members.join(private, "node", "left").where(~is_crowded | at_best)
-        return self.scratch.save(hopeful.drop("private"))
+        overlap = F.least("exposed", F.col("n_shingles") - F.zeroifnull("own")).alias("overlap")
+        bounded = salted_join(nodes, exposed, "component", "node", "left")
+        return bounded.join(private, "node", "left").select("node", overlap)
 
     def _tile_links(self, members: DataFrame, layout: DataFrame) -> DataFrame:
         draw, outer, blocks = F.xxhash64("node"), F.col("outer_blocks"), F.col("blocks")
@@ -123,9 +142,17 @@ class Linker:
         return self.scratch.save(links)
 
     def _connect(self, links: DataFrame) -> DataFrame:
-        if links.count() > LINKS_PER_TASK:
-            return connected_components(links, self.scratch)
-        return self.scratch.save(links.coalesce(1).mapInArrow(_union_find, _LINKS))
+        """Contract the graph on all executors until what is left of it fits one task."""
+
+        def connect_few(rest: DataFrame) -> DataFrame:
+            return rest.coalesce(1).mapInArrow(_union_find, _LINKS)
+
+        return connected_components(links, self.scratch, LINKS_PER_TASK, connect_few)
+
+
+def _if_only(column: str) -> Column:
+    """A group's value of the column if it has just one, and null otherwise."""
+    return F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
 
 
 def _similar(shared, sizes, threshold: Fraction):

@@ -62,6 +62,20 @@ def test_crowded_buckets_lose_no_link_however_finely_they_are_cut(spark, monkeyp
     assert_same_rows(near_duplicates(documents(spark, rows), 3, 0.85), by_all_pairs(rows, 3, 85))
 
 
+def test_groups_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    def noting_sizes(members):
+        sizes.extend(size for _, size in tuples_of(members.groupBy("bucket").count()))
+        return tile_layout(members)
+
+    sizes, tile_layout = [], near_links._tile_layout
+    monkeypatch.setattr(near_links, "_tile_layout", noting_sizes)
+    monkeypatch.setattr(near_links, "CROWDED_BUCKET", 20)
+    texts = [f"{prose(3, 100)} {prose(100 + n, 40)} {end}" for n in range(150) for end in "ab"]
+    rows = [*enumerate(texts)]
+    assert_same_rows(near_duplicates(documents(spark, rows)), by_all_pairs(rows, 5, 80))
+    assert max(sizes, default=0) <= 20
+
+
 def test_a_tie_with_the_threshold_links_and_short_texts_are_one_shingle(spark):
     def text(letter: str, n_shingles: int) -> str:
         return " ".join(f"{letter}{n}" for n in range(n_shingles + 2))
@@ -71,7 +85,9 @@ def test_a_tie_with_the_threshold_links_and_short_texts_are_one_shingle(spark):
     assert [leader for (leader,) in tuples_of(found, "component_id")] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
-def test_odd_rows(odd_docs, odd_rows):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_odd_rows(settings, odd_docs, odd_rows, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     expected = by_all_pairs(odd_rows, 5, 80)
     assert_same_rows(near_duplicates(odd_docs), expected)
     kept = drop_near_duplicates(odd_docs)
