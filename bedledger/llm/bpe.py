@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,7 @@ from bedledger.errors import SetupError
 from bedledger.llm.bpe_automata import StreamDecoder, Transducer
 from bedledger.llm.columns import text_of
 from bedledger.llm.words import ranges, text_bytes
-from bedledger.llm.workers import (
-    BATCH_BYTES,
-    list_array,
-    offsets_of,
-    prepare_workers,
-    struct_array,
-    text_udf,
-)
+from bedledger.llm.workers import list_array, offsets_of, prepare_workers, struct_array, text_udf
 from bedledger.sources.filesystem import FileSystem
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -73,10 +67,7 @@ def encode(
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     to_ids = text_udf(
-        docs.sparkSession,
-        lambda texts: _encoder(shared.value).encode(texts),
-        "array<int>",
-        slice_bytes=BATCH_BYTES,
+        docs.sparkSession, lambda texts: _encoder(shared.value).encode(texts), "array<int>"
     )
     return docs.withColumn(output, to_ids(text_of(text)))
 
@@ -114,7 +105,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return struct_array(token_ids=ids, packed_ids=packed, decoded=_decode(shared.value, ids))
 
     columns = "token_ids array<int>, packed_ids binary, decoded string"
-    trip = text_udf(docs.sparkSession, there_and_back, columns, slice_bytes=BATCH_BYTES)
+    trip = text_udf(docs.sparkSession, there_and_back, columns)
     return docs.select("doc_id", trip(text_of()).alias("trip")).select("doc_id", "trip.*")
 
 
@@ -150,19 +141,24 @@ class _Encoder:
 
     def _learn(self, chunks: pa.Array) -> np.ndarray:
         """Give each chunk its number. The earliest chunks, mostly frequent ones, stay known."""
-        known = self._chunks[:_REMEMBERED_CHUNKS]
-        numbered = pa.concat_arrays([known, chunks]).dictionary_encode()
+        known, met = self._chunks[:_REMEMBERED_CHUNKS], chunks.dictionary_encode()
+        # Looking the many known chunks up among the few at hand keeps the hash table small.
+        places = pc.index_in(known, met.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(met.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = met.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new))
         pieces, piece_bounds = [], [0]
-        for chunk in numbered.dictionary[len(known) :].to_numpy(zero_copy_only=False):
+        for chunk in new.to_numpy(zero_copy_only=False):
             pieces += _SPLIT_PATTERN.findall(chunk)
             piece_bounds.append(len(pieces))
         ids, per_piece = self._transducer.encode(list(map(str.encode, pieces)))
         known_ids = self._id_bounds[len(known)]
         new_bounds = known_ids + offsets_of(per_piece)[piece_bounds]
-        self._chunks = numbered.dictionary
+        self._chunks = pa.concat_arrays([known, new])
         self._ids = np.concatenate([self._ids[:known_ids], ids])
         self._id_bounds = np.concatenate([self._id_bounds[: len(known)], new_bounds])
-        return numbered.indices.to_numpy()[len(known) :]
+        return numbers[met.indices.to_numpy()]
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Running NumPy kernels on the executors, over slices of text that are small enough to hold."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,22 +26,27 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def text_udf(
-    spark: SparkSession,
-    kernel: Callable[[pa.Array], pa.Array],
-    returns: str,
-    slice_bytes: int = SLICE_BYTES,
+    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
     """A column function that applies the kernel, which gives one value per text, slice by slice."""
     prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts, slice_bytes):
+            for rows in slices(texts):
                 yield kernel(texts[rows])
+        _release_free_memory()
 
     return F.arrow_udf(over_slices, returns)
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, and their allocators would hold on to the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts with about `slice_bytes`, or with one longer text."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
