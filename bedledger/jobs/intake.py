@@ -47,23 +47,20 @@ def quarantine_inbox(spark: SparkSession, inbox: str, rejects_folder: str) -> Da
     """
     folders = FileSystem(spark, existing_input(spark, inbox))
 
-    def reject(feed: Feed, sightings: Callable, rejects: Callable) -> DataFrame:
+    def reject(feed: Feed, rejects: Callable) -> DataFrame:
         names = folders.names_in(f"{inbox}/{feed.name}")
         files = [CsvFile.dated_by_name(*numbered) for numbered in enumerate(names, start=1)]
         with Scratch(spark) as scratch:
             batch = Delivery(feed, f"{inbox}/{feed.name}", files, scratch).batch()
-            offenders = scratch.save(quarantine.offending_keys(sightings(batch.rows[feed.name])))
-            rejected = scratch.save(rejects(batch.rows[feed.name], offenders))
+            rejected = rejects(batch.rows[feed.name], scratch)
             reject_files.write_rejected_records(rejected, feed, batch.layouts, rejects_folder)
         cells = reject_files.read_rejected_cells(spark, rejects_folder, feed)
         named = literal_rows(spark, enumerate(names, 1), {"file_id": "long", "file_name": "string"})
         return named.join(cells, "file_id").drop("file_id")
 
     steps = {
-        WEEKLY.name: partial(reject, WEEKLY, upserts.weekly_sightings, quarantine.weekly_rejects),
-        QUALITY.name: partial(
-            reject, QUALITY, upserts.quality_sightings, quarantine.quality_rejects
-        ),
+        WEEKLY.name: partial(reject, WEEKLY, _weekly_rejects),
+        QUALITY.name: partial(reject, QUALITY, _quality_rejects),
     }
     return union_all(run_together(spark, steps).values())
 
@@ -72,18 +69,23 @@ def reject_weekly(weekly: DataFrame, rejects_folder: str) -> None:
     """Write the reject file that loading the raw weekly rows as one file would write."""
     feed = as_one_file(weekly)
     with Scratch(feed.sparkSession) as scratch:
-        offenders = scratch.save(quarantine.offending_keys(upserts.weekly_sightings(feed)))
-        rejects = scratch.save(quarantine.weekly_rejects(feed, offenders))
-        reject_files.write_weekly_rejects(rejects, rejects_folder)
+        reject_files.write_weekly_rejects(_weekly_rejects(feed, scratch), rejects_folder)
 
 
 def reject_quality(dated_quality: DataFrame, rejects_folder: str) -> None:
     """Write the reject files that loading the raw, dated quality rows would write."""
     with Scratch(dated_quality.sparkSession) as scratch:
-        sightings = upserts.quality_sightings(dated_quality)
-        offenders = scratch.save(quarantine.offending_keys(sightings))
-        rejects = scratch.save(quarantine.quality_rejects(dated_quality, offenders))
-        reject_files.write_quality_rejects(rejects, rejects_folder)
+        reject_files.write_quality_rejects(_quality_rejects(dated_quality, scratch), rejects_folder)
+
+
+def _weekly_rejects(feed: DataFrame, scratch: Scratch) -> DataFrame:
+    offenders = scratch.save(quarantine.offending_keys(upserts.weekly_sightings(feed, scratch)))
+    return scratch.save(quarantine.weekly_rejects(feed, offenders, scratch))
+
+
+def _quality_rejects(dated_feed: DataFrame, scratch: Scratch) -> DataFrame:
+    offenders = scratch.save(quarantine.offending_keys(upserts.quality_sightings(dated_feed)))
+    return scratch.save(quarantine.quality_rejects(dated_feed, offenders))
 
 
 def _file_names(spark: SparkSession, folder: str) -> list[str]:

@@ -25,7 +25,8 @@ class Appended(NamedTuple):
 
 def upsert_locations(store: Store, weekly: DataFrame) -> DataFrame:
     """Insert and patch hospitals from raw weekly rows; return the new table with each `action`."""
-    return _upsert(store, upserts.weekly_sightings(weekly))
+    with Scratch(store.spark) as scratch:
+        return _upsert(store, upserts.weekly_sightings(weekly, scratch))
 
 
 def upsert_profiles(store: Store, quality: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def append_bed_weeks(store: Store, weekly: DataFrame) -> Appended:
     Unseen hospitals are inserted so that the foreign key holds; stored ones stay as they are.
     """
     with Scratch(store.spark) as scratch, store.update() as update:
-        sightings = _insert_unseen(update, upserts.weekly_sightings(weekly), scratch)
+        sightings = _insert_unseen(update, upserts.weekly_sightings(weekly, scratch), scratch)
         new = appends.new_bed_weeks(weekly, sightings, update.read(BEDS), scratch)
         rows = update.append(BEDS, new)
         return Appended(rows, _record_counts(update, sightings, rows))

@@ -18,6 +18,7 @@ from bedledger.sources.scratch import Scratch
 from bedledger.sources.tables import read_tables
 from tests.building import frame
 from tests.comparing import tuples_of
+from tests.measuring import shuffle_meter
 
 READING_MODULES = {module.__name__ for module in (analysis, auditing, reporting)}
 READING_QUERIES = [
@@ -107,6 +108,52 @@ def test_the_rejects_of_a_flooding_hospital_are_split_over_tasks(spark, settings
     assert "skew=true" in plan_of(rejects)
 
 
+def test_only_the_locations_that_decide_a_sighting_are_shuffled(spark):
+    # The addresses are made up for the test: each is different and hardly compresses.
+    number = F.col("id")
+    cells = {name: F.lit(None).cast(kind) for name, kind in WEEKLY_FEED.columns.items()}
+    filled = {
+        "row_id": number,
+        "file_id": F.lit(1),
+        "hospital_pk": F.when(number % 2 == 0, "a"),
+        "address": F.concat_ws(" ", number, F.sha2(number.cast("string"), 512)),
+        "city": F.when(number < 5000, number.cast("string")),
+        "zip": F.when(number < 100, "bad"),
+    }
+    feed = Scratch(spark).save(spark.range(20_000, numPartitions=4).withColumns(cells | filled))
+    shuffled = shuffle_meter(spark)
+    sightings = upserts.weekly_sightings(feed).select(
+        *["hospital_pk", "rows", "first_location.city", "last_location.city"],
+        F.substring_index("last_location.address", " ", 1),
+    )
+    assert set(map(tuple, sightings.collect())) == {
+        ("a", 10_000, "100", "4998", "19998"),
+        (None, 10_000, "101", "4999", "19999"),
+    }
+    assert 0 < shuffled() < 100_000
+
+
+def test_sound_hospitals_stay_out_of_the_shuffle_that_finds_the_rejects(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # The addresses are made up for the test: each is different and hardly compresses.
+    number = F.col("id")
+    cells = {name: F.lit(None).cast(kind) for name, kind in WEEKLY_FEED.columns.items()}
+    filled = {
+        "row_id": number,
+        "file_id": F.lit(1),
+        "hospital_pk": F.when(number == 3, "NA").otherwise((number % 1000).cast("string")),
+        WEEK: F.when(number != 7, "7/1/22"),
+        "address": F.sha2(number.cast("string"), 512),
+    }
+    scratch = Scratch(spark)
+    feed = scratch.save(spark.range(20_000, numPartitions=4).withColumns(cells | filled))
+    offenders = scratch.save(quarantine.offending_keys(upserts.weekly_sightings(feed)))
+    shuffled = shuffle_meter(spark)
+    rejects = quarantine.weekly_rejects(feed, offenders)
+    assert sorted(row.row_id for row in rejects.collect()) == [3, *range(7, 20_000, 1000)]
+    assert 0 < shuffled() < 100_000
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(5000).select(F.xxhash64("id").alias("key"))
