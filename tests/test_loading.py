@@ -138,6 +138,29 @@ def test_a_stopped_load_is_finished_by_running_it_again(
     assert read_rejects(spark, rejects, WEEKLY).count() == counts["rows_quarantined"]
 
 
+def test_only_the_restart_of_a_stopped_load_writes_the_reject_file(
+    spark, store, tmp_path, monkeypatch
+):
+    sent = [{"row_id": 1, "hospital_pk": "a", WEEK: "never", ADULT_BEDS: "5"}]
+    weekly, rejects = frame(spark, WEEKLY_FEED, sent), tmp_path / "rejects"
+    append = Update.append
+
+    def stop_at_beds(update, table, new_rows):
+        if table is BEDS:
+            raise InterruptedError
+        return append(update, table, new_rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Update, "append", stop_at_beds)
+        loading.load_weekly_rows(store, weekly, "rows", str(rejects))
+    assert not rejects.exists()
+
+    loading.load_weekly_rows(store, weekly, "rows", str(rejects))
+    assert [path.name for path in rejects.iterdir()] == [WEEKLY_REJECTS.name]
+    handed_back = read_rejects(spark, str(rejects), WEEKLY)
+    assert tuples_of(handed_back, "row_id", "reasons") == [(1, "bad_week")]
+
+
 def test_repaired_rejects_are_loaded_and_each_gets_its_outcome(spark, store, tmp_path):
     with store.update() as update:
         update.append(HOSPITALS, frame(spark, HOSPITALS, [{"hospital_pk": "a"}]))
